@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.logs import further_lines, log_records, parse_lines
+from aislemeter.session import run_together
 from aislemeter.sources.scratch import materialize
 
 
 def parse_logs(lines: DataFrame, output: str) -> DataFrame:
-    """Return the records in `lines`, and quarantine the lines before a file's first record in `stray_log_lines`."""
+    """Write the table `log_records` and return it. Lines before a file's first record go to `stray_log_lines`."""
+    spark = lines.sparkSession
     parsed = materialize(parse_lines(lines), "log-lines")
     further = materialize(further_lines(parsed), "further-lines")
-    stray = further.where(F.col("record_line").isNull()).drop("record_line")
-    stray.write.mode("overwrite").parquet(f"{output}/stray_log_lines")
-    return log_records(parsed, further)
+    records, stray = log_records(parsed, further), further.where(F.col("record_line").isNull()).drop("record_line")
+    run_together(
+        spark,
+        lambda: records.write.mode("overwrite").parquet(f"{output}/log_records"),
+        lambda: stray.write.mode("overwrite").parquet(f"{output}/stray_log_lines"),
+    )
+    return spark.read.schema(records.schema).parquet(f"{output}/log_records")

@@ -1,8 +1,7 @@
 """What a product should cost: a ridge regression of its log price on its words, pack, brand, category and shop."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,8 @@ from aislemeter.shops import PRODUCT
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.tables import ShopRows
 
-_HASH_BUCKETS = 2**16
-# Names with more words than this count each word for less, so that a pasted description doesn't swamp the rest.
-_USUAL_WORDS = 10
+_HASH_BUCKETS = 2**14
+_SIZE_STEPS_PER_DOUBLING = 2
 
 
 def _latest(column: str) -> Column:
@@ -24,6 +22,12 @@ def _latest(column: str) -> Column:
     return F.max(stated)[column].alias(column)
 
 
+def _size_terms() -> Column:
+    """One term for every step of size that a pack reaches, so that price can rise with size along any curve."""
+    reached = F.round(F.log2(F.greatest("contents", F.lit(1))) * _SIZE_STEPS_PER_DOUBLING).cast("int")
+    return F.transform(F.sequence(F.lit(0), reached), lambda step: F.concat_ws(">", "contents_unit", step))
+
+
 def describe_products(shop_rows: ShopRows) -> DataFrame:
     """Each product's `usual_cents`, whether it `is_test`, and its features.
 
@@ -36,33 +40,29 @@ def describe_products(shop_rows: ShopRows) -> DataFrame:
         .groupBy("product_id", "source")
         .agg(*map(_latest, ["product_name", "brand", "category"]))
     )
-    facts = [F.concat(F.lit(f"{name}="), name) for name in ("source", "brand", "category", "contents_unit")]
-    log_contents, is_measured = F.log(F.greatest("contents", F.lit(1))), F.col("contents_unit") == "measure"
-    products = with_contents(prices.select(*PRODUCT, "usual_cents").join(descriptions, list(PRODUCT))).select(
-        *PRODUCT,
-        "usual_cents",
-        is_held_out().alias("is_test"),
-        F.concat(name_words(F.col("product_name")), F.array_compact(F.array(*facts))).alias("terms"),
-        F.when(is_measured, log_contents - F.log(F.lit(500))).otherwise(0).alias("log_measure"),
-        F.when(~is_measured, log_contents - F.log(F.lit(10))).otherwise(0).alias("log_count"),
-    )
-    return materialize(products, "products")
+    facts = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in ("source", "brand", "category")]))
+    terms = F.concat(name_words(F.col("product_name")), facts, _size_terms()).alias("terms")
+    products = with_contents(prices.select(*PRODUCT, "usual_cents").join(descriptions, list(PRODUCT)))
+    return materialize(products.select(*PRODUCT, "usual_cents", is_held_out().alias("is_test"), terms), "products")
+
+
+def _hashed(products: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True).transform(products)
 
 
 def train(products: DataFrame, model_dir: str) -> None:
     """Learn from the `products` that aren't held out, and save the model."""
-    examples = products.where(~F.col("is_test")).withColumn("label", F.log("usual_cents"))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_HASH_BUCKETS, binary=True),
-        VectorAssembler(inputCols=["hashed", "log_measure", "log_count"], outputCol="features"),
-        LinearRegression(regParam=0.0003, standardization=False, maxIter=60, solver="l-bfgs"),
-    ]
-    Pipeline(stages=stages).fit(examples).write().overwrite().save(f"{model_dir}/fair_price")
+    known = products.where(~F.col("is_test")).select("terms", F.log("usual_cents").alias("label"))
+    # As a prior, a product of which nothing is known costs a euro. So there is a model even without examples.
+    prior = products.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"), F.log(F.lit(100)))
+    regression = LinearRegression(regParam=0.0003, standardization=False, maxIter=40, solver="l-bfgs")
+    model = regression.fit(_hashed(known.union(prior)))
+    model.write().overwrite().save(f"{model_dir}/fair_price")
 
 
 def predict(products: DataFrame, model_dir: str) -> DataFrame:
     """Each of `products` with its `predicted_cents`, kept within the range of valid prices."""
-    scored = PipelineModel.load(f"{model_dir}/fair_price").transform(products)
+    scored = LinearRegressionModel.load(f"{model_dir}/fair_price").transform(_hashed(products))
     cents = F.least(F.greatest(F.exp("prediction"), F.lit(1)), F.lit(100.0 * MAX_PRICE))
     return scored.select(*PRODUCT, "usual_cents", "is_test", cents.alias("predicted_cents"))
 
