@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislemeter.analytics.crawls import with_shop_details
 from aislemeter.analytics.observations import product_timeline, valid_observations
 from aislemeter.functions.embedded import json_object, json_string, parse_label_list
 from aislemeter.functions.numbers import block_of
@@ -12,7 +11,7 @@ from aislemeter.functions.urls import absolute_url
 from aislemeter.operators.frames import first_per_key, stack, with_evaluated
 from aislemeter.operators.running import running_sums, with_range_blocks
 from aislemeter.operators.skew import salted_join
-from aislemeter.shops import CATEGORY, CATEGORY_DAY, PRODUCT, PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C
+from aislemeter.shops import CATEGORY, CATEGORY_DAY, PRODUCT, PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C, with_shop_details
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.tables import ShopRows
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemeter.analytics.crawls import with_shop_details
+from aislemeter.functions.contents import find_contents, read_contents
 from aislemeter.functions.numbers import parse_price
 from aislemeter.functions.packs import find_pack, read_pack, standardize_pack, volume_ml
 from aislemeter.operators.frames import stack, with_evaluated
 from aislemeter.operators.quantiles import exact_quantiles
-from aislemeter.shops import SHOP_A, SHOP_B
+from aislemeter.shops import SHOP_A, SHOP_B, with_shop_details
 from aislemeter.sources.tables import ShopRows
 
 PACK_COLUMNS = ("weight_value", "weight_unit", "quantity")
@@ -34,6 +34,12 @@ def sold_by_weight(rows: DataFrame) -> DataFrame:
     return with_pack_size(rows).where(F.col("weight_value") > 0).drop("quantity")
 
 
+def with_contents(rows: DataFrame) -> DataFrame:
+    """Add the contents and contents_unit of the whole pack, as a shopper would read `product_name`."""
+    found = with_evaluated(rows, contents_words=find_contents(F.col("product_name")))
+    return with_evaluated(found, whole=read_contents(F.col("contents_words"))).select(*rows.columns, "whole.*")
+
+
 def unified_price() -> Column:
     """The price that a snapshot record has in the unified table: per measure at shop_a, else the shelf price."""
     return parse_price(F.when(F.col("source") == SHOP_A, F.col("price_per_unit")).otherwise(F.col("product_price")))
@@ -107,3 +113,17 @@ def standard_pack_sizes(shop_rows: ShopRows) -> DataFrame:
     """Every distinct product name with its pack size in standard units and its number of rows."""
     volume = volume_ml(F.col("weight_value"), F.col("weight_unit")).alias("volume_ml")
     return with_pack_size(_product_names(shop_rows)).select("product_name", *PACK_COLUMNS, volume, "row_count")
+
+
+def pack_size_misreads(shop_rows: ShopRows) -> DataFrame:
+    """The product names whose standard pack size isn't the weight or volume that a shopper would read.
+
+    The rules 'missed' it, 'invented' one or 'misread' it. In the last case, the name's prices per unit are
+    `price_factor` times what they should be.
+    """
+    weight, contents, unit = F.col("weight_value"), F.col("contents"), F.col("contents_unit")
+    measured = {name: F.when(unit.isin("g", "ml"), F.col(name)) for name in ("contents", "contents_unit")}
+    readings = with_contents(with_pack_size(_product_names(shop_rows))).drop("quantity").withColumns(measured)
+    kind = F.when(weight.isNull(), "missed").when(contents.isNull(), "invented").otherwise("misread")
+    agree = weight.eqNullSafe(contents) & F.col("weight_unit").eqNullSafe(unit)
+    return readings.where(~agree).withColumns({"kind": kind, "price_factor": F.try_divide(contents, weight)})

@@ -12,7 +12,7 @@ from aislemeter.functions.urls import listing_query
 from aislemeter.operators.frames import count_up, first_per_key, spread
 from aislemeter.operators.running import running_sums
 from aislemeter.operators.skew import salted_join
-from aislemeter.shops import CRAWL, PAGE, SHOP_A, SHOP_B, SHOPS
+from aislemeter.shops import CRAWL, PAGE, SHOP_A, SHOP_B, SHOPS, with_shop_details
 from aislemeter.sources.pages import extract_listings
 from aislemeter.sources.scratch import materialize
 
@@ -30,11 +30,6 @@ def is_good_fetch() -> Column:
     )
 
 
-def with_shop_details(rows: DataFrame, shops: DataFrame, column: str) -> DataFrame:
-    """Add a `column` of the `shops` table, which has at most one row for each of the tracked shops."""
-    return rows.join(F.broadcast(shops.where(F.col("source").isin(*SHOPS)).select("source", column)), "source", "left")
-
-
 def parse_fetches(listing_pages: DataFrame, with_tiles: bool = True) -> DataFrame:
     """Every fetch with is_good, tile_count, announced and, if wanted, its raw tiles, in place of its HTML.
 
@@ -111,17 +106,20 @@ def crawl_extents(fetches: DataFrame) -> DataFrame:
 
 
 def accepted_pages(fetches: DataFrame) -> DataFrame:
-    """The archived pages that belong to the day's snapshot, with their crawl's extent.
+    """The archived pages that belong to the day's snapshot, with their crawl's extent but without their tiles.
 
     Pages beyond the planned ones are surplus. A missing page ends the crawl, except at shop_b, which skips it.
     """
-    extents = crawl_extents(fetches)
-    pages = fetches.drop("page_size", "announced").where("is_good")
+    pages = fetches.where("is_good").select(*PAGE, "fetch_id", "fetched_at", "tile_count")
     page_no = F.col("page_no")
     unbroken = (F.col("source") == SHOP_B) | (page_no < F.col("first_absent"))
-    return latest_fetches(
-        salted_join(pages, extents, CRAWL, ["fetch_id"]).where((page_no <= F.col("planned_pages")) & unbroken)
-    )
+    with_extent = salted_join(pages, crawl_extents(fetches), CRAWL, ["fetch_id"])
+    return latest_fetches(with_extent.where((page_no <= F.col("planned_pages")) & unbroken))
+
+
+def with_raw_tiles(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Give chosen `pages` their tiles again. Choosing without them keeps them out of all shuffles but this one."""
+    return fetches.select("fetch_id", "tiles").join(pages, "fetch_id")
 
 
 def _planned_pages(fetches: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def with_record_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, `with_record_fields`."""
-    return with_record_fields(lines.select("log_file", "line_no", "line_text").distinct())
+    """Each line once, `with_record_fields`. Only the lines that open no record keep their `line_text`."""
+    parsed = with_record_fields(lines.select("log_file", "line_no", "line_text"))
+    return parsed.withColumn("line_text", F.when(F.col("logged_at").isNull(), F.col("line_text"))).distinct()
 
 
 def opening_lines(parsed: DataFrame) -> DataFrame:
@@ -63,8 +64,7 @@ def opening_lines(parsed: DataFrame) -> DataFrame:
 
 def further_lines(parsed: DataFrame) -> DataFrame:
     """The other `parsed` lines, each with the record_line that it belongs to; null before a file's first record."""
-    line_no, opens = F.col("line_no"), F.col("logged_at").isNotNull()
-    marks = parsed.select("log_file", "line_no", F.when(~opens, F.col("line_text")).alias("line_text"))
+    line_no, marks = F.col("line_no"), parsed.select("log_file", "line_no", "line_text")
     opening_line = F.when(F.col("line_text").isNull(), line_no)
     block = block_of(line_no, LINES_PER_BLOCK)
     return earlier_maxima(marks, ["log_file"], ["line_no"], block, record_line=opening_line).dropna(subset="line_text")

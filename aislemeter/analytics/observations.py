@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aislemeter.functions.dates import parse_compact_date, parse_dashed_date, parse_stamp_date
 from aislemeter.functions.numbers import finite, parse_price, to_cents
-from aislemeter.operators.frames import stack, with_evaluated
+from aislemeter.operators.frames import first_per_key, stack, with_evaluated
 from aislemeter.shops import PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C
 from aislemeter.sources.tables import ShopRows
 
@@ -19,6 +19,8 @@ MIN_PRICE = 0.01
 MAX_PRICE = 1_000_000_000
 # What an observation says about its product, in the order in which it breaks ties.
 DETAILS = ("category", "product_name", "brand", "promotion")
+# A sort compares the first bytes of its first key before anything else, and those of the source never differ.
+_SORTING_KEY = ("product_id", "price_date", "source")
 
 
 def _own_columns(shop: str) -> dict[str, Column]:
@@ -88,21 +90,14 @@ def deciding_details(wanted: Sequence[str]) -> tuple[str, ...]:
 
 
 def precedence(details: Sequence[str] = DETAILS) -> list[Column]:
-    """Struct fields whose minimum is the observation that stands for its day.
-
-    The latest load wins, then the lowest price, then the smallest of the `DETAILS` in turn, nulls last.
-    """
-    fields = [(F.lit("1970-01-01").cast("timestamp_ntz") - F.col("loaded_at")).alias("age"), F.col("price")]
-    for name in deciding_details(details):
-        fields += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-    return [*fields, F.col("loaded_at")]
+    """The order in which a day's observations compete: latest load, lowest price, then smallest `DETAILS` in turn."""
+    return [F.desc("loaded_at"), F.asc("price"), *map(F.asc_nulls_last, deciding_details(details))]
 
 
 def daily_winners(valid: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
     """The observation that stands for each product and day. The result can compete again with later observations."""
-    # Sorting compares the first bytes of the first key before anything else, and those of the source never differ.
-    days = valid.groupBy("product_id", "price_date", "source").agg(F.min(F.struct(*precedence(details))).alias("best"))
-    return days.select(*PRODUCT_DAY, *[f"best.{name}" for name in (*details, "price", "loaded_at")])
+    winners = first_per_key(valid, _SORTING_KEY, *precedence(details))
+    return winners.select(*PRODUCT_DAY, *details, "price", "loaded_at")
 
 
 def in_cents(winners: DataFrame) -> DataFrame:
@@ -115,6 +110,23 @@ def daily_prices(shop_rows: ShopRows, details: Sequence[str] = DETAILS) -> DataF
     return in_cents(daily_winners(valid_observations(shop_rows), details))
 
 
+def combined_daily_prices(shop_rows: ShopRows, records: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Daily prices from loaded rows, snapshot `records` and page `tiles` together, with the `origin` of each.
+
+    A record counts as loaded when its file was written, and a tile when its page was fetched.
+    """
+    columns = [*PRODUCT_DAY, "category", "product_name", "price", "loaded_at"]
+    priced_records = with_evaluated(records, price=parse_price(F.col("product_price")))
+    origins = {
+        "rows": observations(shop_rows),
+        "files": priced_records.withColumnsRenamed({"snapshot_date": "price_date", "written_at": "loaded_at"}),
+        "pages": tiles.withColumnsRenamed({"run_date": "price_date", "fetched_at": "loaded_at"}),
+    }
+    everything = stack(rows.select(*columns, F.lit(origin).alias("origin")) for origin, rows in origins.items())
+    winners = first_per_key(everything.where(is_valid()), _SORTING_KEY, *precedence(["product_name"]), "origin")
+    return in_cents(winners)
+
+
 def product_timeline(order: Column | str = "price_date") -> WindowSpec:
     """A product's daily rows, from its first day to its last."""
     return Window.partitionBy("product_id", "source").orderBy(order)

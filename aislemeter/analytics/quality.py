@@ -1,35 +1,57 @@
 """Checks on the loaded rows: missing values, missing snapshots, duplicates and samples for checking by hand."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.functions.numbers import array_median
 from aislemeter.operators.frames import for_each_day, stack, top_per_key
-from aislemeter.shops import CATEGORY, CATEGORY_DAY, PRODUCT_DAY
+from aislemeter.shops import CATEGORY, CATEGORY_DAY, PRODUCT_DAY, RECORD_COLUMNS, SNAPSHOT_COLUMNS, by_shop
 from aislemeter.sources.tables import ShopRows
 
 
-def null_profile(rows: DataFrame, group: Column, skip: str | None = None) -> DataFrame:
-    """For each value of `group` and each column but `skip`, how many rows are null or NaN."""
+def null_profile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group and each of the other columns, how many rows are null or NaN."""
     missing = {
         name: F.col(name).isNull() | F.isnan(name) if kind == "double" else F.col(name).isNull()
         for name, kind in rows.dtypes
-        if name != skip
+        if name not in keys
     }
     nulls = F.map_from_arrays(F.lit(list(missing)), F.array(*map(F.count_if, missing.values())))
-    counts = rows.groupBy(group).agg(F.count("*").alias("row_count"), nulls.alias("nulls"))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), nulls.alias("nulls"))
     columns = counts.select("*", F.explode("nulls").alias("column_name", "null_count"))
     share = (F.col("null_count") / F.col("row_count")).alias("null_share")
-    return columns.select(counts.columns[0], "column_name", "row_count", "null_count", share)
+    return columns.select(*keys, "column_name", "row_count", "null_count", share)
 
 
 def load_null_profile(shop_rows: ShopRows) -> DataFrame:
     """The `null_profile` of every shop's rows for each day of loading."""
-    load_date = F.col("loaded_at").cast("date").alias("load_date")
-    return stack(
-        null_profile(rows, load_date, skip="loaded_at").select(F.lit(shop).alias("source"), "*")
-        for shop, rows in shop_rows.items()
-    )
+    profiles = []
+    for shop, rows in shop_rows.items():
+        dated = rows.withColumn("load_date", F.col("loaded_at").cast("date")).drop("loaded_at")
+        profiles.append(null_profile(dated, ["load_date"]).select(F.lit(shop).alias("source"), "*"))
+    return stack(profiles)
+
+
+def snapshot_null_profile(records: DataFrame) -> DataFrame:
+    """The `null_profile` of each shop's snapshot `records` for each day, under the titles of its own header."""
+    run = ["source", "snapshot_date"]
+    titles = {
+        shop: F.map_from_arrays(F.lit(list(header.values())), F.lit(list(header)))
+        for shop, header in SNAPSHOT_COLUMNS.items()
+    }
+    profile = null_profile(records.select(*run, *RECORD_COLUMNS), run)
+    return profile.withColumn("column_name", F.try_element_at(by_shop(titles), "column_name")).dropna()
+
+
+def load_delays(observations: DataFrame) -> DataFrame:
+    """How many days after their price_date each shop's rows are loaded, and the share of its rows in by then."""
+    delay = F.datediff(F.col("loaded_at").cast("date"), "price_date").alias("delay_days")
+    delays = observations.where(F.col("price_date").isNotNull()).groupBy("source", delay).count()
+    shop = Window.partitionBy("source")
+    share_loaded = F.sum("count").over(shop.orderBy("delay_days")) / F.sum("count").over(shop)
+    return delays.select("source", "delay_days", F.col("count").alias("row_count"), share_loaded.alias("share_loaded"))
 
 
 def snapshot_sizes(observations: DataFrame) -> DataFrame:

@@ -1,16 +1,15 @@
 """Turning the raw tiles of listing pages into typed product rows, and noticing when the markup changes."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislemeter.analytics.crawls import accepted_pages, archived_pages, stored_fetches, with_raw_tiles
 from aislemeter.functions.embedded import json_number, json_object, json_text
 from aislemeter.functions.numbers import DECIMAL_PATTERN, parse_number, parse_price
 from aislemeter.functions.text import null_if_empty
 from aislemeter.functions.urls import url_slug
 from aislemeter.operators.frames import with_evaluated
-from aislemeter.shops import CATEGORY, CRAWL, PAGE, SHOP_A, SHOP_B, SHOP_C
+from aislemeter.shops import CATEGORY, CRAWL, PAGE, SHOP_A, SHOP_B, SHOP_C, by_shop
 
 # The fields whose disappearance means that a shop has redesigned its tiles.
 WATCHED_FIELDS = {
@@ -32,11 +31,6 @@ _JSON_TEXTS = {
 _JSON_KEYS = ("price", *_JSON_TEXTS[SHOP_A].values(), *_JSON_TEXTS[SHOP_C].values())
 
 
-def by_shop(values: Mapping[str, Column]) -> Column:
-    """The value given for the row's source; null for a shop without one."""
-    return F.coalesce(*[F.when(F.col("source") == shop, value) for shop, value in values.items()])
-
-
 def _raw(name: str) -> Column:
     return F.col("tile")[name]
 
@@ -120,6 +114,12 @@ def read_tiles(pages: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def accepted_tiles(listing_pages: DataFrame) -> DataFrame:
+    """`read_tiles` for the pages that belong to their day's snapshot."""
+    fetches = stored_fetches(listing_pages)
+    return read_tiles(with_raw_tiles(accepted_pages(fetches), fetches))
+
+
 def kept_tiles(tiles: DataFrame) -> DataFrame:
     """The rows of `read_tiles` that have all required fields."""
     return tiles.where(F.col("failed_field").isNull()).drop("failed_field")
@@ -130,18 +130,21 @@ def rejected_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.where(F.col("failed_field").isNotNull()).select(*PAGE, "tile_no", "fetch_id", "failed_field")
 
 
-def markup_drift(pages: DataFrame) -> DataFrame:
-    """How many of each crawl's tiles carry each watched field, and whether it has vanished since the crawl before."""
-    watched = dict.fromkeys(name for names in WATCHED_FIELDS.values() for name in names)
-    crawls = (
-        pages.select(*CRAWL, F.explode("tiles").alias("tile"))
-        .groupBy(*CRAWL)
-        .agg(F.count("*").alias("tile_count"), *[F.count(_raw(name)).alias(name) for name in watched])
-    )
-    counts = by_shop(
-        {shop: F.map_from_arrays(F.lit(list(names)), F.array(*names)) for shop, names in WATCHED_FIELDS.items()}
+def markup_drift(fetches: DataFrame) -> DataFrame:
+    """How many of each crawl's archived tiles have each watched field, and whether it vanished since the last crawl."""
+    found = {
+        shop: F.map_from_arrays(
+            F.lit(list(names)), F.array(*[F.size(F.array_compact(F.col("tiles")[name])) for name in names])
+        )
+        for shop, names in WATCHED_FIELDS.items()
+    }
+    fields = (
+        archived_pages(fetches.withColumn("found", by_shop(found)))
+        .where(F.col("tile_count") > 0)
+        .select(*CRAWL, "tile_count", F.explode("found").alias("field_name", "found_count"))
+        .groupBy(*CRAWL, "field_name")
+        .agg(F.sum("tile_count").alias("tile_count"), F.sum("found_count").alias("found_count"))
     )
-    fields = crawls.select(*CRAWL, F.explode(counts).alias("field_name", "found_count"), "tile_count")
 
     history = Window.partitionBy(*CATEGORY, "field_name").orderBy("run_date")
     previous_share = F.lag(F.col("found_count") / F.col("tile_count")).over(history)

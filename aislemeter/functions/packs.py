@@ -7,7 +7,7 @@ are case-sensitive and know neither word boundaries nor decimal commas ('1,5 l'
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislemeter.functions.text import SPACE_PATTERN
+from aislemeter.functions.text import SPACE_PATTERN, first_match
 
 # The unit words of product names. Where one could be read as the start of another, the earlier one wins.
 COUNT_UNITS = ("un", "pieces", "dozen", "meia dúzia", "par", "rolos", "doses")
@@ -22,12 +22,11 @@ _GAP = f"{SPACE_PATTERN}*+"
 _WHOLE = "[0-9](?<![0-9]{2})[0-9]*+"
 _DECIMAL = rf"{_WHOLE}(?:\.[0-9]++)?"
 _TIMES = f"{_WHOLE}{_GAP}x{_GAP}"
-_PARTS = f"(?s)(?:([0-9]++){_GAP}x{_GAP})?([0-9.]++){_GAP}(.+)"
 
 
 def _first(name: Column, amount: str, units: tuple[str, ...]) -> Column:
     words = "|".join(units).replace(" ", _GAP)
-    return F.regexp_substr(name, F.lit(f"{amount}{_GAP}(?:{words})"))
+    return first_match(name, f"{amount}{_GAP}(?:{words})")
 
 
 def find_pack(name: Column) -> Column:
@@ -43,13 +42,15 @@ def find_pack(name: Column) -> Column:
 
 def read_pack(words: Column) -> Column:
     """Split the result of `find_pack` into a struct of weight_value, weight_unit and quantity."""
-    pieces, amount, unit = (F.regexp_extract(words, _PARTS, group) for group in (1, 2, 3))
+    one_piece = F.substring_index(words, "x", -1)
+    amount, unit = F.regexp_extract(one_piece, "[0-9.]+", 0), F.regexp_extract(one_piece, "(?s)[a-z].*", 0)
     is_measure = unit.isin(*STANDARD_UNITS, *BOTTLE_UNITS)
     factor = F.when(is_measure, 1).when(unit.isin(*DOZEN_UNITS), 12)
+    quantity = F.when(words.contains("x"), F.regexp_extract(words, "[0-9]+", 0)).when(~is_measure, amount)
     return F.struct(
         (amount.try_cast("double") * factor).alias("weight_value"),
         unit.alias("weight_unit"),
-        F.when(~is_measure, amount).when(pieces != "", pieces).try_cast("bigint").alias("quantity"),
+        quantity.try_cast("bigint").alias("quantity"),
     )
 
 

@@ -27,6 +27,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def first_match(text: Column, pattern: str) -> Column:
+    """The leftmost match of `pattern`, or null. Unlike `regexp_substr`, it searches only once inside a condition."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+
+
 def null_if_empty(text: Column) -> Column:
     """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))

@@ -57,14 +57,12 @@ def daily_run(
         snapshots = read_snapshots(spark, snapshot_folder(output), days)
         return materialize(snapshots.select(*_RUN, "product_name", "product_price", "price_per_unit"), "records")
 
-    def stage(
-        name: str, write: Callable[[DataFrame, str, bool], DataFrame], summarize: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def stage(name: str, write: Callable[..., DataFrame], summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
         statistics = StoredTable(spark, f"{output}/stages/{name}", ["snapshot_date"])
         if files.read_note(spark, f"{statistics.path}/_finished") == fingerprint:
             log.info("The stage %s is already finished", name)
         else:
-            statistics.replace(summarize(write(records(), output, days is None)))
+            statistics.replace(summarize(write(records(), output, days)))
             files.write_note(spark, f"{statistics.path}/_finished", fingerprint)
         return statistics.read()
 

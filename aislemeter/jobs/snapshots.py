@@ -54,17 +54,19 @@ def load_snapshots(spark: SparkSession, folder: str, output: str, days: Sequence
     return table.read()
 
 
-def write_unified_prices(records: DataFrame, output: str, all_days: bool, shops: DataFrame | None = None) -> DataFrame:
+def write_unified_prices(
+    records: DataFrame, output: str, days: Sequence[date] | None = None, shops: DataFrame | None = None
+) -> DataFrame:
     """Write the unified prices of snapshot `records` as the CSV table `unified_prices`, and return them."""
     unified = materialize(cleaning.unified_prices(records, shops), "unified")
-    write_daily_csv(unified, f"{output}/unified_prices", all_days)
+    write_daily_csv(unified, f"{output}/unified_prices", days)
     return unified
 
 
-def write_prices_per_unit(records: DataFrame, output: str, all_days: bool) -> DataFrame:
+def write_prices_per_unit(records: DataFrame, output: str, days: Sequence[date] | None = None) -> DataFrame:
     """Write the prices per unit of snapshot `records` as the CSV table `prices_per_unit`, and return them."""
     priced = materialize(cleaning.prices_per_unit(records), "per-unit")
-    write_daily_csv(priced, f"{output}/prices_per_unit", all_days)
+    write_daily_csv(priced, f"{output}/prices_per_unit", days)
     return priced
 
 
@@ -75,7 +77,7 @@ def unify_prices(
 
     `shops` gives the labels to use for the shops. A rerun replaces the given `days`, or else the whole table.
     """
-    unified = write_unified_prices(read_snapshots(spark, folder, days), output, days is None, shops)
+    unified = write_unified_prices(read_snapshots(spark, folder, days), output, days, shops)
     summary = cleaning.price_summary(unified)
     # The summary has at most four rows per day.
     for line in sorted(summary.collect(), key=lambda row: (row.snapshot_date, row.is_total, row.source)):
@@ -90,4 +92,4 @@ def compute_prices_per_unit(
 
     Only the shops' own sub-folders are read, so the output is never taken for input, even inside `folder`.
     """
-    return write_prices_per_unit(read_snapshots(spark, folder, days), output, days is None)
+    return write_prices_per_unit(read_snapshots(spark, folder, days), output, days)

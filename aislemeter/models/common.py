@@ -5,19 +5,10 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemeter.functions.numbers import finite, parse_amount
-from aislemeter.functions.text import SPACE_PATTERN, fold_letters
-from aislemeter.operators.frames import with_evaluated
+from aislemeter.functions.text import fold_letters
 
 log = logging.getLogger(__name__)
 
-# Grams or millilitres per unit.
-_MEASURES = {"kg": 1000, "g": 1, "lt": 1000, "l": 1000, "cl": 10, "ml": 1}
-_GAP = f"{SPACE_PATTERN}*+"
-_AMOUNT = rf"(?<![0-9])(?:([0-9]++){_GAP}[x×]{_GAP})?([0-9]++(?:[.,][0-9]++)?){_GAP}"
-_MEASURED = rf"{_AMOUNT}({'|'.join(_MEASURES)})(?![a-z])"
-_COUNTED = rf"{_AMOUNT}(un|pieces|doses|rolos|par|dozen|m(?=t?(?![a-z])))"
-
 
 def is_held_out() -> Column:
     """Whether a product is kept out of training to measure a model on: about one in five."""
@@ -29,20 +20,6 @@ def name_words(name: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(fold_letters(name), F.lit("[a-z]+"), 0))
 
 
-def with_contents(products: DataFrame) -> DataFrame:
-    """Add how much a pack holds in all, as `contents`, and its `contents_unit`: 'measure' or the word it is counted in.
-
-    Unlike the established pack size rules, this reads a name as a shopper would: '1,5 L' is 1500 and '6x33cl' 1980.
-    """
-    name = fold_letters(F.col("product_name"))
-    words = F.coalesce(F.regexp_substr(name, F.lit(_MEASURED)), F.regexp_substr(name, F.lit(_COUNTED)))
-    pieces, amount, unit = (F.regexp_extract("contents_words", f"{_AMOUNT}([a-z]+)", group) for group in (1, 2, 3))
-    factor = F.coalesce(*[F.when(unit == measure, size) for measure, size in _MEASURES.items()])
-    total = finite(F.coalesce(parse_amount(pieces), F.lit(1)) * parse_amount(amount) * F.coalesce(factor, F.lit(1)))
-    columns = {"contents": total, "contents_unit": F.when(factor.isNotNull(), "measure").otherwise(unit)}
-    return with_evaluated(products, contents_words=words).withColumns(columns).drop("contents_words")
-
-
 def report(title: str, rows: DataFrame, **measures: Column) -> dict[str, float | None]:
     """Aggregate `rows` to the given `measures`, log them and return them."""
     values = rows.agg(*[measure.alias(name) for name, measure in measures.items()]).first().asDict()

@@ -5,9 +5,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislemeter.analytics.cleaning import with_contents
 from aislemeter.analytics.matching import name_keys
 from aislemeter.analytics.observations import MAX_PRICE, daily_prices, observations
-from aislemeter.models.common import is_held_out, name_words, report, with_contents
+from aislemeter.models.common import is_held_out, name_words, report
 from aislemeter.operators.quantiles import exact_quantiles
 from aislemeter.shops import PRODUCT
 from aislemeter.sources.scratch import materialize

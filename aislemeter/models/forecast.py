@@ -7,11 +7,11 @@ earlier weeks shows which guess errs least in each situation, and that table is
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +38,16 @@ def _fill_forward(values: np.ndarray) -> np.ndarray:
     return np.take_along_axis(values, np.maximum.accumulate(known_at, axis=1), axis=1)
 
 
+def _shifts(values: np.ndarray, days: int) -> list[np.ndarray]:
+    """The first, second and further values of every window of so many `days`."""
+    return [values[:, start : values.shape[1] - days + 1 + start] for start in range(days)]
+
+
 def _cleaned(observed: np.ndarray) -> np.ndarray:
     """Log prices with gaps filled and one-day spikes smoothed away."""
     prices = _fill_forward(observed)
-    middle = np.median(sliding_window_view(prices, 3, axis=1), axis=2)
+    before, own, after = _shifts(prices, 3)
+    middle = np.clip(own, np.minimum(before, after), np.maximum(before, after))
     prices[:, 1:-1] = np.where(np.isnan(middle), prices[:, 1:-1], middle)
     prices[:, -1] = np.where(np.abs(prices[:, -1] - prices[:, -2]) > _IMPLAUSIBLE_JUMP, prices[:, -2], prices[:, -1])
     return prices
@@ -49,9 +55,9 @@ def _cleaned(observed: np.ndarray) -> np.ndarray:
 
 def _discounts(prices: np.ndarray) -> np.ndarray:
     """How far each price lies below the level that closes all short dips; 0 outside promotions."""
-    highs = sliding_window_view(prices, _PROMOTION_LIMIT_DAYS, axis=1).max(axis=2)
+    highs = reduce(np.maximum, _shifts(prices, _PROMOTION_LIMIT_DAYS))
     padded = np.pad(highs, ((0, 0), (_PROMOTION_LIMIT_DAYS - 1,) * 2), constant_values=np.nan)
-    depth = np.fmin.reduce(sliding_window_view(padded, _PROMOTION_LIMIT_DAYS, axis=1), axis=2) - prices
+    depth = reduce(np.fmin, _shifts(padded, _PROMOTION_LIMIT_DAYS)) - prices
     return np.where(depth >= _PROMOTION_DEPTH, depth, 0)
 
 

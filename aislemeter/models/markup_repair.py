@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.crawls import archived_pages, is_good_fetch, parse_fetches
-from aislemeter.analytics.tiles import USUALLY_PRESENT_SHARE, WATCHED_FIELDS, by_shop, markup_drift
+from aislemeter.analytics.tiles import USUALLY_PRESENT_SHARE, WATCHED_FIELDS, markup_drift
 from aislemeter.functions.text import null_if_empty
 from aislemeter.operators.frames import first_per_key
 from aislemeter.operators.skew import salted_join
-from aislemeter.shops import CATEGORY, CRAWL, PAGE, SHOP_A, SHOP_B, SHOP_C
+from aislemeter.shops import CATEGORY, CRAWL, PAGE, SHOP_A, SHOP_B, SHOP_C, by_shop
 from aislemeter.sources.markup import Element, Page
 from aislemeter.sources.pages import extract, find_tiles
 from aislemeter.sources.scratch import materialize

@@ -5,8 +5,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislemeter.analytics.cleaning import with_contents
 from aislemeter.analytics.matching import name_keys
-from aislemeter.models.common import name_words, report, with_contents
+from aislemeter.models.common import name_words, report
 from aislemeter.operators.skew import salted_join
 from aislemeter.shops import PRODUCT
 from aislemeter.sources.scratch import materialize

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +23,17 @@ def require_columns(rows: DataFrame, expected: Sequence[str], what: str) -> None
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
-    Catalyst copies a projected expression into every filter that uses it, but never looks through a generator.
+    Catalyst copies a projected expression into every filter that uses it, but never looks through a generator. The
+    projection comes first because only there are repeated parts of an expression shared.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    projected = rows.withColumn("_values", F.struct(*[value.alias(name) for name, value in columns.items()]))
+    return projected.select("*", F.inline(F.array("_values"))).drop("_values")
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan that is about to get costly. Large scans aren't shuffled."""
+    """Give every core an even share of a small scan that is about to get costly. Large scans aren't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -65,13 +68,10 @@ def count_up(rows: DataFrame, last: str, name: str, block_size: int = 100_000) -
     return blocks.withColumn(name, F.explode(F.sequence(name, F.least(last, F.col(name) + block_size - 1))))
 
 
-def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Cut `rows` into `parts` ranges of `column` of about equal size. Equal values stay together."""
+def even_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
+    """Conditions that cut `column` into `parts` rising ranges with about as many of `rows` each."""
     shares = [part / parts for part in range(1, parts)]
+    # The cuts travel as text because Python would read a zoneless time in its own zone.
     cuts = rows.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()[0] if shares else None
-    value, kind = F.col(column), rows.schema[column].dataType
-    ranges, rest = [], rows
-    for cut in cuts or []:
-        ranges.append(rest.where(value <= F.lit(cut).cast(kind)))
-        rest = rows.where(value > F.lit(cut).cast(kind))
-    return [*ranges, rest]
+    beyond = [F.col(column) > F.lit(cut).cast(rows.schema[column].dataType) for cut in cuts or []]
+    return [start & ~end for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]

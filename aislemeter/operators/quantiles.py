@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislemeter.operators.skew import ROWS_PER_SPLIT, hot_keys
+
 _BANDS_PER_DOUBLING = 64
 _SMALLEST_EXPONENT = -1075
 
@@ -12,16 +14,11 @@ _SMALLEST_EXPONENT = -1075
 def _band(value: Column) -> Column:
     """A whole number that rises with `value` and changes with about every 1% of it."""
     magnitude = F.ceil((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BANDS_PER_DOUBLING)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
-
+    return F.coalesce(F.when(value > 0, magnitude).when(value < 0, -magnitude), F.lit(0))
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """One row per group with a value, and one column for each name in `quantiles`.
 
-    Quantile q lies at position q × (n − 1) of the n sorted values, interpolated linearly. Spark's `percentile` keeps
-    all of a group's distinct values in one task's memory. Here values are counted in narrow bands, and only the bands
-    that hold a wanted position are ever sorted.
-    """
+def _banded_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Count each group's values in narrow bands, and sort only the bands that hold a wanted position."""
     value, copies, below, size = F.col(column), F.col("_copies"), F.col("_below"), F.col("_size")
     positions = {name: (size - 1) * share for name, share in quantiles.items()}
 
@@ -32,7 +29,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles
         low, high = (F.max(F.when(holds(rank), value)) for rank in (F.floor(position), F.ceil(position)))
         return F.when(low == high, low).otherwise(low + (high - low) * F.max(position - F.floor(position)))
 
-    values = rows.where(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("_copies"))
+    values = rows.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
     values = values.withColumn("_band", _band(value))
 
     group = Window.partitionBy(*keys).orderBy("_band")
@@ -49,3 +46,23 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles
     band = Window.partitionBy(*keys, "_band").orderBy(column)
     ranked = values.join(bands, [*keys, "_band"]).withColumn("_below", below + F.sum(copies).over(band) - copies)
     return ranked.groupBy(*keys).agg(*[interpolated(position).alias(name) for name, position in positions.items()])
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], max_rows: int = ROWS_PER_SPLIT
+) -> DataFrame:
+    """One row per group with a value, and one column for each name in `quantiles`.
+
+    Quantile q lies at position q × (n − 1) of the n sorted values, interpolated linearly. Spark's `percentile` keeps
+    all of a group's distinct values in one task's memory, so groups of more than `max_rows` go another way. `rows` is
+    scanned repeatedly and should be stored.
+    """
+    values = rows.select(*keys, column).where(F.col(column).isNotNull())
+    large = F.broadcast(hot_keys(values, keys, max_rows))
+    percentiles = F.percentile(column, list(quantiles.values()))
+    of_small = (
+        values.join(large, list(keys), "left_anti")
+        .groupBy(*keys)
+        .agg(*[percentiles[place].alias(name) for place, name in enumerate(quantiles)])
+    )
+    return of_small.unionByName(_banded_quantiles(values.join(large, list(keys), "left_semi"), keys, column, quantiles))

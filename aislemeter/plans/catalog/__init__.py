@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemeter.analytics import catalog, crawls, quality, sketches, tiles
+from aislemeter.analytics import catalog, quality, sketches, tiles
 from aislemeter.analytics import observations as observed
 from aislemeter.analytics.observations import daily_prices, valid_observations
 from aislemeter.jobs.stores import Catalog, SnapshotStore, store_observations, store_product_sketches
-from aislemeter.operators.frames import split_in_order
 from aislemeter.shops import SHOP_A, SHOP_C
 from aislemeter.sources.scratch import scratch_folder
-from aislemeter.sources.tables import read_shop_rows, read_table
+from aislemeter.sources.tables import in_load_order, read_shop_rows, read_table
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +23,8 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_store_replace(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Fill the snapshot store batch by batch, and report which load of each snapshot it kept."""
     store = SnapshotStore(spark, scratch_folder(spark, "snapshot-store"))
-    for batch in split_in_order(_observations(spark, data_dir), "loaded_at", batches):
-        store.add(batch)
+    for batch in in_load_order(read_shop_rows(spark, data_dir), batches):
+        store.add(observed.observations(batch))
     return store.summary()
 
 
@@ -33,8 +32,7 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a catalogue from the loaded rows, and bring it up to date with the newly landed pages."""
     stored = Catalog(spark, scratch_folder(spark, "catalog"))
     stored.start_from(daily_prices(read_shop_rows(spark, data_dir), details=()))
-    fetches = crawls.stored_fetches(read_table(spark, data_dir, "listing_pages"))
-    stored.upsert(tiles.kept_tiles(tiles.read_tiles(crawls.accepted_pages(fetches))))
+    stored.upsert(tiles.kept_tiles(tiles.accepted_tiles(read_table(spark, data_dir, "listing_pages"))))
     return stored.products.read()
 
 
@@ -76,6 +74,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_null_profile(read_shop_rows(spark, data_dir))
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each shop's rows are loaded, which tells how long a day's figures may still change."""
+    return quality.load_delays(_observations(spark, data_dir))
+
+
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured categories whose daily snapshot is missing, or much smaller or larger than usual."""
     sizes = quality.snapshot_sizes(_observations(spark, data_dir))

@@ -7,7 +7,7 @@ from aislemeter.analytics import crawls, tiles
 from aislemeter.jobs.daily_run import daily_run
 from aislemeter.jobs.ingest import ingest, ingest_shop, rejects_table
 from aislemeter.jobs.stores import PageArchive
-from aislemeter.operators.frames import split_in_order
+from aislemeter.operators.frames import even_ranges
 from aislemeter.shops import PAGE, SHOP_A, SHOP_B, SHOP_C
 from aislemeter.sources.scratch import scratch_folder
 from aislemeter.sources.tables import read_table
@@ -90,8 +90,9 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Fill the page archive batch by batch, and list the fetch that it holds for each page."""
     archive = PageArchive(spark, scratch_folder(spark, "archive"))
-    for batch in split_in_order(_pages(spark, data_dir), "fetch_id", batches):
-        archive.add(batch)
+    pages = _pages(spark, data_dir)
+    for landed in even_ranges(pages, "fetch_id", batches):
+        archive.add(pages.where(landed))
     html_bytes = F.octet_length("html").cast("bigint").alias("html_bytes")
     return archive.pages.read().select(*PAGE, "fetch_id", "fetched_at", "page_size", html_bytes)
 
@@ -124,9 +125,9 @@ def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the tiles that ingestion refuses, with the field to blame."""
-    fetches = crawls.stored_fetches(_pages(spark, data_dir).where(F.col("source").isin(SHOP_B, SHOP_C)))
+    pages = _pages(spark, data_dir).where(F.col("source").isin(SHOP_B, SHOP_C))
     table = rejects_table(spark, scratch_folder(spark, "rejects"))
-    table.replace(tiles.rejected_tiles(tiles.read_tiles(crawls.accepted_pages(fetches))))
+    table.replace(tiles.rejected_tiles(tiles.accepted_tiles(pages)))
     return table.read()
 
 

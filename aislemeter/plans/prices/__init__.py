@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemeter.analytics import indexes, observations, prices, promotions, sketches, value
+from aislemeter.analytics import indexes, observations, prices, promotions, sketches, snapshots, tiles, value
 from aislemeter.jobs.history import PriceHistory
-from aislemeter.operators.frames import split_in_order
 from aislemeter.shops import SHOP_A, SHOP_C, SHOPS
 from aislemeter.sources.scratch import scratch_folder
-from aislemeter.sources.tables import read_shop_rows, read_table
+from aislemeter.sources.tables import in_load_order, read_shop_rows, read_table
 
 
 def _daily(spark: SparkSession, data_dir: str, *details: str, shops: Sequence[str] = SHOPS) -> DataFrame:
@@ -25,6 +24,13 @@ def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, data_dir, *observations.DETAILS)
 
 
+def combined_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unbroken series of daily prices from the snapshot files, the loaded rows and the landed pages."""
+    records = snapshots.current_records(read_table(spark, data_dir, "snapshot_files"))
+    kept = tiles.kept_tiles(tiles.accepted_tiles(read_table(spark, data_dir, "listing_pages")))
+    return observations.combined_daily_prices(read_shop_rows(spark, data_dir), records, kept)
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a product's price between its snapshots."""
     return prices.price_changes(_daily(spark, data_dir, "category"))
@@ -33,8 +39,8 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Build the versioned history of each product's price and name batch by batch, and return it."""
     history = PriceHistory(spark, scratch_folder(spark, "history"))
-    for batch_id, batch in enumerate(split_in_order(_valid(spark, data_dir), "loaded_at", batches)):
-        history.add(batch, batch_id)
+    for batch_id, batch in enumerate(in_load_order(read_shop_rows(spark, data_dir), batches)):
+        history.add(observations.valid_observations(batch), batch_id)
     return history.versions.read().drop("dates", "previous_date", "previous_cents")
 
 

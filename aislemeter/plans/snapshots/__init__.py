@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislemeter.analytics import cleaning, snapshots
+from aislemeter.analytics import cleaning, quality, snapshots
 from aislemeter.jobs import snapshots as jobs
 from aislemeter.shops import SHOP_A, SHOP_B
 from aislemeter.sources.scratch import materialize, scratch_folder
@@ -41,7 +41,7 @@ def unify_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean, spread and exact quartiles of each day's unified prices, by shop and overall."""
-    records = snapshots.good_records(snapshots.read_records(snapshots.current_files(_writes(spark, data_dir))))
+    records = snapshots.current_records(_writes(spark, data_dir))
     unified = cleaning.unified_prices(records, read_table(spark, data_dir, "shops"))
     return cleaning.price_summary(materialize(unified.drop("product_name"), "unified"))
 
@@ -68,6 +68,11 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.run_metrics(_writes(spark, data_dir))
 
 
+def snapshot_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column in each shop's snapshot files of each day."""
+    return quality.snapshot_null_profile(snapshots.current_records(_writes(spark, data_dir)))
+
+
 def price_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct price text with the number that it reads as, if any."""
     return cleaning.price_texts(read_shop_rows(spark, data_dir, [SHOP_A, SHOP_B]))
@@ -81,3 +86,8 @@ def pack_size_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_size_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pack size of every distinct product name in grams, millilitres or pieces."""
     return cleaning.standard_pack_sizes(read_shop_rows(spark, data_dir))
+
+
+def pack_size_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product names whose prices per unit are missing or wrong because the pack size rules misread them."""
+    return cleaning.pack_size_misreads(read_shop_rows(spark, data_dir))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import RLock
 from typing import TypeVar
 
@@ -58,5 +59,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     Every action runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

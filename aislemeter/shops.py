@@ -1,5 +1,10 @@
 """The tracked shops, the columns of their snapshot files and the keys that identify things across tables."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 SHOP_A = "shop_a"
 SHOP_B = "shop_b"
 SHOP_C = "shop_c"
@@ -55,3 +60,14 @@ SNAPSHOT_COLUMNS = {
         "timestamp": "run_stamp",
     },
 }
+RECORD_COLUMNS = tuple(dict.fromkeys(column for header in SNAPSHOT_COLUMNS.values() for column in header.values()))
+
+
+def by_shop(values: Mapping[str, Column]) -> Column:
+    """The value given for the row's source; null for a shop without one."""
+    return F.coalesce(*[F.when(F.col("source") == shop, value) for shop, value in values.items()])
+
+
+def with_shop_details(rows: DataFrame, shops: DataFrame, column: str) -> DataFrame:
+    """Add a `column` of the `shops` table. What is broadcast is at most one row for each of the tracked shops."""
+    return rows.join(F.broadcast(shops.where(F.col("source").isin(*SHOPS)).select("source", column)), "source", "left")

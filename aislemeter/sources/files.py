@@ -1,5 +1,6 @@
 """Marker files and folder listings on whatever file system the session can reach."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,6 +28,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files in `folder` rising modification times, which is the order in which a file stream takes them."""
+    now = time.time_ns() // 1_000_000
+    for offset, name in enumerate(children(spark, folder)):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, now + offset, -1)
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file. Its closing line feed shows `read_note` that the write ran to its end."""
     file_system, location = _locate(spark, path)

@@ -11,10 +11,10 @@ from aislemeter.functions.text import WHITE_SPACE
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+# A tag, which for a script or style takes in all of its code; a comment; or a declaration.
 _MARKUP = re.compile(
     rf"""<(?:
-        (?i:(script|style)(?=[\s>]){_INSIDE_TAG}>.*?(?:</\1\s*>|\Z))
-      | (/?)([a-zA-Z][^\s/>]*+)({_INSIDE_TAG})(>?)
+        (?i:(?=(script|style)[\s>]))?+ (/?)([a-zA-Z][^\s/>]*+)({_INSIDE_TAG})(>?) (?(1)(?i:.*?(?=</\1\s*>|\Z)))
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
     )""",

@@ -2,11 +2,17 @@
 
 import re
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemeter.sources import files
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,10 +26,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder on shared storage that lasts until the application ends."""
+    """A new folder on shared storage. It lasts until the current `scratch_step` or else the application ends."""
+    if step := _step_folder.get():
+        return f"{step}/{purpose}-{uuid.uuid4().hex}"
     return files.folder_until_exit(spark, f"{_shared_folder(spark)}/aislemeter-{purpose}")
 
 
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block uses when it is done, so that a job of many steps doesn't pile it up."""
+    with files.folder_until_done(spark, f"{_shared_folder(spark)}/aislemeter-step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 

@@ -21,9 +21,12 @@ LOCATION = ("shop", "day", "name")
 # Quotes are doubled rather than escaped with a backslash, and values keep their outer white space.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_TEXT_COLUMNS = ("file_path", "source", "snapshot_date", "category", "content")
 _SHOP_PATTERN = "|".join(SHOPS)
 SCRAPER_PATH_PATTERN = rf"({_SHOP_PATTERN})/([0-9]{{8}})/([^/]+)\.csv\z"
 _SPARK_PATH_PATTERN = rf"shop=({_SHOP_PATTERN})/day=([0-9]{{8}})/name=([^/]+)/part-[^/]+\z"
+# A file is read back as one value, so a large category is written as several.
+_MAX_RECORDS_PER_FILE = 50_000
 _MAX_NAME_BYTES = 200
 _SHORTENED_NAME_LENGTH = 40
 
@@ -60,15 +63,15 @@ def snapshot_location(source: Column, snapshot_date: Column, category: Column) -
     return {"shop": source, "day": day, "name": F.concat_ws("_", name, F.when(source == SHOP_C, day))}
 
 
-def _replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy(*LOCATION).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _replacing_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    return rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def write_snapshots(rows: DataFrame, shop: str, folder: str, part: Column, order: Sequence[str]) -> None:
     """Write one shop's rows as CSV, replacing only the days and categories among them.
 
-    `rows` need snapshot_date, category and the shop's snapshot columns. A category's rows go to one file for each
-    value of `part`, sorted by `order`.
+    `rows` need snapshot_date, category and the shop's snapshot columns. A category's rows are shared out among
+    tasks by `part` and sorted by `order`.
     """
     header = SNAPSHOT_COLUMNS[shop]
     require_columns(rows, ["snapshot_date", "category", *header.values()], f"The rows of {shop}")
@@ -78,13 +81,13 @@ def write_snapshots(rows: DataFrame, shop: str, folder: str, part: Column, order
         .sortWithinPartitions(*LOCATION, *order)
         .select(*LOCATION, *[F.col(column).alias(title) for title, column in header.items()])
     )
-    _replacing_writer(arranged).options(**CSV_OPTIONS).csv(folder)
+    _replacing_writer(arranged, LOCATION).options(**CSV_OPTIONS, maxRecordsPerFile=_MAX_RECORDS_PER_FILE).csv(folder)
 
 
 def write_snapshot_texts(texts: DataFrame, folder: str) -> None:
     """Write each row's `content` as the whole snapshot of its shop, day and name."""
     arranged = texts.select(*LOCATION, "content").repartition(shuffle_partitions(texts.sparkSession), *LOCATION)
-    _replacing_writer(arranged).text(folder)
+    _replacing_writer(arranged, LOCATION).text(folder)
 
 
 def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: Sequence[date] | None) -> list[str]:
@@ -102,6 +105,13 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
+def _read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # By default Spark lists every category's folder in a task of its own, which costs more than the listing.
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(spark)):
+        texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    return texts.select(_unescape(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("content"))
+
+
 def read_snapshot_texts(
     spark: SparkSession, folder: str, days: Sequence[date] | None = None, shops: Sequence[str] = SHOPS
 ) -> DataFrame:
@@ -109,21 +119,32 @@ def read_snapshot_texts(
 
     Only the folders of the wanted shops and days are listed. Shops or days without files give no rows.
     """
-    day_folders = _day_folders(spark, folder, shops, days)
-    # By default Spark lists every category's folder in a task of its own, which costs more than the listing.
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(spark)):
-        texts = spark.read.text(day_folders, wholetext=True, recursiveFileLookup=True)
-    texts = texts.select(_unescape(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("content"))
-
     path = F.col("file_path")
     by_scraper, by_spark = locate(path, f"/{SCRAPER_PATH_PATTERN}"), locate(path, f"/{_SPARK_PATH_PATTERN}")
-    located = texts.withColumns({part: F.concat(by_scraper[part], _unescape(by_spark[part])) for part in LOCATION})
-    keyed = with_snapshot_key(located).where(F.col("snapshot_date").isNotNull())
-    return keyed.select("file_path", "source", "snapshot_date", "category", "content")
-
-
-def write_daily_csv(rows: DataFrame, path: str, all_days: bool) -> None:
-    """Write a table with a snapshot_date as CSV, one folder per day. Unless it has `all_days`, other days stay."""
-    writer = rows.withColumn("day", format_compact_date(F.col("snapshot_date"))).write.partitionBy("day")
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static" if all_days else "dynamic")
-    writer.options(**CSV_OPTIONS).csv(path)
+    # A path fits at most one layout, and the other gives empty parts.
+    location = {part: F.concat(by_scraper[part], _unescape(by_spark[part])) for part in LOCATION}
+    texts = _read_whole_files(spark, _day_folders(spark, folder, shops, days)).withColumns(location)
+    return with_snapshot_key(texts).where(F.col("snapshot_date").isNotNull()).select(*_TEXT_COLUMNS)
+
+
+def read_loose_texts(spark: SparkSession, path: str, shop: str, day: date) -> DataFrame:
+    """Like `read_snapshot_texts`, for one CSV file or a folder of them whose path names neither shop nor day."""
+    name = F.regexp_extract("file_path", r"([^/]+)\.csv\z", 1)
+    location = {"shop": F.lit(shop), "day": F.lit(f"{day:%Y%m%d}"), "name": name}
+    texts = _read_whole_files(spark, [path]).where(name != "").withColumns(location)
+    return with_snapshot_key(texts).select(*_TEXT_COLUMNS)
+
+
+def write_daily_csv(rows: DataFrame, path: str, days: Sequence[date] | None) -> None:
+    """Write a table with a snapshot_date as CSV, one folder per day, replacing the given `days` or else all."""
+    dated = rows.withColumn("day", format_compact_date(F.col("snapshot_date")))
+    writer = _replacing_writer(dated, ["day"]).options(**CSV_OPTIONS)
+    if days is None:
+        writer.option("partitionOverwriteMode", "static").csv(path)
+        return
+    spark = rows.sparkSession
+    rewritten = [(f"{day:%Y%m%d}", "") for day in days if files.exists(spark, f"{path}/day={day:%Y%m%d}")]
+    writer.csv(path)
+    if rewritten:
+        blanks = spark.createDataFrame(rewritten, "day string, content string")
+        _replacing_writer(blanks.join(dated.select("day").distinct(), "day", "left_anti"), ["day"]).text(path)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislemeter.operators.frames import even_ranges, stack
 from aislemeter.shops import SHOPS
 
 # The loaded rows of some shops, by shop name. Each shop's table has its own columns.
@@ -49,3 +50,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_shop_rows(spark: SparkSession, data_dir: str, shops: Sequence[str] = SHOPS) -> ShopRows:
     """Read the loaded rows of each of `shops`."""
     return {shop: read_table(spark, data_dir, f"{shop}_rows") for shop in shops}
+
+
+def in_load_order(shop_rows: ShopRows, batches: int) -> list[ShopRows]:
+    """The loaded rows as so many `batches` of whole loads, from the earliest to the latest."""
+    ranges = even_ranges(stack(rows.select("loaded_at") for rows in shop_rows.values()), "loaded_at", batches)
+    return [{shop: rows.where(loaded) for shop, rows in shop_rows.items()} for loaded in ranges]

@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislemeter.session import run_together, setting, shuffle_partitions
 from aislemeter.shops import SHOPS
-from aislemeter.sources.scratch import materialize, scratch_folder
+from aislemeter.sources import files
+from aislemeter.sources.scratch import materialize, scratch_folder, scratch_step
 from aislemeter.sources.store import StoredTable
 from aislemeter.sources.tables import SCHEMAS, ShopRows, read_table, table_path
 
 REPLAY_BATCHES = 3
+_FILES_PER_REPLAYED_BATCH = 3
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with the arguments of `DataStreamWriter.trigger`, such as `processingTime="1 minute"`."""
         spark = self.stream.sparkSession
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.add_batch).trigger(**trigger)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._step).trigger(**trigger)
         with setting(spark, "spark.sql.shuffle.partitions", self.state_partitions or shuffle_partitions(spark)):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
@@ -43,6 +45,10 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_step(batch.sparkSession):
+            self.add_batch(batch, batch_id)
+
 
 def summary_of_distinct(
     stream: DataFrame, output: str, summarize: Callable[[DataFrame], DataFrame], day: str
@@ -78,7 +84,9 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < batches:
         data_dir = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path(data_dir, name))
+        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(data_dir, name))
+        files.date_in_name_order(spark, table_path(data_dir, name))
         table = read_table(spark, data_dir, name)
     return watch_table(spark, data_dir, name, math.ceil(len(table.inputFiles()) / batches))
 

@@ -7,7 +7,7 @@ from aislemeter.analytics.cleaning import unified_price
 from aislemeter.analytics.observations import in_cents, precedence, valid_observations
 from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
 from aislemeter.jobs.history import PriceHistory
-from aislemeter.operators.frames import latest_version, stack
+from aislemeter.operators.frames import first_per_key, latest_version, stack
 from aislemeter.session import run_together
 from aislemeter.shops import CATEGORY_DAY, PRODUCT, PRODUCT_DAY
 from aislemeter.sources.scratch import materialize
@@ -25,12 +25,9 @@ def _price_range() -> list[Column]:
 
 def _latest_observations(rows: DataFrame) -> DataFrame:
     """The winner of each product's latest day and its first_date. The result can compete again with later rows."""
-    best = F.struct((-F.unix_date("price_date")).alias("days_back"), *precedence(_LATEST_DETAILS), "price_date")
-    products = rows.groupBy("product_id", "source").agg(
-        F.min(best).alias("best"), F.min("first_date").alias("first_date")
-    )
-    fields = ("price_date", *_LATEST_DETAILS, "price", "loaded_at")
-    return products.select(*PRODUCT, *[f"best.{name}" for name in fields], "first_date")
+    latest = first_per_key(rows, PRODUCT, F.desc("price_date"), *precedence(_LATEST_DETAILS))
+    first_dates = rows.groupBy(*PRODUCT).agg(F.min("first_date").alias("first_date"))
+    return latest.drop("first_date").join(first_dates, list(PRODUCT))
 
 
 def latest_prices(shop_rows: ShopRows, output: str) -> StreamJob:

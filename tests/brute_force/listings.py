@@ -4,12 +4,11 @@ import json
 import math
 import re
 import statistics
-from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from itertools import count
 
 from tests.brute_force.tree import parse
-from tests.brute_force.values import grouped, mean, per_unit, pick, present, price
+from tests.brute_force.values import cents, grouped, mean, per_unit, pick, present, price
 from tests.support import sql_rows, table_rows
 
 CRAWL = ("source", "category", "run_date")
@@ -269,15 +268,18 @@ def stream_page_ingest(data_dir):
     return [pick(tile, *PAGE, "tile_no", "fetch_id", "product_id", "product_name", "price") for tile in tiles]
 
 
+def kept_tiles(data_dir):
+    return [tile for crawl in _crawls(data_dir) for tile in _tiles(crawl)]
+
+
 def current_catalog_upsert(data_dir):
-    tiles = [tile for crawl in _crawls(data_dir) for tile in _tiles(crawl)]
-    valid = [tile for tile in tiles if tile["product_id"] and 0.01 <= (tile["price"] or 0) <= 1e9]
+    valid = [tile for tile in kept_tiles(data_dir) if tile["product_id"] and 0.01 <= (tile["price"] or 0) <= 1e9]
     incoming = grouped(valid, "source", "product_id")
     stored = grouped(sql_rows("daily_prices", data_dir), "source", "product_id")
     for key in {*incoming, *stored}:
         old = max(((row["price_date"], row["cents"]) for row in stored[key]), default=None)
         tile = max(incoming[key], key=lambda row: (row["run_date"], -row["price"]), default=None)
-        new = tile and (tile["run_date"], int((Decimal(str(tile["price"])) * 100).to_integral(ROUND_HALF_UP)))
+        new = tile and (tile["run_date"], cents(tile["price"]))
         if not old:
             action = "inserted"
         elif not new or new[0] < old[0]:

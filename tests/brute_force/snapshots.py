@@ -8,7 +8,8 @@ from functools import cache
 import numpy as np
 
 from aislemeter.shops import SNAPSHOT_COLUMNS
-from tests.brute_force.values import grouped, mean, per_unit, pick, present, price, standard_pack
+from tests.brute_force.listings import kept_tiles
+from tests.brute_force.values import cents, grouped, mean, per_unit, pick, present, price, standard_pack
 from tests.support import sql_rows, table_rows
 
 _END = "<end of file>"
@@ -113,3 +114,30 @@ def stream_snapshot_files(data_dir):
             "mean_price": mean(prices),
             "max_price": max(prices, default=None),
         }
+
+
+def snapshot_null_profile(data_dir):
+    for (source, day), files in grouped(_files(data_dir), "source", "snapshot_date").items():
+        records = [record for file in files for record in file["good"]]
+        for title in SNAPSHOT_COLUMNS[source] if records else []:
+            nulls = sum(not record.get(title) for record in records)
+            counts = {"row_count": len(records), "null_count": nulls, "null_share": nulls / len(records)}
+            yield {"source": source, "snapshot_date": day, "column_name": title, **counts}
+
+
+def combined_daily_prices(data_dir):
+    rows = [row | {"origin": "rows"} for row in sql_rows("observations", data_dir)]
+    for file in _files(data_dir):
+        stamps = {"origin": "files", "price_date": file["snapshot_date"], "loaded_at": file["written_at"]}
+        rows += [record | stamps | {"price": price(record["price_text"])} for record in _records(file)]
+    for tile in kept_tiles(data_dir):
+        rows.append(tile | {"origin": "pages", "price_date": tile["run_date"], "loaded_at": tile["fetched_at"]})
+
+    def tie_break(row):
+        return row["price"], row["category"], row["product_name"] is None, row["product_name"], row["origin"]
+
+    valid = [row for row in rows if row["product_id"] and row["price_date"] and 0.01 <= (row["price"] or 0) <= 1e9]
+    for rivals in grouped(valid, "source", "product_id", "price_date").values():
+        winner = max(sorted(rivals, key=tie_break), key=lambda row: row["loaded_at"])
+        kept = pick(winner, "source", "product_id", "price_date", "category", "product_name", "origin")
+        yield kept | {"cents": cents(winner["price"])}

@@ -4,6 +4,7 @@ import math
 import re
 import statistics
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 _PACK_RULES = [
     r"([0-9]+)()\s*(un|pieces|dozen|meia\s*dúzia|par|rolos|doses)",
@@ -21,6 +22,10 @@ def price(text):
     return float(amount) if is_number and math.isfinite(float(amount)) else None
 
 
+def cents(shelf_price):
+    return int((Decimal(str(shelf_price)) * 100).to_integral(ROUND_HALF_UP))
+
+
 def standard_pack(name):
     found = next(filter(None, (re.search(rule, name or "") for rule in _PACK_RULES)), None)
     pieces, weight, unit = found.groups() if found else ("", "", "")
