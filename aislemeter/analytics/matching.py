@@ -159,5 +159,6 @@ def product_lineage(products: DataFrame, max_gap_days: int = 14) -> DataFrame:
         return F.when(follows, moved).otherwise(at)
 
     origin = position(F.lit(None).cast("string"), F.col("product_id"), F.lit(0), F.col("last_date"))
-    walked = salted_join(products, starts, _SHOP_NAME, ["product_id"]).withColumn("end", F.aggregate("starts", origin, step))
+    with_starts = salted_join(products, starts, _SHOP_NAME, ["product_id"])
+    walked = with_starts.withColumn("end", F.aggregate("starts", origin, step))
     return walked.select(*PRODUCT, "end.successor_id", "end.current_id", "end.hops")

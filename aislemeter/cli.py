@@ -31,11 +31,15 @@ STREAMS = {
     "category-day-stats": (prices.category_day_stats, None),
     "provider-health": (logs.provider_health, "log_lines"),
 }
-_FOLDERS = {
-    "--data": "the folder of input tables",
-    "--snapshots": "the folder of CSV snapshots",
-    "--logs": "the folder of log files",
-    "--output": "the folder to write to",
+_OPTIONS = {
+    "--data": {"metavar": "FOLDER", "help": "the folder of input tables"},
+    "--snapshots": {"metavar": "FOLDER", "help": "the folder of CSV snapshots"},
+    "--logs": {"metavar": "FOLDER", "help": "the folder of log files"},
+    "--output": {"metavar": "FOLDER", "help": "the folder to write to"},
+    "--days": {"metavar": "YYYY-MM-DD", "nargs": "+", "type": date.fromisoformat, "help": "default: all"},
+    "--shops": {"nargs": "+", "choices": SHOPS, "help": "default: all"},
+    "--all-categories": {"action": "store_true", "help": "also those that crawl_categories doesn't list"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '1 minute'; default: catch up and stop"},
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -102,27 +106,21 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Command, required: Sequence[str], optional: Sequence[str] = (), dated: bool = True):
+    def add(name: str, run: Command, required: Sequence[str], optional: Sequence[str] = ()) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for folder in (*required, *optional):
-            command.add_argument(folder, required=folder in required, metavar="FOLDER", help=_FOLDERS[folder])
-        if dated:
-            command.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: all")
+        for option in (*required, *optional):
+            command.add_argument(option, required=option in required, **_OPTIONS[option])
         return command
 
-    ingestion = add("ingest", _ingest, ["--data", "--output"])
-    ingestion.add_argument("--shops", nargs="+", choices=SHOPS, help="default: all")
-    ingestion.add_argument("--all-categories", action="store_true", help="also those not in crawl_categories")
-    add("daily-run", _daily_run, ["--data", "--output"])
-    add("load-snapshots", _load_snapshots, ["--snapshots", "--output"])
-    add("unify-prices", _unify_prices, ["--snapshots", "--output"], ["--data"])
-    add("price-per-unit", _price_per_unit, ["--snapshots", "--output"])
-    add("parse-logs", _parse_logs, ["--logs", "--output"], dated=False)
-    stream = add("stream", _stream, ["--data", "--output"], dated=False)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; default: catch up and stop")
-    query = add("query", _query, ["--data"], ["--output"], dated=False)
+    add("ingest", _ingest, ["--data", "--output"], ["--days", "--shops", "--all-categories"])
+    add("daily-run", _daily_run, ["--data", "--output"], ["--days"])
+    add("load-snapshots", _load_snapshots, ["--snapshots", "--output"], ["--days"])
+    add("unify-prices", _unify_prices, ["--snapshots", "--output"], ["--days", "--data"])
+    add("price-per-unit", _price_per_unit, ["--snapshots", "--output"], ["--days"])
+    add("parse-logs", _parse_logs, ["--logs", "--output"])
+    add("stream", _stream, ["--data", "--output"], ["--every"]).add_argument("name", choices=STREAMS)
+    query = add("query", _query, ["--data"], ["--output"])
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the 'list' command")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

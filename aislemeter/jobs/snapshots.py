@@ -73,12 +73,14 @@ def write_prices_per_unit(records: DataFrame, output: str, days: Sequence[date]
 def unify_prices(
     spark: SparkSession, folder: str, output: str, days: Sequence[date] | None = None, shops: DataFrame | None = None
 ) -> UnifiedPrices:
-    """Clean the snapshots in `folder` into one table of names and numeric prices, and log its summary.
+    """Clean the snapshots in `folder` into one table of names and numeric prices.
 
-    `shops` gives the labels to use for the shops. A rerun replaces the given `days`, or else the whole table.
+    The rows and price statistics of each shop and day are logged and written as `price_summary`. `shops` gives the
+    labels to use for the shops. A rerun replaces the given `days`, or else the whole tables.
     """
     unified = write_unified_prices(read_snapshots(spark, folder, days), output, days, shops)
-    summary = cleaning.price_summary(unified)
+    summary = materialize(cleaning.price_summary(unified), "summary")
+    write_daily_csv(summary, f"{output}/price_summary", days)
     # The summary has at most four rows per day.
     for line in sorted(summary.collect(), key=lambda row: (row.snapshot_date, row.is_total, row.source)):
         log.info("Unified prices: %s", ", ".join(f"{name}={value}" for name, value in line.asDict().items()))

@@ -1,11 +1,13 @@
 """Features and reporting that several models share."""
 
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.functions.text import fold_letters
+from aislemeter.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +22,9 @@ def name_words(name: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(fold_letters(name), F.lit("[a-z]+"), 0))
 
 
-def report(title: str, rows: DataFrame, **measures: Column) -> dict[str, float | None]:
-    """Aggregate `rows` to the given `measures`, log them and return them."""
+def report(model: str, rows: DataFrame, **measures: Column) -> dict[str, float | None]:
+    """Aggregate `rows` to the given `measures`, log them and keep them beside the `model` as JSON."""
     values = rows.agg(*[measure.alias(name) for name, measure in measures.items()]).first().asDict()
-    log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in values.items()))
+    files.write_note(rows.sparkSession, f"{model}_report.json", json.dumps(values))
+    log.info("Held-out results of %s: %s", model, values)
     return values

@@ -36,6 +36,10 @@ def _by_word(products: DataFrame) -> DataFrame:
     return products.withColumn("word", F.explode(F.array_append(name_words(F.col("name_key")), _ANY_NAME)))
 
 
+def _model_path(model_dir: str) -> str:
+    return f"{model_dir}/department"
+
+
 def train(products: DataFrame, model_dir: str) -> None:
     """Learn from the `products` whose role is 'train', and save the model."""
     examples = _by_word(products.where(F.col("role") == "train"))
@@ -44,22 +48,23 @@ def train(products: DataFrame, model_dir: str) -> None:
     vote = F.when(F.col("word") == _ANY_NAME, share * _ANY_NAME_WEIGHT).otherwise(F.pow(share, _SHARPNESS))
     # Decimals add up the same in any order, so equal names always get equal totals.
     votes = counts.select("word", "department", vote.cast("decimal(18, 15)").alias("vote"))
-    votes.write.mode("overwrite").parquet(f"{model_dir}/department")
+    votes.write.mode("overwrite").parquet(_model_path(model_dir))
 
 
 def predict(products: DataFrame, model_dir: str) -> DataFrame:
     """Add `predicted_department` to `products`, going by their name_key alone."""
-    votes = products.sparkSession.read.parquet(f"{model_dir}/department")
+    votes = products.sparkSession.read.parquet(_model_path(model_dir))
     words = _by_word(products).select(*PRODUCT, "word")
-    totals = salted_join(words, votes, ["word"], PRODUCT).groupBy(*PRODUCT, "department").agg(F.sum("vote").alias("vote"))
+    cast_votes = salted_join(words, votes, ["word"], PRODUCT)
+    totals = cast_votes.groupBy(*PRODUCT, "department").agg(F.sum("vote").alias("vote"))
     winners = first_per_key(totals, PRODUCT, F.desc("vote"), "department")
     return products.join(
         winners.select(*PRODUCT, F.col("department").alias("predicted_department")), list(PRODUCT), "left"
     )
 
 
-def evaluate(predictions: DataFrame) -> dict[str, float | None]:
+def evaluate(predictions: DataFrame, model_dir: str) -> dict[str, float | None]:
     """The share of test products that got their known department."""
     is_right = F.col("predicted_department").eqNullSafe(F.col("known_department"))
     tested = predictions.where(F.col("role") == "test")
-    return report("Departments of test products", tested, products=F.count("*"), accuracy=F.avg(is_right.cast("int")))
+    return report(_model_path(model_dir), tested, products=F.count("*"), accuracy=F.avg(is_right.cast("int")))

@@ -51,6 +51,10 @@ def _hashed(products: DataFrame) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True).transform(products)
 
 
+def _model_path(model_dir: str) -> str:
+    return f"{model_dir}/fair_price"
+
+
 def train(products: DataFrame, model_dir: str) -> None:
     """Learn from the `products` that aren't held out, and save the model."""
     known = products.where(~F.col("is_test")).select("terms", F.log("usual_cents").alias("label"))
@@ -58,22 +62,22 @@ def train(products: DataFrame, model_dir: str) -> None:
     prior = products.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"), F.log(F.lit(100)))
     regression = LinearRegression(regParam=0.0003, standardization=False, maxIter=40, solver="l-bfgs")
     model = regression.fit(_hashed(known.union(prior)))
-    model.write().overwrite().save(f"{model_dir}/fair_price")
+    model.write().overwrite().save(_model_path(model_dir))
 
 
 def predict(products: DataFrame, model_dir: str) -> DataFrame:
     """Each of `products` with its `predicted_cents`, kept within the range of valid prices."""
-    scored = LinearRegressionModel.load(f"{model_dir}/fair_price").transform(_hashed(products))
+    scored = LinearRegressionModel.load(_model_path(model_dir)).transform(_hashed(products))
     cents = F.least(F.greatest(F.exp("prediction"), F.lit(1)), F.lit(100.0 * MAX_PRICE))
     return scored.select(*PRODUCT, "usual_cents", "is_test", cents.alias("predicted_cents"))
 
 
-def evaluate(predictions: DataFrame) -> dict[str, float | None]:
+def evaluate(predictions: DataFrame, model_dir: str) -> dict[str, float | None]:
     """The mean absolute log error on test products, beside that of always predicting the training median."""
     median = exact_quantiles(predictions.where(~F.col("is_test")), ["is_test"], "usual_cents", {"median": 0.5})
     tested = predictions.where("is_test").withColumn("median", median.select("median").scalar())
     return report(
-        "Fair prices of test products",
+        _model_path(model_dir),
         tested,
         products=F.count("*"),
         error=F.avg(F.abs(F.log(F.col("predicted_cents") / F.col("usual_cents")))),

@@ -119,9 +119,10 @@ def _outlooks(histories: DataFrame, weeks_back: Sequence[int]) -> DataFrame:
 
 def price_histories(daily: DataFrame, cut_off: date | None) -> DataFrame:
     """Each product's recent `prices` up to the `cut_off`, its `last_cents` and whether it `is_active` then."""
-    aged = daily.withColumn("cut_off", F.lit(cut_off).cast("date")).withColumn("age", F.datediff("cut_off", "price_date"))
     histories = (
-        aged.where(F.col("age").between(0, HISTORY_DAYS - 1))
+        daily.withColumn("cut_off", F.lit(cut_off).cast("date"))
+        .withColumn("age", F.datediff("cut_off", "price_date"))
+        .where(F.col("age").between(0, HISTORY_DAYS - 1))
         .groupBy(*PRODUCT, "cut_off")
         .agg(
             F.min_by("cents", "age").alias("last_cents"),
@@ -132,30 +133,34 @@ def price_histories(daily: DataFrame, cut_off: date | None) -> DataFrame:
     return materialize(histories, "histories")
 
 
+def _model_path(model_dir: str) -> str:
+    return f"{model_dir}/forecast"
+
+
 def train(histories: DataFrame, model_dir: str) -> None:
     """Find the best guess for each situation by replaying the weeks before the cut-off, and save the model."""
     replayed = _outlooks(histories, REPLAYED_WEEKS).dropna(subset=["actual", "last"])
     # Decimals add up the same in any order, so guesses that are always equal really tie.
     errors = [F.sum(F.abs(F.col(guess) - F.col("actual")).cast("decimal(18, 6)")) for guess in _GUESSES]
-    best = F.least(*[F.struct(error.alias("error"), F.lit(name).alias("guess")) for name, error in zip(_GUESSES, errors)])
-    rules = replayed.groupBy(*_SITUATION).agg(best["guess"].alias("guess"), F.count("*").alias("examples"))
-    rules.write.mode("overwrite").parquet(f"{model_dir}/forecast")
+    scores = [F.struct(error.alias("error"), F.lit(guess).alias("guess")) for guess, error in zip(_GUESSES, errors)]
+    rules = replayed.groupBy(*_SITUATION).agg(F.least(*scores)["guess"].alias("guess"), F.count("*").alias("examples"))
+    rules.write.mode("overwrite").parquet(_model_path(model_dir))
 
 
 def predict(histories: DataFrame, model_dir: str) -> DataFrame:
     """`predicted_cents` for every active product on each of the days after the cut-off."""
     # Every part of a situation has a handful of values, so the model has at most about a thousand rows.
-    rules = F.broadcast(histories.sparkSession.read.parquet(f"{model_dir}/forecast"))
+    rules = F.broadcast(histories.sparkSession.read.parquet(_model_path(model_dir)))
     days = _outlooks(histories.where("is_active"), [0]).join(rules, list(_SITUATION), "left")
     log_price = F.coalesce(*[F.when(F.col("guess") == guess, F.col(guess)) for guess in _GUESSES], "last")
     price_date = F.date_add("cut_off", F.col("days_ahead").cast("int")).alias("price_date")
     return days.select(*PRODUCT, price_date, "last_cents", F.exp(log_price).alias("predicted_cents"))
 
 
-def evaluate(predictions: DataFrame, daily: DataFrame) -> dict[str, float | None]:
+def evaluate(predictions: DataFrame, daily: DataFrame, model_dir: str) -> dict[str, float | None]:
     """The mean absolute log error on the days known in `daily`, beside that of repeating the last price."""
     return report(
-        "Price forecasts",
+        _model_path(model_dir),
         predictions.join(daily, list(PRODUCT_DAY)),
         days=F.count("*"),
         error=F.avg(F.abs(F.log(F.col("predicted_cents") / F.col("cents")))),

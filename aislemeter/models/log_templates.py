@@ -53,9 +53,10 @@ def log_templates(
     """
     shapes = _shapes(records)
     masked = F.transform("words", lambda word: F.when(F.array_contains("fixed", word), word).otherwise(PARAMETER))
+    template = F.regexp_replace(F.array_join(masked, " "), _PARAMETER_RUN, PARAMETER)
     templates = (
         salted_join(shapes, _fixed_words(shapes, fixed_share), ["statement"], ["words"])
-        .groupBy("statement.level", F.regexp_replace(F.array_join(masked, " "), _PARAMETER_RUN, PARAMETER).alias("template"))
+        .groupBy("statement.level", template.alias("template"))
         .agg(
             F.sum("record_count").alias("record_count"),
             F.min("first_at").alias("first_at"),

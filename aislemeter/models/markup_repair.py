@@ -7,7 +7,7 @@ with most votes is then read in all of the crawl's tiles, those of new products
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.crawls import archived_pages, is_good_fetch, parse_fetches
@@ -30,15 +30,14 @@ _LOSS = (*CRAWL, "field_name")
 _TILE = ("fetch_id", "tile_no")
 
 
-def _selector(element: Element) -> str:
-    return ".".join([element.tag, *element.classes[:1]])
+def _selector(element: Element, tile: Element) -> str:
+    return "tile" if element is tile else ".".join([element.tag, *element.classes[:1]])
 
 
 def _readings(page: Page, tile: Element) -> Iterator[tuple[str, str]]:
     """Every place in a tile that could hold a field, named by the element and its parent, with what it holds."""
     for element in [tile, *page.inside(tile)]:
-        path = [] if element is tile else [element] if element.parent is tile else [element.parent, element]
-        selector = " > ".join(["tile", *map(_selector, path)] if len(path) < 2 else map(_selector, path))
+        selector = "tile" if element is tile else f"{_selector(element.parent, tile)} > {_selector(element, tile)}"
         yield from ((f"{selector}[{name}]", element.attribute(name)) for name in element.attributes if name != "class")
         yield f"{selector}::text", page.text(element)
         yield f"{selector}::tight-text", page.tight_text(element)
@@ -58,9 +57,9 @@ def _losses(pages: DataFrame) -> DataFrame:
 
 
 def _tile_values(pages: DataFrame, losses: DataFrame, crawl_date: str) -> DataFrame:
-    """For each loss, the tiles of its category on `crawl_date`, with their product's `identity` and the field's value."""
+    """For each loss, its category's tiles on `crawl_date`, with their product's `identity` and the field's value."""
 
-    def field(name: str):
+    def field(name: str) -> Column:
         return null_if_empty(F.col("tile")[name])
 
     lost = F.col("field_name")
@@ -105,7 +104,7 @@ def repair_markup(listing_pages: DataFrame, min_agreement: float = 0.5) -> DataF
     """
     pages = materialize(archived_pages(parse_fetches(listing_pages.where(is_good_fetch()))), "pages")
     losses = materialize(_losses(pages), "losses")
-    tiles = _tile_values(pages, losses, "run_date").drop("value")
+    tiles = materialize(_tile_values(pages, losses, "run_date").drop("value"), "tiles")
 
     markup = listing_pages.select("fetch_id", "source", "html").join(tiles, "fetch_id", "left_semi")
     places = (

@@ -60,6 +60,10 @@ def describe_pairs(match_labels: DataFrame, daily: DataFrame) -> DataFrame:
     return materialize(pairs.select("pair_id", "is_match", is_test, features), "pairs")
 
 
+def _model_path(model_dir: str) -> str:
+    return f"{model_dir}/product_match"
+
+
 def train(pairs: DataFrame, model_dir: str) -> None:
     """Learn from the decided `pairs` that aren't held out, and save the model."""
     decided = pairs.where(~F.col("is_test") & F.col("is_match").isNotNull()).select("is_match", "features")
@@ -72,23 +76,23 @@ def train(pairs: DataFrame, model_dir: str) -> None:
         F.col("is_match").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features")
     )
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
-    model.write().overwrite().save(f"{model_dir}/product_match")
+    model.write().overwrite().save(_model_path(model_dir))
 
 
 def predict(pairs: DataFrame, model_dir: str) -> DataFrame:
     """Add the chance of a match as `score`, and `predicted_match`, to `pairs`."""
-    model = LogisticRegressionModel.load(f"{model_dir}/product_match")
+    model = LogisticRegressionModel.load(_model_path(model_dir))
     scored = model.transform(pairs.withColumn("features", array_to_vector(F.col("features"))))
     score = vector_to_array(F.col("probability"))[1]
     return scored.select(*pairs.drop("features").columns, score.alias("score"), (score >= 0.5).alias("predicted_match"))
 
 
-def evaluate(predictions: DataFrame) -> dict[str, float | None]:
+def evaluate(predictions: DataFrame, model_dir: str) -> dict[str, float | None]:
     """Precision, recall and F1 on the decided held-out pairs."""
     actual, predicted = F.col("is_match"), F.col("predicted_match")
     hits = F.count_if(actual & predicted)
     return report(
-        "Product matches on held-out pairs",
+        _model_path(model_dir),
         predictions.where(F.col("is_test") & actual.isNotNull()),
         pairs=F.count("*"),
         precision=F.try_divide(hits, F.count_if(predicted)),

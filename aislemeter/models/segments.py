@@ -44,4 +44,5 @@ def train(profiles: DataFrame, model_dir: str, segments: int = 8, starts: int =
 def predict(profiles: DataFrame, model_dir: str) -> DataFrame:
     """Each of `profiles` with its `segment`."""
     scaled = StandardScalerModel.load(f"{model_dir}/segment_scaling").transform(_as_vectors(profiles))
-    return KMeansModel.load(f"{model_dir}/segment_centres").transform(scaled).select("product_id", "detail_id", "segment")
+    centres = KMeansModel.load(f"{model_dir}/segment_centres")
+    return centres.transform(scaled).select("product_id", "detail_id", "segment")

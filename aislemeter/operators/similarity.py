@@ -58,7 +58,7 @@ def _classes(size: Column) -> Column:
 
 
 def _signatures(sets: DataFrame, overlap: Column, classes: Column, side: Column) -> DataFrame:
-    """The triples of each set's prefix. `spare` is the most tokens that a pair can share if this is its first triple."""
+    """The triples of each set's prefix. `spare` is the most that a pair can share if this is its first triple."""
     reach = 2 * F.col("classes") + 1
     placed = F.transform(
         F.slice("hashes", 1, F.col("size") - overlap + reach),

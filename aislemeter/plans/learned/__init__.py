@@ -1,4 +1,4 @@
-"""Queries that train a model, save it, predict from the saved copy and log how well that went on held-out data."""
+"""Queries that train a model, save it, predict from the saved copy and report how well it does on held-out data."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def learned_product_match(spark: SparkSession, data_dir: str, model_dir: str | N
     pairs = product_match.describe_pairs(read_table(spark, data_dir, "match_labels"), daily)
     product_match.train(pairs, model_dir)
     predictions = product_match.predict(pairs.where("is_test"), model_dir)
-    product_match.evaluate(predictions)
+    product_match.evaluate(predictions, model_dir)
     return predictions.select("pair_id", "score", "predicted_match")
 
 
@@ -33,7 +33,7 @@ def learned_department(spark: SparkSession, data_dir: str, model_dir: str | None
     products = materialize(labelled, "products")
     department.train(products, model_dir)
     predictions = materialize(department.predict(products, model_dir).drop("name_key"), "predictions")
-    department.evaluate(predictions)
+    department.evaluate(predictions, model_dir)
     return predictions
 
 
@@ -43,7 +43,7 @@ def learned_fair_price(spark: SparkSession, data_dir: str, model_dir: str | None
     products = fair_price.describe_products(read_shop_rows(spark, data_dir))
     fair_price.train(products, model_dir)
     predictions = fair_price.predict(products, model_dir)
-    fair_price.evaluate(predictions)
+    fair_price.evaluate(predictions, model_dir)
     return predictions
 
 
@@ -55,7 +55,7 @@ def learned_price_forecast(spark: SparkSession, data_dir: str, model_dir: str |
     histories = forecast.price_histories(daily, cut_off)
     forecast.train(histories, model_dir)
     predictions = forecast.predict(histories, model_dir)
-    forecast.evaluate(predictions, daily)
+    forecast.evaluate(predictions, daily, model_dir)
     return predictions
 
 

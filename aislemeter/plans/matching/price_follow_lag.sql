@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT DISTINCT source, name_key, price_date, CASE WHEN cents > previous_cents THEN 'up' ELSE 'down' END AS direction
+    SELECT DISTINCT source, name_key, price_date,
+           CASE WHEN cents > previous_cents THEN 'up' ELSE 'down' END AS direction
     FROM price_changes
     JOIN product_name_keys USING (source, product_id)
 ), sellers AS (

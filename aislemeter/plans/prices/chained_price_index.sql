@@ -8,7 +8,8 @@ WITH panel AS (
            coalesce(geomean(today.cents / earlier.cents), 1) AS link_ratio
     FROM panel today
     LEFT JOIN panel earlier
-           ON earlier.source = today.source AND earlier.product_id = today.product_id AND earlier.day_no = today.day_no - 1
+           ON earlier.source = today.source AND earlier.product_id = today.product_id
+          AND earlier.day_no = today.day_no - 1
     GROUP BY today.source, today.category, today.price_date
 )
 SELECT *, 100 * product(link_ratio) OVER (PARTITION BY source, category ORDER BY price_date) AS price_index

@@ -4,7 +4,8 @@ WITH moves AS (
     FROM price_changes
 )
 SELECT source, price_date, direction,
-       (row_number() OVER (PARTITION BY source, price_date, direction ORDER BY steepness DESC, product_id))::INT AS place,
+       (row_number() OVER (PARTITION BY source, price_date, direction
+                           ORDER BY steepness DESC, product_id))::INT AS place,
        product_id, previous_cents, cents, ratio
 FROM moves
 QUALIFY place <= 10

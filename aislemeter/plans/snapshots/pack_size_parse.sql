@@ -10,7 +10,8 @@ WITH rules (rule_no, pattern) AS (
 ), decided AS (
     SELECT product_name, arg_min(pattern, rule_no) AS pattern
     FROM product_names
-    LEFT JOIN spaced_rules ON regexp_matches(product_name, pattern) AND NOT (rule_no = 2 AND contains(product_name, 'ml'))
+    LEFT JOIN spaced_rules
+           ON regexp_matches(product_name, pattern) AND NOT (rule_no = 2 AND contains(product_name, 'ml'))
     GROUP BY product_name
 ), captured AS (
     SELECT product_name, regexp_extract(product_name, pattern, 1) AS pieces,

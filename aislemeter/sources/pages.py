@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from aislemeter.functions.embedded import LABELS_TYPE
-from aislemeter.sources.markup import Element, Page
 from aislemeter.shops import SHOP_A, SHOP_B, SHOP_C
+from aislemeter.sources.markup import Element, Page
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,10 @@ def _first_link(page: Page, tile: Element) -> str | None:
 
 
 def _labels(selector: str) -> Field:
-    return lambda page, tile: [(icon.attribute("alt"), icon.attribute("title")) for icon in page.find_all(tile, selector)]
+    def read(page: Page, tile: Element) -> list[tuple[str | None, str | None]]:
+        return [(icon.attribute("alt"), icon.attribute("title")) for icon in page.find_all(tile, selector)]
+
+    return read
 
 
 # The shops' markup: the element that is a product tile, and where each field stands inside it.

@@ -2,7 +2,7 @@
 
 Two layouts are read: the scrapers' `<shop>/<yyyyMMdd>/<name>.csv`, and `shop=<shop>/day=<yyyyMMdd>/name=<name>/`,
 which is what Spark writes. There a large category can have several files, and a folder appears only once all of it
-is written.
+is written. In the scrapers' layout, Spark takes names that start with '_' or '.' for hidden files and skips them.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,8 @@ LOCATION = ("shop", "day", "name")
 # Quotes are doubled rather than escaped with a backslash, and values keep their outer white space.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# On a local disk Hadoop would put a hidden checksum beside every file, and refuse the file once someone edits it.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 _TEXT_COLUMNS = ("file_path", "source", "snapshot_date", "category", "content")
 _SHOP_PATTERN = "|".join(SHOPS)
 SCRAPER_PATH_PATTERN = rf"({_SHOP_PATTERN})/([0-9]{{8}})/([^/]+)\.csv\z"
@@ -64,7 +66,8 @@ def snapshot_location(source: Column, snapshot_date: Column, category: Column) -
 
 
 def _replacing_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    return rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.partitionBy(*partition_by).options(**_NO_CHECKSUM_FILES)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def write_snapshots(rows: DataFrame, shop: str, folder: str, part: Column, order: Sequence[str]) -> None:

@@ -59,7 +59,11 @@ class StoredTable:
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Replace the stored rows that share their `keys` with a row of `batch`, and add the rest."""
-        self.merge(batch, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")), batch_id)
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(new.select(*keys).distinct(), list(keys), "left_anti"))
+
+        self.merge(batch, replaced, batch_id)
 
     def _change(
         self,

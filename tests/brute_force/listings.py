@@ -182,10 +182,10 @@ def missing_pages(data_dir):
 def crawl_progress(data_dir):
     for crawl in _crawls(data_dir):
         for done, page in enumerate(crawl["accepted"], 1):
-            is_counted = crawl["source"] == "shop_a"
+            is_counted, room = crawl["source"] == "shop_a", page["page_no"] * crawl["page_size"]
             yield pick(page, *PAGE, "tile_count") | {
                 "tiles_so_far": sum(earlier["tile_count"] for earlier in crawl["accepted"][:done]),
-                "expected_so_far": min(page["page_no"] * crawl["page_size"], crawl["announced"]) if is_counted else None,
+                "expected_so_far": min(room, crawl["announced"]) if is_counted else None,
                 "share_done": done / crawl["planned_pages"],
             }
 
@@ -230,8 +230,8 @@ def ingest_all_shops(data_dir):
 
 def daily_run_end_to_end(data_dir):
     configured = _configured(data_dir)
-    saved = [crawl for crawl in _crawls(data_dir) if (crawl["source"], crawl["category"]) in configured and _tiles(crawl)]
-    for (source, run_date), crawls in grouped(saved, "source", "run_date").items():
+    wanted = [crawl for crawl in _crawls(data_dir) if (crawl["source"], crawl["category"]) in configured]
+    for (source, run_date), crawls in grouped(filter(_tiles, wanted), "source", "run_date").items():
         rows = [tile for crawl in crawls for tile in _tiles(crawl)]
         prices = present(price(row["price_per_unit"]) if source == "shop_a" else row["price"] for row in rows)
         unit_prices = present(per_unit(row["price"], row["product_name"]) for row in rows)

@@ -112,7 +112,8 @@ def _labels(text):
 
 
 def product_labels(data_dir):
-    for (product_id, text), rows in grouped(table_rows(data_dir, "shop_c_rows"), "product_id", "product_labels").items():
+    texts = grouped(table_rows(data_dir, "shop_c_rows"), "product_id", "product_labels")
+    for (product_id, text), rows in texts.items():
         if product_id is not None and text is not None:
             labels = _labels(text)
             for label_no, label in [(0, {})] if labels is None else enumerate(labels, 1):

@@ -17,8 +17,11 @@ class Node:
             if isinstance(child, Node):
                 yield from child.walk()
 
+    def elements(self) -> list["Node"]:
+        return [node for node in self.walk() if isinstance(node, Node)]
+
     def all(self, tag: str, word: str | None = None) -> list["Node"]:
-        nodes = [node for node in self.walk() if isinstance(node, Node) and node.tag == tag]
+        nodes = [node for node in self.elements() if node.tag == tag]
         return [node for node in nodes if word is None or word in node.attributes.get("class", "").split()]
 
     def first(self, tag: str, word: str | None = None) -> "Node":

@@ -84,10 +84,10 @@ def category(source: str, name: str, page_size: int = 2) -> dict:
 
 
 def product_page(product_id: str | None, *rows: tuple, serving: str = "100", day: int = 0, extra: str = "") -> dict:
-    table = "".join(
-        '<div class="nutrients-row">' + "".join(f'<div class="nutriInfo-details">{cell}</div>' for cell in row) + "</div>"
-        for row in [("Nutriente", "Valor", "Medida"), *rows]
-    )
+    table = ""
+    for row in [("Nutriente", "Valor", "Medida"), *rows]:
+        cells = "".join(f'<div class="nutriInfo-details">{cell}</div>' for cell in row)
+        table += f'<div class="nutrients-row">{cells}</div>'
     html = f'<div class="serving-size"><p>Porção:</p><p>{serving}</p></div><div class="nutrients-table">{table}</div>'
     return {
         "detail_id": next(_ids),
@@ -106,7 +106,9 @@ def file_write(path: str, content: str, seconds: float = 0) -> dict:
     return {"file_id": next(_ids), "file_path": path, "content": content, "written_at": moment(6, seconds)}
 
 
-def shop_row(shop: str, product_id: str | None, day: int, price: object, name: str | None = "Arroz 1 kg", **other) -> dict:
+def shop_row(
+    shop: str, product_id: str | None, day: int, price: object, name: str | None = "Arroz 1 kg", **other
+) -> dict:
     """A loaded row with the columns of all shops; each table takes its own. `late` is the days before it was loaded."""
     stamps = {"shop_a": "%Y-%m-%d", "shop_b": "%Y%m%d_023000", "shop_c": "%Y%m%d"}
     stamp = other.pop("stamp", moment(day).strftime(stamps[shop]))
@@ -130,7 +132,8 @@ def by_table(shop_rows: list[dict]) -> dict[str, list[dict]]:
 
 
 def log_record(message: str, shop: str = "shop_a", level: str = "INFO", day: int = 0, line: int = 10) -> str:
-    return f"{calendar_day(day)} 02:30:{len(message) % 60:02},250 - logger - {level} - {shop}.py:{line} - run - {message}"
+    logged_at = f"{calendar_day(day)} 02:30:{len(message) % 60:02},250"
+    return f"{logged_at} - logger - {level} - {shop}.py:{line} - run - {message}"
 
 
 def log_file(name: str, texts: list[str], step: int = 1) -> list[dict]:

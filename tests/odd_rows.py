@@ -99,6 +99,7 @@ def _shop_a_pages() -> list[dict]:
 
 def _shop_b_pages() -> list[dict]:
     rated = tile_b("nota").replace("</span>", '</span><div class="bv_text"> 4,5 </div>')
+    blank = tile_b("", "", "", url="/")
     broken = [tile_b("x").replace(part, "novo") for part in ("href", "__title", "_price", "src")]
     return [
         fetch("shop_b", "roupa seleta", 1, pager(2, 3), rated, tile_b("x", url="sem-barra"), *broken, day=6),
@@ -107,7 +108,7 @@ def _shop_b_pages() -> list[dict]:
         fetch("shop_b", "roupa seleta", 3, day=6, seconds=8640.4, http_status=500),
         fetch("shop_b", "roupa seleta", 3, day=6, seconds=9000.5, html=None),
         fetch("shop_b", "roupa seleta", 3, tile_b("x"), day=6, seconds=9000.5),
-        fetch("shop_b", "roupa seleta", 3, tile_b("", "", "", url="/"), tile_b("1", price="Esgotado"), day=6, seconds=9000.5),
+        fetch("shop_b", "roupa seleta", 3, blank, tile_b("1", price="Esgotado"), day=6, seconds=9000.5),
         fetch("shop_b", "roupa_seleta", 1, pager(4, "próxima"), tile_b("1"), tile_b("1", price="1.249,99€"), day=6),
         fetch("shop_b", "roupa_seleta", 2, tile_b("surplus"), day=6),
         fetch("shop_b", "zero", 1, pager(0), tile_b("1")),
@@ -160,7 +161,7 @@ def _product_pages() -> list[dict]:
 def _snapshot_files() -> list[dict]:
     header_b, record_b = csv_header("shop_b"), 'leite,"Leite, ""meio"" \\ gordo\r\n1 l","0,89€ / UN",i,u,,shop_b,t'
     record_a = ' Arroz 1kg ,007,1.5,"1.234,5€/kg",m,c,i,q,l,despensa,2026-03-08,shop_a'
-    contents_b = {
+    texts_b = {
         "certo": f"{header_b}\n{record_b}\n{record_b}",
         "janelas": f'\ufeff\r\n{header_b}\r\n\r\n{record_b}\r\n"",,nan,,,,,\r\n\n',
         "curto e longo": f'{header_b}\na,b\n{record_b},x\n \n""\n{record_b}\n',
@@ -173,9 +174,9 @@ def _snapshot_files() -> list[dict]:
     stray = ["shop_b/20260231/x.csv", "shop_b/20260308/x.csv.tmp", "Shop_B/20260308/x.csv", "shop_b/20260308/.csv"]
     stray += ["shop_c/20260308/a/b.csv", "shop_b/x.csv", "shop_b/20260308/x.csv\n"]
     return [
-        *[file_write(f"data/raw/shop_b/20260308/{name}.csv", text, 600 * len(name)) for name, text in contents_b.items()],
-        *[file_write(f"data/raw/{path}", contents_b["certo"]) for path in stray],
-        file_write("data/raw/shop_b/20260308/vazio.csv", contents_b["certo"]),
+        *[file_write(f"data/raw/shop_b/20260308/{name}.csv", text, 600 * len(name)) for name, text in texts_b.items()],
+        *[file_write(f"data/raw/{path}", texts_b["certo"]) for path in stray],
+        file_write("data/raw/shop_b/20260308/vazio.csv", texts_b["certo"]),
         file_write("data/raw/shop_b/20260309/ilegível.csv", "product_price\nEsgotado\n"),
         file_write("data/raw/shop_a/20260308/despensa.csv", "ultrapassado", 7.25),
         file_write("data/raw/shop_a/20260308/despensa.csv", f"{csv_header('shop_a')}\n{record_a}\n", 7.25),
@@ -242,8 +243,8 @@ def _described_shop_rows() -> list[dict]:
         "[{'alt': 7}]",
         "",
     ]
-    urls = ['{"productUrl": "/p/1"}', '{"productUrl": "https://x.example/1"}', '{"productUrl": 7}', '{"productUrl": ""}']
-    urls += ['{"productUrl": "/p/2", "cart', '[{"productUrl": "/p/3"}]', "{'productUrl': '/p/4'}"]
+    urls = ['{"productUrl": "/p/1"}', '{"productUrl": "https://x.example/1"}', '{"productUrl": 7}']
+    urls += ['{"productUrl": ""}', '{"productUrl": "/p/2", "cart', '[{"productUrl": "/p/3"}]', "{'productUrl': '/p/4'}"]
     links = ["/p/1", "https://www.shop-a.example/p/1", "p/2", ""]
     return [
         *[shop_row("shop_c", "rótulo", day // 2, 1, product_labels=text) for day, text in enumerate(labels * 2)],

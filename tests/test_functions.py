@@ -19,7 +19,7 @@ from aislemeter.functions.text import SPACE_PATTERN, WHITE_SPACE, name_tokens, t
 from tests.brute_force import values
 
 # Every example is a Spark job, so there are few of them and each holds many values.
-few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck)
+few_examples = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
 
 PRICES = {
     "0,95€ / UN": 0.95,
@@ -138,9 +138,10 @@ def test_a_huge_quoted_field_needs_no_deep_stack(spark):
 
 def test_name_tokens_follow_unicode_decomposition_for_every_character(spark):
     # Marks newer than Unicode 3.2 are left out, as Java and Python may know different ones.
-    known = [form for form in map(chr, range(0x10000)) if unicodedata.ucd_3_2_0.category(form) not in ("Cn", "Cs", "Co")]
-    stable = [form for form in known if unicodedata.ucd_3_2_0.category(form)[0] == unicodedata.category(form)[0]]
-    names = [f"x{form}y 1" for form in stable if form < "㐀" or form >= "豈"]
+    old_category = unicodedata.ucd_3_2_0.category
+    known = [form for form in map(chr, range(0x10000)) if old_category(form) not in ("Cn", "Cs", "Co")]
+    stable = [form for form in known if old_category(form)[0] == unicodedata.category(form)[0]]
+    names = [f"x{form}y 1" for form in stable]
 
     def tokens(name):
         plain = "".join(part for part in unicodedata.normalize("NFD", name) if unicodedata.category(part)[0] != "M")
@@ -151,12 +152,14 @@ def test_name_tokens_follow_unicode_decomposition_for_every_character(spark):
 
 def test_white_space_is_what_unicode_says(spark):
     everything = "".join(map(chr, range(1, 0x3100)))
-    assert evaluate(spark, lambda text: F.regexp_replace(text, f"[^{SPACE_PATTERN}]", ""), [everything]) == [WHITE_SPACE]
+    spaces = evaluate(spark, lambda text: F.regexp_replace(text, f"[^{SPACE_PATTERN}]", ""), [everything])
+    assert spaces == [WHITE_SPACE]
     assert evaluate(spark, trim, [f"{WHITE_SPACE}a b{WHITE_SPACE}"]) == ["a b"]
 
 
 def test_largest_count(spark):
-    texts = {"24 de 312 artigos": 312, "1.234": 234, "007": 7, "A contar": None, "2147483647": 2**31 - 1, "9" * 30: None}
+    texts = {"24 de 312 artigos": 312, "1.234": 234, "007": 7, "2147483647": 2**31 - 1}
+    texts |= {"A contar": None, "9" * 30: None}
     assert evaluate(spark, largest_count, texts) == list(texts.values())
 
 

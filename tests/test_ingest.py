@@ -111,9 +111,10 @@ def test_shops_and_days_can_be_ingested_separately(run, unbroken, tmp_path):
 
 def test_late_pages_replace_only_their_own_crawls(spark, run, unbroken, tmp_path):
     run(tmp_path)
-    late = [fetch("shop_a", "despensa", 1, counter(1), tile_a("9"), seconds=99), fetch("shop_b", "roupa seleta", 1, seconds=99)]
-    run(tmp_path, PAGES + late)
-    changed = {location: records for location, records in snapshots(tmp_path).items() if records != unbroken[1][location]}
+    shorter = fetch("shop_a", "despensa", 1, counter(1), tile_a("9"), seconds=99)
+    emptied = fetch("shop_b", "roupa seleta", 1, seconds=99)
+    run(tmp_path, [*PAGES, shorter, emptied])
+    changed = {location: rows for location, rows in snapshots(tmp_path).items() if rows != unbroken[1][location]}
     assert {location[0]: len(records) for location, records in changed.items()} == {"shop_a": 1, "shop_b": 0}
     assert rejects_table(spark, str(tmp_path)).read().isEmpty()
 

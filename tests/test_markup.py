@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from aislemeter.analytics.crawls import parse_fetches
 from aislemeter.sources.markup import Page
-from tests.brute_force.tree import Node, parse
+from tests.brute_force.tree import parse
 from tests.builders import fetch, tile_b
 from tests.support import frame
 
@@ -30,7 +30,7 @@ FRAGMENTS = [
 ]
 
 
-@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@settings(max_examples=1000, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_any_markup_reads_as_with_the_standard_parser(markup):
     page = Page(markup)
@@ -45,9 +45,8 @@ def test_any_markup_reads_as_with_the_standard_parser(markup):
         for element in page.inside(page.root)
     ]
     expected = [
-        (node.tag, node.attributes, sum(isinstance(inner, Node) for inner in node.walk()), node.text(), node.tight_text())
-        for node in parse(markup).walk()
-        if isinstance(node, Node)
+        (node.tag, node.attributes, len(node.elements()), node.text(), node.tight_text())
+        for node in parse(markup).elements()
     ]
     assert found == expected
 

@@ -106,7 +106,8 @@ def test_forecasts_cover_the_active_products_and_ignore_later_prices(spark, tmp_
     forecasts = rows_of(learned.learned_price_forecast(spark, data_dir))
 
     last_week = [row for row in sql_rows("daily_prices", data_dir) if 0 <= (cut_off - row["price_date"]).days < 7]
-    latest = [max(rows, key=lambda row: row["price_date"]) for rows in grouped(last_week, "source", "product_id").values()]
+    active = grouped(last_week, "source", "product_id")
+    latest = [max(rows, key=lambda row: row["price_date"]) for rows in active.values()]
     expected = [
         pick(row, "source", "product_id") | {"price_date": cut_off + timedelta(ahead), "last_cents": row["cents"]}
         for row in latest
@@ -158,7 +159,8 @@ def test_vanished_fields_are_recovered_from_their_new_places(spark, tmp_path):
             "shop_b": [tile_b(str(number), price=f"{number},{day if number == 2 else 0}€") for number in numbers],
             "shop_c": [tile_c(str(number)) for number in numbers],
         }
-        pages += [fetch(shop, "x", 1, *(map(redesigns[shop], own) if day else own), day=day) for shop, own in tiles.items()]
+        for shop, own in tiles.items():
+            pages.append(fetch(shop, "x", 1, *(map(redesigns[shop], own) if day else own), day=day))
 
     repairs = learned.learned_markup_repair(spark, write_tables(tmp_path, {"listing_pages": pages}))
     found = grouped(rows_of(repairs.orderBy("run_date", "tile_no")), "source", "field_name", "locator")

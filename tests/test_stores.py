@@ -23,7 +23,8 @@ def test_page_archive(spark, data_dirs, tmp_path):
 
     landed = {row["fetch_id"]: row for row in table_rows(data_dirs["odd"], "listing_pages")}
     failed = [row for row in sql_rows("judged_fetches", data_dirs["odd"]) if not row["is_good"]]
-    assert_same_rows(archive.pages.read(), [landed[row["fetch_id"]] for row in sql_rows("page_archive", data_dirs["odd"])])
+    latest = sql_rows("page_archive", data_dirs["odd"])
+    assert_same_rows(archive.pages.read(), [landed[row["fetch_id"]] for row in latest])
     assert_same_rows(archive.failures.read(), [landed[row["fetch_id"]] for row in failed])
 
 
@@ -38,7 +39,8 @@ def test_snapshot_store(spark, data_dirs, tmp_path):
 
 
 def test_price_history(spark, data_dirs, tmp_path):
-    for batch in scrambled(valid_observations(read_shop_rows(spark, data_dirs["odd"])), "loaded_at", "category", "price"):
+    valid = valid_observations(read_shop_rows(spark, data_dirs["odd"]))
+    for batch in scrambled(valid, "loaded_at", "category", "price"):
         history = PriceHistory(spark, str(tmp_path))
         history.add(batch)
 

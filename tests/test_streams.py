@@ -79,4 +79,5 @@ def test_a_table_is_replayed_whole_in_several_batches(spark, data_dirs, tmp_path
     writer = writer.foreachBatch(lambda batch, _: batches.append([row.fetch_id for row in batch.collect()]))
     writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert len(batches) == 3
-    assert sorted(sum(batches, [])) == sorted(row["fetch_id"] for row in table_rows(data_dirs["sf0.01"], "listing_pages"))
+    stored = table_rows(data_dirs["sf0.01"], "listing_pages")
+    assert sorted(sum(batches, [])) == sorted(row["fetch_id"] for row in stored)
