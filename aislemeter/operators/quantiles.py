@@ -58,7 +58,7 @@ def exact_quantiles(
     scanned repeatedly and should be stored.
     """
     values = rows.select(*keys, column).where(F.col(column).isNotNull())
-    large = F.broadcast(hot_keys(values, keys, max_rows))
+    large = hot_keys(values, keys, max_rows)
     percentiles = F.percentile(column, list(quantiles.values()))
     of_small = (
         values.join(large, list(keys), "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.operators.frames import top_per_key
-from aislemeter.operators.skew import hot_keys, in_all_splits, in_one_split, salted_join
+from aislemeter.operators.skew import hot_keys, in_all_splits, in_one_split, large_keys, salted_join
 from aislemeter.sources.scratch import materialize
 
 SETS_PER_SPLIT = 200
@@ -101,8 +101,9 @@ def _candidates(salted_index: DataFrame, salted_probes: DataFrame, threshold: Fr
     size, other_size = F.col("size"), F.col("other_size")
     is_smaller = (size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id")))
     within_reach = F.least(size, "spare", "other_spare") >= _needed_overlap(size, other_size, threshold)
-    pairs = salted_index.join(salted_probes, [*_SIGNATURE, "_salt"]).where(is_smaller & within_reach)
-    return pairs.select("id", "other_id")
+    # Spark underestimates arrays and exploded rows, and would otherwise broadcast them here and in `_verified`.
+    pairs = salted_index.hint("merge").join(salted_probes, [*_SIGNATURE, "_salt"])
+    return pairs.where(is_smaller & within_reach).select("id", "other_id")
 
 
 def _all_candidates(index: DataFrame, probes: DataFrame, hot: DataFrame, threshold: Fraction) -> DataFrame:
@@ -110,7 +111,7 @@ def _all_candidates(index: DataFrame, probes: DataFrame, hot: DataFrame, thresho
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    own = sets.select("id", "key", "tokens")
+    own = sets.select("id", "key", "tokens").hint("merge")
     other = own.toDF("other_id", "other_key", "other_tokens")
     pairs = candidates.distinct().join(own, "id").join(other, "other_id")
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
@@ -129,7 +130,7 @@ def _rest_of_crowds(
     index: DataFrame, probes: DataFrame, hot: DataFrame, content: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """All candidates under `hot` signatures for the sets whose id isn't in `content`. Only those sets are copied."""
-    index, probes = (signatures.join(F.broadcast(hot), _SIGNATURE, "left_semi") for signatures in (index, probes))
+    index, probes = (signatures.join(hot, _SIGNATURE, "left_semi") for signatures in (index, probes))
     lacking_index = in_all_splits(index.join(content, "id", "left_anti"), hot, _SIGNATURE)
     lacking_probes = probes.join(content.toDF("other_id"), "other_id", "left_anti")
     as_smaller = _candidates(lacking_index, in_one_split(probes, hot, _SIGNATURE, ["other_id"]), threshold)
@@ -164,7 +165,7 @@ def nearest_sets(
     """
     ordered = _rarest_first(sets, keys)
     index, probes = _index_and_probes(ordered, threshold, F.lit(0), F.lit(0))
-    hot = materialize(hot_keys(index, _SIGNATURE, sets_per_split), "crowds")
+    hot = materialize(large_keys(index, _SIGNATURE, sets_per_split), "crowds")
     split_index = in_one_split(index, hot, _SIGNATURE, ["id"])
     split_probes = in_one_split(probes, hot, _SIGNATURE, ["other_id"])
     pairs = _verified(_candidates(split_index, split_probes, threshold), ordered, threshold)

@@ -10,22 +10,27 @@ ROWS_PER_SPLIT = 200_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
-    """The largest keys with more than `rows_per_split` rows, and in `_splits` how many parts each needs."""
+def large_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
+    """The keys with more than `rows_per_split` rows, and in `_splits` how many parts each needs."""
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_split).cast("int").alias("_splits"))
-    return counts.where(F.col("_splits") > 1).orderBy(F.desc("_splits"), *keys).limit(MAX_HOT_KEYS)
+    return counts.where(F.col("_splits") > 1)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
+    """The largest of the `large_keys`, few enough to be broadcast."""
+    return F.broadcast(large_keys(rows, keys, rows_per_split).orderBy(F.desc("_splits"), *keys).limit(MAX_HOT_KEYS))
 
 
 def in_one_split(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Give each row the `_salt` of one part of its key. A hash picks it, so a retried task picks the same."""
     salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col("_splits")).cast("int"), F.lit(0))
-    return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_splits")
+    return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_splits")
 
 
 def in_all_splits(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row with the `_salt` of every part of its key."""
     salts = F.explode(F.sequence(F.lit(0), F.coalesce("_splits", F.lit(1)) - 1))
-    return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salts).drop("_splits")
+    return rows.join(hot, list(keys), "left").withColumn("_salt", salts).drop("_splits")
 
 
 def salted_join(

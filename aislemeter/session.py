@@ -14,23 +14,28 @@ Result = TypeVar("Result")
 
 _SETTINGS_LOCK = RLock()
 
-# No result depends on these; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings; they only make the jobs faster.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages and scraped rows compress tenfold, so even a small file or shuffle block is worth a task of its own.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, which `settings` may override."""
-    builder = SparkSession.builder.appName("aislemeter").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the given `settings`, tuned for these jobs where it isn't configured otherwise."""
+    builder = SparkSession.builder.appName("aislemeter").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -20,6 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's own name for `path`; None unless it lies on a disk or a network mount."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -5,10 +5,14 @@ which is what Spark writes. There a large category can have several files, and a
 is written. In the scrapers' layout, Spark takes names that start with '_' or '.' for hidden files and skips them.
 """
 
+import re
+import uuid
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aislemeter.functions.dates import format_compact_date, parse_compact_date
@@ -29,6 +33,7 @@ SCRAPER_PATH_PATTERN = rf"({_SHOP_PATTERN})/([0-9]{{8}})/([^/]+)\.csv\z"
 _SPARK_PATH_PATTERN = rf"shop=({_SHOP_PATTERN})/day=([0-9]{{8}})/name=([^/]+)/part-[^/]+\z"
 # A file is read back as one value, so a large category is written as several.
 _MAX_RECORDS_PER_FILE = 50_000
+_UNREADABLE_NAME = re.compile(r"^[._]|[:\x00]")
 _MAX_NAME_BYTES = 200
 _SHORTENED_NAME_LENGTH = 40
 
@@ -93,6 +98,29 @@ def write_snapshot_texts(texts: DataFrame, folder: str) -> None:
     _replacing_writer(arranged, LOCATION).text(folder)
 
 
+def export_snapshot_texts(texts: DataFrame, folder: str) -> None:
+    """Like `write_snapshot_texts`, but in the scrapers' own layout if `folder` is a mount that executors share.
+
+    Spark's writers can't name a file, so there each task writes its files under a hidden name and renames them, which
+    is safe to repeat. Names that Spark couldn't read back still get a folder of their own.
+    """
+    root = files.mounted_path(texts.sparkSession, folder)
+    if root is None:
+        write_snapshot_texts(texts, folder)
+        return
+
+    def export(text: Row) -> None:
+        path = Path(root, text.shop, text.day, f"{text.name}.csv")
+        if _UNREADABLE_NAME.search(text.name):
+            path = Path(root, f"shop={text.shop}", f"day={text.day}", f"name={quote(text.name)}", "part-0.csv")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        draft = path.with_name(f".{uuid.uuid4().hex}")
+        draft.write_bytes(text.content)
+        draft.replace(path)
+
+    texts.select(*LOCATION, F.col("content").cast("binary")).foreach(export)
+
+
 def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: Sequence[date] | None) -> list[str]:
     wanted = None if days is None else {f"{day:%Y%m%d}" for day in days}
     return [

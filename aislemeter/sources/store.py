@@ -41,8 +41,11 @@ class StoredTable:
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         columns = StructType.fromJson(json.loads(schema))
-        rows = self.spark.read.schema(columns).parquet(self.path).select(*columns.names)
-        return rows if touched_by is None else rows.where(self._partition().isin(sorted(self._partitions(touched_by))))
+        folders = [self.path]
+        if touched_by is not None:
+            touched = [f"{self.path}/{partition}" for partition in sorted(self._partitions(touched_by))]
+            folders = [folder for folder in touched if files.exists(self.spark, folder)]
+        return self.spark.read.schema(columns).option("basePath", self.path).parquet(*folders).select(*columns.names)
 
     def replace(self, rows: DataFrame, covering: Column | None = None) -> None:
         """Replace the partitions that `rows` fall in. Other partitions with rows that match `covering` are emptied."""

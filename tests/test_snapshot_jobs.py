@@ -6,9 +6,18 @@ from datetime import date
 
 import pytest
 
-from aislemeter.analytics.snapshots import read_records
-from aislemeter.jobs.snapshots import compute_prices_per_unit, load_snapshots, unify_prices
+from aislemeter.analytics.snapshots import current_records, read_records
+from aislemeter.jobs.snapshots import (
+    compute_prices_per_unit,
+    load_snapshots,
+    read_snapshots,
+    restore_folder,
+    unify_prices,
+)
+from aislemeter.sources import files
 from aislemeter.sources.snapshots import read_loose_texts
+from aislemeter.sources.tables import read_table
+from tests.support import assert_same_rows, rows_of
 
 FILES = {
     "shop_b/20260302/leite + ovos 50%.csv": 'product_name,product_price\nLeite 1 l,"0,90€ / UN"\ncurto\n',
@@ -56,6 +65,18 @@ def test_files_outside_the_layout_are_read_for_a_given_shop_and_day(spark, folde
     assert (record.snapshot_date, record.category, record.product_name) == (date(2020, 1, 1), "x", "Ignorado")
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_restored_folder_holds_the_current_records(spark, data_dirs, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    writes = read_table(spark, data_dirs["odd"], "snapshot_files")
+    for _ in range(2):
+        restore_folder(writes, tmp_path.as_uri())
+    restored = read_snapshots(spark, str(tmp_path)).drop("file_path")
+    assert_same_rows(restored, rows_of(current_records(writes).select(*restored.columns)))
+    assert (tmp_path / "shop_a/20260308/despensa.csv").exists() == is_mounted
+
+
 def test_a_missing_folder_gives_no_rows(spark, tmp_path):
     assert load_snapshots(spark, str(tmp_path / "absent"), str(tmp_path)).isEmpty()
 
