@@ -2,9 +2,9 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aislemeter.jobs.ingest import ingest, snapshot_folder
 from aislemeter.jobs.snapshots import read_snapshots, write_prices_per_unit, write_unified_prices
 from aislemeter.operators.quantiles import exact_quantiles
+from aislemeter.session import run_together
 from aislemeter.sources import files
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.store import StoredTable
@@ -34,6 +35,13 @@ def _per_unit_statistics(priced: DataFrame) -> DataFrame:
     )
 
 
+# The stages after ingestion: how each writes its table from the snapshot records, and how it sums that table up.
+_STAGES = {
+    "unified_prices": (write_unified_prices, _price_statistics),
+    "prices_per_unit": (write_prices_per_unit, _per_unit_statistics),
+}
+
+
 def _fingerprint(outcomes: DataFrame, days: Sequence[date] | None) -> str:
     """A digest that changes whenever the later stages have other snapshots to read."""
     digest = outcomes.agg(F.bit_xor(F.xxhash64(*outcomes.columns))).first()[0]
@@ -51,23 +59,21 @@ def daily_run(
     spark = listing_pages.sparkSession
     outcomes = ingest(listing_pages, output, categories, days=days)
     fingerprint = _fingerprint(outcomes, days)
+    statistics = {name: StoredTable(spark, f"{output}/stages/{name}", ["snapshot_date"]) for name in _STAGES}
+    notes = {name: f"{table.path}/_finished" for name, table in statistics.items()}
 
-    @cache
-    def records() -> DataFrame:
+    def run_stage(name: str, records: DataFrame) -> None:
+        write, summarize = _STAGES[name]
+        statistics[name].replace(summarize(write(records, output, days)))
+        files.write_note(spark, notes[name], fingerprint)
+
+    if unfinished := [name for name in _STAGES if files.read_note(spark, notes[name]) != fingerprint]:
+        log.info("Running the stages %s", ", ".join(unfinished))
         snapshots = read_snapshots(spark, snapshot_folder(output), days)
-        return materialize(snapshots.select(*_RUN, "product_name", "product_price", "price_per_unit"), "records")
-
-    def stage(name: str, write: Callable[..., DataFrame], summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        statistics = StoredTable(spark, f"{output}/stages/{name}", ["snapshot_date"])
-        if files.read_note(spark, f"{statistics.path}/_finished") == fingerprint:
-            log.info("The stage %s is already finished", name)
-        else:
-            statistics.replace(summarize(write(records(), output, days)))
-            files.write_note(spark, f"{statistics.path}/_finished", fingerprint)
-        return statistics.read()
-
-    prices = stage("unified_prices", write_unified_prices, _price_statistics)
-    per_unit = stage("prices_per_unit", write_prices_per_unit, _per_unit_statistics)
+        records = materialize(snapshots.select(*_RUN, "product_name", "product_price", "price_per_unit"), "records")
+        run_together(spark, *[partial(run_stage, name, records) for name in unfinished])
+
+    prices, per_unit = (table.read() for table in statistics.values())
     saved = outcomes.where(F.col("status") == "saved").withColumnRenamed("run_date", "snapshot_date")
     runs = saved.groupBy(*_RUN).agg(F.count("*").alias("category_count"))
     return runs.join(prices, _RUN).join(per_unit, _RUN).withColumnRenamed("snapshot_date", "run_date")

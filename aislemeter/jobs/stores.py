@@ -133,4 +133,4 @@ class Catalog:
         """Bring in the valid ones of newly ingested `tiles`. No product is deleted or moved back in time."""
         valid = tiles.withColumnRenamed("run_date", "price_date").where(is_valid())
         incoming = _latest_prices(valid.withColumn("cents", to_cents(F.col("price"))))
-        self.products.rewrite(F.lit(True), incoming, _upserted)
+        self.products.merge(materialize(incoming, "incoming"), _upserted, covering=F.lit(True))

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from aislemeter.sources import files
 
 log = logging.getLogger(__name__)
 
+_EXAMPLES_PER_TASK = 50_000
+
 
 def is_held_out() -> Column:
     """Whether a product is kept out of training to measure a model on: about one in five."""
@@ -22,6 +25,11 @@ def name_words(name: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(fold_letters(name), F.lit("[a-z]+"), 0))
 
 
+def for_training(examples: DataFrame) -> DataFrame:
+    """Stored `examples` in no more tasks than they fill, as every step of an optimiser runs them all."""
+    return examples.coalesce(max(1, math.ceil(examples.count() / _EXAMPLES_PER_TASK)))
+
+
 def report(model: str, rows: DataFrame, **measures: Column) -> dict[str, float | None]:
     """Aggregate `rows` to the given `measures`, log them and keep them beside the `model` as JSON."""
     values = rows.agg(*[measure.alias(name) for name, measure in measures.items()]).first().asDict()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislemeter.analytics.cleaning import with_contents
 from aislemeter.analytics.matching import name_keys
 from aislemeter.analytics.observations import MAX_PRICE, daily_prices, observations
-from aislemeter.models.common import is_held_out, name_words, report
+from aislemeter.models.common import for_training, is_held_out, name_words, report
 from aislemeter.operators.quantiles import exact_quantiles
 from aislemeter.shops import PRODUCT
 from aislemeter.sources.scratch import materialize
@@ -61,7 +61,7 @@ def train(products: DataFrame, model_dir: str) -> None:
     # As a prior, a product of which nothing is known costs a euro. So there is a model even without examples.
     prior = products.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"), F.log(F.lit(100)))
     regression = LinearRegression(regParam=0.0003, standardization=False, maxIter=40, solver="l-bfgs")
-    model = regression.fit(_hashed(known.union(prior)))
+    model = regression.fit(_hashed(for_training(known.union(prior))))
     model.write().overwrite().save(_model_path(model_dir))
 
 

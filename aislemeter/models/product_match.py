@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislemeter.analytics.cleaning import with_contents
 from aislemeter.analytics.matching import name_keys
-from aislemeter.models.common import name_words, report
+from aislemeter.models.common import for_training, name_words, report
 from aislemeter.operators.skew import salted_join
 from aislemeter.shops import PRODUCT
 from aislemeter.sources.scratch import materialize
@@ -75,7 +75,7 @@ def train(pairs: DataFrame, model_dir: str) -> None:
     examples = decided.unionByName(prior).select(
         F.col("is_match").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features")
     )
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(for_training(examples))
     model.write().overwrite().save(_model_path(model_dir))
 
 

@@ -9,11 +9,12 @@ rarer than any single word of a product name, and c grows with the set so that i
 
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislemeter.operators.frames import top_per_key
+from aislemeter.operators.frames import stack, top_per_key
 from aislemeter.operators.skew import hot_keys, in_all_splits, in_one_split, large_keys, salted_join
 from aislemeter.sources.scratch import materialize
 
@@ -97,17 +98,22 @@ def _index_and_probes(
     return index, probes.toDF("signature", "other_id", "other_size", "other_spare")
 
 
-def _candidates(salted_index: DataFrame, salted_probes: DataFrame, threshold: Fraction) -> DataFrame:
+def _most_shared() -> Column:
+    """The most tokens that a set and a larger one can share if this is their first signature in common."""
+    return F.least("size", "spare", "other_spare")
+
+
+def _is_possible(threshold: Fraction) -> Column:
     size, other_size = F.col("size"), F.col("other_size")
-    is_smaller = (size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id")))
-    within_reach = F.least(size, "spare", "other_spare") >= _needed_overlap(size, other_size, threshold)
-    # Spark underestimates arrays and exploded rows, and would otherwise broadcast them here and in `_verified`.
-    pairs = salted_index.hint("merge").join(salted_probes, [*_SIGNATURE, "_salt"])
-    return pairs.where(is_smaller & within_reach).select("id", "other_id")
+    return (size <= other_size) & (_most_shared() >= _needed_overlap(size, other_size, threshold))
 
 
-def _all_candidates(index: DataFrame, probes: DataFrame, hot: DataFrame, threshold: Fraction) -> DataFrame:
-    return _candidates(in_one_split(index, hot, _SIGNATURE, ["id"]), in_all_splits(probes, hot, _SIGNATURE), threshold)
+def _candidates(salted: DataFrame, other_salted: DataFrame, threshold: Fraction) -> DataFrame:
+    """Join salted index and probe signatures on all the columns that both have."""
+    # Spark underestimates arrays and exploded rows, and would otherwise broadcast them here and in `_verified`.
+    pairs = salted.hint("merge").join(other_salted, [name for name in salted.columns if name in other_salted.columns])
+    is_first = (F.col("size") < F.col("other_size")) | (F.col("id") < F.col("other_id"))
+    return pairs.where(is_first & _is_possible(threshold)).select("id", "other_id")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -126,15 +132,26 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("id", "key", "other_key"), turned)), "similarity")
 
 
-def _rest_of_crowds(
-    index: DataFrame, probes: DataFrame, hot: DataFrame, content: DataFrame, threshold: Fraction
+def _hopeful_candidates(
+    index: DataFrame, probes: DataFrame, crowds: DataFrame, floors: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """All candidates under `hot` signatures for the sets whose id isn't in `content`. Only those sets are copied."""
-    index, probes = (signatures.join(hot, _SIGNATURE, "left_semi") for signatures in (index, probes))
-    lacking_index = in_all_splits(index.join(content, "id", "left_anti"), hot, _SIGNATURE)
-    lacking_probes = probes.join(content.toDF("other_id"), "other_id", "left_anti")
-    as_smaller = _candidates(lacking_index, in_one_split(probes, hot, _SIGNATURE, ["other_id"]), threshold)
-    return as_smaller.unionByName(_all_candidates(index, lacking_probes, hot, threshold))
+    """All the pairs within `crowds` that could beat the similarity in `floors` of either of their sets.
+
+    A crowd's members of one size and spare share a bound, so a set weighs each such kind before it meets any of them.
+    """
+    sides = {name: side.join(crowds, _SIGNATURE, "left_semi") for name, side in [("id", index), ("other_id", probes)]}
+    ceiling = _most_shared() / (F.col("size") + F.col("other_size") - _most_shared())
+    candidates = []
+    for asker, member in permutations(sides):
+        hopeful = (
+            sides[asker]
+            .join(floors.toDF(asker, "floor"), asker, "left")
+            .join(sides[member].drop(member).distinct(), _SIGNATURE)
+            .where(_is_possible(threshold) & (ceiling > F.coalesce("floor", F.lit(0))))
+        )
+        members = in_one_split(sides[member], crowds, _SIGNATURE, [member])
+        candidates.append(_candidates(in_all_splits(hopeful, crowds, _SIGNATURE), members, threshold))
+    return stack(candidates)
 
 
 def similar_across(
@@ -150,31 +167,34 @@ def similar_across(
     own_side = F.col("key")[side]
     other_sides = F.explode(F.array_remove(F.lit(list(sides)), own_side))
     index, probes = _index_and_probes(ordered, threshold, own_side, other_sides)
-    candidates = _all_candidates(index, probes, hot_keys(index, _SIGNATURE, SETS_PER_SPLIT), threshold)
-    return _verified(candidates, ordered, threshold).drop("id", "other_id")
+    hot = hot_keys(index, _SIGNATURE, SETS_PER_SPLIT)
+    split_index, copied_probes = in_one_split(index, hot, _SIGNATURE, ["id"]), in_all_splits(probes, hot, _SIGNATURE)
+    return _verified(_candidates(split_index, copied_probes, threshold), ordered, threshold).drop("id", "other_id")
 
 
 def nearest_sets(
     sets: DataFrame, keys: Sequence[str], threshold: Fraction, count: int, sets_per_split: int = SETS_PER_SPLIT
 ) -> DataFrame:
-    """Up to `count` of the most similar other sets for each set, as `key`, `other_key` and exact `similarity`.
+    """Each set's `count` most similar other sets that reach `threshold`, as `key`, `other_key` and `similarity`.
 
-    The search is exact except within crowds of sets that share a signature. There a set first meets only one split
-    of the crowd, which keeps the work linear, and settles for what it finds if that is `count` partners. Otherwise
-    it meets the whole crowd, so no set gets fewer partners than it has.
+    Where a crowd of sets shares a signature, each first meets only one split of it. What it finds sets a floor, and
+    it then meets just the rest that could beat that floor. So the similarities are exactly the highest there are,
+    though of several equally similar sets any may be returned.
     """
     ordered = _rarest_first(sets, keys)
     index, probes = _index_and_probes(ordered, threshold, F.lit(0), F.lit(0))
-    hot = materialize(large_keys(index, _SIGNATURE, sets_per_split), "crowds")
-    split_index = in_one_split(index, hot, _SIGNATURE, ["id"])
-    split_probes = in_one_split(probes, hot, _SIGNATURE, ["other_id"])
+    crowds = materialize(large_keys(index, _SIGNATURE, sets_per_split), "crowds")
+    split_index = in_one_split(index, crowds, _SIGNATURE, ["id"])
+    split_probes = in_one_split(probes, crowds, _SIGNATURE, ["other_id"])
     pairs = _verified(_candidates(split_index, split_probes, threshold), ordered, threshold)
 
-    if not hot.isEmpty():
-        pairs = materialize(pairs, "first-partners")
-        content = _both_ways(pairs).groupBy("id").count().where(F.col("count") >= count).select("id")
-        further = _rest_of_crowds(index, probes, hot, content, threshold)
-        pairs = pairs.unionByName(_verified(further.join(pairs, ["id", "other_id"], "left_anti"), ordered, threshold))
+    def best(partners: DataFrame) -> DataFrame:
+        return top_per_key(partners, ["id"], count, F.desc("similarity"), "other_key")
 
-    nearest = top_per_key(_both_ways(pairs), ["id"], count, F.desc("similarity"), "other_key")
+    nearest = best(_both_ways(pairs))
+    if not crowds.isEmpty():
+        nearest = materialize(nearest, "first-partners")
+        floors = nearest.where(F.col("place") == count).select("id", "similarity")
+        further = _verified(_hopeful_candidates(index, probes, crowds, floors, threshold), ordered, threshold)
+        nearest = best(stack([nearest.drop("place"), _both_ways(further)]).distinct())
     return nearest.select("key", "other_key", "similarity")

@@ -7,7 +7,7 @@ from aislemeter.analytics import observations as observed
 from aislemeter.analytics.observations import daily_prices, valid_observations
 from aislemeter.jobs.stores import Catalog, SnapshotStore, store_observations, store_product_sketches
 from aislemeter.shops import SHOP_A, SHOP_C
-from aislemeter.sources.scratch import scratch_folder
+from aislemeter.sources.scratch import materialize, scratch_folder
 from aislemeter.sources.tables import in_load_order, read_shop_rows, read_table
 
 
@@ -81,7 +81,7 @@ def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured categories whose daily snapshot is missing, or much smaller or larger than usual."""
-    sizes = quality.snapshot_sizes(_observations(spark, data_dir))
+    sizes = materialize(quality.snapshot_sizes(_observations(spark, data_dir)), "sizes")
     return quality.snapshot_completeness(sizes, read_table(spark, data_dir, "crawl_categories"))
 
 

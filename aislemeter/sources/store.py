@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,11 @@ from aislemeter.sources import files
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _change_name(batch_id: int | None) -> str:
-    return uuid.uuid4().hex if batch_id is None else f"batch{batch_id}"
-
-
 class StoredTable:
     """A plain `key=value` Parquet folder with a single writer. Partition values are shop names or dates.
 
-    Spark replaces partitions one after the other, so a stop in between could lose rows that exist nowhere else.
-    Changes that build on stored rows are therefore written beside the table first, and the next change finishes an
-    interrupted copy. A change with a `batch_id` is applied at most once.
+    Spark replaces partitions one after the other, so a stop in between could lose rows that exist nowhere else. A
+    merge therefore keeps a backup of the partitions that it touches until it is done.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str]):
@@ -37,28 +32,42 @@ class StoredTable:
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """All stored rows, or those of the partitions that the rows of `touched_by` fall in."""
-        schema = files.read_note(self.spark, f"{self.path}/_schema")
-        if schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        columns = StructType.fromJson(json.loads(schema))
-        folders = [self.path]
-        if touched_by is not None:
-            touched = [f"{self.path}/{partition}" for partition in sorted(self._partitions(touched_by))]
-            folders = [folder for folder in touched if files.exists(self.spark, folder)]
-        return self.spark.read.schema(columns).option("basePath", self.path).parquet(*folders).select(*columns.names)
+        return self._read([self.path] if touched_by is None else self._folders(self._partitions(touched_by)))
 
     def replace(self, rows: DataFrame, covering: Column | None = None) -> None:
-        """Replace the partitions that `rows` fall in. Other partitions with rows that match `covering` are emptied."""
+        """Replace the partitions that `rows` fall in. Other partitions that match `covering` are emptied."""
+        self.recover()
         self._write(rows, self._covered(covering))
         self._declare(rows)
 
-    def merge(self, batch: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Fold `batch` into the partitions that it touches."""
-        self._change(batch, combine, batch_id, lambda: self.read(touched_by=batch), covering=None)
+    def merge(
+        self, batch: DataFrame, combine: Combine, batch_id: int | None = None, covering: Column | None = None
+    ) -> None:
+        """Fold `batch` into the partitions that it falls in, and any others that match `covering`.
+
+        A `batch_id` is applied at most once. `batch` is read more than once, so it should be stored or cheap.
+        """
+        change = uuid.uuid4().hex if batch_id is None else f"batch{batch_id}"
+        if not self.exists():
+            rows = combine(batch.limit(0), batch)
+            self._write(rows, set())
+            files.write_note(self.spark, self._receipt(change))
+            self._declare(rows)
+            return
 
-    def rewrite(self, covering: Column, batch: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Fold `batch` into the partitions that match `covering`, between which `combine` may move rows."""
-        self._change(batch, combine, batch_id, lambda: self.read().where(covering), covering)
+        self.recover()
+        if files.exists(self.spark, self._receipt(change)):
+            return
+        covered = self._covered(covering)
+        touched = covered | self._partitions(batch)
+        folders = self._folders(touched)
+        stored = self._read(folders)
+        with files.folder_until_done(self.spark, f"{self.path}/_backups/{change}") as backup:
+            if folders:
+                stored.write.mode("append").parquet(backup)
+            files.write_note(self.spark, f"{backup}/_touched", json.dumps(sorted(touched)))
+            self._write(combine(stored, batch), covered)
+            files.write_note(self.spark, self._receipt(change))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Replace the stored rows that share their `keys` with a row of `batch`, and add the rest."""
@@ -68,61 +77,49 @@ class StoredTable:
 
         self.merge(batch, replaced, batch_id)
 
-    def _change(
-        self,
-        batch: DataFrame,
-        combine: Combine,
-        batch_id: int | None,
-        stored: Callable[[], DataFrame],
-        covering: Column | None,
-    ) -> None:
-        change = _change_name(batch_id)
-        if not self.exists():
-            rows = combine(batch.limit(0), batch)
-            self._apply(rows, [], change)
-            self._declare(rows)
-            return
-        self._finish_interrupted()
-        if self._is_applied(change):
-            return
-        rows, covered = combine(stored(), batch), self._covered(covering)
-        with files.folder_until_done(self.spark, f"{self.path}/_pending/{change}") as pending:
-            rows.write.mode("append").parquet(pending)
-            files.write_note(self.spark, f"{pending}/_covered", json.dumps(covered))
-            self._apply(self.spark.read.schema(rows.schema).parquet(pending), covered, change)
-
-    def _finish_interrupted(self) -> None:
-        for name in files.children(self.spark, f"{self.path}/_pending"):
-            pending, change = f"{self.path}/_pending/{name}", name.partition("-")[0]
-            covered = files.read_note(self.spark, f"{pending}/_covered")
-            if covered is not None and not self._is_applied(change):
-                self._apply(self.spark.read.parquet(pending), json.loads(covered), change)
-
-    def _apply(self, rows: DataFrame, covered: list[str], change: str) -> None:
-        self._write(rows, covered)
-        files.write_note(self.spark, f"{self.path}/_applied/{change}")
-
-    def _is_applied(self, change: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/_applied/{change}")
-
-    def _write(self, rows: DataFrame, covered: list[str]) -> None:
-        emptied = set(covered) - self._partitions(rows) if covered else set()
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for partition in emptied:
-            rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{partition}")
+    def recover(self) -> None:
+        """Undo a merge that was interrupted. Every write starts with this; only the table's writer may call it."""
+        for name in files.children(self.spark, f"{self.path}/_backups"):
+            backup, change = f"{self.path}/_backups/{name}", name.partition("-")[0]
+            touched = files.read_note(self.spark, f"{backup}/_touched")
+            if touched and not any(files.exists(self.spark, self._receipt(done)) for done in (change, name)):
+                self._write(self.spark.read.schema(self._schema()).parquet(backup), set(json.loads(touched)))
+                files.write_note(self.spark, self._receipt(name))
+
+    def _receipt(self, name: str) -> str:
+        """The marker file that shows a change to be applied, or a backup to be restored."""
+        return f"{self.path}/_done/{name}"
+
+    def _schema(self) -> StructType:
+        schema = files.read_note(self.spark, f"{self.path}/_schema")
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return StructType.fromJson(json.loads(schema))
 
     def _declare(self, rows: DataFrame) -> None:
         if not self.exists():
             files.write_note(self.spark, f"{self.path}/_schema", rows.schema.json())
 
-    def _covered(self, covering: Column | None) -> list[str]:
-        return [] if covering is None or not self.exists() else sorted(self._partitions(self.read().where(covering)))
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = self._schema()
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
-    def _partition(self) -> Column:
-        return F.concat_ws("/", *[F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in self.partition_by])
+    def _write(self, rows: DataFrame, covered: set[str]) -> None:
+        emptied = self._folders(covered - self._partitions(rows)) if covered else []
+        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
+        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for folder in emptied:
+            rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+
+    def _covered(self, covering: Column | None) -> set[str]:
+        return set() if covering is None or not self.exists() else self._partitions(self.read().where(covering))
 
     def _partitions(self, rows: DataFrame) -> set[str]:
-        """The folder names of the partitions that `rows` fall in: at most one per shop and day."""
-        return {name for (name,) in rows.select(*self.partition_by).distinct().select(self._partition()).collect()}
+        """The names of the partitions that `rows` fall in: at most one per shop and day."""
+        name = F.concat_ws("/", *[F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in self.partition_by])
+        return {partition for (partition,) in rows.select(*self.partition_by).distinct().select(name).collect()}
+
+    def _folders(self, partitions: Iterable[str]) -> list[str]:
+        folders = [f"{self.path}/{partition}" for partition in sorted(partitions)]
+        return [folder for folder in folders if files.exists(self.spark, folder)]

@@ -18,7 +18,6 @@ from aislemeter.streaming.job import StreamJob, summary_of_distinct
 BLOCKED_STATUSES = (403, 429)
 # The longest pause that a scraper makes before it retries.
 RETRY_PAUSE_SECONDS = 360
-_SESSION_TOTALS = ("fetch_count", "failed_count", "html_bytes")
 
 
 def _time_slot(seconds: int) -> Column:
@@ -85,6 +84,16 @@ def error_windows(
     return StreamJob(windows, output, add_batch, lambda: table.read().drop("window_date"), state_partitions=2)
 
 
+def _session_totals() -> list[Column]:
+    """The aggregates that make one session out of several."""
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *[F.sum(name).alias(name) for name in ("fetch_count", "failed_count", "html_bytes")],
+        F.max("ended_at").cast("date").alias("end_date"),
+    ]
+
+
 def _joined_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
     """Join the `sessions` of a category that overlap or lie at most `gap_seconds` apart."""
     in_order = Window.partitionBy(*CATEGORY).orderBy("started_at", "ended_at")
@@ -93,11 +102,7 @@ def _joined_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
         sessions.withColumn("after_gap", seconds_between(reached, F.col("started_at")) > gap_seconds)
         .withColumn("session", F.count_if("after_gap").over(in_order))
         .groupBy(*CATEGORY, "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            *[F.sum(name).alias(name) for name in _SESSION_TOTALS],
-        )
+        .agg(*_session_totals())
         .drop("session")
     )
 
@@ -111,27 +116,22 @@ def crawl_sessions(listing_pages: DataFrame, output: str, gap_seconds: int = RET
     table = StoredTable(listing_pages.sparkSession, f"{output}/crawl_sessions", ["end_date"])
     requests = listing_pages.select(
         *CATEGORY,
-        "fetched_at",
-        is_good_fetch().alias("is_good"),
+        _time_slot(gap_seconds).alias("slot"),
+        F.col("fetched_at").alias("started_at"),
+        F.col("fetched_at").alias("ended_at"),
+        F.lit(1).alias("fetch_count"),
+        (~is_good_fetch()).cast("int").alias("failed_count"),
         F.coalesce(F.octet_length("html"), F.lit(0)).alias("html_bytes"),
     )
 
     def join(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sessions = _joined_sessions(stack([stored, new]), gap_seconds)
-        return sessions.withColumn("end_date", F.col("ended_at").cast("date"))
+        return _joined_sessions(stored.unionByName(new), gap_seconds)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy(*CATEGORY, _time_slot(gap_seconds).alias("slot")).agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("fetch_count"),
-            F.count_if(~F.col("is_good")).alias("failed_count"),
-            F.sum("html_bytes").alias("html_bytes"),
-        )
-        slots = materialize(slots, "slots")
+        slots = materialize(batch.groupBy(*CATEGORY, "slot").agg(*_session_totals()).drop("slot"), "slots")
         earliest_reach = F.min("started_at") - F.make_dt_interval(secs=F.lit(gap_seconds))
         since = slots.agg(earliest_reach.cast("date")).first()[0]
-        table.rewrite(F.col("end_date") >= F.lit(since), slots, join, batch_id)
+        table.merge(slots, join, batch_id, covering=F.col("end_date") >= F.lit(since))
 
     return StreamJob(requests, output, add_batch, lambda: table.read().drop("end_date"))
 

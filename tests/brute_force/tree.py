@@ -52,11 +52,19 @@ class _TreeBuilder(HTMLParser):
             self.open.append(node)
 
     def handle_endtag(self, tag):
+        self._end_text()
         if any(node.tag == tag for node in self.open):
             while self.open.pop().tag != tag:
                 pass
 
     def handle_comment(self, data):
+        self._end_text()
+
+    def handle_decl(self, decl):
+        self._end_text()
+
+    def _end_text(self):
+        """Any markup ends a text node, even an end tag that closes nothing."""
         self.open[-1].children.append(None)
 
     def handle_data(self, data):

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from aislemeter.jobs import daily_run as daily_run_job
+from aislemeter.analytics import cleaning
 from aislemeter.jobs import ingest as ingest_job
 from aislemeter.jobs.daily_run import daily_run
 from aislemeter.jobs.ingest import IngestError, ingest, ingest_shop, outcomes_table, rejects_table
@@ -141,7 +141,7 @@ def test_the_daily_run_goes_on_from_its_last_finished_stage(spark, tmp_path, mon
         return {(row.source, row.run_date.day): row.row_count for row in daily_run(*inputs, str(tmp_path)).collect()}
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(daily_run_job, "write_prices_per_unit", stop)
+        patch.setattr(cleaning, "prices_per_unit", stop)
         run_all(PAGES)
     finished = files_of(tmp_path, "snapshots") + files_of(tmp_path, "unified_prices")
 

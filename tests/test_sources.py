@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from aislemeter.session import setting
+from aislemeter.session import run_together, setting
+from aislemeter.sources import files
 from aislemeter.sources.log_files import read_log_files
-from aislemeter.sources.scratch import scratch_folder
+from aislemeter.sources.scratch import materialize, scratch_folder, scratch_step
 from aislemeter.sources.store import StoredTable
 
 
@@ -64,6 +65,23 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(table, totals, tmp_pa
     assert sorted(table.read().collect()) == [("a", 11), ("b", 122)]
 
 
+def test_a_stop_just_after_the_swap_doubles_nothing(table, totals, monkeypatch):
+    def write_and_stop(*arguments):
+        write(*arguments)
+        raise Stop
+
+    write = StoredTable._write
+    table.merge(totals(a=1), add_up, 0)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(StoredTable, "_write", write_and_stop)
+        table.merge(totals(a=10, b=20), add_up, 1)
+    table.recover()
+    assert table.read().collect() == [("a", 1)]
+    table.merge(totals(a=100), add_up)
+    table.merge(totals(a=10, b=20), add_up, 1)
+    assert sorted(table.read().collect()) == [("a", 111), ("b", 20)]
+
+
 def test_covered_partitions_without_rows_become_empty(table, totals):
     table.replace(totals(a=1, b=2, c=3))
     table.replace(totals(a=5), covering=F.col("shop") < "c")
@@ -81,6 +99,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert folder != scratch_folder(spark, "test")
 
 
+def test_a_step_frees_its_scratch_space_also_from_other_threads(spark):
+    with scratch_step(spark):
+        (stored,) = run_together(spark, lambda: materialize(spark.range(3), "test"))
+        paths = stored.inputFiles()
+        assert stored.count() == 3
+    assert not any(files.exists(spark, path) for path in paths)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
