@@ -131,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:28} {query.__doc__}")
+            print(f"{name:28} {query.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("aislemeter").setLevel(logging.INFO)

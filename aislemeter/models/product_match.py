@@ -72,10 +72,10 @@ def train(pairs: DataFrame, model_dir: str) -> None:
     prior = pairs.sparkSession.range(2, numPartitions=1).select(
         (F.col("id") == 0).alias("is_match"), F.array_repeat(F.col("id").cast("double"), width).alias("features")
     )
-    examples = decided.unionByName(prior).select(
+    examples = for_training(decided.unionByName(prior)).select(
         F.col("is_match").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features")
     )
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(for_training(examples))
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
     model.write().overwrite().save(_model_path(model_dir))
 
 

@@ -16,12 +16,18 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all shops' loaded rows in one schema, the invalid ones apart, and return them with their problem."""
+    """Validate all shops' loaded rows and store them in one schema, which every price report builds on.
+
+    Returns the stored rows together with the quarantined ones, which have a `problem`.
+    """
     return store_observations(_observations(spark, data_dir), scratch_folder(spark, "observations"))
 
 
 def snapshot_store_replace(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Fill the snapshot store batch by batch, and report which load of each snapshot it kept."""
+    """Store each category's day once, however often it was loaded: the latest load wins.
+
+    The store is filled in several batches. Returns for each snapshot the rows kept and the rows replaced.
+    """
     store = SnapshotStore(spark, scratch_folder(spark, "snapshot-store"))
     for batch in in_load_order(read_shop_rows(spark, data_dir), batches):
         store.add(observed.observations(batch))
@@ -29,7 +35,10 @@ def snapshot_store_replace(spark: SparkSession, data_dir: str, batches: int = 3)
 
 
 def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a catalogue from the loaded rows, and bring it up to date with the newly landed pages."""
+    """Carry the latest known price of every product forward with the freshly ingested pages.
+
+    Returns the whole catalogue, with what the update did to each product.
+    """
     stored = Catalog(spark, scratch_folder(spark, "catalog"))
     stored.start_from(daily_prices(read_shop_rows(spark, data_dir), details=()))
     stored.upsert(tiles.kept_tiles(tiles.accepted_tiles(read_table(spark, data_dir, "listing_pages"))))
@@ -37,40 +46,40 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """shop_c's product labels, recovered from the list text in its rows."""
+    """shop_c's labels as one row each, since its rows hold them as the text of a list, which can't be queried."""
     return catalog.product_labels(read_table(spark, data_dir, "shop_c_rows"))
 
 
 def product_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One directory of the addresses of all shops' product pages."""
+    """The absolute addresses of every product's page and the one in use now, for fetching product details."""
     return catalog.product_links(read_shop_rows(spark, data_dir), read_table(spark, data_dir, "shops"))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, products and prices at every level of the shops' own category trees."""
+    """Totals and price ranges for each branch of the category trees of shop_a and shop_c, for drilling down."""
     return catalog.category_rollup(read_shop_rows(spark, data_dir, [SHOP_A, SHOP_C]))
 
 
 def cheapest_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's daily catalogue laid out as pages, lowest price first."""
+    """Each daily price's position and page if its category were listed by rising price, as a shop would show it."""
     daily = daily_prices(read_shop_rows(spark, data_dir), ["category"])
     return catalog.cheapest_first_pages(daily, read_table(spark, data_dir, "crawl_categories"))
 
 
 def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products added to or gone from each shop between one snapshot and the next."""
+    """What each shop started, resumed or stopped selling since its previous snapshot."""
     rows = read_shop_rows(spark, data_dir)
     return catalog.assortment_changes(daily_prices(rows, ["category"]), valid_observations(rows))
 
 
 def availability_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells in which a product was off the shelf although its category was scraped."""
+    """Likely stock-outs: a product went missing and came back, while the rest of its category was still being seen."""
     rows = read_shop_rows(spark, data_dir)
     return catalog.availability_gaps(daily_prices(rows, ["category"]), valid_observations(rows))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per column for each shop and day of loading."""
+    """The share of nulls in every column of each day's loads, to notice a scraper that has lost a field."""
     return quality.load_null_profile(read_shop_rows(spark, data_dir))
 
 
@@ -80,22 +89,22 @@ def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Configured categories whose daily snapshot is missing, or much smaller or larger than usual."""
+    """Each configured category's daily row count against its past week, to catch lost, partial and doubled loads."""
     sizes = materialize(quality.snapshot_sizes(_observations(spark, data_dir)), "sizes")
     return quality.snapshot_completeness(sizes, read_table(spark, data_dir, "crawl_categories"))
 
 
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products seen more than once in a day, and why."""
+    """Why a product has several rows on one day, so that real price conflicts stand out from harmless copies."""
     return quality.duplicate_listings(valid_observations(read_shop_rows(spark, data_dir)))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of 20 daily prices from every category, for checking by hand."""
+    """Twenty daily prices per category for a person to verify. The draw is random, yet the same on every run."""
     return quality.audit_sample(daily_prices(read_shop_rows(spark, data_dir), ["category"]))
 
 
 def approx_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's distinct products over the last day, week and four weeks, estimated from stored daily sketches."""
+    """Estimated assortment sizes over 1, 7 and 28 days, from stored sketches instead of a scan per window."""
     valid = valid_observations(read_shop_rows(spark, data_dir))
     return sketches.active_products(store_product_sketches(valid, scratch_folder(spark, "sketches")))

@@ -28,7 +28,10 @@ def _ingest(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
 
 
 def ingest_shop_a(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write shop_a's daily CSV snapshots from its pages, and return their rows."""
+    """Extract shop_a's products from its pages and save them as one CSV snapshot per category and day.
+
+    Returns a row per tile. A tile with broken JSON is kept with those fields null, so the counts still add up.
+    """
     return _ingest(spark, data_dir, SHOP_A).select(
         *_TILE,
         "product_name",
@@ -44,7 +47,10 @@ def ingest_shop_a(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_shop_b(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write shop_b's daily CSV snapshots from its pages, and return their rows."""
+    """Extract shop_b's products from its pages and save them as one CSV snapshot per category and day.
+
+    Returns a row per complete tile, with the price still as text. The other tiles are quarantined.
+    """
     return _ingest(spark, data_dir, SHOP_B).select(
         *_TILE,
         "product_id",
@@ -58,7 +64,10 @@ def ingest_shop_b(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_shop_c(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write shop_c's daily CSV snapshots from its pages, and return their rows."""
+    """Extract shop_c's products from its pages and save them as one CSV snapshot per category and day.
+
+    Returns a row per complete tile, with its category levels, labels and promotion. The other tiles are quarantined.
+    """
     return _ingest(spark, data_dir, SHOP_C).select(
         *_TILE,
         "product_id",
@@ -76,19 +85,28 @@ def ingest_shop_c(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_all_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every configured category of all shops, and report each crawl's outcome."""
+    """Save the snapshots of all categories in `crawl_categories`, and say what became of each on each day.
+
+    Crawls that gave nothing have a row too, so that an operator sees what is missing and why.
+    """
     categories = read_table(spark, data_dir, "crawl_categories")
     return ingest(_pages(spark, data_dir), scratch_folder(spark, "ingest"), categories).drop("fingerprint")
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the chain from pages to unified prices and prices per unit, and summarise each shop's day."""
+    """Take the pages through snapshots to the two cleaned price tables.
+
+    Returns a row per shop and day, counted from the files as read back, which shows that they lost nothing.
+    """
     categories = read_table(spark, data_dir, "crawl_categories")
     return daily_run(_pages(spark, data_dir), categories, scratch_folder(spark, "daily-run"))
 
 
 def page_archive(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Fill the page archive batch by batch, and list the fetch that it holds for each page."""
+    """Store each page's newest good HTML, so that it can be parsed again without asking the shop.
+
+    The archive is filled in several batches. Returns the fetch that it holds for each page.
+    """
     archive = PageArchive(spark, scratch_folder(spark, "archive"))
     pages = _pages(spark, data_dir)
     for landed in even_ranges(pages, "fetch_id", batches):
@@ -98,33 +116,39 @@ def page_archive(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFr
 
 
 def crawl_extent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pages each crawl should have."""
+    """The size of each crawl in pages, going by what its shop announced or by where the pages ran out.
+
+    This is the yardstick for the crawl plan, the stop rules and the missing pages.
+    """
     return crawls.crawl_extents(crawls.parse_fetches(_pages(spark, data_dir), with_tiles=False)).drop("first_absent")
 
 
 def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that each shop's stop rule admits to the day's snapshot."""
+    """The pages that count towards a day's snapshot.
+
+    Surplus pages, and pages after a gap that would have stopped the scraper, are left out.
+    """
     return crawls.accepted_pages(_outlines(spark, data_dir)).select(*PAGE, "fetch_id", "fetched_at", "tile_count")
 
 
 def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request that each crawl calls for."""
+    """The offset and address of every planned page, ready to hand to a fetcher."""
     fetches = crawls.parse_fetches(_pages(spark, data_dir), with_tiles=False)
     return crawls.crawl_plan(fetches, read_table(spark, data_dir, "shops"))
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned pages that never landed and should be fetched again."""
+    """The to-do list for a fetcher: planned pages without a good fetch, and how their last try ended."""
     return crawls.missing_pages(_outlines(spark, data_dir))
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page by page, the products that a crawl has gathered against those announced."""
+    """Running totals of tiles and pages along each crawl, which show where it fell short of its plan."""
     return crawls.crawl_progress(crawls.accepted_pages(_outlines(spark, data_dir)))
 
 
 def tile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the tiles that ingestion refuses, with the field to blame."""
+    """Store and return the tiles that lack a required field, so that a broken selector can be traced."""
     pages = _pages(spark, data_dir).where(F.col("source").isin(SHOP_B, SHOP_C))
     table = rejects_table(spark, scratch_folder(spark, "rejects"))
     table.replace(tiles.rejected_tiles(tiles.accepted_tiles(pages)))
@@ -132,10 +156,10 @@ def tile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields that a category's tiles used to carry and suddenly lack."""
+    """How often each watched field is found in each crawl's tiles. A drop to none points to a redesign."""
     return tiles.markup_drift(crawls.archived_pages(crawls.parse_fetches(_pages(spark, data_dir))))
 
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each shop's requests fail, recover or are lost each day."""
+    """Each shop's daily pages by whether they came at once, after retries or never, to judge the retry policy."""
     return crawls.retry_report(_pages(spark, data_dir))

@@ -15,7 +15,7 @@ from aislemeter.sources.tables import read_shop_rows, read_table
 
 
 def learned_product_match(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The chance that each held-out pair of products is the same good in the same pack."""
+    """A match score for each held-out pair of products, learned so that people needn't judge every pair."""
     model_dir = model_dir or scratch_folder(spark, "model")
     daily = daily_prices(read_shop_rows(spark, data_dir), ["product_name"])
     pairs = product_match.describe_pairs(read_table(spark, data_dir, "match_labels"), daily)
@@ -26,7 +26,7 @@ def learned_product_match(spark: SparkSession, data_dir: str, model_dir: str | N
 
 
 def learned_department(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every shop's products in shop_c's departments."""
+    """A department for every product, guessed from its name, so that all shops share shop_c's classification."""
     model_dir = model_dir or scratch_folder(spark, "model")
     rows = read_shop_rows(spark, data_dir)
     labelled = department.label_products(name_keys(daily_prices(rows, ["product_name"])), rows[SHOP_C])
@@ -38,7 +38,7 @@ def learned_department(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def learned_fair_price(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """What every product should cost, beside what it usually does."""
+    """The price that a product's description suggests. A usual price far from it marks the product as dear or cheap."""
     model_dir = model_dir or scratch_folder(spark, "model")
     products = fair_price.describe_products(read_shop_rows(spark, data_dir))
     fair_price.train(products, model_dir)
@@ -48,7 +48,10 @@ def learned_fair_price(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def learned_price_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every active product's price in the last week of the data, forecast from the days before it."""
+    """A week of predicted prices for every active product, to tell whether to buy now or wait.
+
+    The last week of the data is held out and forecast, so that the error can be reported.
+    """
     model_dir = model_dir or scratch_folder(spark, "model")
     daily = materialize(daily_prices(read_shop_rows(spark, data_dir), details=()), "daily")
     cut_off = daily.agg(F.date_sub(F.max("price_date"), forecast.HORIZON_DAYS)).first()[0]
@@ -60,7 +63,7 @@ def learned_price_forecast(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def learned_nutrition_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Food products in eight segments by their nutrient profile."""
+    """Eight groups of foods with similar fat, carbohydrate, protein and salt, for comparing like with like."""
     model_dir = model_dir or scratch_folder(spark, "model")
     profiles = segments.nutrient_profiles(read_table(spark, data_dir, "product_pages"))
     if profiles.isEmpty():
@@ -70,10 +73,10 @@ def learned_nutrition_segments(spark: SparkSession, data_dir: str, model_dir: st
 
 
 def learned_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message templates in the scrapers' logs, with the new and the rare ones flagged."""
+    """The kinds of message that the scrapers log, so that a new or rare kind stands out from the mass."""
     return log_templates(opening_lines(parse_lines(read_table(spark, data_dir, "log_lines"))))
 
 
 def learned_markup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each field that vanished in a redesign now stands, and its value in every affected tile."""
+    """The new place and the values of each field that a redesign hid, so that those days' data isn't lost."""
     return repair_markup(read_table(spark, data_dir, "listing_pages"))

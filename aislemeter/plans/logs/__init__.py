@@ -15,26 +15,29 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs as records, with tracebacks attached to the error that they follow."""
+    """The log lines as structured records, each with the traceback or other lines that continue it.
+
+    Lines that no record owns are quarantined.
+    """
     return parse_logs(read_table(spark, data_dir, "log_lines"), scratch_folder(spark, "logs"))
 
 
 def log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs cut into scraper runs, with their times, outcome and counts per level."""
+    """One row per start of a scraper: when it ran, whether it finished, and how much it saved and complained."""
     return logs.scraper_runs(logs.shop_records(_parsed(spark, data_dir)))
 
 
 def provider_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A status for each shop on every node and day."""
+    """A one-word verdict on each shop's scraper in each log file, for a status board."""
     return logs.provider_status(read_table(spark, data_dir, "log_lines"))
 
 
 def log_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scraper errors grouped by the exception that ends their traceback."""
+    """Which exceptions lie behind the logged errors, and how widespread each is, to decide what to fix first."""
     return logs.error_causes(_parsed(spark, data_dir))
 
 
 def log_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that scrapers say they saved against the rows that were loaded."""
+    """Whether as many rows were loaded as the logs report saved, which catches files lost or doubled on the way."""
     sizes = snapshot_sizes(observations(read_shop_rows(spark, data_dir)))
     return logs.row_reconciliation(logs.shop_records(_parsed(spark, data_dir)), sizes)

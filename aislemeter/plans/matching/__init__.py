@@ -17,46 +17,46 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product with a key that is the same however a shop orders, capitalises or accents its name."""
+    """A normalised form of each product's name, by which shops with unrelated ids can be matched."""
     return matching.name_keys(_daily(spark, data_dir))
 
 
 def cross_shop_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each good that several shops sell is cheapest each day, and by how much."""
+    """The shops' daily prices side by side for every good that they share, with the cheapest shop and the spread."""
     return comparison.price_gaps(_daily(spark, data_dir))
 
 
 def shop_basket_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each two shops compared daily on the basket of all goods that both sell."""
+    """Which of two shops is cheaper overall on each day, judged on everything that they have in common."""
     return comparison.basket_comparison(cross_shop_price_gaps(spark, data_dir))
 
 
 def price_follow_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which shop moves prices first, and how often and how fast the others follow."""
+    """Price leadership: how many of one shop's rises and cuts another repeats within a week, and after how long."""
     return comparison.follow_lag(_daily(spark, data_dir))
 
 
 def category_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's closest counterpart in every other shop, by the goods that they share."""
+    """Each category's closest counterpart in every other shop, so that reports by category can be compared."""
     valid = valid_observations(read_shop_rows(spark, data_dir))
     return comparison.category_crosswalk(valid, product_name_keys(spark, data_dir))
 
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of products in different shops whose names are nearly the same."""
+    """Candidates for the same good despite different wording: products of two shops that share 70% of their words."""
     return matching.similar_name_pairs(_products(spark, data_dir))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All shops' products in families connected by similar names."""
+    """Clusters of products that similar names link, each under one id for counting goods across shops."""
     return matching.product_families(_products(spark, data_dir))
 
 
 def product_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids under which a shop relisted each product, so that its price history can be joined up."""
+    """The later ids under which a shop relisted each product, so that its prices can be read as one series."""
     return matching.product_lineage(_products(spark, data_dir))
 
 
 def approx_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five substitutes for every product, from any shop, by similarity of names."""
+    """What to offer when a product is sold out: the five products whose names come closest to its own."""
     return matching.substitutes(_products(spark, data_dir))

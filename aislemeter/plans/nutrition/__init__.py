@@ -17,25 +17,25 @@ def _daily(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
 
 
 def item_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product page as a nested record of serving size, nutrients and description sections."""
+    """The serving, nutrient table and description of every fetched product page, as text in one nested row."""
     return nutrition.item_details(_pages(spark, data_dir)).drop("fetched_at")
 
 
 def nutrient_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every nutrient line as numbers, per serving and per 100 grams or millilitres."""
+    """Every nutrient line as a number, scaled to 100 grams or millilitres so that products can be compared."""
     return nutrition.nutrient_facts(_pages(spark, data_dir))
 
 
 def detail_page_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose own page was never fetched or is out of date."""
+    """The product pages to fetch next: those that we lack or have had for over 30 days."""
     return nutrition.page_backlog(_daily(spark, data_dir, "category"), _pages(spark, data_dir))
 
 
 def protein_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price of 100 grams of protein, by each page and the price in force when it was fetched."""
+    """What 100 grams of protein cost in each product when its page was fetched, to compare foods by nutrition."""
     return nutrition.protein_cost(_daily(spark, data_dir, "product_name"), _pages(spark, data_dir))
 
 
 def recipe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes in a product's declared nutrients between successive fetches of its page."""
+    """Signs of reformulation: nutrients that appeared, vanished or changed since a product's previous page."""
     return nutrition.recipe_changes(_pages(spark, data_dir))

@@ -20,7 +20,10 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One shelf price per product and day, settled from repeated, reloaded and cross-listed rows."""
+    """The price that stands for each product on each day: that of the latest load, and then the lowest.
+
+    Nearly all price reports start here, so that repeated rows never count twice.
+    """
     return _daily(spark, data_dir, *observations.DETAILS)
 
 
@@ -32,12 +35,15 @@ def combined_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a product's price between its snapshots."""
+    """The days on which a product cost something other than when it was last seen."""
     return prices.price_changes(_daily(spark, data_dir, "category"))
 
 
 def price_history_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Build the versioned history of each product's price and name batch by batch, and return it."""
+    """Compress the daily prices into periods of unchanged price and name, for looking up any past day.
+
+    The stored history is built in several batches, and late loads revise the periods that they fall in.
+    """
     history = PriceHistory(spark, scratch_folder(spark, "history"))
     for batch_id, batch in enumerate(in_load_order(read_shop_rows(spark, data_dir), batches)):
         history.add(observations.valid_observations(batch), batch_id)
@@ -45,87 +51,87 @@ def price_history_merge(spark: SparkSession, data_dir: str, batches: int = 3) ->
 
 
 def price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's daily prices, with gaps of up to a week filled by the last known price."""
+    """Daily prices with gaps of up to a week bridged, for charts and joins that need a row on every day."""
     return prices.price_calendar(_daily(spark, data_dir))
 
 
 def lowest_price_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's price beside the product's lowest and mean price of the 30 days before."""
+    """Whether each price undercuts all of the product's previous 30 days, which is the test of a real bargain."""
     return prices.prior_lows(_daily(spark, data_dir))
 
 
 def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's prices condensed to one row per week."""
+    """Weekly open, close, low, high, mean and usual price of each product, for views over longer periods."""
     return prices.weekly_bars(_daily(spark, data_dir))
 
 
 def top_price_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's ten steepest price rises and falls of every day."""
+    """Daily top-ten lists of relative rises and of falls for each shop, as headlines."""
     return prices.top_movers(_daily(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices so far from the product's surrounding days that they are probably errors."""
+    """Prices four times above or below the product's median of the weeks around, which are probably errors."""
     return prices.price_outliers(_daily(spark, data_dir))
 
 
 def price_spell_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long a new price lasts in each shop."""
+    """The chance that a raised or lowered price still stands after so many days, to compare how restless shops are."""
     return prices.spell_survival(_daily(spark, data_dir))
 
 
 def promotion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """shop_c's promotions as spells, with the prices before, during and after."""
+    """shop_c's promotions from first day to last, with the prices around them to show what each was worth."""
     return promotions.promotion_spells(_daily(spark, data_dir, "promotion", shops=[SHOP_C])).select(
         "product_id", "start_date", "end_date", "promotion", "days_seen", "low_cents", "cents_before", "cents_after"
     )
 
 
 def promotion_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """shop_c's advertised percentage discounts, checked against the lowest price of the 30 days before."""
+    """Whether the percentages that shop_c advertises hold true when measured from the recent lowest price."""
     return promotions.claim_audit(_daily(spark, data_dir, "promotion", shops=[SHOP_C])).drop("source")
 
 
 def shrinking_packs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose pack got smaller while the price didn't fall."""
+    """Hidden price rises: the days on which a product held less than before for the same money or more."""
     return value.shrinking_packs(_daily(spark, data_dir, "product_name"))
 
 
 def best_value_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three cheapest products per kilogram or litre in every category on every day."""
+    """Where a shopper gets most for the money: a daily top three by unit price in each category."""
     return value.best_value_products(_daily(spark, data_dir, "category", "product_name"))
 
 
 def stated_unit_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """shop_a's stated prices per kilogram or litre against those worked out from name and shelf price."""
+    """How often shop_a's printed unit price disagrees with ours, which exposes either its labels or our pack sizes."""
     return value.stated_unit_price_audit(read_table(spark, data_dir, "shop_a_rows"))
 
 
 def brand_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How dear each of shop_a's brands is per kilogram or litre against its categories."""
+    """Premium and budget brands at shop_a: each brand's unit prices relative to the medians of their shelves."""
     return value.brand_price_position(_daily(spark, data_dir, "category", "product_name", "brand", shops=[SHOP_A]))
 
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily chained price index per category."""
+    """Day-to-day inflation in each category, from the products that both days have."""
     return indexes.chained_index(_daily(spark, data_dir, "category"))
 
 
 def multilateral_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weekly GEKS price index per category."""
+    """Weekly inflation in each category by the GEKS method, which promotions can't push off course."""
     return indexes.multilateral_index(_daily(spark, data_dir, "category"))
 
 
 def fixed_effects_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily price levels per category, estimated from all its products at once."""
+    """Each category's daily price level by least squares, which also uses products with gaps in their series."""
     return indexes.fixed_effects_index(_daily(spark, data_dir, "category"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated price quantiles of the whole history, per shop and overall."""
+    """The shape of each shop's price distribution, estimated in one pass without sorting the history."""
     return sketches.price_quantiles(_valid(spark, data_dir))
 
 
 def approx_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's most used price points, from a summary of bounded size."""
+    """The prices, such as 1.99, that about 1% or more of a shop's rows have, estimated in one pass."""
     return sketches.price_points(_valid(spark, data_dir))

@@ -21,7 +21,10 @@ def _restored_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def snapshot_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the folder of CSV snapshots into one table, setting broken records aside."""
+    """Parse the CSV snapshots into a Parquet table, so that later jobs needn't deal with their headers and quoting.
+
+    Returns the id, name and price texts of every good record. The others are quarantined.
+    """
     return jobs.load_snapshots(spark, _restored_folder(spark, data_dir), scratch_folder(spark, "load")).select(
         "source",
         "snapshot_date",
@@ -34,57 +37,63 @@ def snapshot_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unify_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the folder of CSV snapshots into one written table of names and numeric prices."""
+    """Reduce all shops' snapshots to name, numeric price and shop label, and write that as one CSV table.
+
+    Every good record gives a row, even if its price can't be read.
+    """
     shops = read_table(spark, data_dir, "shops")
     return jobs.unify_prices(spark, _restored_folder(spark, data_dir), scratch_folder(spark, "unify"), shops=shops).rows
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, mean, spread and exact quartiles of each day's unified prices, by shop and overall."""
+    """Descriptive statistics of the unified prices for each day and shop, as a first check that a run looks sane."""
     records = snapshots.current_records(_writes(spark, data_dir))
     unified = cleaning.unified_prices(records, read_table(spark, data_dir, "shops"))
     return cleaning.price_summary(materialize(unified.drop("product_name"), "unified"))
 
 
 def compute_price_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the price per gram or millilitre of every record in the folder of CSV snapshots."""
+    """Divide every snapshot record's shelf price by its pack size, so that different packs can be compared.
+
+    The result is also written as one CSV table.
+    """
     return jobs.compute_prices_per_unit(spark, _restored_folder(spark, data_dir), scratch_folder(spark, "per-unit"))
 
 
 def snapshot_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop, day and category of every write of a snapshot file, and whether that write counts."""
+    """What each write's path says about shop, day and category, and whether a later write has replaced it."""
     return snapshots.file_index(_writes(spark, data_dir))
 
 
 def snapshot_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current snapshot file checked against its shop's schema."""
+    """Missing, extra and reordered columns and broken records in each current file, to catch a faulty scraper."""
     return snapshots.schema_check(snapshots.current_files(_writes(spark, data_dir))).select(
         "file_id", "source", "missing_columns", "extra_columns", "reordered", "good_records", "bad_records", "conforms"
     )
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files, lines and elapsed time of each shop's daily run."""
+    """How many files and lines each shop's run wrote on each day and how long it took, for a dashboard."""
     return snapshots.run_metrics(_writes(spark, data_dir))
 
 
 def snapshot_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per column in each shop's snapshot files of each day."""
+    """Empty fields per column in each shop's snapshots of a day, to notice a lost field before it is loaded."""
     return quality.snapshot_null_profile(snapshots.current_records(_writes(spark, data_dir)))
 
 
 def price_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct price text with the number that it reads as, if any."""
+    """Every distinct price text with the number that it reads as. Nulls reveal formats that the rule doesn't know."""
     return cleaning.price_texts(read_shop_rows(spark, data_dir, [SHOP_A, SHOP_B]))
 
 
 def pack_size_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight, volume, length or piece count in every distinct product name."""
+    """The pack size that each distinct product name states, in the name's own unit."""
     return cleaning.stated_pack_sizes(read_shop_rows(spark, data_dir))
 
 
 def pack_size_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pack size of every distinct product name in grams, millilitres or pieces."""
+    """Each distinct product name's pack size in grams, millilitres or pieces, as prices per unit use it."""
     return cleaning.standard_pack_sizes(read_shop_rows(spark, data_dir))
 
 

@@ -16,45 +16,45 @@ def _output(spark: SparkSession) -> str:
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products of listing pages as they land; a page fetched again replaces its rows."""
+    """A table of products that follows the pages as they land; a page fetched again replaces its rows."""
     return fetches.page_products(_pages(spark, data_dir), _output(spark)).catch_up()
 
 
 def stream_fetch_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's failed and blocked requests in sliding one-hour windows."""
+    """An early warning of outages and blocking: each shop's failures per hour, moved on every 15 minutes."""
     return fetches.error_windows(_pages(spark, data_dir), _output(spark)).catch_up()
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's bursts of requests, with their length and volume."""
+    """When and how hard each category was crawled, as sessions that a pause of over six minutes ends."""
     return fetches.crawl_sessions(_pages(spark, data_dir), _output(spark)).catch_up()
 
 
 def stream_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failed request with the successful retry that soon follows it, if any."""
+    """For each failure, the fetch that made it good within six minutes. Those without one need attention."""
     return fetches.retry_recovery(_pages(spark, data_dir), _output(spark)).catch_up().drop("run_date")
 
 
 def stream_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each snapshot file's unified prices, as files arrive or are rewritten."""
+    """Unified prices that follow the snapshot files as they are written, summarised by file."""
     return prices.unified_snapshot_prices(replay_table(spark, data_dir, "snapshot_files"), _output(spark)).catch_up()
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's latest price, from a stream of late and repeated rows."""
+    """A table of what each product costs now, which late and repeated loads can't set back."""
     return prices.latest_prices(replay_shop_rows(spark, data_dir), _output(spark)).catch_up()
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing alerts for prices that fell by a fifth or more."""
+    """The price cuts of 20% or more that still stand after all corrections, for notifying shoppers."""
     return prices.price_drop_alerts(replay_shop_rows(spark, data_dir), _output(spark)).catch_up()
 
 
 def stream_category_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts and price statistics per category, from a stream that repeats rows."""
+    """Live counts and price ranges of each category's day, unaffected by rows that are delivered again."""
     return prices.category_day_stats(replay_shop_rows(spark, data_dir), _output(spark)).catch_up()
 
 
 def stream_provider_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An hourly health board for the shops, from a stream of log lines."""
+    """Each scraper's records, warnings, errors and runs by the hour, kept current as log lines are shipped."""
     return logs.provider_health(replay_table(spark, data_dir, "log_lines"), _output(spark)).catch_up().drop("log_date")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from threading import RLock
 from typing import TypeVar
@@ -58,6 +58,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which reads list many folders per task, rather than start a task for every folder."""
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(spark))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that the tail of one doesn't leave the cluster idle.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aislemeter.functions.dates import format_compact_date, parse_compact_date
 from aislemeter.operators.frames import require_columns
-from aislemeter.session import setting, shuffle_partitions
+from aislemeter.session import batched_listing, shuffle_partitions
 from aislemeter.shops import SHOP_B, SHOP_C, SHOPS, SNAPSHOT_COLUMNS
 from aislemeter.sources import files
 
@@ -137,8 +137,7 @@ def _unescape(text: Column) -> Column:
 
 
 def _read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # By default Spark lists every category's folder in a task of its own, which costs more than the listing.
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(spark)):
+    with batched_listing(spark):
         texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     return texts.select(_unescape(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("content"))
 

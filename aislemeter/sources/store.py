@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislemeter.session import batched_listing
 from aislemeter.sources import files
 
 # Takes the stored rows of the touched partitions and the incoming rows; returns what those partitions should hold.
@@ -102,7 +103,8 @@ class StoredTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         schema = self._schema()
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        with batched_listing(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def _write(self, rows: DataFrame, covered: set[str]) -> None:
         emptied = self._folders(covered - self._partitions(rows)) if covered else []

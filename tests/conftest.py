@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
