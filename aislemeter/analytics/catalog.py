@@ -107,11 +107,12 @@ def cheapest_first_pages(daily: DataFrame, categories: DataFrame) -> DataFrame:
     # Page sizes reach the rows through their blocks, so a huge category is never joined in one task.
     block = [*CATEGORY_DAY, "block"]
     block_sizes = blocks.select(*block).distinct().join(page_sizes, list(CATEGORY))
-    ranked = running_sums(blocks, CATEGORY_DAY, order, F.col("block"), position=F.lit(1))
+    sized = blocks.join(block_sizes, block, "left")
+    ranked = running_sums(sized, CATEGORY_DAY, order, F.col("block"), position=F.lit(1))
 
     page_size = F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE))
     pages_before = block_of(F.col("position") - 1, page_size)
-    return ranked.join(block_sizes, block, "left").select(
+    return ranked.select(
         *PRODUCT_DAY,
         "category",
         "cents",

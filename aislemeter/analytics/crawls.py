@@ -52,6 +52,13 @@ def stored_fetches(listing_pages: DataFrame, with_tiles: bool = True) -> DataFra
     return materialize(parse_fetches(listing_pages, with_tiles), "fetches")
 
 
+def parse_for_extents(listing_pages: DataFrame) -> DataFrame:
+    """As much of `parse_fetches` as `crawl_extents` needs. Where page 1 announces the size, the others go unread."""
+    is_unneeded = F.col("source").isin(SHOP_A, SHOP_B) & (F.col("page_no") > 1) & F.col("html").isNotNull()
+    needed = listing_pages.withColumn("html", F.when(is_unneeded, "").otherwise(F.col("html")))
+    return parse_fetches(needed, with_tiles=False)
+
+
 def latest_fetches(fetches: DataFrame) -> DataFrame:
     """The latest of each page's `fetches`, ties to the one that landed last."""
     return first_per_key(fetches, PAGE, F.desc("fetched_at"), F.desc("fetch_id"))

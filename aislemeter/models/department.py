@@ -16,8 +16,8 @@ from aislemeter.shops import PRODUCT, SHOP_C
 _ANY_NAME = ""
 _ANY_NAME_WEIGHT = 1e-6
 # Pretended sightings of each word in no department, which keep a word seen once or twice from seeming certain.
-_DOUBT = 2
-_SHARPNESS = 4
+_DOUBT = 0.5
+_SHARPNESS = 3
 
 
 def label_products(products: DataFrame, shop_c_rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from aislemeter.jobs.ingest import ingest, ingest_shop, rejects_table
 from aislemeter.jobs.stores import PageArchive
 from aislemeter.operators.frames import even_ranges
 from aislemeter.shops import PAGE, SHOP_A, SHOP_B, SHOP_C
-from aislemeter.sources.scratch import scratch_folder
+from aislemeter.sources.scratch import materialize, scratch_folder
 from aislemeter.sources.tables import read_table
 
 _TILE = ("category", "run_date", "page_no", "tile_no")
@@ -19,8 +19,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_pages")
 
 
-def _outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawls.stored_fetches(_pages(spark, data_dir), with_tiles=False)
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawls.accepted_pages(crawls.stored_fetches(_pages(spark, data_dir), with_tiles=False))
 
 
 def _ingest(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
@@ -120,7 +120,7 @@ def crawl_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the yardstick for the crawl plan, the stop rules and the missing pages.
     """
-    return crawls.crawl_extents(crawls.parse_fetches(_pages(spark, data_dir), with_tiles=False)).drop("first_absent")
+    return crawls.crawl_extents(crawls.parse_for_extents(_pages(spark, data_dir))).drop("first_absent")
 
 
 def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,23 +128,23 @@ def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Surplus pages, and pages after a gap that would have stopped the scraper, are left out.
     """
-    return crawls.accepted_pages(_outlines(spark, data_dir)).select(*PAGE, "fetch_id", "fetched_at", "tile_count")
+    return _accepted(spark, data_dir).select(*PAGE, "fetch_id", "fetched_at", "tile_count")
 
 
 def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset and address of every planned page, ready to hand to a fetcher."""
-    fetches = crawls.parse_fetches(_pages(spark, data_dir), with_tiles=False)
+    fetches = crawls.parse_for_extents(_pages(spark, data_dir))
     return crawls.crawl_plan(fetches, read_table(spark, data_dir, "shops"))
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The to-do list for a fetcher: planned pages without a good fetch, and how their last try ended."""
-    return crawls.missing_pages(_outlines(spark, data_dir))
+    return crawls.missing_pages(materialize(crawls.parse_for_extents(_pages(spark, data_dir)), "fetches"))
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of tiles and pages along each crawl, which show where it fell short of its plan."""
-    return crawls.crawl_progress(crawls.accepted_pages(_outlines(spark, data_dir)))
+    return crawls.crawl_progress(_accepted(spark, data_dir))
 
 
 def tile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

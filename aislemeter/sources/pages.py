@@ -20,6 +20,8 @@ from aislemeter.sources.markup import Element, Page
 log = logging.getLogger(__name__)
 
 Field = Callable[[Page, Element], Any]
+# As Python objects, the fields of a whole Arrow batch of pages would take many times the batch's own memory.
+_PAGES_AT_ONCE = 256
 
 
 def _text(*path: str) -> Field:
@@ -107,9 +109,11 @@ def extract(pages: DataFrame, reader: Callable[..., tuple], columns: str, *argum
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = map(read_page, batch["html"], *[batch[name].to_pylist() for name in arguments])
-            arrays = [*batch.drop_columns("html").columns, *pa.array(list(results), added_type).flatten()]
-            yield pa.RecordBatch.from_arrays(arrays, schema.names)
+            for start in range(0, len(batch), _PAGES_AT_ONCE):
+                rows = batch.slice(start, _PAGES_AT_ONCE)
+                results = map(read_page, rows["html"], *[rows[name].to_pylist() for name in arguments])
+                arrays = [*rows.drop_columns("html").columns, *pa.array(list(results), added_type).flatten()]
+                yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
     return pages.mapInArrow(read_batches, schema)
 

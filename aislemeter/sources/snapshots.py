@@ -167,14 +167,12 @@ def read_loose_texts(spark: SparkSession, path: str, shop: str, day: date) -> Da
 
 def write_daily_csv(rows: DataFrame, path: str, days: Sequence[date] | None) -> None:
     """Write a table with a snapshot_date as CSV, one folder per day, replacing the given `days` or else all."""
-    dated = rows.withColumn("day", format_compact_date(F.col("snapshot_date")))
-    writer = _replacing_writer(dated, ["day"]).options(**CSV_OPTIONS)
-    if days is None:
-        writer.option("partitionOverwriteMode", "static").csv(path)
-        return
     spark = rows.sparkSession
-    rewritten = [(f"{day:%Y%m%d}", "") for day in days if files.exists(spark, f"{path}/day={day:%Y%m%d}")]
-    writer.csv(path)
-    if rewritten:
-        blanks = spark.createDataFrame(rewritten, "day string, content string")
+    stored = {name.removeprefix("day=") for name in files.children(spark, path) if name.startswith("day=")}
+    covered = stored if days is None else stored & {f"{day:%Y%m%d}" for day in days}
+    dated = rows.withColumn("day", format_compact_date(F.col("snapshot_date")))
+    _replacing_writer(dated, ["day"]).options(**CSV_OPTIONS).csv(path)
+    if covered:
+        # A covered day that has no rows any more gets a blank file in place of its old ones.
+        blanks = spark.createDataFrame([(day, "") for day in covered], "day string, content string")
         _replacing_writer(blanks.join(dated.select("day").distinct(), "day", "left_anti"), ["day"]).text(path)
