@@ -1,63 +1,106 @@
 """A versioned history of each product's price (a type 2 slowly changing dimension) that accepts late loads."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import daily_winners, deciding_details, in_cents, product_timeline
+from aislemeter.functions.dates import week_start
 from aislemeter.operators.stretches import number_stretches
 from aislemeter.shops import PRODUCT
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.store import StoredTable
 
+# The end_week of the versions that haven't ended.
+STILL_OPEN = date.max
+
 
 class PriceHistory:
     """One version for each stretch of days over which a product's cents and `tracked` details stay the same.
 
     `daily_winners` holds the observation that stands for each day, so that a correction can be weighed against it.
-    `price_history` holds the versions, each with the `dates` it was seen on. A batch cuts the versions off before
-    its earliest day and carries them on from there; older daily rows aren't read again.
+    `price_history` holds the versions by the week in which they ended, each with the `dates` it was seen on. A batch
+    cuts the versions off before its earliest day and carries them on from there, so nothing older is read or written.
     """
 
     def __init__(self, spark: SparkSession, output: str, tracked: Sequence[str] = ("product_name",)):
         self.days = StoredTable(spark, f"{output}/daily_winners", ["price_date"])
-        self.versions = StoredTable(spark, f"{output}/price_history", ["source"])
+        self.versions = StoredTable(spark, f"{output}/price_history", ["end_week"])
         self._steady = ["cents", *tracked]
         self._details = deciding_details(tracked)
 
-    def add(self, valid: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch of valid observations. After a stop, add the same batch again."""
+    def add(self, valid: DataFrame, batch_id: int | None = None) -> date | None:
+        """Merge a batch of valid observations and return its earliest day. After a stop, add the same batch again."""
         winners = materialize(daily_winners(valid, self._details), "winners")
         self.days.merge(winners, lambda stored, new: daily_winners(stored.unionByName(new), self._details), batch_id)
 
-        since = F.lit(winners.agg(F.min("price_date")).first()[0]).cast("date")
-        days = in_cents(self.days.read().where(F.col("price_date") >= since))
-        pieces = days.select(*PRODUCT, *self._steady, F.array("price_date").alias("dates"))
-        self.versions.merge(pieces, lambda stored, new: self._continued(stored, new, since), batch_id)
-
-    def _continued(self, versions: DataFrame, pieces: DataFrame, since: Column) -> DataFrame:
-        settled = versions.select(*pieces.columns).withColumn("dates", F.filter("dates", lambda day: day < since))
-        dated = settled.where(F.size("dates") > 0).unionByName(pieces).withColumn("valid_from", F.array_min("dates"))
-        timeline = product_timeline("valid_from")
-        joined = (
-            number_stretches(dated, timeline, self._steady, "version_no")
-            .groupBy(*PRODUCT, "version_no", *self._steady)
-            .agg(
-                F.min("valid_from").alias("valid_from"),
-                F.sort_array(F.flatten(F.collect_list("dates"))).alias("dates"),
-            )
+        earliest = winners.agg(F.min("price_date")).first()[0]
+        since, day = F.lit(earliest).cast("date"), F.col("price_date")
+        # Each day starts out as if it were a product's first version, and `_joined` puts that right.
+        pieces = in_cents(self.days.read().where(day >= since)).select(
+            *PRODUCT,
+            *self._steady,
+            day.alias("valid_from"),
+            F.lit(None).cast("date").alias("valid_to"),
+            F.lit(1).alias("version_no"),
+            F.array(day).alias("dates"),
+            week_start(day).alias("end_week"),
         )
-        valid_to = F.lead("valid_from").over(timeline)
-        return joined.select(
+        recent = F.col("end_week") >= week_start(since)
+        self.versions.merge(pieces, lambda stored, new: self._revised(stored, new, since), batch_id, covering=recent)
+        return earliest
+
+    def read(self) -> DataFrame:
+        """All versions. `valid_to` is the first day of the next one, and null for the one that `is_current`."""
+        is_current, days_seen = F.col("valid_to").isNull(), F.size("dates").cast("bigint")
+        return self.versions.read().select(
             *PRODUCT,
             "valid_from",
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
+            "valid_to",
+            is_current.alias("is_current"),
             "version_no",
             *self._steady,
-            F.size("dates").cast("bigint").alias("days_seen"),
-            "dates",
+            days_seen.alias("days_seen"),
+        )
+
+    def changes_since(self, since: Column) -> DataFrame:
+        """The versions that took over from another on or after `since`, with its previous_date and previous_cents."""
+        timeline = product_timeline("valid_from")
+        recent = self.versions.read().where(F.col("end_week") >= week_start(since))
+        steps = recent.select(
+            *PRODUCT,
+            F.col("valid_from").alias("price_date"),
+            "cents",
             F.lag(F.array_max("dates")).over(timeline).alias("previous_date"),
             F.lag("cents").over(timeline).alias("previous_cents"),
         )
+        return steps.where(F.col("previous_date").isNotNull() & (F.col("price_date") >= since))
+
+    def _revised(self, versions: DataFrame, pieces: DataFrame, since: Column) -> DataFrame:
+        is_over = F.coalesce(F.col("valid_to") < since, F.lit(False))
+        running = versions.where(~is_over & (F.col("valid_from") < since))
+        cut_off = running.withColumn("dates", F.filter("dates", lambda day: day < since))
+        return self._joined(cut_off.unionByName(pieces)).unionByName(versions.where(is_over))
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        """Join each product's neighbouring `pieces` that are alike, and number them on from the first."""
+        timeline = product_timeline("valid_from")
+        stretches = (
+            number_stretches(pieces, timeline, self._steady, "stretch")
+            .groupBy(*PRODUCT, "stretch", *self._steady)
+            .agg(
+                F.min("valid_from").alias("valid_from"),
+                F.max("version_no").alias("version_no"),
+                F.sort_array(F.flatten(F.collect_list("dates"))).alias("dates"),
+            )
+        )
+        numbered = stretches.withColumns(
+            {
+                "valid_to": F.lead("valid_from").over(timeline),
+                "version_no": F.max("version_no").over(timeline) + F.col("stretch") - 1,
+            }
+        )
+        end_week = F.coalesce(week_start(F.col("valid_to")), F.lit(STILL_OPEN))
+        return numbered.withColumn("end_week", end_week).drop("stretch")

@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislemeter.analytics import cleaning
 from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
 from aislemeter.session import run_together
 from aislemeter.sources.scratch import materialize
-from aislemeter.sources.snapshots import export_snapshot_texts, read_snapshot_texts, write_daily_csv
+from aislemeter.sources.snapshots import export_snapshot_texts, is_read_day, read_snapshot_texts, write_daily_csv
 from aislemeter.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -42,8 +41,7 @@ def load_snapshots(spark: SparkSession, folder: str, output: str, days: Sequence
     Loading a day again replaces it in both tables.
     """
     records = materialize(read_records(read_snapshot_texts(spark, folder, days)), "records")
-    loaded_days = days or records.select("snapshot_date").distinct()
-    covering = F.col("snapshot_date").isin(loaded_days)
+    covering = is_read_day(spark, folder, days)
     table = StoredTable(spark, f"{output}/snapshot_records", ["source", "snapshot_date"])
     quarantine = StoredTable(spark, f"{output}/bad_records", ["source", "snapshot_date"])
     run_together(

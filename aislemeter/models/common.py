@@ -28,10 +28,10 @@ def name_words(name: Column) -> Column:
 def for_training(examples: DataFrame) -> DataFrame:
     """`examples` in no more tasks than they fill, as every step of an optimiser runs them all.
 
-    They are also put in a fixed order, so that the model doesn't vary with the way they happened to be stored.
+    Each task's share is sorted, as the last digits of a fitted model depend on the order of its sums.
     """
     tasks = max(1, math.ceil(examples.count() / _EXAMPLES_PER_TASK))
-    return examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
+    return examples.repartition(tasks).sortWithinPartitions(*examples.columns)
 
 
 def report(model: str, rows: DataFrame, **measures: Column) -> dict[str, float | None]:

@@ -47,7 +47,7 @@ def price_history_merge(spark: SparkSession, data_dir: str, batches: int = 3) ->
     history = PriceHistory(spark, scratch_folder(spark, "history"))
     for batch_id, batch in enumerate(in_load_order(read_shop_rows(spark, data_dir), batches)):
         history.add(observations.valid_observations(batch), batch_id)
-    return history.versions.read().drop("dates", "previous_date", "previous_cents")
+    return history.read()
 
 
 def price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,14 @@ def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: S
     ]
 
 
+def is_read_day(spark: SparkSession, folder: str, days: Sequence[date] | None) -> Column:
+    """Whether a row's snapshot_date is among `days` or, without those, has a folder, however empty its files."""
+    if days is not None:
+        return F.col("snapshot_date").isin(list(days))
+    present = {re.split("[/=]", path)[-1] for path in _day_folders(spark, folder, SHOPS, None)}
+    return format_compact_date(F.col("snapshot_date")).isin(sorted(present))
+
+
 def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 

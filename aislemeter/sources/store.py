@@ -107,12 +107,14 @@ class StoredTable:
             return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def _write(self, rows: DataFrame, covered: set[str]) -> None:
-        emptied = self._folders(covered - self._partitions(rows)) if covered else []
+        before = {folder: files.children(self.spark, folder) for folder in self._folders(covered)}
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for folder in emptied:
-            rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        # Every write names its files anew, so a covered partition with the same files got no rows.
+        for folder, names in before.items():
+            if files.children(self.spark, folder) == names:
+                rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def _covered(self, covering: Column | None) -> set[str]:
         return set() if covering is None or not self.exists() else self._partitions(self.read().where(covering))

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Loads arrive days late and none may be dropped, so there are no watermarks. State that grows with the data is kept in
-stored tables split by day, of which a batch rewrites only the days it touches, rather than in the state store.
+stored tables, of which a batch rewrites only the partitions it touches, rather than in the state store.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aislemeter.analytics.cleaning import unified_price
 from aislemeter.analytics.observations import in_cents, precedence, valid_observations
 from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
+from aislemeter.functions.dates import week_start
 from aislemeter.jobs.history import PriceHistory
 from aislemeter.operators.frames import first_per_key, latest_version, stack
 from aislemeter.session import run_together
@@ -49,15 +50,15 @@ def price_drop_alerts(shop_rows: ShopRows, output: str, min_drop_percent: int =
     """Keep an alert for every fall of `min_drop_percent` or more. Late rows create, alter or withdraw alerts."""
     stream = valid_observations(shop_rows).select(*PRODUCT_DAY, "price", "loaded_at")
     history = PriceHistory(stream.sparkSession, output, tracked=())
-    alerts = StoredTable(stream.sparkSession, f"{output}/price_drop_alerts", ["source"])
+    alerts = StoredTable(stream.sparkSession, f"{output}/price_drop_alerts", ["week"])
+    is_drop = 100 * F.col("cents") <= (100 - min_drop_percent) * F.col("previous_cents")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        history.add(batch, batch_id)
-        is_drop = 100 * F.col("cents") <= (100 - min_drop_percent) * F.col("previous_cents")
-        drops = history.versions.read().where(is_drop).withColumnRenamed("valid_from", "price_date")
-        alerts.replace(drops.select(*PRODUCT_DAY, "cents", "previous_date", "previous_cents"), covering=F.lit(True))
+        first_week = week_start(F.lit(history.add(batch, batch_id)).cast("date"))
+        drops = history.changes_since(first_week).where(is_drop).withColumn("week", week_start(F.col("price_date")))
+        alerts.replace(drops, covering=F.col("week") >= first_week)
 
-    return StreamJob(stream, output, add_batch, alerts.read)
+    return StreamJob(stream, output, add_batch, lambda: alerts.read().drop("week"))
 
 
 def category_day_stats(shop_rows: ShopRows, output: str) -> StreamJob:

@@ -57,6 +57,8 @@ def test_loading_a_day_again_replaces_it(spark, folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "bad_records")).isEmpty()
     (folder / "shop_c/20260303/água_20260303.csv").write_text("")
     assert load() == later[:2]
+    (folder / "shop_b/20260303/saladas.csv").write_text("")
+    assert load() == []
 
 
 @pytest.mark.parametrize("path", ["shop_c/antigo", "shop_c/antigo/x.csv"])

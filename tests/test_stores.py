@@ -8,7 +8,8 @@ from aislemeter.jobs.history import PriceHistory
 from aislemeter.jobs.logs import parse_logs
 from aislemeter.jobs.stores import Catalog, PageArchive, SnapshotStore
 from aislemeter.sources.tables import read_shop_rows, read_table
-from tests.support import assert_same_rows, rows_of, sql_rows, table_rows
+from tests.builders import calendar_day, shop_row
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, table_rows
 
 
 def scrambled(rows, *columns):
@@ -44,8 +45,22 @@ def test_price_history(spark, data_dirs, tmp_path):
         history = PriceHistory(spark, str(tmp_path))
         history.add(batch)
 
-    expected = sql_rows("price_history_merge", data_dirs["odd"])
-    assert_same_rows(history.versions.read().select(*expected[0]), expected)
+    assert_same_rows(history.read(), sql_rows("price_history_merge", data_dirs["odd"]))
+
+
+def test_a_correction_rejoins_versions_and_leaves_older_weeks_unwritten(spark, tmp_path):
+    def add(prices, late=0):
+        rows = [shop_row("shop_a", "1", day, price, late=late) for day, price in prices.items()]
+        history.add(valid_observations({"shop_a": frame(spark, "shop_a_rows", rows)}))
+
+    history = PriceHistory(spark, str(tmp_path))
+    add({0: 3.0, 1: 2.0, 20: 2.0, 21: 9.0, 30: 2.0})
+    first_week = sorted(tmp_path.glob("price_history/end_week=2026-03-02/part-*"))
+    add({21: 2.0, 40: 1.0}, late=15)
+
+    versions = history.read().select("version_no", "cents", "days_seen", "valid_to").collect()
+    assert sorted(versions) == [(1, 300, 1, calendar_day(1)), (2, 200, 4, calendar_day(40)), (3, 100, 1, None)]
+    assert first_week and all(path.exists() for path in first_week)
 
 
 def test_repeating_a_catalog_upsert_leaves_dates_and_prices(spark, data_dirs, tmp_path):
