@@ -7,12 +7,13 @@ is written. In the scrapers' layout, Spark takes names that start with '_' or '.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from pathlib import Path
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from aislemeter.functions.dates import format_compact_date, parse_compact_date
@@ -98,6 +99,16 @@ def write_snapshot_texts(texts: DataFrame, folder: str) -> None:
     _replacing_writer(arranged, LOCATION).text(folder)
 
 
+def _write_file(root: str, shop: str, day: str, name: str, content: bytes) -> None:
+    path = Path(root, shop, day, f"{name}.csv")
+    if _UNREADABLE_NAME.search(name):
+        path = Path(root, f"shop={shop}", f"day={day}", f"name={quote(name)}", "part-0.csv")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_name(f".{uuid.uuid4().hex}")
+    draft.write_bytes(content)
+    draft.replace(path)
+
+
 def export_snapshot_texts(texts: DataFrame, folder: str) -> None:
     """Like `write_snapshot_texts`, but in the scrapers' own layout if `folder` is a mount that executors share.
 
@@ -109,16 +120,14 @@ def export_snapshot_texts(texts: DataFrame, folder: str) -> None:
         write_snapshot_texts(texts, folder)
         return
 
-    def export(text: Row) -> None:
-        path = Path(root, text.shop, text.day, f"{text.name}.csv")
-        if _UNREADABLE_NAME.search(text.name):
-            path = Path(root, f"shop={text.shop}", f"day={text.day}", f"name={quote(text.name)}", "part-0.csv")
-        path.parent.mkdir(parents=True, exist_ok=True)
-        draft = path.with_name(f".{uuid.uuid4().hex}")
-        draft.write_bytes(text.content)
-        draft.replace(path)
+    def export(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.to_pylist():
+                _write_file(root, **text)
+            yield batch.select(["name"])
 
-    texts.select(*LOCATION, F.col("content").cast("binary")).foreach(export)
+    exported = texts.select(*LOCATION, F.col("content").cast("binary")).mapInArrow(export, "name string")
+    exported.write.format("noop").mode("append").save()
 
 
 def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: Sequence[date] | None) -> list[str]:
