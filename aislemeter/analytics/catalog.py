@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import product_timeline, valid_observations
-from aislemeter.functions.embedded import json_object, json_string, parse_label_list
+from aislemeter.functions.embedded import json_string, parse_label_list
 from aislemeter.functions.numbers import block_of
 from aislemeter.functions.text import null_if_empty
 from aislemeter.functions.urls import absolute_url
@@ -47,11 +47,9 @@ def product_links(shop_rows: ShopRows, shops: DataFrame) -> DataFrame:
     distinct = (
         stated.where(F.col("product_id") != "").groupBy(*PRODUCT, "stated").agg(F.max("loaded_at").alias("loaded_at"))
     )
-    is_json = F.col("source") == SHOP_C
-    distinct = with_evaluated(distinct, urls=json_object(F.when(is_json, F.col("stated")), ["productUrl"]))
-    link = F.when(is_json, json_string(F.col("urls.productUrl"))).otherwise(F.col("stated"))
+    link = F.when(F.col("source") == SHOP_C, json_string(F.col("stated"), "productUrl")).otherwise(F.col("stated"))
     links = (
-        with_shop_details(distinct.withColumn("link", link).where(F.col("link") != ""), shops, "base_url")
+        with_shop_details(with_evaluated(distinct, link=link).where(F.col("link") != ""), shops, "base_url")
         .groupBy(*PRODUCT, absolute_url(F.col("link"), F.col("base_url")).alias("url"))
         .agg(F.max("loaded_at").alias("last_loaded_at"))
     )

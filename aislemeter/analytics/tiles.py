@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.crawls import accepted_pages, archived_pages, stored_fetches, with_raw_tiles
-from aislemeter.functions.embedded import json_number, json_object, json_text
+from aislemeter.functions.embedded import json_number, json_object
 from aislemeter.functions.numbers import DECIMAL_PATTERN, parse_number, parse_price
 from aislemeter.functions.text import null_if_empty
 from aislemeter.functions.urls import url_slug
@@ -28,7 +28,7 @@ _JSON_TEXTS = {
         "product_category3": "item_category3",
     },
 }
-_JSON_KEYS = ("price", *_JSON_TEXTS[SHOP_A].values(), *_JSON_TEXTS[SHOP_C].values())
+_JSON_KEYS = (*_JSON_TEXTS[SHOP_A].values(), *_JSON_TEXTS[SHOP_C].values())
 
 
 def _raw(name: str) -> Column:
@@ -40,7 +40,7 @@ def _texts(*names: str) -> dict[str, Column]:
 
 
 def _json_texts(shop: str) -> dict[str, Column]:
-    return {name: json_text(F.col("details")[key]) for name, key in _JSON_TEXTS[shop].items()}
+    return {name: null_if_empty(F.col("details")[key]) for name, key in _JSON_TEXTS[shop].items()}
 
 
 def _typed_fields() -> dict[str, Column]:
@@ -106,7 +106,7 @@ def read_tiles(pages: DataFrame, *carried: str) -> DataFrame:
     """
     keys = [*PAGE, "fetch_id", "fetched_at", *carried]
     tiles = pages.select(*keys, F.posexplode("tiles").alias("index", "tile"))
-    return with_evaluated(tiles, details=json_object(_raw("details"), _JSON_KEYS)).select(
+    return with_evaluated(tiles, details=json_object(_raw("details"), _JSON_KEYS, variants=["price"])).select(
         *keys,
         (F.col("index") + 1).alias("tile_no"),
         *[value.alias(name) for name, value in _typed_fields().items()],

@@ -9,35 +9,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aislemeter.functions.numbers import DECIMAL_PATTERN, parse_number
-from aislemeter.functions.text import null_if_empty
 
 LABELS_TYPE = "array<struct<alt: string, title: string>>"
 _ARROW_LABELS_TYPE = pa.list_(pa.struct([("alt", pa.string()), ("title", pa.string())]))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with one variant for each of `keys`; null unless all of `text` is one valid JSON object.
+def json_object(text: Column, texts: Sequence[str] = (), variants: Sequence[str] = ()) -> Column:
+    """A struct of the members named in `texts` and `variants`; null unless all of `text` is one valid JSON object.
 
     `from_json` overlooks trailing text and gives broken JSON the same result as `{}`. Inside an array it does neither.
+    A variant keeps a member's JSON type, but Spark decodes its strings in the JVM's default character set, which
+    garbles accents on many machines. So text must never be read from one.
     """
-    members = ", ".join(f"`{key}`: variant" for key in keys)
+    members = ", ".join([*[f"`{key}`: string" for key in texts], *[f"`{key}`: variant" for key in variants]])
     objects = F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), f"array<struct<{members}>>", _STRICT_JSON)
     return F.when(F.size(objects) == 2, F.get(objects, 0))
 
 
-def json_text(value: Column) -> Column:
-    """A member of `json_object` as text; null if it is absent, null or empty."""
-    return null_if_empty(value.try_cast("string"))
-
-
-def json_string(value: Column) -> Column:
-    """A member of `json_object` if it is a string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def json_string(text: Column, key: str) -> Column:
+    """The member `key` of the JSON object in `text`, if it is a string."""
+    is_string = F.schema_of_variant(json_object(text, variants=[key])[key]) == "STRING"
+    return F.when(is_string, json_object(text, texts=[key])[key])
 
 
 def json_number(value: Column) -> Column:
-    """A member of `json_object` if it is a number, or a string that holds a plain decimal number."""
+    """A variant member of `json_object` if it is a number, or a string that holds a plain decimal number."""
     text = value.try_cast("string")
     is_string = F.schema_of_variant(value) == "STRING"
     return F.when(is_string, parse_number(text, DECIMAL_PATTERN)).otherwise(parse_number(text))

@@ -27,6 +27,11 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return address.getPath() if address.getScheme() == "file" else None
 
 
+def takes_accents(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark can open files in `folder` whose names aren't ASCII. On a disk that depends on its locale."""
+    return mounted_path(spark, folder) is None or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -2,15 +2,17 @@
 
 Two layouts are read: the scrapers' `<shop>/<yyyyMMdd>/<name>.csv`, and `shop=<shop>/day=<yyyyMMdd>/name=<name>/`,
 which is what Spark writes. There a large category can have several files, and a folder appears only once all of it
-is written. In the scrapers' layout, Spark takes names that start with '_' or '.' for hidden files and skips them.
+is written. Its name is URL-encoded with '~' for '%', as a JVM without a UTF-8 locale can't open local files with
+accents in their names. In the scrapers' layout Spark skips such files, and those whose name starts with '_' or '.'.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date
 from pathlib import Path
-from urllib.parse import quote
+from urllib.parse import quote_plus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +24,8 @@ from aislemeter.session import batched_listing, shuffle_partitions
 from aislemeter.shops import SHOP_B, SHOP_C, SHOPS, SNAPSHOT_COLUMNS
 from aislemeter.sources import files
 
+log = logging.getLogger(__name__)
+
 LOCATION = ("shop", "day", "name")
 # Quotes are doubled rather than escaped with a backslash, and values keep their outer white space.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -34,7 +38,7 @@ SCRAPER_PATH_PATTERN = rf"({_SHOP_PATTERN})/([0-9]{{8}})/([^/]+)\.csv\z"
 _SPARK_PATH_PATTERN = rf"shop=({_SHOP_PATTERN})/day=([0-9]{{8}})/name=([^/]+)/part-[^/]+\z"
 # A file is read back as one value, so a large category is written as several.
 _MAX_RECORDS_PER_FILE = 50_000
-_UNREADABLE_NAME = re.compile(r"^[._]|[:\x00]")
+_UNREADABLE_NAME = re.compile("^[._]|:|[^ -~]")
 _MAX_NAME_BYTES = 200
 _SHORTENED_NAME_LENGTH = 40
 
@@ -56,6 +60,14 @@ def with_snapshot_key(located: DataFrame) -> DataFrame:
     )
 
 
+def _encode_name(name: Column) -> Column:
+    return F.replace(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
+
+
+def _decode_name(encoded: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("~"), F.lit("%"))), encoded)
+
+
 def snapshot_location(source: Column, snapshot_date: Column, category: Column) -> dict[str, Column]:
     """The shop, day and name under which a category's snapshot is written.
 
@@ -64,10 +76,10 @@ def snapshot_location(source: Column, snapshot_date: Column, category: Column) -
     """
     day = format_compact_date(snapshot_date)
     name = F.when(source == SHOP_B, F.replace(category, F.lit(" "), F.lit("_"))).otherwise(category)
-    unfit = category.rlike(r"\A\z|\x00") | (F.length(F.url_encode(category)) > _MAX_NAME_BYTES)
+    unfit = ~F.length(_encode_name(category)).between(1, _MAX_NAME_BYTES)
     shared = (source == SHOP_B) & category.contains("_")
-    stem = F.regexp_replace(name.substr(1, _SHORTENED_NAME_LENGTH), r"\x00", "")
-    name = F.when(unfit | shared, F.concat_ws("~", stem, F.md5(category))).otherwise(name)
+    stem = F.regexp_replace(name.substr(1, _SHORTENED_NAME_LENGTH), r"[^\w-]", "")
+    name = F.when(unfit | shared, F.concat_ws(".", stem, F.md5(category))).otherwise(name)
     return {"shop": source, "day": day, "name": F.concat_ws("_", name, F.when(source == SHOP_C, day))}
 
 
@@ -86,7 +98,8 @@ def write_snapshots(rows: DataFrame, shop: str, folder: str, part: Column, order
     require_columns(rows, ["snapshot_date", "category", *header.values()], f"The rows of {shop}")
     located = rows.withColumns(snapshot_location(F.lit(shop), F.col("snapshot_date"), F.col("category")))
     arranged = (
-        located.repartition(shuffle_partitions(rows.sparkSession), *LOCATION, part)
+        located.withColumn("name", _encode_name(F.col("name")))
+        .repartition(shuffle_partitions(rows.sparkSession), *LOCATION, part)
         .sortWithinPartitions(*LOCATION, *order)
         .select(*LOCATION, *[F.col(column).alias(title) for title, column in header.items()])
     )
@@ -95,14 +108,16 @@ def write_snapshots(rows: DataFrame, shop: str, folder: str, part: Column, order
 
 def write_snapshot_texts(texts: DataFrame, folder: str) -> None:
     """Write each row's `content` as the whole snapshot of its shop, day and name."""
-    arranged = texts.select(*LOCATION, "content").repartition(shuffle_partitions(texts.sparkSession), *LOCATION)
+    named = texts.select(*LOCATION, "content").withColumn("name", _encode_name(F.col("name")))
+    arranged = named.repartition(shuffle_partitions(texts.sparkSession), *LOCATION)
     _replacing_writer(arranged, LOCATION).text(folder)
 
 
 def _write_file(root: str, shop: str, day: str, name: str, content: bytes) -> None:
     path = Path(root, shop, day, f"{name}.csv")
     if _UNREADABLE_NAME.search(name):
-        path = Path(root, f"shop={shop}", f"day={day}", f"name={quote(name)}", "part-0.csv")
+        encoded = quote_plus(name).replace("~", "%7E").replace("%", "~")
+        path = Path(root, f"shop={shop}", f"day={day}", f"name={encoded}", "part-0.csv")
     path.parent.mkdir(parents=True, exist_ok=True)
     draft = path.with_name(f".{uuid.uuid4().hex}")
     draft.write_bytes(content)
@@ -166,10 +181,12 @@ def read_snapshot_texts(
 
     Only the folders of the wanted shops and days are listed. Shops or days without files give no rows.
     """
+    if set(shops) & set(files.children(spark, folder)) and not files.takes_accents(spark, folder):
+        log.warning("Files in %s with accents in their names will be skipped. Start Spark in a UTF-8 locale.", folder)
     path = F.col("file_path")
     by_scraper, by_spark = locate(path, f"/{SCRAPER_PATH_PATTERN}"), locate(path, f"/{_SPARK_PATH_PATTERN}")
     # A path fits at most one layout, and the other gives empty parts.
-    location = {part: F.concat(by_scraper[part], _unescape(by_spark[part])) for part in LOCATION}
+    location = {part: F.concat(by_scraper[part], _decode_name(by_spark[part])) for part in LOCATION}
     texts = _read_whole_files(spark, _day_folders(spark, folder, shops, days)).withColumns(location)
     return with_snapshot_key(texts).where(F.col("snapshot_date").isNotNull()).select(*_TEXT_COLUMNS)
 

@@ -16,8 +16,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # A zone with daylight saving, to show that no result depends on the session's zone.
+        # A zone with daylight saving and the character set of a bare server, to show that no result depends on them.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

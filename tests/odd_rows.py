@@ -163,7 +163,7 @@ def _snapshot_files() -> list[dict]:
     record_a = ' Arroz 1kg ,007,1.5,"1.234,5€/kg",m,c,i,q,l,despensa,2026-03-08,shop_a'
     texts_b = {
         "certo": f"{header_b}\n{record_b}\n{record_b}",
-        "janelas": f'\ufeff\r\n{header_b}\r\n\r\n{record_b}\r\n"",,nan,,,,,\r\n\n',
+        "janelas~41 *+é": f'\ufeff\r\n{header_b}\r\n\r\n{record_b}\r\n"",,nan,,,,,\r\n\n',
         "curto e longo": f'{header_b}\na,b\n{record_b},x\n \n""\n{record_b}\n',
         "aspas+abertas": f'{header_b}\n{record_b}\na,b,c,d,e,f,g,"sem fim\n,,,,,,,\n',
         "trocado%20": 'product_price,extra,"product_name",product_price,extra\n-2,x,Disco 5" 0 g,3,y\n0,,Sal 2 un,,\n',
@@ -243,7 +243,7 @@ def _described_shop_rows() -> list[dict]:
         "[{'alt': 7}]",
         "",
     ]
-    urls = ['{"productUrl": "/p/1"}', '{"productUrl": "https://x.example/1"}', '{"productUrl": 7}']
+    urls = ['{"productUrl": "/p/1"}', '{"productUrl": "https://x.example/maçã"}', '{"productUrl": 7}']
     urls += ['{"productUrl": ""}', '{"productUrl": "/p/2", "cart', '[{"productUrl": "/p/3"}]', "{'productUrl': '/p/4'}"]
     links = ["/p/1", "https://www.shop-a.example/p/1", "p/2", ""]
     return [

@@ -3,7 +3,7 @@
 import csv
 import json
 from pathlib import Path
-from urllib.parse import unquote
+from urllib.parse import unquote_plus
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +33,8 @@ def snapshots(output: Path) -> dict[tuple[str, ...], list[dict]]:
     """The records under each shop, day and name, read with the standard library."""
     found = {}
     for path in sorted(output.glob("snapshots/shop=*/*/*/part-*")):
-        location = tuple(unquote(part.partition("=")[2]) for part in path.parts[-4:-1])
+        assert path.parent.name.isascii()
+        location = tuple(unquote_plus(part.partition("=")[2].replace("~", "%")) for part in path.parts[-4:-1])
         with path.open(encoding="utf-8", newline="") as text:
             found.setdefault(location, []).extend(csv.DictReader(text))
     return found
