@@ -1,13 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislemeter.operators.skew import salted_join
+from aislemeter.operators.skew import fair_share, salted_join
 from aislemeter.sources.scratch import materialize
 
+EDGES_PER_TASK = 100_000
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find for use inside a task. `labels[i]` is the smallest node known to be connected to node i.
+
+    The result is the same after the edges between `left` and `right` are added.
+    """
+    labels = labels.copy()
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := labels[labels], labels):
+            labels = shortened
+    return labels
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, whichever of itself and its neighbours comes first in a seeded random order."""
@@ -16,30 +35,47 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _last_leaders(edges: DataFrame) -> DataFrame:
+    """One leader for each whole component of the few edges that are left."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = pa.Table.from_batches(list(batches))
+        numbers = ends["name"].combine_chunks().dictionary_encode().indices.to_numpy()
+        places = np.unique(numbers, return_index=True)[1]
+        labels = merge_labels(np.arange(len(places)), numbers[::2], numbers[1::2])
+        nodes = ends["node"].take(places)
+        yield from pa.table({"node": nodes, "leader": nodes.take(labels)}).to_batches()
+
+    nodes = edges.coalesce(1).select(F.explode(F.array("a", "b")).alias("node"))
+    named = nodes.withColumn("name", F.to_json(F.array("node")))
+    return named.mapInArrow(connect, nodes.withColumn("leader", F.col("node")).schema)
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, rows_per_split: int) -> DataFrame:
     """Replace the nodes in `column` by their leaders, if they have any."""
-    joined = salted_join(rows, leaders.toDF(column, "_leader"), [column], rows.columns, "left")
+    joined = salted_join(rows, leaders.toDF(column, "_leader"), [column], rows.columns, "left", rows_per_split)
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each `node` in the two columns of `edges`, the one node that stands for its `component`.
 
     Each pass merges every node into its leader, which removes a steady share of the nodes whatever the graph's
-    shape. So even a long chain takes only a logarithmic number of ever smaller passes. `edges` is read repeatedly and
-    should be stored.
+    shape. So even a long chain takes only a logarithmic number of ever smaller passes. Once they leave no more than
+    `edges_per_task` edges, one task does the work of the rest. `edges` is read repeatedly and should be stored.
     """
     edges = edges.toDF("a", "b")
+    share = fair_share(edges)
     passes = []
     for seed in count():
         passes.append(materialize(_leaders(edges, seed), "leaders"))
-        merged = _follow(_follow(edges, "a", passes[-1]), "b", passes[-1]).where(F.col("a") != F.col("b"))
+        merged = _follow(_follow(edges, "a", passes[-1], share), "b", passes[-1], share)
         undirected = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(undirected.distinct(), "edges")
-        if edges.isEmpty():
+        edges = materialize(undirected.where(F.col("a") != F.col("b")).distinct(), "edges")
+        if (remaining := edges.count()) <= edges_per_task:
             break
 
-    components = passes.pop()
+    components = materialize(_last_leaders(edges), "leaders") if remaining else passes.pop()
     while passes:
-        components = _follow(passes.pop(), "leader", components)
+        components = _follow(passes.pop(), "leader", components, share)
     return components.toDF("node", "component")

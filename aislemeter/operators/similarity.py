@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.operators.frames import stack, top_per_key
-from aislemeter.operators.skew import hot_keys, in_all_splits, in_one_split, large_keys, salted_join
+from aislemeter.operators.skew import hot_keys, in_all_splits, in_one_split, salted_join
 from aislemeter.sources.scratch import materialize
 
 SETS_PER_SPLIT = 200
@@ -183,7 +183,7 @@ def nearest_sets(
     """
     ordered = _rarest_first(sets, keys)
     index, probes = _index_and_probes(ordered, threshold, F.lit(0), F.lit(0))
-    crowds = materialize(large_keys(index, _SIGNATURE, sets_per_split), "crowds")
+    crowds = hot_keys(index, _SIGNATURE, sets_per_split)
     split_index = in_one_split(index, crowds, _SIGNATURE, ["id"])
     split_probes = in_one_split(probes, crowds, _SIGNATURE, ["other_id"])
     pairs = _verified(_candidates(split_index, split_probes, threshold), ordered, threshold)

@@ -5,20 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislemeter.session import shuffle_partitions
+from aislemeter.sources.scratch import materialize
+
 ROWS_PER_SPLIT = 200_000
-# The size bound of the broadcast list. A key beyond it holds under 1/10,000 of the rows and is joined unsplit.
-MAX_HOT_KEYS = 10_000
+_SMALLEST_SHARE = 200
 
 
-def large_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
-    """The keys with more than `rows_per_split` rows, and in `_splits` how many parts each needs."""
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_split).cast("int").alias("_splits"))
-    return counts.where(F.col("_splits") > 1)
+def fair_share(rows: DataFrame) -> int:
+    """How many of the stored `rows` a task gets in an even shuffle; a key with more would hold its stage up."""
+    return min(max(rows.count() // shuffle_partitions(rows.sparkSession), _SMALLEST_SHARE), ROWS_PER_SPLIT)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
-    """The largest of the `large_keys`, few enough to be broadcast."""
-    return F.broadcast(large_keys(rows, keys, rows_per_split).orderBy(F.desc("_splits"), *keys).limit(MAX_HOT_KEYS))
+    """All keys with more than `rows_per_split` rows, and in `_splits` how many parts each needs.
+
+    The list is stored, so Spark knows its size: it broadcasts a short one, joins a long one by a shuffle that adaptive
+    execution can split, and plans no join for an empty one.
+    """
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_split).cast("int").alias("_splits"))
+    hot = materialize(counts.where(F.col("_splits") > 1), "hot-keys")
+    return hot.limit(0) if hot.count() == 0 else hot
 
 
 def in_one_split(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -45,7 +52,7 @@ def salted_join(
 
     Adaptive execution can't split a join whose other side was just aggregated on the join keys, which is the usual
     shape here. Only the lookup rows of hot keys are copied. `how` is any join type that doesn't keep unmatched
-    lookup rows. `rows` is scanned twice, so it should be stored or cheap to compute.
+    lookup rows. The keys of `rows` are counted at once, so it should be stored or cheap to compute.
     """
     hot = hot_keys(rows, keys, rows_per_split)
     salted = in_one_split(rows, hot, keys, spread_by)
