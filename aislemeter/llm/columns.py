@@ -56,4 +56,4 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
 def unpacked(rows: DataFrame, fields: Column) -> DataFrame:
     """The columns that `packed` put in `row`, `with_fields` worked out beside it."""
     name = _unused_name(rows.select("row.*"), "result")
-    return with_fields(rows.select("row.*", fields.alias(name)), F.col(name)).drop(name)
+    return with_fields(rows.select("row", fields.alias(name)).select("row.*", name), F.col(name)).drop(name)
