@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from aislemeter.llm.affected import split_affected
 from aislemeter.llm.batches import map_texts
 from aislemeter.llm.columns import document_key, packed
 from aislemeter.operators.components import connected_components, merge_labels
@@ -149,7 +150,7 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_row
 
 
 def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and as `keeper` the first key of its group."""
+    """Each row's `key` and `fingerprint`, and as `keeper` the first key of its group; null if it is alone."""
     prints = documents.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
     share = fair_share(prints)
@@ -162,8 +163,7 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int, t
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")), "groups")
     keepers = grouped.groupBy("component").agg(F.min("key").alias("keeper"))
     keepers = salted_join(grouped, keepers, ["component"], ["fingerprint"], rows_per_split=share)
-    joined = salted_join(prints, keepers.select("fingerprint", "keeper"), ["fingerprint"], ["key"], "left", share)
-    return joined.withColumn("keeper", F.coalesce("keeper", "key"))
+    return salted_join(prints, keepers.select("fingerprint", "keeper"), ["fingerprint"], ["key"], "left", share)
 
 
 def near_duplicate_groups(
@@ -179,7 +179,7 @@ def near_duplicate_groups(
     doc_id names a component only if that has no other. Further columns are ignored.
     """
     grouped = _with_keepers(documents, shingle_words, max_distance, tile_rows)
-    return grouped.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    return grouped.select("key.doc_id", "fingerprint", F.coalesce("keeper", "key")["doc_id"].alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -190,6 +190,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns: one with the smallest doc_id."""
     grouped = _with_keepers(documents, shingle_words, max_distance, tile_rows)
-    keepers = grouped.where(F.col("key") == F.col("keeper")).select("key").distinct()
-    once = first_per_key(packed(documents, key=document_key()), ["key"], F.col("row.doc_id"))
-    return once.join(keepers, "key", "left_semi").select("row.*")
+    members = materialize(grouped.select("key", "keeper").where(F.col("keeper").isNotNull()), "members")
+    affected, others = split_affected(packed(documents, key=document_key()), members)
+    once = first_per_key(affected, ["key"], F.col("row.doc_id"))
+    kept = once.join(members.where(F.col("key") != F.col("keeper")), "key", "left_anti")
+    return kept.unionByName(others).select("row.*")
