@@ -3,6 +3,8 @@
 Where plain SQL can state a query's result, `<name>.sql` beside this file does so for DuckDB.
 """
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
 
+def definition(name: str) -> str:
+    """The SQL that states the result of the query `name`, over views named after the corpus tables."""
+    return Path(__file__).with_name(f"{name}.sql").read_text("utf-8")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a window of the benchmark, and of which items."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
