@@ -74,10 +74,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place after a uniform shuffle into forty shards of equal counts, with its size and checksum."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
     return sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(data).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(data).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
