@@ -2,10 +2,10 @@
 
 Three guesses compete for each product and day: its last price, its regular price and its promotion price. The day's
 situation says how far a running promotion has got and how well a cycle of whole weeks calls for a new one. Replaying
-earlier weeks shows which guess errs least in each situation, and that table is the model.
+every earlier week that has enough history shows which guess errs least in each situation; that table is the model.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import date
 from functools import reduce
 
@@ -20,9 +20,7 @@ from aislemeter.shops import PRODUCT, PRODUCT_DAY
 from aislemeter.sources.scratch import materialize
 
 HORIZON_DAYS = 7
-HISTORY_DAYS = 112
 CYCLE_DAYS = (14, 21, 28, 35, 42)
-REPLAYED_WEEKS = (1, 2, 3)
 
 # A promotion is a dip of at least this depth in log price that is shorter than this many days.
 _PROMOTION_DEPTH = 0.07
@@ -31,6 +29,7 @@ _PROMOTION_LIMIT_DAYS = 15
 _IMPLAUSIBLE_JUMP = 1.2
 _GUESSES = ("last", "regular", "promoted")
 _SITUATION = ("promotion_day", "cycle", "repeats", "misses")
+_PRICES_AT_ONCE = 500_000
 
 
 def _fill_forward(values: np.ndarray) -> np.ndarray:
@@ -93,36 +92,45 @@ def _outlook(observed: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _outlooks(histories: DataFrame, weeks_back: Sequence[int]) -> DataFrame:
-    """`_outlook` as it was each of `weeks_back` before the cut-off, with the `actual` log price where it is known."""
+def _outlooks(histories: DataFrame, replay: bool) -> DataFrame:
+    """`_outlook` at the cut-off, or in `replay` as it was in each week before, with any `actual` log price."""
     kept = histories.drop("prices")
     columns = [f"{name} bigint" for name in ("days_ahead", *_SITUATION)] + [f"`{name}` double" for name in _GUESSES]
     schema = ", ".join([kept.schema.toDDL(), *columns, "actual double"])
-
-    def look_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    span = (histories.agg(F.max(F.array_max("prices.age"))).first()[0] or 0) + 1
+    weeks_back = range(1, (span - _PROMOTION_LIMIT_DAYS) // 7 + 1) if replay else [0]
+    # Unknown days in front give every cycle something to be compared with.
+    days = max(CYCLE_DAYS) + span
+
+    def look_ahead(products: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ages, cents = products["prices"].flatten().flatten()
+        owners = np.repeat(np.arange(len(products)), pc.list_value_length(products["prices"]))
+        observed = np.full((len(products), days + HORIZON_DAYS), np.nan)
+        observed[owners, days - 1 - ages.to_numpy()] = np.log(cents)
+        for weeks in weeks_back:
+            end = days - 7 * weeks
+            rows = products.drop_columns("prices").take(np.repeat(np.arange(len(products)), HORIZON_DAYS))
+            values = {**_outlook(observed[:, :end]), "actual": observed[:, end : end + HORIZON_DAYS]}
+            for name, value in values.items():
+                flat = np.broadcast_to(value, (len(products), HORIZON_DAYS)).ravel()
+                rows = rows.append_column(name, pa.array(flat, from_pandas=True))
+            yield rows
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(_PRICES_AT_ONCE // days, 1)
         for batch in batches:
-            ages, cents = batch["prices"].flatten().flatten()
-            owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["prices"]))
-            observed = np.full((len(batch), HISTORY_DAYS + HORIZON_DAYS), np.nan)
-            observed[owners, HISTORY_DAYS - 1 - ages.to_numpy()] = np.log(cents)
-            for weeks in weeks_back:
-                end = HISTORY_DAYS - 7 * weeks
-                rows = batch.drop_columns("prices").take(np.repeat(np.arange(len(batch)), HORIZON_DAYS))
-                values = {**_outlook(observed[:, :end]), "actual": observed[:, end : end + HORIZON_DAYS]}
-                for name, value in values.items():
-                    flat = np.broadcast_to(value, (len(batch), HORIZON_DAYS)).ravel()
-                    rows = rows.append_column(name, pa.array(flat, from_pandas=True))
-                yield rows
-
-    return histories.mapInArrow(look_ahead, schema)
+            for start in range(0, len(batch), step):
+                yield from look_ahead(batch.slice(start, step))
+
+    return histories.mapInArrow(in_slices, schema)
 
 
 def price_histories(daily: DataFrame, cut_off: date | None) -> DataFrame:
-    """Each product's recent `prices` up to the `cut_off`, its `last_cents` and whether it `is_active` then."""
+    """All of each product's `prices` up to the `cut_off`, its `last_cents` and whether it `is_active` then."""
     histories = (
         daily.withColumn("cut_off", F.lit(cut_off).cast("date"))
         .withColumn("age", F.datediff("cut_off", "price_date"))
-        .where(F.col("age").between(0, HISTORY_DAYS - 1))
+        .where(F.col("age") >= 0)
         .groupBy(*PRODUCT, "cut_off")
         .agg(
             F.min_by("cents", "age").alias("last_cents"),
@@ -139,7 +147,7 @@ def _model_path(model_dir: str) -> str:
 
 def train(histories: DataFrame, model_dir: str) -> None:
     """Find the best guess for each situation by replaying the weeks before the cut-off, and save the model."""
-    replayed = _outlooks(histories, REPLAYED_WEEKS).dropna(subset=["actual", "last"])
+    replayed = _outlooks(histories, replay=True).dropna(subset=["actual", "last"])
     # Decimals add up the same in any order, so guesses that are always equal really tie.
     errors = [F.sum(F.abs(F.col(guess) - F.col("actual")).cast("decimal(18, 6)")) for guess in _GUESSES]
     scores = [F.struct(error.alias("error"), F.lit(guess).alias("guess")) for guess, error in zip(_GUESSES, errors)]
@@ -151,7 +159,7 @@ def predict(histories: DataFrame, model_dir: str) -> DataFrame:
     """`predicted_cents` for every active product on each of the days after the cut-off."""
     # Every part of a situation has a handful of values, so the model has at most about a thousand rows.
     rules = F.broadcast(histories.sparkSession.read.parquet(_model_path(model_dir)))
-    days = _outlooks(histories.where("is_active"), [0]).join(rules, list(_SITUATION), "left")
+    days = _outlooks(histories.where("is_active"), replay=False).join(rules, list(_SITUATION), "left")
     log_price = F.coalesce(*[F.when(F.col("guess") == guess, F.col(guess)) for guess in _GUESSES], "last")
     price_date = F.date_add("cut_off", F.col("days_ahead").cast("int")).alias("price_date")
     return days.select(*PRODUCT, price_date, "last_cents", F.exp(log_price).alias("predicted_cents"))

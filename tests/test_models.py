@@ -1,5 +1,6 @@
 """The learned jobs: accuracy on held-out data, no leaks from it, and no failures on awkward rows."""
 
+import json
 import math
 import statistics
 from datetime import timedelta
@@ -7,6 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from aislemeter.models import forecast
 from aislemeter.models.segments import PROFILE_NUTRIENTS
 from aislemeter.plans import learned
 from tests import odd_rows
@@ -20,6 +22,10 @@ def log_error(pairs):
     return statistics.fmean(abs(math.log(guess / truth)) for guess, truth in pairs)
 
 
+def reported(model_dir, name):
+    return json.loads((model_dir / f"{name}_report.json").read_text())
+
+
 def repriced(tables, is_changed):
     """`tables` with other shelf prices in the rows of shop_a and shop_c for which `is_changed` holds."""
 
@@ -31,12 +37,14 @@ def repriced(tables, is_changed):
     return tables | {name: list(map(change, tables[name])) for name in ("shop_a_rows", "shop_c_rows")}
 
 
-def test_product_matches_are_accurate(spark, data_dirs):
+def test_product_matches_are_accurate(spark, data_dirs, tmp_path):
     labels = spark.read.parquet(f"{data_dirs['sf0.1']}/match_labels.parquet")
-    rows = learned.learned_product_match(spark, data_dirs["sf0.1"]).join(labels, "pair_id").dropna().collect()
+    predictions = learned.learned_product_match(spark, data_dirs["sf0.1"], str(tmp_path))
+    rows = predictions.join(labels, "pair_id").dropna().collect()
     hits = sum(row.is_match and row.predicted_match for row in rows)
     assert len(rows) >= 200
-    assert 2 * hits / sum(row.is_match + row.predicted_match for row in rows) >= 0.9
+    assert (f1 := 2 * hits / sum(row.is_match + row.predicted_match for row in rows)) >= 0.9
+    assert pick(reported(tmp_path, "product_match"), "pairs", "f1") == pytest.approx({"pairs": len(rows), "f1": f1})
 
 
 def test_held_out_verdicts_do_not_affect_product_matches(spark, data_dirs, tmp_path):
@@ -50,10 +58,11 @@ def test_held_out_verdicts_do_not_affect_product_matches(spark, data_dirs, tmp_p
     assert_same_rows(learned.learned_product_match(spark, write_tables(tmp_path, tables)), scores)
 
 
-def test_departments_are_accurate(spark, data_dirs):
-    tested = learned.learned_department(spark, data_dirs["sf0.1"]).where("role = 'test'").collect()
+def test_departments_are_accurate(spark, data_dirs, tmp_path):
+    tested = learned.learned_department(spark, data_dirs["sf0.1"], str(tmp_path)).where("role = 'test'").collect()
     assert len(tested) >= 200
-    assert statistics.fmean(row.predicted_department == row.known_department for row in tested) >= 0.9
+    assert (accuracy := statistics.fmean(row.predicted_department == row.known_department for row in tested)) >= 0.9
+    assert reported(tmp_path, "department") == pytest.approx({"products": len(tested), "accuracy": accuracy})
 
 
 def test_departments_come_from_training_and_names_alone(spark, tmp_path):
@@ -70,13 +79,15 @@ def test_departments_come_from_training_and_names_alone(spark, tmp_path):
     assert len({(keys[row[:2]], row.predicted_department) for row in rows}) == len(set(keys.values()))
 
 
-def test_fair_prices_beat_the_median(spark, data_dirs):
-    rows = learned.learned_fair_price(spark, data_dirs["sf0.1"]).collect()
+def test_fair_prices_beat_the_median(spark, data_dirs, tmp_path):
+    rows = learned.learned_fair_price(spark, data_dirs["sf0.1"], str(tmp_path)).collect()
     median = statistics.median(row.usual_cents for row in rows if not row.is_test)
     tested = [row for row in rows if row.is_test]
     baseline = log_error((median, row.usual_cents) for row in tested)
     assert len(tested) >= 200
-    assert log_error((row.predicted_cents, row.usual_cents) for row in tested) <= 0.3 * baseline
+    assert (error := log_error((row.predicted_cents, row.usual_cents) for row in tested)) <= 0.3 * baseline
+    expected = {"products": len(tested), "error": error, "baseline_error": baseline}
+    assert reported(tmp_path, "fair_price") == pytest.approx(expected)
 
 
 def test_held_out_prices_do_not_affect_fair_prices(spark, data_dirs, tmp_path):
@@ -89,13 +100,28 @@ def test_held_out_prices_do_not_affect_fair_prices(spark, data_dirs, tmp_path):
     assert predictions(write_tables(tmp_path, tables)) == pytest.approx(before)
 
 
-def test_forecasts_beat_the_last_price(spark, data_dirs):
+def test_forecasts_beat_the_last_price(spark, data_dirs, tmp_path):
     actual = grouped(sql_rows("daily_prices", data_dirs["sf0.01"]), "source", "product_id", "price_date")
-    forecasts = learned.learned_price_forecast(spark, data_dirs["sf0.01"]).collect()
+    forecasts = learned.learned_price_forecast(spark, data_dirs["sf0.01"], str(tmp_path)).collect()
     judged = [(row, actual[row[:3]][0]["cents"]) for row in forecasts if row[:3] in actual]
     baseline = log_error((row.last_cents, cents) for row, cents in judged)
     assert len(judged) >= 4000
-    assert log_error((row.predicted_cents, cents) for row, cents in judged) <= 0.8 * baseline
+    assert (error := log_error((row.predicted_cents, cents) for row, cents in judged)) <= 0.8 * baseline
+    expected = {"days": len(judged), "error": error, "baseline_error": baseline}
+    assert reported(tmp_path, "forecast") == pytest.approx(expected)
+
+
+def test_prices_of_any_age_teach_the_forecast(spark, tmp_path):
+    def first_forecast(promotion_weeks):
+        rows = [("shop_a", "1", calendar_day(day), 80 if day // 7 in promotion_weeks else 100) for day in range(357)]
+        daily = spark.createDataFrame(rows, ["source", "product_id", "price_date", "cents"])
+        histories = forecast.price_histories(daily, calendar_day(356))
+        forecast.train(histories, str(tmp_path))
+        return forecast.predict(histories, str(tmp_path)).orderBy("price_date").first().predicted_cents
+
+    # Only the promotions of 40 weeks ago show that one ends after a week.
+    assert first_forecast({50}) == pytest.approx(80)
+    assert first_forecast({3, 10, 50}) == pytest.approx(100)
 
 
 def test_forecasts_cover_the_active_products_and_ignore_later_prices(spark, tmp_path):
