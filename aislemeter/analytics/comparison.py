@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.matching import name_keys
@@ -10,11 +10,16 @@ from aislemeter.analytics.observations import product_timeline
 from aislemeter.analytics.prices import direction
 from aislemeter.functions.numbers import geometric_mean
 from aislemeter.operators.frames import first_per_key, stack
+from aislemeter.operators.skew import salted_join
 from aislemeter.shops import CATEGORY, PRODUCT, SHOP_A, SHOP_B, SHOP_C, SHOPS
 from aislemeter.sources.scratch import materialize
 
 OFFER_COLUMNS = {SHOP_A: "a_cents", SHOP_B: "b_cents", SHOP_C: "c_cents"}
 _OTHER_CATEGORY = ("other_source", "other_category")
+_PAIR = (*CATEGORY, *_OTHER_CATEGORY)
+_STAND_INS = ("source", "stand_in", "other_source", "other_stand_in")
+# Each of these rows is paired with all holders of a staple, so splits are much smaller than in a lookup.
+_PROBES_PER_SPLIT = 200
 
 
 def price_gaps(daily: DataFrame) -> DataFrame:
@@ -94,22 +99,69 @@ def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def _shared_counts(goods: DataFrame) -> DataFrame:
-    """How many of `goods` each two categories of different shops have in common."""
+    """How many `goods` each two categories of different shops have in common. No good may be a staple."""
     pairs = goods.join(_as_other(goods, "name_key"), "name_key").where(F.col("source") != F.col("other_source"))
-    return pairs.groupBy(*CATEGORY, *_OTHER_CATEGORY).agg(F.count("*").alias("shared_goods"))
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared_goods"))
 
 
 def _closest(counts: DataFrame) -> DataFrame:
     return first_per_key(counts, [*CATEGORY, "other_source"], F.desc("shared_goods"), "other_category")
 
 
-def _closest_by_staples(categories: DataFrame) -> DataFrame:
-    """Each category's best partners going by staples alone. Categories with the same staples are compared once."""
-    stocked = categories.where(F.size("staples") > 0)
-    stand_ins = stocked.groupBy("source", "staples").agg(F.min("category").alias("category"))
-    closest = _closest(_shared_counts(stand_ins.select(*CATEGORY, F.explode("staples").alias("name_key"))))
-    by_staples = closest.join(stand_ins, list(CATEGORY)).select("source", "staples", *_OTHER_CATEGORY)
-    return stocked.join(by_staples, ["source", "staples"]).select(*CATEGORY, *_OTHER_CATEGORY)
+def _shared_staples(pairs: DataFrame, stocks: DataFrame) -> DataFrame:
+    """For the distinct `pairs` of categories that have staples of `stocks` in common, how many."""
+    own = salted_join(materialize(pairs.distinct(), "pairs"), stocks, CATEGORY, _OTHER_CATEGORY)
+    both = own.join(_as_other(stocks, "name_key"), [*_OTHER_CATEGORY, "name_key"], "left_semi")
+    return both.groupBy(*_PAIR).agg(F.count("*").alias("shared_goods"))
+
+
+def staple_candidates(stocks: DataFrame) -> DataFrame:
+    """Pairs of categories among which is each one's closest partner going by its staples in `stocks` alone.
+
+    For each of its staples, a category first tries the other shop's holder with the smallest name and the one with the
+    most staples. If the best of those shares f, any rival must hold one of its staples other than the f − 1 commonest.
+    One that holds nothing but the very commonest has been tried. So no staple that all categories have pairs them.
+    """
+    by_category = Window.partitionBy(*CATEGORY)
+    commoner = F.row_number().over(by_category.orderBy(F.desc("holders"), "name_key")) - 1
+    ranked = materialize(stocks.withColumns({"commoner": commoner, "size": F.count("*").over(by_category)}), "ranked")
+    stocks = ranked.select(*CATEGORY, "name_key")
+
+    first_tries = F.array(F.min("category"), F.min(F.struct(-F.col("size"), "category"))["category"])
+    tries = ranked.groupBy(F.col("source").alias("other_source"), "name_key").agg(first_tries.alias("tries"))
+    tried = salted_join(stocks, tries, ["name_key"], CATEGORY).where(F.col("source") != F.col("other_source"))
+    tried = tried.select(*CATEGORY, "other_source", F.explode("tries").alias("other_category"))
+    floors = materialize(_closest(_shared_staples(tried, stocks)), "floors")
+
+    probes = ranked.join(floors.drop("other_category"), list(CATEGORY))
+    probes = probes.where(F.col("commoner") >= F.greatest(F.col("shared_goods") - 1, F.lit(1)))
+    holders = _as_other(stocks, "name_key")
+    rivals = salted_join(probes, holders, ["other_source", "name_key"], CATEGORY, rows_per_split=_PROBES_PER_SPLIT)
+    return rivals.select(*_PAIR).union(floors.select(*_PAIR))
+
+
+def _with_staples(counts: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Add to `counts` each category's closest partners by staples alone, and to every pair its shared staples.
+
+    Categories with the same staples, going by two 64-bit digests of them, are represented by the smallest.
+    """
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "name_key")) for seed in range(2)]).alias("digest")
+    digests = materialize(stocks.groupBy(*CATEGORY).agg(digest), "digests")
+    stand_ins = digests.groupBy("source", "digest").agg(F.min("category").alias("stand_in"))
+    members = materialize(salted_join(digests, stand_ins, ["source", "digest"], ["category"]).drop("digest"), "members")
+    stocks = stocks.join(members.where(F.col("category") == F.col("stand_in")), list(CATEGORY), "left_semi")
+
+    def between_stand_ins(shared: DataFrame) -> DataFrame:
+        return shared.select(*_PAIR, "shared_goods").toDF(*_STAND_INS, "shared_staples")
+
+    closest = between_stand_ins(_closest(_shared_staples(staple_candidates(stocks), stocks)))
+    by_staples = salted_join(members, closest, _STAND_INS[:2], ["category"])
+    pairs = stack([counts, by_staples.select(*CATEGORY, *_STAND_INS[2:]).toDF(*_PAIR)])
+    pairs = pairs.join(members, list(CATEGORY), "left").join(_as_other(members), list(_OTHER_CATEGORY), "left")
+    pairs = materialize(pairs, "pairs")
+    shared = between_stand_ins(_shared_staples(pairs.select(*_STAND_INS).dropna().toDF(*_PAIR), stocks))
+    counted = salted_join(pairs, shared, _STAND_INS, _PAIR, "left").fillna(0, ["shared_goods", "shared_staples"])
+    return counted.select(*_PAIR, (F.col("shared_goods") + F.col("shared_staples")).alias("shared_goods"))
 
 
 def category_crosswalk(valid: DataFrame, products: DataFrame, staple_categories: int = 64) -> DataFrame:
@@ -121,23 +173,18 @@ def category_crosswalk(valid: DataFrame, products: DataFrame, staple_categories:
     """
     listed = valid.select(*PRODUCT, "category").distinct().join(products, list(PRODUCT))
     goods = materialize(listed.select(*CATEGORY, "name_key").distinct(), "goods")
-    staples = goods.groupBy("name_key").count().where(F.col("count") > staple_categories)
-    own_staples = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("name_key"))))
-    categories = materialize(
-        goods.join(staples, "name_key", "left")
-        .groupBy(*CATEGORY)
-        .agg(F.count("*").alias("good_count"), own_staples.alias("staples")),
-        "categories",
-    )
-
-    candidates = stack([_shared_counts(goods.join(staples, "name_key", "left_anti")), _closest_by_staples(categories)])
-    shared = F.coalesce("shared_goods", F.lit(0)) + F.size(F.array_intersect("staples", "other_staples"))
-    counts = (
-        candidates.join(_as_other(categories), list(_OTHER_CATEGORY))
-        .join(categories, list(CATEGORY))
-        .withColumn("shared_goods", shared)
-    )
+    holders = goods.groupBy("name_key").agg(F.count("*").alias("holders"))
+    staples = materialize(holders.where(F.col("holders") > staple_categories), "staples")
+    if staples.isEmpty():
+        counts = _shared_counts(goods)
+    else:
+        marked = materialize(salted_join(goods, staples, ["name_key"], CATEGORY, "left"), "marked-goods")
+        is_staple = F.col("holders").isNotNull()
+        counts = _with_staples(_shared_counts(marked.where(~is_staple)), marked.where(is_staple))
+
+    sizes = materialize(goods.groupBy(*CATEGORY).agg(F.count("*").alias("good_count")), "categories")
+    closest = _closest(counts).join(sizes, list(CATEGORY)).join(_as_other(sizes), list(_OTHER_CATEGORY))
     overlap = F.col("shared_goods") / (F.col("good_count") + F.col("other_good_count") - F.col("shared_goods"))
-    return _closest(counts).select(
+    return closest.select(
         *CATEGORY, "other_source", "good_count", "other_category", "shared_goods", overlap.alias("overlap")
     )

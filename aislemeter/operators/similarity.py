@@ -143,12 +143,10 @@ def _hopeful_candidates(
     ceiling = _most_shared() / (F.col("size") + F.col("other_size") - _most_shared())
     candidates = []
     for asker, member in permutations(sides):
-        hopeful = (
-            sides[asker]
-            .join(floors.toDF(asker, "floor"), asker, "left")
-            .join(sides[member].drop(member).distinct(), _SIGNATURE)
-            .where(_is_possible(threshold) & (ceiling > F.coalesce("floor", F.lit(0))))
-        )
+        askers = sides[asker].join(floors.toDF(asker, "floor"), asker, "left")
+        kinds = in_all_splits(sides[member].drop(member).distinct(), crowds, _SIGNATURE)
+        weighed = in_one_split(askers, crowds, _SIGNATURE, [asker]).join(kinds, [*_SIGNATURE, "_salt"]).drop("_salt")
+        hopeful = weighed.where(_is_possible(threshold) & (ceiling > F.coalesce("floor", F.lit(0))))
         members = in_one_split(sides[member], crowds, _SIGNATURE, [member])
         candidates.append(_candidates(in_all_splits(hopeful, crowds, _SIGNATURE), members, threshold))
     return stack(candidates)
