@@ -22,9 +22,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _SELF_CLOSING = re.compile(r"""(?:^|["'\s])/\Z""")
+# Eight digits already lie beyond Unicode, and Python refuses to convert some thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def _decode(text: str) -> str:
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(r"&#\1", text)
     # JSON in an attribute is mostly quotes, and a plain replacement is far quicker than the general decoder.
     return html.unescape(text.replace("&quot;", '"')) if "&" in text else text
 

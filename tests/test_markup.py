@@ -61,7 +61,8 @@ def test_deep_nesting_needs_no_recursion():
     assert page.text(page.find(page.root, "div", "p.x")) == "fundo"
 
 
-def test_an_unreadable_page_counts_as_empty_and_spares_the_others(spark):
-    unreadable = tile_b("1", price="&#" + "9" * 5000 + ";")
-    pages = frame(spark, "listing_pages", [fetch("shop_b", "a", 1, unreadable), fetch("shop_b", "b", 1, tile_b("2"))])
-    assert dict(parse_fetches(pages).select("category", "tile_count").collect()) == {"a": 0, "b": 1}
+def test_an_overlong_character_reference_costs_no_tile(spark):
+    prices = ["&#" + "9" * 5000 + ";", "1&#" + "0" * 5000 + "8364;", "2€"]
+    page = fetch("shop_b", "a", 1, *[tile_b(str(number), price=price) for number, price in enumerate(prices)])
+    (parsed,) = parse_fetches(frame(spark, "listing_pages", [page])).collect()
+    assert [tile.product_price for tile in parsed.tiles] == ["\ufffd", "1€", "2€"]
