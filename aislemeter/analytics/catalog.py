@@ -37,6 +37,35 @@ def product_labels(shop_c_rows: DataFrame) -> DataFrame:
     return entries.select("product_id", "labels_text", label_no.alias("label_no"), "label.*", "row_count")
 
 
+def label_lists(shop_c_rows: DataFrame) -> DataFrame:
+    """The sorted, distinct names of all `labels` that each product_id has ever had."""
+    return product_labels(shop_c_rows).groupBy("product_id").agg(F.sort_array(F.collect_set("alt")).alias("labels"))
+
+
+def product_records(daily: DataFrame, links: DataFrame, labels: DataFrame, details: DataFrame) -> DataFrame:
+    """One nested record per product: its latest daily price and current address, its lists and its price changes.
+
+    `links` come from `product_links`, shop_c's `labels` from `label_lists` and shop_a's `details` from `item_details`,
+    of which the latest page with any nutrient counts. A list that a product lacks is empty.
+    """
+    latest = F.max(F.struct(F.col("price_date").alias("last_date"), "product_name", "category", "brand", "cents"))
+    steps = daily.withColumn("is_change", ~F.col("cents").eqNullSafe(F.lag("cents").over(product_timeline())))
+    changes = F.sort_array(F.collect_list(F.when(F.col("is_change"), F.struct("price_date", "cents"))))
+    records = steps.groupBy(*PRODUCT).agg(latest.alias("latest"), changes.alias("price_history"))
+
+    pages = details.where(F.size("nutrients") > 0)
+    nutrients = first_per_key(pages, ["product_id"], F.desc("fetched_at"), F.desc("detail_id"))
+    for extra in (
+        links.where("is_current").select(*PRODUCT, "url"),
+        labels.withColumn("source", F.lit(SHOP_C)),
+        nutrients.select(F.lit(SHOP_A).alias("source"), "product_id", "nutrients"),
+    ):
+        # Spark underestimates arrays and would otherwise broadcast them.
+        records = records.join(extra.hint("merge"), list(PRODUCT), "left")
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("labels", "nutrients")]
+    return records.select(*PRODUCT, "latest.*", "url", *lists, "price_history")
+
+
 def product_links(shop_rows: ShopRows, shops: DataFrame) -> DataFrame:
     """Every address under which a product's page was listed, and which of them is the current one."""
     stated = stack(

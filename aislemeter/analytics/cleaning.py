@@ -1,5 +1,7 @@
 """Numeric prices, pack sizes and prices per unit from the text that the shops publish."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from aislemeter.functions.contents import find_contents, read_contents
 from aislemeter.functions.numbers import parse_price
 from aislemeter.functions.packs import find_pack, read_pack, standardize_pack, volume_ml
 from aislemeter.operators.frames import stack, with_evaluated
-from aislemeter.operators.quantiles import exact_quantiles
-from aislemeter.shops import SHOP_A, SHOP_B, with_shop_details
+from aislemeter.operators.quantiles import counted_quantiles, value_counts
+from aislemeter.shops import PRODUCT, SHOP_A, SHOP_B, with_shop_details
 from aislemeter.sources.tables import ShopRows
 
 PACK_COLUMNS = ("weight_value", "weight_unit", "quantity")
@@ -40,6 +42,13 @@ def with_contents(rows: DataFrame) -> DataFrame:
     return with_evaluated(found, whole=read_contents(F.col("contents_words"))).select(*rows.columns, "whole.*")
 
 
+def once_per_name(daily: DataFrame, read_name: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`read_name(daily)`, worked out once for each name that a product has had rather than for each of its days."""
+    named = [*PRODUCT, "product_name"]
+    days = F.collect_list(F.struct(*[column for column in daily.columns if column not in named]))
+    return read_name(daily.groupBy(*named).agg(days.alias("days"))).select("*", F.inline("days")).drop("days")
+
+
 def unified_price() -> Column:
     """The price that a snapshot record has in the unified table: per measure at shop_a, else the shelf price."""
     return parse_price(F.when(F.col("source") == SHOP_A, F.col("price_per_unit")).otherwise(F.col("product_price")))
@@ -57,12 +66,11 @@ def unified_prices(records: DataFrame, shops: DataFrame | None = None) -> DataFr
     return labelled.withColumn("source", F.coalesce("label", "source")).select(*prices.columns)
 
 
-def prices_per_unit(records: DataFrame) -> DataFrame:
-    """Every snapshot record's shelf price per gram or millilitre; null for goods without a weight."""
+def prices_per_unit(records: DataFrame, origin: Sequence[str] = ("source", "snapshot_date")) -> DataFrame:
+    """Every record's `origin` and its shelf price per gram or millilitre; null for goods without a weight."""
     price = parse_price(F.col("product_price")).alias("product_price")
-    return with_pack_size(records.select("source", "snapshot_date", "product_name", price)).select(
-        "source",
-        "snapshot_date",
+    return with_pack_size(records.select(*origin, "product_name", price)).select(
+        *origin,
         *PACK_COLUMNS,
         "product_name",
         "product_price",
@@ -70,23 +78,33 @@ def prices_per_unit(records: DataFrame) -> DataFrame:
     )
 
 
-def price_summary(unified: DataFrame) -> DataFrame:
-    """Counts, mean, spread and exact quartiles of each day's unified prices, by source and for 'all' together."""
-    group = ["snapshot_date", "source", "is_total"]
-    rows = unified.withColumn("is_total", F.explode(F.lit([False, True])))
-    rows = rows.withColumn("source", F.when(F.col("is_total"), "all").otherwise(F.col("source")))
-    moments = rows.groupBy(*group).agg(
-        F.count("*").alias("row_count"),
-        F.count("price").alias("price_count"),
-        F.avg("price").alias("mean_price"),
-        F.stddev_samp("price").alias("std_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+def describe_prices(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Counts, mean, spread and exact quartiles from the `value_counts` of the prices of a `group` of shops and days."""
+    price, copies, price_count = F.col("price"), F.col("copies"), F.col("price_count")
+    totals = counts.groupBy(*group).agg(
+        F.sum(copies).alias("row_count"),
+        F.sum(F.when(price.isNull(), 0).otherwise(copies)).alias("price_count"),
+        F.sum(price * copies).alias("mean_price"),
     )
-    quartiles = exact_quantiles(rows, group, "price", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return moments.join(quartiles, group, "left").select(
-        *group, "row_count", "price_count", "mean_price", "std_price", "min_price", "p25", "p50", "p75", "max_price"
+    totals = totals.withColumn("mean_price", F.try_divide("mean_price", price_count))
+    squares = F.sum(copies * (price - F.col("mean_price")) ** 2)
+    moments = (
+        counts.join(F.broadcast(totals), group)
+        .groupBy(*totals.columns)
+        .agg(squares.alias("squares"), F.min(price).alias("min_price"), F.max(price).alias("max_price"))
+        .withColumn("std_price", F.sqrt(F.try_divide("squares", price_count - 1)))
     )
+    quartiles = counted_quantiles(counts, group, "price", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    spread = ["std_price", "min_price", "p25", "p50", "p75", "max_price"]
+    return moments.join(quartiles, group, "left").select(*totals.columns, *spread)
+
+
+def price_summary(unified: DataFrame) -> DataFrame:
+    """`describe_prices` for each day's unified prices, by source and for 'all' together. It reads them once."""
+    counts = value_counts(unified, ["snapshot_date", "source"], "price")
+    counts = counts.withColumn("is_total", F.explode(F.lit([False, True])))
+    counts = counts.withColumn("source", F.when(F.col("is_total"), "all").otherwise(F.col("source")))
+    return describe_prices(counts, ["snapshot_date", "source", "is_total"])
 
 
 def _counted(texts: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def parse_fetches(listing_pages: DataFrame, with_tiles: bool = True) -> DataFram
     """Every fetch with is_good, tile_count, announced and, if wanted, its raw tiles, in place of its HTML.
 
     Pages are parsed where they are read, before the latest fetch is picked. Parsing the few superseded fetches
-    costs less than shuffling all the HTML.
+    costs less than shuffling all the HTML. A page that can't be read is a failed fetch with no tile_count.
     """
     good = is_good_fetch()
     fetches = listing_pages.select(
@@ -44,7 +44,8 @@ def parse_fetches(listing_pages: DataFrame, with_tiles: bool = True) -> DataFram
     announcement = F.col("announcement")
     announced = F.when(F.col("source") == SHOP_A, largest_count(announcement)).otherwise(parse_count(announcement))
     parsed = extract_listings(spread(fetches), with_tiles)
-    return parsed.withColumn("announced", announced.cast("bigint")).drop("announcement")
+    is_readable = F.col("is_good") & F.col("tile_count").isNotNull()
+    return parsed.withColumns({"announced": announced.cast("bigint"), "is_good": is_readable}).drop("announcement")
 
 
 def stored_fetches(listing_pages: DataFrame, with_tiles: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ After it a product has at most one row per calendar day, which is what makes win
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from aislemeter.functions.dates import parse_compact_date, parse_dashed_date, parse_stamp_date
 from aislemeter.functions.numbers import finite, parse_price, to_cents
 from aislemeter.operators.frames import first_per_key, stack, with_evaluated
-from aislemeter.shops import PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C
+from aislemeter.shops import CATEGORY, PRODUCT, PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C
+from aislemeter.sources.scratch import materialize
 from aislemeter.sources.tables import ShopRows
 
 MIN_PRICE = 0.01
@@ -94,6 +96,14 @@ def precedence(details: Sequence[str] = DETAILS) -> list[Column]:
     return [F.desc("loaded_at"), F.asc("price"), *map(F.asc_nulls_last, deciding_details(details))]
 
 
+def standing(details: Sequence[str]) -> Column:
+    """An observation as a struct, such that a product's smallest is the winner of its latest day."""
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    newest_first = [(-F.unix_date("price_date")).alias("day_order"), (start - F.col("loaded_at")).alias("load_order")]
+    nulls_last = [part for name in details for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+    return F.struct(*newest_first, "price", *nulls_last, "price_date", "loaded_at")
+
+
 def daily_winners(valid: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
     """The observation that stands for each product and day. The result can compete again with later observations."""
     winners = first_per_key(valid, _SORTING_KEY, *precedence(details))
@@ -110,13 +120,38 @@ def daily_prices(shop_rows: ShopRows, details: Sequence[str] = DETAILS) -> DataF
     return in_cents(daily_winners(valid_observations(shop_rows), details))
 
 
+def daily_prices_between(valid: DataFrame, first: date, last: date, details: Sequence[str] = DETAILS) -> DataFrame:
+    """`daily_prices` of the days `first` to `last`. Of stored `valid` observations, no other day's files are read."""
+    return in_cents(daily_winners(valid.where(F.col("price_date").between(first, last)), details))
+
+
+def last_prices_before(valid: DataFrame, day: date) -> DataFrame:
+    """Each product's last daily price before `day`."""
+    latest = valid.where(F.col("price_date") < day).groupBy("product_id", "source").agg(F.min(standing(())).alias("at"))
+    return in_cents(latest.select(*PRODUCT, "at.price_date", "at.price", "at.loaded_at"))
+
+
+def _with_own_categories(records: DataFrame, known: DataFrame) -> DataFrame:
+    """Give `records` the `known` category that their file is named after, with underscores for spaces or slashes.
+
+    A category that is spelt just like the file comes first, then the smallest.
+    """
+    category, file_name = F.col("category"), F.translate("category", " /", "__")
+    best = F.min(F.struct(category != file_name, category))["category"]
+    spellings = known.distinct().groupBy("source", file_name.alias("category")).agg(best.alias("own"))
+    named = records.join(materialize(spellings.where(category != F.col("own")), "spellings"), list(CATEGORY), "left")
+    return named.withColumn("category", F.coalesce("own", category))
+
+
 def combined_daily_prices(shop_rows: ShopRows, records: DataFrame, tiles: DataFrame) -> DataFrame:
     """Daily prices from loaded rows, snapshot `records` and page `tiles` together, with the `origin` of each.
 
-    A record counts as loaded when its file was written, and a tile when its page was fetched.
+    A record counts as loaded when its file was written, and a tile when its page was fetched. A category has the
+    same spelling in all three.
     """
     columns = [*PRODUCT_DAY, "category", "product_name", "price", "loaded_at"]
-    priced_records = with_evaluated(records, price=parse_price(F.col("product_price")))
+    known = stack(rows.select(*CATEGORY) for rows in (*shop_rows.values(), tiles))
+    priced_records = with_evaluated(_with_own_categories(records, known), price=parse_price(F.col("product_price")))
     origins = {
         "rows": observations(shop_rows),
         "files": priced_records.withColumnsRenamed({"snapshot_date": "price_date", "written_at": "loaded_at"}),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import days_around, product_history, product_timeline
 from aislemeter.functions.dates import week_start
-from aislemeter.functions.numbers import array_median
+from aislemeter.functions.numbers import array_median, geometric_mean
 from aislemeter.operators.frames import top_per_key
-from aislemeter.shops import PRODUCT, PRODUCT_DAY
+from aislemeter.shops import CATEGORY_DAY, PRODUCT, PRODUCT_DAY
 
 
 def direction() -> Column:
@@ -25,6 +25,19 @@ def price_changes(daily: DataFrame) -> DataFrame:
     return pairs.where(cents != previous).withColumn("ratio", cents / previous)
 
 
+def category_moves(daily: DataFrame) -> DataFrame:
+    """Each category's products of a day: how many are new, rose and fell, and the geometric mean of either move."""
+    cents, previous = F.col("cents"), F.col("previous_cents")
+    moves = {"rise": cents > previous, "fall": cents < previous}
+    steps = daily.withColumn("previous_cents", F.lag(cents).over(product_timeline()))
+    return steps.groupBy(*CATEGORY_DAY).agg(
+        F.count("*").alias("product_count"),
+        F.count_if(previous.isNull()).alias("new_count"),
+        *[F.count_if(moved).alias(f"{move}_count") for move, moved in moves.items()],
+        *[geometric_mean(F.when(moved, cents / previous)).alias(f"{move}_ratio") for move, moved in moves.items()],
+    )
+
+
 def top_movers(daily: DataFrame, count: int = 10) -> DataFrame:
     """Each shop's `count` steepest rises and falls of every day."""
     # This quotient has 25 decimal places, which tells apart any two ratios of valid prices; a double would not.

@@ -1,18 +1,19 @@
-"""Promotions as spells of days, and whether they save what they claim. `daily` needs its `promotion` column."""
+"""Promotions as spells of days, and whether they save what they claim."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import days_around, product_timeline
+from aislemeter.analytics.prices import price_outliers
 from aislemeter.operators.stretches import number_stretches
-from aislemeter.shops import PRODUCT
+from aislemeter.shops import PRODUCT, PRODUCT_DAY
 
 _PERCENT_PATTERN = "(?<![0-9])([0-9]{1,2}) *%"
 _ROUNDING_POINTS = 1
 
 
 def promotion_spells(daily: DataFrame, *extra: Column) -> DataFrame:
-    """One row per unbroken stretch of a product's days with the same promotion, with any `extra` aggregates."""
+    """One row per unbroken stretch of a product's days with the same `promotion`, with any `extra` aggregates."""
     timeline = product_timeline()
     days = daily.withColumns({"before": F.lag("cents").over(timeline), "after": F.lead("cents").over(timeline)})
     promoted = number_stretches(days, timeline, ["promotion"], "spell").where(F.col("promotion").isNotNull())
@@ -44,3 +45,34 @@ def claim_audit(daily: DataFrame, days: int = 30) -> DataFrame:
     return claims.select(
         *PRODUCT, "start_date", claimed.alias("claimed_percent"), low, prior_low, verdict.alias("verdict")
     )
+
+
+def inferred_promotions(daily: DataFrame, min_move_percent: int = 9, max_days: int = 21) -> DataFrame:
+    """Promotions told from prices alone: a fall whose next move is a rise at most `max_days` later.
+
+    A move is a change in which the lower price is at least `min_move_percent` under the higher; smaller changes don't
+    end a spell. Prices that are probably errors are left out first.
+    """
+    timeline, cents, before = product_timeline(), F.col("cents"), F.col("before")
+    is_move = 100 * F.least(cents, before) <= (100 - min_move_percent) * F.greatest(cents, before)
+    levels = (
+        daily.join(price_outliers(daily), list(PRODUCT_DAY), "left_anti")
+        .withColumn("before", F.lag(cents).over(timeline))
+        .withColumn("level", F.count_if(is_move).over(timeline))
+        .groupBy(*PRODUCT, "level")
+        .agg(
+            F.min("price_date").alias("start_date"),
+            F.max("price_date").alias("end_date"),
+            F.count("*").alias("days_seen"),
+            F.min(cents).alias("low_cents"),
+            F.min(F.struct("price_date", before, cents)).alias("move"),
+        )
+    )
+    move, next_move = F.col("move"), F.col("next_move")
+    spells = levels.withColumn("next_move", F.lead(move).over(product_timeline("level"))).where(
+        (move["cents"] < move["before"])
+        & (next_move["cents"] > next_move["before"])
+        & (F.datediff(next_move["price_date"], "start_date") <= max_days)
+    )
+    around = [move["before"].alias("cents_before"), next_move["cents"].alias("cents_after")]
+    return spells.select(*PRODUCT, "start_date", "end_date", "days_seen", "low_cents", *around)

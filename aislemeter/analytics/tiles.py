@@ -32,7 +32,7 @@ _JSON_KEYS = (*_JSON_TEXTS[SHOP_A].values(), *_JSON_TEXTS[SHOP_C].values())
 
 
 def _raw(name: str) -> Column:
-    return F.col("tile")[name]
+    return F.col(f"raw_{name}")
 
 
 def _texts(*names: str) -> dict[str, Column]:
@@ -106,6 +106,9 @@ def read_tiles(pages: DataFrame, *carried: str) -> DataFrame:
     """
     keys = [*PAGE, "fetch_id", "fetched_at", *carried]
     tiles = pages.select(*keys, F.posexplode("tiles").alias("index", "tile"))
+    # Catalyst loses track of a struct's fields when it prunes them through two generators, so they become columns.
+    raw = [F.col("tile")[name].alias(f"raw_{name}") for name in tiles.schema["tile"].dataType.names]
+    tiles = tiles.select(*keys, "index", *raw)
     return with_evaluated(tiles, details=json_object(_raw("details"), _JSON_KEYS, variants=["price"])).select(
         *keys,
         (F.col("index") + 1).alias("tile_no"),
@@ -130,6 +133,12 @@ def rejected_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.where(F.col("failed_field").isNotNull()).select(*PAGE, "tile_no", "fetch_id", "failed_field")
 
 
+def unreadable_pages(fetches: DataFrame) -> DataFrame:
+    """Rows like those of `rejected_tiles` for the parsed `fetches` whose whole HTML is to blame, with tile_no 0."""
+    unreadable = fetches.where(F.col("tile_count").isNull())
+    return unreadable.select(*PAGE, F.lit(0).alias("tile_no"), "fetch_id", F.lit("html").alias("failed_field"))
+
+
 def markup_drift(fetches: DataFrame) -> DataFrame:
     """How many of each crawl's archived tiles have each watched field, and whether it vanished since the last crawl."""
     found = {

@@ -3,20 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislemeter.analytics.cleaning import sold_by_weight
-from aislemeter.analytics.observations import product_timeline, valid_observations
+from aislemeter.analytics.cleaning import once_per_name, sold_by_weight, with_contents
+from aislemeter.analytics.observations import product_history, product_timeline, valid_observations
+from aislemeter.functions.dates import week_start
 from aislemeter.functions.numbers import parse_price
 from aislemeter.functions.text import trim
 from aislemeter.operators.frames import top_per_key, with_evaluated
 from aislemeter.operators.quantiles import exact_quantiles
 from aislemeter.operators.skew import salted_join
-from aislemeter.shops import CATEGORY_DAY, PRODUCT_DAY, SHOP_A
+from aislemeter.shops import CATEGORY, CATEGORY_DAY, PRODUCT, PRODUCT_DAY, SHOP_A
 from aislemeter.sources.scratch import materialize
 
 # Grams and millilitres never compete, so they are separate shelves of a category's day.
 SHELF = (*CATEGORY_DAY, "weight_unit")
 # How shop_a ends a stated price per measure, and the standard unit that goes with it.
 STATED_MEASURES = {"/kg": "g", "/lt": "ml"}
+# The units that whole packs are priced in, by the unit of their contents, and how much of that each holds.
+PRICED_UNITS = {"g": ("kg", 1000), "ml": ("l", 1000), "piece": ("piece", 1)}
+
+
+def _with_amount(rows: DataFrame) -> DataFrame:
+    contents, contents_unit = F.col("contents"), F.col("contents_unit")
+    sizes = [
+        F.when(contents_unit == own, F.struct(F.lit(unit).alias("unit"), (contents / per).alias("amount")))
+        for own, (unit, per) in PRICED_UNITS.items()
+    ]
+    sized = with_contents(rows).withColumn("size", F.when(contents > 0, F.coalesce(*sizes)))
+    return sized.select(*rows.columns, "size.*")
+
+
+def whole_pack_prices(daily: DataFrame) -> DataFrame:
+    """Add the `unit` and `amount` of the whole pack as a shopper reads its name, and the `unit_price` in euros.
+
+    All three are null if the name states no weight, volume or count, or one of zero.
+    """
+    return once_per_name(daily, _with_amount).withColumn("unit_price", F.try_divide(F.col("cents") / 100, "amount"))
+
+
+def inflation_breakdown(priced: DataFrame) -> DataFrame:
+    """Each category's weekly change in `whole_pack_prices`, as the product of repricing, promotions and pack sizes.
+
+    Every price is paired with its product's previous one in the same unit. A factor is the product of its pairs'
+    ratios, to the power of one over the products that have any pair. Products count under their latest category.
+    """
+    own = F.struct("unit", "amount", "cents", F.col("promotion").isNotNull().alias("is_promoted"))
+    before = F.col("before")
+    pairs = (
+        priced.withColumn("category", F.last("category").over(product_history()))
+        .where(F.col("amount").isNotNull())
+        .withColumn("before", F.lag(own).over(product_timeline()))
+        .where(before["unit"] == F.col("unit"))
+    )
+    is_promotional = before["is_promoted"] | own["is_promoted"]
+    repricing, shrinking = F.log(F.col("cents") / before["cents"]), F.log(before["amount"]) - F.log("amount")
+    changes = {
+        "regular_factor": F.when(is_promotional, 0).otherwise(repricing),
+        "promotion_factor": F.when(is_promotional, repricing).otherwise(0),
+        "pack_factor": shrinking,
+        "total_factor": repricing + shrinking,
+    }
+    products = pairs.groupBy(*PRODUCT, "category", week_start(F.col("price_date")).alias("week_start"))
+    weeks = products.agg(*[F.sum(change).alias(name) for name, change in changes.items()])
+    return weeks.groupBy(*CATEGORY, "week_start").agg(
+        F.count("*").alias("product_count"), *[F.exp(F.avg(name)).alias(name) for name in changes]
+    )
 
 
 def shrinking_packs(daily: DataFrame) -> DataFrame:
@@ -41,7 +91,8 @@ def shrinking_packs(daily: DataFrame) -> DataFrame:
 def _unit_prices(daily: DataFrame, *carried: str) -> DataFrame:
     """Euros per kilogram or litre of every daily price with a weight."""
     unit_price = (10 * F.col("cents") / F.col("weight_value")).alias("unit_price")
-    return materialize(sold_by_weight(daily).select(*SHELF, "product_id", unit_price, *carried), "unit-prices")
+    weighed = once_per_name(daily, sold_by_weight)
+    return materialize(weighed.select(*SHELF, "product_id", unit_price, *carried), "unit-prices")
 
 
 def _shelf_medians(unit_prices: DataFrame) -> DataFrame:

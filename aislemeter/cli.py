@@ -7,15 +7,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislemeter.analytics.observations import observations
 from aislemeter.jobs import snapshots
 from aislemeter.jobs.daily_run import daily_run
+from aislemeter.jobs.flat_folders import price_flat_folder
 from aislemeter.jobs.ingest import ingest
 from aislemeter.jobs.logs import parse_logs
+from aislemeter.jobs.reports import write_price_report
+from aislemeter.jobs.stores import observations_table, store_observations
 from aislemeter.plans import all_queries
+from aislemeter.plans.catalog import product_catalog_export
 from aislemeter.session import build_session
 from aislemeter.shops import SHOPS
 from aislemeter.sources.log_files import read_log_files
-from aislemeter.sources.tables import read_table
+from aislemeter.sources.tables import read_shop_rows, read_table
 from aislemeter.streaming import fetches, logs, prices
 from aislemeter.streaming.job import watch_table
 
@@ -34,6 +39,10 @@ STREAMS = {
 _OPTIONS = {
     "--data": {"metavar": "FOLDER", "help": "the folder of input tables"},
     "--snapshots": {"metavar": "FOLDER", "help": "the folder of CSV snapshots"},
+    "--files": {"metavar": "PATH", "help": "one CSV file, or a folder with CSV files directly in it"},
+    "--store": {"metavar": "FOLDER", "help": "the output folder of store-observations"},
+    "--first": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat, "help": "the first day"},
+    "--last": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat, "help": "the last day; default: the first"},
     "--logs": {"metavar": "FOLDER", "help": "the folder of log files"},
     "--output": {"metavar": "FOLDER", "help": "the folder to write to"},
     "--days": {"metavar": "YYYY-MM-DD", "nargs": "+", "type": date.fromisoformat, "help": "default: all"},
@@ -76,6 +85,29 @@ def _price_per_unit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return snapshots.compute_prices_per_unit(spark, args.snapshots, args.output, args.days)
 
 
+def _price_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Price the goods in one CSV file, or in a flat folder of them, per gram or millilitre."""
+    return price_flat_folder(spark, args.files, args.output).rows
+
+
+def _store_observations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Validate the loaded rows and store them by shop and day."""
+    stored = store_observations(observations(read_shop_rows(spark, args.data)), args.output)
+    return stored.groupBy("source", "problem").count().orderBy("source", "problem")
+
+
+def _price_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the daily prices and the report of rises, falls and new products for a range of days."""
+    days = args.first, args.last or args.first
+    report = write_price_report(observations_table(spark, args.store).read(), *days, args.output)
+    return report.where(report["price_date"].between(*days)).orderBy("price_date", "source", "category")
+
+
+def _export_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write one JSON record for each product."""
+    return product_catalog_export(spark, args.data, args.output).groupBy("source").count().orderBy("source")
+
+
 def _parse_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Parse the scrapers' log files into a table of records."""
     return parse_logs(read_log_files(spark, args.logs), args.output)
@@ -118,6 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     add("load-snapshots", _load_snapshots, ["--snapshots", "--output"], ["--days"])
     add("unify-prices", _unify_prices, ["--snapshots", "--output"], ["--days", "--data"])
     add("price-per-unit", _price_per_unit, ["--snapshots", "--output"], ["--days"])
+    add("price-files", _price_files, ["--files", "--output"])
+    add("store-observations", _store_observations, ["--data", "--output"])
+    add("price-report", _price_report, ["--store", "--first", "--output"], ["--last"])
+    add("export-catalog", _export_catalog, ["--data", "--output"])
     add("parse-logs", _parse_logs, ["--logs", "--output"])
     add("stream", _stream, ["--data", "--output"], ["--every"]).add_argument("name", choices=STREAMS)
     query = add("query", _query, ["--data"], ["--output"])

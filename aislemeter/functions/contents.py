@@ -1,7 +1,7 @@
 """Reading how much a whole pack holds, as a shopper would: '1,5 L' is 1500 ml and '6x33cl' is 1980 ml.
 
-The established rules in `packs` misread both. The models use this reading, and `cleaning.pack_size_misreads` lists
-the names on which the two disagree.
+The established rules in `packs` misread both. Whole-pack prices and the models use this reading, and
+`cleaning.pack_size_misreads` lists the names on which the two disagree.
 """
 
 from pyspark.sql import Column
@@ -10,25 +10,44 @@ from pyspark.sql import functions as F
 from aislemeter.functions.numbers import finite, parse_amount
 from aislemeter.functions.text import SPACE_PATTERN, first_match, fold_letters
 
-# Each unit of weight or volume, its standard unit and the factor between the two.
-MEASURES = {"kg": ("g", 1000), "g": ("g", 1), "lt": ("ml", 1000), "l": ("ml", 1000), "cl": ("ml", 10), "ml": ("ml", 1)}
+# For each standard unit, the words for a size in it, without accents, and how many of the unit each stands for.
+SIZE_WORDS = {
+    "g": {1000: ("kg", "quilo", "quilos"), 1: ("g", "gr", "grama", "gramas")},
+    "ml": {1000: ("l", "lt", "litro", "litros"), 100: ("dl",), 10: ("cl",), 1: ("ml",)},
+    "piece": {
+        1: tuple("un unit units unidade unidades piece pieces rolo rolos dose doses par pares".split()),
+        12: ("dozen", "duzia", "duzias"),
+        6: ("meia duzia",),
+    },
+    "m": {1: ("m", "mt")},
+}
 
 _GAP = f"{SPACE_PATTERN}*+"
-_AMOUNT = rf"(?<![0-9])(?:([0-9]++){_GAP}[x×]{_GAP})?([0-9]++(?:[.,][0-9]++)?){_GAP}"
-_MEASURED = rf"{_AMOUNT}(?:{'|'.join(MEASURES)})(?![a-z])"
-_COUNTED = rf"{_AMOUNT}(?:un|pieces|doses|rolos|par|dozen|m(?=t?(?![a-z])))"
+_NUMBER = "([0-9]++(?:[.,][0-9]++)?)"
+_AMOUNT = rf"(?<![0-9])(?:{_NUMBER}{_GAP}[x×]{_GAP})?{_NUMBER}{_GAP}"
+
+
+def _size_pattern(*units: str) -> str:
+    words = [word.replace(" ", _GAP) for unit in units for own in SIZE_WORDS[unit].values() for word in own]
+    return rf"{_AMOUNT}(?:{'|'.join(words)})(?![\p{{L}}\p{{Nd}}])"
 
 
 def find_contents(name: Column) -> Column:
-    """The words of `name` that state its weight or volume, or else its count, in lower case."""
+    """The words of `name` that state its first weight or volume, or else count, or else length, in lower case."""
     folded = fold_letters(name)
-    return F.coalesce(first_match(folded, _MEASURED), first_match(folded, _COUNTED))
+    return F.coalesce(*[first_match(folded, _size_pattern(*units)) for units in (["g", "ml"], ["piece"], ["m"])])
 
 
 def read_contents(words: Column) -> Column:
-    """Turn the result of `find_contents` into a struct of contents and contents_unit: 'g', 'ml' or a count's word."""
-    pieces, amount, unit = (F.regexp_extract(words, f"{_AMOUNT}([a-z]+)", group) for group in (1, 2, 3))
-    factor = F.coalesce(*[F.when(unit == stated, factor) for stated, (_, factor) in MEASURES.items()], F.lit(1))
-    standard = F.coalesce(*[F.when(unit == stated, standard) for stated, (standard, _) in MEASURES.items()], unit)
+    """Turn the result of `find_contents` into a struct of contents and contents_unit, a key of `SIZE_WORDS`."""
+    tight = F.regexp_replace(words, SPACE_PATTERN, "")
+    pieces, amount, word = (F.regexp_extract(tight, f"{_AMOUNT}([a-z]+)", group) for group in (1, 2, 3))
+    meanings = [
+        (word.isin([stated.replace(" ", "") for stated in own]), unit, factor)
+        for unit, factors in SIZE_WORDS.items()
+        for factor, own in factors.items()
+    ]
+    factor = F.coalesce(*[F.when(is_stated, factor) for is_stated, _, factor in meanings])
+    unit = F.coalesce(*[F.when(is_stated, unit) for is_stated, unit, _ in meanings])
     total = F.coalesce(parse_amount(pieces), F.lit(1)) * parse_amount(amount) * factor
-    return F.struct(finite(total).alias("contents"), standard.alias("contents_unit"))
+    return F.struct(finite(total).alias("contents"), unit.alias("contents_unit"))

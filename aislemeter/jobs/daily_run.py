@@ -1,6 +1,5 @@
 """The whole daily chain: landed pages to CSV snapshots, then unified prices, prices per unit and their summary."""
 
-import hashlib
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -9,12 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislemeter.analytics.cleaning import describe_prices
+from aislemeter.analytics.snapshots import good_records, read_records
 from aislemeter.jobs.ingest import ingest, snapshot_folder
-from aislemeter.jobs.snapshots import read_snapshots, write_prices_per_unit, write_unified_prices
-from aislemeter.operators.quantiles import exact_quantiles
+from aislemeter.jobs.snapshots import write_prices_per_unit, write_unified_prices
+from aislemeter.operators.quantiles import value_counts
 from aislemeter.session import run_together
 from aislemeter.sources import files
 from aislemeter.sources.scratch import materialize
+from aislemeter.sources.snapshots import SNAPSHOT, read_snapshot_texts
 from aislemeter.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -23,10 +25,8 @@ _RUN = ["source", "snapshot_date"]
 
 
 def _price_statistics(unified: DataFrame) -> DataFrame:
-    totals = unified.groupBy(*_RUN).agg(
-        F.count("*").alias("row_count"), F.count("price").alias("price_count"), F.avg("price").alias("mean_price")
-    )
-    return totals.join(exact_quantiles(unified, _RUN, "price", {"median_price": 0.5}), _RUN, "left")
+    described = describe_prices(value_counts(unified, _RUN, "price"), _RUN)
+    return described.select(*_RUN, "row_count", "price_count", "mean_price", F.col("p50").alias("median_price"))
 
 
 def _per_unit_statistics(priced: DataFrame) -> DataFrame:
@@ -42,10 +42,10 @@ _STAGES = {
 }
 
 
-def _fingerprint(outcomes: DataFrame, days: Sequence[date] | None) -> str:
-    """A digest that changes whenever the later stages have other snapshots to read."""
-    digest = outcomes.agg(F.bit_xor(F.xxhash64(*outcomes.columns))).first()[0]
-    return hashlib.sha256(repr((digest, days and sorted(days))).encode()).hexdigest()
+def _fingerprints(outcomes: DataFrame) -> dict[date, str]:
+    """For each day, a digest that changes whenever the later stages have other snapshots to read."""
+    digest = F.bit_xor(F.when(F.col("status") == "saved", F.xxhash64(*outcomes.columns)).otherwise(0)).cast("string")
+    return dict(sorted(outcomes.groupBy("run_date").agg(digest).collect()))
 
 
 def daily_run(
@@ -53,27 +53,37 @@ def daily_run(
 ) -> DataFrame:
     """Run every stage for the given `days` (all by default) and return one summary row per shop and day.
 
-    A finished stage leaves its statistics and a note of the snapshots that it read in `stages/`. A restart skips it
-    as long as those snapshots are unchanged.
+    The later stages read the snapshots of the saved crawls, whatever else the folder holds. For each day, a finished
+    stage leaves its statistics and a note of those snapshots in `stages/`, and is skipped while they are unchanged.
     """
     spark = listing_pages.sparkSession
     outcomes = ingest(listing_pages, output, categories, days=days)
-    fingerprint = _fingerprint(outcomes, days)
+    saved = outcomes.where(F.col("status") == "saved").withColumnRenamed("run_date", "snapshot_date")
+    fingerprints = _fingerprints(outcomes)
     statistics = {name: StoredTable(spark, f"{output}/stages/{name}", ["snapshot_date"]) for name in _STAGES}
-    notes = {name: f"{table.path}/_finished" for name, table in statistics.items()}
+
+    def note(name: str, day: date) -> str:
+        return f"{statistics[name].path}/_finished_days/{day}"
+
+    open_days = {
+        name: [day for day, digest in fingerprints.items() if files.read_note(spark, note(name, day)) != digest]
+        for name in _STAGES
+    }
 
     def run_stage(name: str, records: DataFrame) -> None:
         write, summarize = _STAGES[name]
-        statistics[name].replace(summarize(write(records, output, days)))
-        files.write_note(spark, notes[name], fingerprint)
+        is_open = F.col("snapshot_date").isin(open_days[name])
+        statistics[name].replace(summarize(write(records.where(is_open), output, open_days[name])), is_open)
+        for day in open_days[name]:
+            files.write_note(spark, note(name, day), fingerprints[day])
 
-    if unfinished := [name for name in _STAGES if files.read_note(spark, notes[name]) != fingerprint]:
+    if unfinished := [name for name in _STAGES if open_days[name] or not statistics[name].exists()]:
         log.info("Running the stages %s", ", ".join(unfinished))
-        snapshots = read_snapshots(spark, snapshot_folder(output), days)
-        records = materialize(snapshots.select(*_RUN, "product_name", "product_price", "price_per_unit"), "records")
+        texts = read_snapshot_texts(spark, snapshot_folder(output), sorted(set().union(*open_days.values())))
+        records = good_records(read_records(texts.join(saved, list(SNAPSHOT), "left_semi")))
+        records = materialize(records.select(*_RUN, "product_name", "product_price", "price_per_unit"), "records")
         run_together(spark, *[partial(run_stage, name, records) for name in unfinished])
 
     prices, per_unit = (table.read() for table in statistics.values())
-    saved = outcomes.where(F.col("status") == "saved").withColumnRenamed("run_date", "snapshot_date")
     runs = saved.groupBy(*_RUN).agg(F.count("*").alias("category_count"))
     return runs.join(prices, _RUN).join(per_unit, _RUN).withColumnRenamed("snapshot_date", "run_date")

@@ -1,6 +1,7 @@
 """A versioned history of each product's price (a type 2 slowly changing dimension) that accepts late loads."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,42 +16,58 @@ from aislemeter.sources.store import StoredTable
 
 # The end_week of the versions that haven't ended.
 STILL_OPEN = date.max
+BUCKETS = 4
+
+
+@dataclass(frozen=True)
+class Revision:
+    """What a batch can change: each of its `products` from its own day `since` on."""
+
+    products: DataFrame
+    earliest: Column
+    buckets: list[int]
+
+    def touched(self, rows: DataFrame, day: Column) -> DataFrame:
+        """Those of `rows` that belong to one of the products and whose `day` isn't before its `since`."""
+        return rows.join(self.products, list(PRODUCT)).where(day >= F.col("since"))
 
 
 class PriceHistory:
     """One version for each stretch of days over which a product's cents and `tracked` details stay the same.
 
     `daily_winners` holds the observation that stands for each day, so that a correction can be weighed against it.
-    `price_history` holds the versions by the week in which they ended, each with the `dates` it was seen on. A batch
-    cuts the versions off before its earliest day and carries them on from there, so nothing older is read or written.
+    `price_history` holds the versions, each with the `dates` it was seen on, by the week in which they ended and by one
+    of so many `buckets` of products, a number that must stay the same. A batch cuts each of its products' versions off
+    before that product's earliest day in it and carries them on from there. No other version is worked out again, and
+    only the partitions that hold such versions are written.
     """
 
-    def __init__(self, spark: SparkSession, output: str, tracked: Sequence[str] = ("product_name",)):
+    def __init__(
+        self, spark: SparkSession, output: str, tracked: Sequence[str] = ("product_name",), buckets: int = BUCKETS
+    ):
         self.days = StoredTable(spark, f"{output}/daily_winners", ["price_date"])
-        self.versions = StoredTable(spark, f"{output}/price_history", ["end_week"])
+        self.versions = StoredTable(spark, f"{output}/price_history", ["end_week", "bucket"])
+        self._bucket = F.pmod(F.hash(*PRODUCT), F.lit(buckets))
         self._steady = ["cents", *tracked]
         self._details = deciding_details(tracked)
 
-    def add(self, valid: DataFrame, batch_id: int | None = None) -> date | None:
-        """Merge a batch of valid observations and return its earliest day. After a stop, add the same batch again."""
+    def add(self, valid: DataFrame, batch_id: int | None = None) -> Revision:
+        """Merge a batch of valid observations. After a stop, add the same batch again."""
         winners = materialize(daily_winners(valid, self._details), "winners")
         self.days.merge(winners, lambda stored, new: daily_winners(stored.unionByName(new), self._details), batch_id)
 
-        earliest = winners.agg(F.min("price_date")).first()[0]
-        since, day = F.lit(earliest).cast("date"), F.col("price_date")
+        day, since = F.col("price_date"), F.col("since")
+        products = materialize(winners.groupBy(*PRODUCT).agg(F.min(day).alias("since")), "revised")
+        earliest, buckets = products.agg(F.min(since), F.collect_set(self._bucket)).first()
+        revision = Revision(products, F.lit(earliest).cast("date"), buckets)
         # Each day starts out as if it were a product's first version, and `_joined` puts that right.
-        pieces = in_cents(self.days.read().where(day >= since)).select(
-            *PRODUCT,
-            *self._steady,
-            day.alias("valid_from"),
-            F.lit(None).cast("date").alias("valid_to"),
-            F.lit(1).alias("version_no"),
-            F.array(day).alias("dates"),
-            week_start(day).alias("end_week"),
+        pieces = in_cents(revision.touched(self.days.read().where(day >= revision.earliest), day)).select(
+            *PRODUCT, *self._steady, day.alias("valid_from"), F.lit(1).alias("version_no"), F.array(day).alias("dates")
         )
-        recent = F.col("end_week") >= week_start(since)
-        self.versions.merge(pieces, lambda stored, new: self._revised(stored, new, since), batch_id, covering=recent)
-        return earliest
+        old = self._running(self.versions.current(like=self._joined(pieces)), revision)
+        cut_off = old.where(F.col("valid_from") < since).withColumn("dates", F.filter("dates", lambda own: own < since))
+        self.versions.exchange(old, self._joined(pieces.union(cut_off[pieces.columns])), [*PRODUCT, "valid_from"])
+        return revision
 
     def read(self) -> DataFrame:
         """All versions. `valid_to` is the first day of the next one, and null for the one that `is_current`."""
@@ -65,24 +82,23 @@ class PriceHistory:
             days_seen.alias("days_seen"),
         )
 
-    def changes_since(self, since: Column) -> DataFrame:
-        """The versions that took over from another on or after `since`, with its previous_date and previous_cents."""
+    def changes(self, revision: Revision) -> DataFrame:
+        """The revised versions that took over from another, with that one's previous_date and previous_cents."""
         timeline = product_timeline("valid_from")
-        recent = self.versions.read().where(F.col("end_week") >= week_start(since))
-        steps = recent.select(
+        steps = self._running(self.versions.read(), revision).select(
             *PRODUCT,
             F.col("valid_from").alias("price_date"),
             "cents",
             F.lag(F.array_max("dates")).over(timeline).alias("previous_date"),
             F.lag("cents").over(timeline).alias("previous_cents"),
         )
-        return steps.where(F.col("previous_date").isNotNull() & (F.col("price_date") >= since))
+        return steps.where(F.col("previous_date").isNotNull())
 
-    def _revised(self, versions: DataFrame, pieces: DataFrame, since: Column) -> DataFrame:
-        is_over = F.coalesce(F.col("valid_to") < since, F.lit(False))
-        running = versions.where(~is_over & (F.col("valid_from") < since))
-        cut_off = running.withColumn("dates", F.filter("dates", lambda day: day < since))
-        return self._joined(cut_off.unionByName(pieces)).unionByName(versions.where(is_over))
+    @staticmethod
+    def _running(versions: DataFrame, revision: Revision) -> DataFrame:
+        """The versions of the revised products that hadn't ended before their day."""
+        in_reach = (F.col("end_week") >= week_start(revision.earliest)) & F.col("bucket").isin(revision.buckets)
+        return revision.touched(versions.where(in_reach), F.coalesce("valid_to", F.lit(STILL_OPEN)))
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         """Join each product's neighbouring `pieces` that are alike, and number them on from the first."""
@@ -103,4 +119,4 @@ class PriceHistory:
             }
         )
         end_week = F.coalesce(week_start(F.col("valid_to")), F.lit(STILL_OPEN))
-        return numbered.withColumn("end_week", end_week).drop("stretch")
+        return numbered.withColumns({"end_week": end_week, "bucket": self._bucket}).drop("stretch")

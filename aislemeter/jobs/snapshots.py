@@ -11,7 +11,7 @@ from aislemeter.analytics import cleaning
 from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
 from aislemeter.session import run_together
 from aislemeter.sources.scratch import materialize
-from aislemeter.sources.snapshots import export_snapshot_texts, is_read_day, read_snapshot_texts, write_daily_csv
+from aislemeter.sources.snapshots import is_read_day, read_snapshot_texts, write_daily_csv, write_snapshot_texts
 from aislemeter.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ class UnifiedPrices:
 
 def restore_folder(writes: DataFrame, folder: str) -> None:
     """Lay out the files of the `snapshot_files` table in `folder`, as its latest writes left them."""
-    export_snapshot_texts(current_files(writes), folder)
+    write_snapshot_texts(current_files(writes), folder)
 
 
 def read_snapshots(spark: SparkSession, folder: str, days: Sequence[date] | None = None) -> DataFrame:

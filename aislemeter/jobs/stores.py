@@ -7,19 +7,29 @@ from aislemeter.analytics.crawls import is_good_fetch, latest_fetches
 from aislemeter.analytics.observations import is_valid
 from aislemeter.analytics.sketches import daily_product_sketches
 from aislemeter.functions.numbers import to_cents
+from aislemeter.operators.frames import first_per_key
 from aislemeter.operators.skew import salted_join
 from aislemeter.session import run_together
-from aislemeter.shops import CATEGORY, CATEGORY_DAY, PRODUCT
+from aislemeter.shops import CATEGORY, CATEGORY_DAY, PAGE, PRODUCT
+from aislemeter.sources import files
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.store import StoredTable
 
+# A table that takes its batches as new files is rewritten after so many of them.
+COMPACT_EVERY = 16
 _LOAD = (*CATEGORY_DAY, "loaded_at")
+_FETCH = (*PAGE, "fetched_at", "fetch_id")
+
+
+def observations_table(spark: SparkSession, output: str) -> StoredTable:
+    """The valid observations, split by shop and day so that a report on some days reads only those."""
+    return StoredTable(spark, f"{output}/observations", ["source", "price_date"])
 
 
 def store_observations(observations: DataFrame, output: str) -> DataFrame:
     """Write the valid rows to `observations` and the others to `invalid_observations`; return both, read back."""
     spark, problem = observations.sparkSession, F.col("problem")
-    valid = StoredTable(spark, f"{output}/observations", ["source", "price_date"])
+    valid = observations_table(spark, output)
     invalid = StoredTable(spark, f"{output}/invalid_observations", ["source"])
     run_together(
         spark,
@@ -37,8 +47,17 @@ def store_product_sketches(valid: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
+def _with_copy_id(pages: DataFrame) -> DataFrame:
+    """Tell stored rows apart, even two copies of one fetch that an interrupted write may leave."""
+    return pages.withColumn("copy_id", F.struct("fetch_id", "_metadata.file_name", "_metadata.row_index"))
+
+
 class PageArchive:
-    """The latest good fetch of every listing page, with its HTML as it landed. Failed fetches are kept apart."""
+    """The latest good fetch of every listing page, with its HTML as it landed. Failed fetches are kept apart.
+
+    Winners are picked on the key columns, and only their HTML is written. A page that they displace is hidden from
+    `read` at once, and leaves the files when a quarter of its shop's day has been displaced.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.pages = StoredTable(spark, f"{output}/page_archive", ["source", "run_date"])
@@ -47,11 +66,35 @@ class PageArchive:
     def add(self, listing_pages: DataFrame) -> None:
         """Archive a batch of fetches."""
         good, failed = listing_pages.where(is_good_fetch()), listing_pages.where(~is_good_fetch())
-        run_together(
-            listing_pages.sparkSession,
-            lambda: self.pages.merge(good, lambda stored, new: latest_fetches(stored.unionByName(new))),
-            lambda: self.failures.upsert(failed, ["fetch_id"]),
-        )
+        spark = listing_pages.sparkSession
+        run_together(spark, lambda: self._add_good(good), lambda: self.failures.upsert(failed, ["fetch_id"]))
+
+    def read(self) -> DataFrame:
+        """The archived fetch of every page."""
+        return self._without(self.pages.read(), materialize(self._displaced(self.pages.read()), "displaced"))
+
+    def _add_good(self, good: DataFrame) -> None:
+        self.pages.recover()
+        stored = self.pages.read(touched_by=good) if self.pages.exists() else good.limit(0)
+        winners = latest_fetches(stored.select(*_FETCH).union(good.select(*_FETCH))).select("fetch_id")
+        new = materialize(winners.join(stored, "fetch_id", "left_anti"), "winners")
+        self.pages.append(good.join(new, "fetch_id", "left_semi").select(*good.columns))
+
+        days, stored = self.pages.partition_by, self.pages.read(touched_by=good)
+        sizes = stored.groupBy(*days).agg((F.count_distinct(*PAGE) <= 0.75 * F.count("*")).alias("is_stale"))
+        due = materialize(self._displaced(stored).join(sizes.where("is_stale"), days, "left_semi"), "displaced")
+        if not due.isEmpty():
+            self.pages.merge(due, self._without)
+
+    @staticmethod
+    def _displaced(stored: DataFrame) -> DataFrame:
+        keys = _with_copy_id(stored).select(*_FETCH, "copy_id")
+        kept = first_per_key(keys, PAGE, F.desc("fetched_at"), F.desc("copy_id"))
+        return keys.join(kept.select("copy_id"), "copy_id", "left_anti")
+
+    @staticmethod
+    def _without(stored: DataFrame, displaced: DataFrame) -> DataFrame:
+        return _with_copy_id(stored).join(displaced.select("copy_id"), "copy_id", "left_anti").drop("copy_id")
 
 
 def _latest_loads(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -100,37 +143,58 @@ def _latest_prices(prices: DataFrame) -> DataFrame:
     return prices.groupBy(*PRODUCT).agg(latest["price_date"].alias("price_date"), (-latest["negated"]).alias("cents"))
 
 
-def _upserted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    before = stored.select(*PRODUCT, F.col("price_date").alias("previous_date"), F.col("cents").alias("previous_cents"))
-    stays = F.col("price_date").isNull() | (F.col("price_date") < F.col("previous_date"))
-    action = (
-        F.when(F.col("previous_date").isNull(), "inserted")
-        .when(stays, "kept")
-        .when(F.col("cents") != F.col("previous_cents"), "repriced")
-        .otherwise("confirmed")
-    )
-    return before.join(incoming, list(PRODUCT), "full").select(
-        *PRODUCT,
-        action.alias("action"),
-        F.greatest("price_date", "previous_date").alias("price_date"),
-        F.when(stays, F.col("previous_cents")).otherwise(F.col("cents")).alias("cents"),
-        "previous_cents",
+def _before_and_after(prices: DataFrame, upsert_no: int) -> DataFrame:
+    """For each product, the price that was `stored` before the upsert `upsert_no` and the one `incoming` with it."""
+    price, number = F.struct("price_date", "upsert_no", "cents"), F.col("upsert_no")
+    return prices.where(number <= upsert_no).groupBy(*PRODUCT).agg(
+        F.max(F.when(number < upsert_no, price)).alias("stored"),
+        F.max(F.when(number == upsert_no, price)).alias("incoming"),
     )
 
 
 class Catalog:
-    """Every product ever seen, with its latest price and the `action` that the last upsert took on it."""
+    """Every product ever seen, with its latest price and the `action` that the last upsert took on it.
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.products = StoredTable(spark, f"{output}/catalog", ["source"])
+    An upsert only appends its own products under a new number, and counts once that number is noted. Every
+    `compact_every` upserts, the prices that no longer matter are dropped.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, compact_every: int = COMPACT_EVERY):
+        self.prices = StoredTable(spark, f"{output}/catalog", ["source"])
+        self._receipts = f"{self.prices.path}/_upserts"
+        self._compact_every = compact_every
 
     def start_from(self, daily: DataFrame) -> None:
         """Set the catalogue to each product's latest daily price."""
-        latest = _latest_prices(daily)
-        self.products.replace(_upserted(latest, latest.limit(0)), covering=F.lit(True))
+        self.prices.replace(_latest_prices(daily).withColumn("upsert_no", F.lit(-1)), covering=F.lit(True))
 
     def upsert(self, tiles: DataFrame) -> None:
         """Bring in the valid ones of newly ingested `tiles`. No product is deleted or moved back in time."""
         valid = tiles.withColumnRenamed("run_date", "price_date").where(is_valid())
+        number = self._last_upsert() + 1
         incoming = _latest_prices(valid.withColumn("cents", to_cents(F.col("price"))))
-        self.products.merge(materialize(incoming, "incoming"), _upserted, covering=F.lit(True))
+        self.prices.append(incoming.withColumn("upsert_no", F.lit(number)))
+        files.write_note(tiles.sparkSession, f"{self._receipts}/{number}")
+        if number % self._compact_every == 0:
+            both = F.inline(F.array_compact(F.array("stored", "incoming")))
+            self.prices.compact(lambda prices: _before_and_after(prices, number).select(*PRODUCT, both))
+
+    def read(self) -> DataFrame:
+        """Each product's action, price_date and cents, and its previous_cents before the last upsert."""
+        stored, incoming = F.col("stored"), F.col("incoming")
+        latest = F.greatest(stored, incoming)
+        action = (
+            F.when(stored.isNull(), "inserted")
+            .when(latest == stored, "kept")
+            .when(incoming["cents"] != stored["cents"], "repriced")
+            .otherwise("confirmed")
+        )
+        return _before_and_after(self.prices.read(), self._last_upsert()).select(
+            *PRODUCT,
+            action.alias("action"),
+            *[latest[name].alias(name) for name in ("price_date", "cents")],
+            stored["cents"].alias("previous_cents"),
+        )
+
+    def _last_upsert(self) -> int:
+        return max(map(int, files.children(self.prices.spark, self._receipts)), default=0)

@@ -47,13 +47,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], count: int, *order: Column
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def latest_version(rows: DataFrame, keys: Sequence[str], version: Sequence[str], item: str) -> DataFrame:
-    """All rows of each key's highest `version`, once per `item`."""
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in version])
-    ranked = rows.withColumn("_rank", F.rank().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank").dropDuplicates([*keys, item])
-
-
 def for_each_day(rows: DataFrame, dated: DataFrame, day: str) -> DataFrame:
     """Repeat every row for each distinct `day` in `dated`; the calendar bounds their number."""
     days = dated.select(day).distinct().agg(F.collect_list(day)).scalar()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.operators.skew import ROWS_PER_SPLIT, hot_keys
+from aislemeter.sources.scratch import materialize
 
 _BANDS_PER_DOUBLING = 64
 _SMALLEST_EXPONENT = -1075
@@ -17,9 +18,9 @@ def _band(value: Column) -> Column:
     return F.coalesce(F.when(value > 0, magnitude).when(value < 0, -magnitude), F.lit(0))
 
 
-def _banded_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
+def _banded_quantiles(counts: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Count each group's values in narrow bands, and sort only the bands that hold a wanted position."""
-    value, copies, below, size = F.col(column), F.col("_copies"), F.col("_below"), F.col("_size")
+    value, copies, below, size = F.col(column), F.col("copies"), F.col("_below"), F.col("_size")
     positions = {name: (size - 1) * share for name, share in quantiles.items()}
 
     def holds(rank: Column) -> Column:
@@ -29,18 +30,16 @@ def _banded_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantil
         low, high = (F.max(F.when(holds(rank), value)) for rank in (F.floor(position), F.ceil(position)))
         return F.when(low == high, low).otherwise(low + (high - low) * F.max(position - F.floor(position)))
 
-    values = rows.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
-    values = values.withColumn("_band", _band(value))
-
+    values = counts.withColumn("_band", _band(value))
     group = Window.partitionBy(*keys).orderBy("_band")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted = [holds(rank(position)) for position in positions.values() for rank in (F.floor, F.ceil)]
     bands = (
         values.groupBy(*keys, "_band")
-        .agg(F.sum(copies).alias("_copies"))
+        .agg(F.sum(copies).alias("copies"))
         .withColumns({"_below": F.sum(copies).over(group) - copies, "_size": F.sum(copies).over(whole_group)})
         .where(F.greatest(*wanted))
-        .drop("_copies")
+        .drop("copies")
     )
 
     band = Window.partitionBy(*keys, "_band").orderBy(column)
@@ -48,21 +47,33 @@ def _banded_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantil
     return ranked.groupBy(*keys).agg(*[interpolated(position).alias(name) for name, position in positions.items()])
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], max_rows: int = ROWS_PER_SPLIT
+def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """How many `copies` each group has of each value, null included. This reads `rows` once and is stored."""
+    return materialize(rows.groupBy(*keys, column).agg(F.count("*").alias("copies")), "value-counts")
+
+
+def counted_quantiles(
+    counts: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], max_rows: int = ROWS_PER_SPLIT
 ) -> DataFrame:
-    """One row per group with a value, and one column for each name in `quantiles`.
+    """From `value_counts`: one row per group with a value, and one column for each name in `quantiles`.
 
     Quantile q lies at position q × (n − 1) of the n sorted values, interpolated linearly. Spark's `percentile` keeps
-    all of a group's distinct values in one task's memory, so groups of more than `max_rows` go another way. `rows` is
-    scanned repeatedly and should be stored.
+    all of a group's distinct values in one task's memory, so groups of more than `max_rows` of them go another way,
+    which is planned only if there are any.
     """
-    values = rows.select(*keys, column).where(F.col(column).isNotNull())
-    large = hot_keys(values, keys, max_rows)
-    percentiles = F.percentile(column, list(quantiles.values()))
+    counts = counts.where(F.col(column).isNotNull())
+    large = hot_keys(counts, keys, max_rows)
+    percentiles = F.percentile(column, list(quantiles.values()), F.col("copies"))
     of_small = (
-        values.join(large, list(keys), "left_anti")
+        counts.join(large, list(keys), "left_anti")
         .groupBy(*keys)
         .agg(*[percentiles[place].alias(name) for place, name in enumerate(quantiles)])
     )
-    return of_small.unionByName(_banded_quantiles(values.join(large, list(keys), "left_semi"), keys, column, quantiles))
+    return of_small.unionByName(_banded_quantiles(counts.join(large, list(keys), "left_semi"), keys, column, quantiles))
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], max_rows: int = ROWS_PER_SPLIT
+) -> DataFrame:
+    """`counted_quantiles` of the values in `rows`."""
+    return counted_quantiles(value_counts(rows, keys, column), keys, column, quantiles, max_rows)

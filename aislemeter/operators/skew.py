@@ -57,3 +57,9 @@ def salted_join(
     hot = hot_keys(rows, keys, rows_per_split)
     salted = in_one_split(rows, hot, keys, spread_by)
     return salted.join(in_all_splits(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
+
+
+def latest_version(rows: DataFrame, keys: Sequence[str], version: Sequence[str], item: str) -> DataFrame:
+    """All rows of each key's highest `version`, once per `item`. A key may have any number of items."""
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*version)).alias("latest")).select(*keys, "latest.*")
+    return salted_join(rows, latest, latest.columns, [item], "left_semi").dropDuplicates([*keys, item])[rows.columns]

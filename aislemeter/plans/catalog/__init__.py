@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemeter.analytics import catalog, quality, sketches, tiles
+from aislemeter.analytics import catalog, nutrition, quality, sketches, tiles
 from aislemeter.analytics import observations as observed
 from aislemeter.analytics.observations import daily_prices, valid_observations
+from aislemeter.jobs.reports import export_catalog
 from aislemeter.jobs.stores import Catalog, SnapshotStore, store_observations, store_product_sketches
 from aislemeter.shops import SHOP_A, SHOP_C
 from aislemeter.sources.scratch import materialize, scratch_folder
@@ -42,7 +43,7 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Catalog(spark, scratch_folder(spark, "catalog"))
     stored.start_from(daily_prices(read_shop_rows(spark, data_dir), details=()))
     stored.upsert(tiles.kept_tiles(tiles.accepted_tiles(read_table(spark, data_dir, "listing_pages"))))
-    return stored.products.read()
+    return stored.read()
 
 
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,18 @@ def product_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.product_links(read_shop_rows(spark, data_dir), read_table(spark, data_dir, "shops"))
 
 
+def product_catalog_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish all that is known of each product as one line of JSON, for readers who don't want to join tables.
+
+    Returns the records as read back from the export.
+    """
+    rows = read_shop_rows(spark, data_dir)
+    details = nutrition.item_details(read_table(spark, data_dir, "product_pages"))
+    links, labels = product_links(spark, data_dir), catalog.label_lists(rows[SHOP_C])
+    records = catalog.product_records(daily_prices(rows, ["category", "product_name", "brand"]), links, labels, details)
+    return export_catalog(records, output or scratch_folder(spark, "export"))
+
+
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and price ranges for each branch of the category trees of shop_a and shop_c, for drilling down."""
     return catalog.category_rollup(read_shop_rows(spark, data_dir, [SHOP_A, SHOP_C]))

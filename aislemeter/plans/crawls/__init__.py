@@ -112,7 +112,7 @@ def page_archive(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFr
     for landed in even_ranges(pages, "fetch_id", batches):
         archive.add(pages.where(landed))
     html_bytes = F.octet_length("html").cast("bigint").alias("html_bytes")
-    return archive.pages.read().select(*PAGE, "fetch_id", "fetched_at", "page_size", html_bytes)
+    return archive.read().select(*PAGE, "fetch_id", "fetched_at", "page_size", html_bytes)
 
 
 def crawl_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def tile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each watched field is found in each crawl's tiles. A drop to none points to a redesign."""
-    return tiles.markup_drift(crawls.archived_pages(crawls.parse_fetches(_pages(spark, data_dir))))
+    return tiles.markup_drift(crawls.parse_fetches(_pages(spark, data_dir)))
 
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:

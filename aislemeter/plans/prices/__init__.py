@@ -1,13 +1,20 @@
 """Queries about prices over time: changes, promotions, value for money and indexes."""
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislemeter.analytics import indexes, observations, prices, promotions, sketches, snapshots, tiles, value
+from aislemeter.analytics.catalog import label_lists
+from aislemeter.analytics.premiums import label_premiums
 from aislemeter.jobs.history import PriceHistory
-from aislemeter.shops import SHOP_A, SHOP_C, SHOPS
-from aislemeter.sources.scratch import scratch_folder
+from aislemeter.jobs.reports import write_price_report
+from aislemeter.jobs.stores import observations_table, store_observations
+from aislemeter.shops import PAGE, PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C, SHOPS
+from aislemeter.sources.scratch import materialize, scratch_folder
 from aislemeter.sources.tables import in_load_order, read_shop_rows, read_table
 
 
@@ -31,6 +38,7 @@ def combined_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unbroken series of daily prices from the snapshot files, the loaded rows and the landed pages."""
     records = snapshots.current_records(read_table(spark, data_dir, "snapshot_files"))
     kept = tiles.kept_tiles(tiles.accepted_tiles(read_table(spark, data_dir, "listing_pages")))
+    kept = materialize(kept.select(*PAGE, "fetched_at", "product_id", "product_name", "price"), "tiles")
     return observations.combined_daily_prices(read_shop_rows(spark, data_dir), records, kept)
 
 
@@ -39,6 +47,20 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_changes(_daily(spark, data_dir, "category"))
 
 
+def daily_price_report(spark: SparkSession, data_dir: str, ranges: int = 3) -> DataFrame:
+    """Each category's new products, price rises and price falls of every day, as a buyer would read them each morning.
+
+    The observations are stored, and the report is then written for several ranges of days. Returns the stored report.
+    """
+    output = scratch_folder(spark, "report")
+    store_observations(observations.observations(read_shop_rows(spark, data_dir)), output)
+    valid = observations_table(spark, output).read()
+    first, last = (day or date.today() for day in valid.agg(F.min("price_date"), F.max("price_date")).first())
+    for start, end in pairwise(first + (last - first) * part // ranges for part in range(ranges + 1)):
+        report = write_price_report(valid, start, end, output)
+    return report
+
+
 def price_history_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Compress the daily prices into periods of unchanged price and name, for looking up any past day.
 
@@ -92,6 +114,31 @@ def promotion_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.claim_audit(_daily(spark, data_dir, "promotion", shops=[SHOP_C])).drop("source")
 
 
+def inferred_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short dips in price at shop_a and shop_b, which don't label their promotions, with the prices around them."""
+    return promotions.inferred_promotions(_daily(spark, data_dir, shops=[SHOP_A, SHOP_B]))
+
+
+def whole_pack_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily price per kilogram, litre or piece, with multipacks, decimal commas and spelt-out units understood."""
+    priced = value.whole_pack_prices(_daily(spark, data_dir, "product_name"))
+    return priced.select(*PRODUCT_DAY, "cents", "unit", "amount", "unit_price")
+
+
+def _shop_c_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return value.whole_pack_prices(_daily(spark, data_dir, "category", "product_name", "promotion", shops=[SHOP_C]))
+
+
+def inflation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's change in shop_c's unit prices comes from repricing, promotions and pack sizes."""
+    return value.inflation_breakdown(_shop_c_packs(spark, data_dir)).drop("source")
+
+
+def label_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer each of shop_c's labels makes a product than one of the same category, size and other labels."""
+    return label_premiums(_shop_c_packs(spark, data_dir), label_lists(read_table(spark, data_dir, "shop_c_rows")))
+
+
 def shrinking_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hidden price rises: the days on which a product held less than before for the same money or more."""
     return value.shrinking_packs(_daily(spark, data_dir, "product_name"))

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from aislemeter.analytics import cleaning, quality, snapshots
 from aislemeter.jobs import snapshots as jobs
+from aislemeter.jobs.flat_folders import price_files
 from aislemeter.shops import SHOP_A, SHOP_B
-from aislemeter.sources.scratch import materialize, scratch_folder
+from aislemeter.sources.scratch import scratch_folder
 from aislemeter.sources.tables import read_shop_rows, read_table
+from aislemeter.sources.texts import lay_out_files, read_laid_out_files
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +50,7 @@ def unify_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of the unified prices for each day and shop, as a first check that a run looks sane."""
     records = snapshots.current_records(_writes(spark, data_dir))
-    unified = cleaning.unified_prices(records, read_table(spark, data_dir, "shops"))
-    return cleaning.price_summary(materialize(unified.drop("product_name"), "unified"))
+    return cleaning.price_summary(cleaning.unified_prices(records, read_table(spark, data_dir, "shops")))
 
 
 def compute_price_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,16 @@ def compute_price_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.compute_prices_per_unit(spark, _restored_folder(spark, data_dir), scratch_folder(spark, "per-unit"))
 
 
+def flat_folder_price_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices per unit for the CSV files of every folder, whatever its path, going by each file's own header.
+
+    This serves exports that lack the shop and day layout. Each folder gets one CSV table, and refused files a report.
+    """
+    folder = scratch_folder(spark, "files")
+    lay_out_files(snapshots.latest_writes(_writes(spark, data_dir)), folder)
+    return price_files(read_laid_out_files(spark, folder), scratch_folder(spark, "per-unit")).rows
+
+
 def snapshot_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each write's path says about shop, day and category, and whether a later write has replaced it."""
     return snapshots.file_index(_writes(spark, data_dir))

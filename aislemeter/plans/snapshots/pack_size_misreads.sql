@@ -1,15 +1,8 @@
-WITH stated AS (
+WITH compared AS (
     SELECT product_name, row_count, weight_value, weight_unit,
-           regexp_extract(regexp_replace(lower(strip_accents(product_name)), '[\t-\r\x85\pZ]', ' ', 'g'),
-                          '(?:([0-9]+) *[x×] *)?([0-9]+(?:[.,][0-9]+)?) *(kg|g|lt|l|cl|ml)(?:[^a-z]|$)',
-                          ['pieces', 'amount', 'unit']) AS f
+           if(isfinite(contents), contents, NULL) AS contents, contents_unit
     FROM pack_size_standard
-), compared AS (
-    SELECT * EXCLUDE (f),
-           coalesce(try_cast(f.pieces AS DOUBLE), 1) * try_cast(replace(f.amount, ',', '.') AS DOUBLE)
-           * CASE f.unit WHEN 'g' THEN 1 WHEN 'ml' THEN 1 WHEN 'cl' THEN 10 ELSE 1000 END AS contents,
-           CASE WHEN f.unit IN ('kg', 'g') THEN 'g' WHEN f.unit <> '' THEN 'ml' END AS contents_unit
-    FROM stated
+    LEFT JOIN (SELECT * FROM whole_pack_sizes WHERE contents_unit <> 'piece') USING (product_name)
 )
 SELECT *,
        CASE WHEN weight_value IS NULL THEN 'missed' WHEN contents IS NULL THEN 'invented' ELSE 'misread' END AS kind,

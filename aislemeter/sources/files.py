@@ -4,6 +4,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,16 +21,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The operating system's own name for `path`; None unless it lies on a disk or a network mount."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
     file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def _takes_accents(spark: SparkSession) -> bool:
+    return spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
+def require_readable_names(spark: SparkSession, folder: str) -> None:
+    """Raise if `folder` lies on a disk and holds CSV files that Spark would silently skip in its locale."""
+    file_system, location = _locate(spark, folder)
     address = file_system.makeQualified(location).toUri()
-    return address.getPath() if address.getScheme() == "file" else None
+    if address.getScheme() == "file" and not _takes_accents(spark):
+        if names := sorted(path.name for path in Path(address.getPath()).glob("*.csv") if not path.name.isascii()):
+            raise OSError(f"Start Spark in a UTF-8 locale to read {', '.join(names)} in {folder}")
+
+
+def file_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names that match the glob `pattern`, of the files directly in the folder `path` or of that one file."""
+    file_system, location = _locate(spark, path)
+    listed = file_system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in listed if status.isFile())
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also between file systems."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
 
 
-def takes_accents(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark can open files in `folder` whose names aren't ASCII. On a disk that depends on its locale."""
-    return mounted_path(spark, folder) is None or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to the new path `target` on the same file system."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"{source} couldn't be moved to {target}")
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

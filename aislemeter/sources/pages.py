@@ -91,10 +91,12 @@ _FIELD_TYPES = ", ".join(f"{name}: {LABELS_TYPE if name == 'product_labels' else
 TILE_TYPE = f"struct<{_FIELD_TYPES}>"
 
 
-def extract(pages: DataFrame, reader: Callable[..., tuple], columns: str, *arguments: str) -> DataFrame:
+def extract(
+    pages: DataFrame, reader: Callable[..., tuple], columns: str, *arguments: str, null_if_unreadable: bool = False
+) -> DataFrame:
     """Replace `html` by the `columns` (as DDL) that `reader(page, *arguments)` returns for each row.
 
-    Null HTML is an empty page, and so is one that can't be read, so that no page stops a job.
+    Null HTML is an empty page. No page stops a job: one that can't be read is empty too, or `null_if_unreadable`.
     """
     kept = [field for field in pages.schema if field.name != "html"]
     added = StructType.fromDDL(columns)
@@ -104,8 +106,8 @@ def extract(pages: DataFrame, reader: Callable[..., tuple], columns: str, *argum
         try:
             return reader(Page(str(markup.as_buffer() or b"", "utf-8", "replace")), *values)
         except ValueError as error:
-            log.warning("Taking an unreadable page for an empty one: %s", error)
-            return reader(Page(""), *values)
+            log.warning("A page is unreadable: %s", error)
+            return (None,) * len(added) if null_if_unreadable else reader(Page(""), *values)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,6 +142,7 @@ def extract_listings(pages: DataFrame, with_tiles: bool = True) -> DataFrame:
     """Replace the `html` of listing pages by `tile_count`, `announcement` and, if wanted, the raw `tiles`.
 
     The announcement is what a page says about its category's size: the counter's text or the last page number.
+    A page that can't be read has no tile_count.
     """
 
     def read(page: Page, shop: str) -> tuple:
@@ -148,7 +151,7 @@ def extract_listings(pages: DataFrame, with_tiles: bool = True) -> DataFrame:
         return (*outline, [tile_fields(page, tile, shop) for tile in tiles]) if with_tiles else outline
 
     columns = "tile_count bigint, announcement string" + (f", tiles array<{TILE_TYPE}>" if with_tiles else "")
-    return extract(pages, read, columns, "source")
+    return extract(pages, read, columns, "source", null_if_unreadable=True)
 
 
 def _read_product_page(page: Page) -> tuple:

@@ -2,45 +2,47 @@
 
 Two layouts are read: the scrapers' `<shop>/<yyyyMMdd>/<name>.csv`, and `shop=<shop>/day=<yyyyMMdd>/name=<name>/`,
 which is what Spark writes. There a large category can have several files, and a folder appears only once all of it
-is written. Its name is URL-encoded with '~' for '%', as a JVM without a UTF-8 locale can't open local files with
-accents in their names. In the scrapers' layout Spark skips such files, and those whose name starts with '_' or '.'.
+is written. Where a folder's name doesn't spell out its category, the table `_names` beside the shops says whose it is.
 """
 
 import logging
 import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
-from pathlib import Path
-from urllib.parse import quote_plus
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislemeter.functions.dates import format_compact_date, parse_compact_date
-from aislemeter.operators.frames import require_columns
-from aislemeter.session import batched_listing, shuffle_partitions
+from aislemeter.operators.frames import require_columns, stack
+from aislemeter.session import shuffle_partitions
 from aislemeter.shops import SHOP_B, SHOP_C, SHOPS, SNAPSHOT_COLUMNS
 from aislemeter.sources import files
+from aislemeter.sources.texts import (
+    decode_name,
+    digest_name,
+    encode_name,
+    fits_a_folder,
+    folder_name,
+    is_refused,
+    read_texts,
+    replacing_writer,
+    write_texts,
+)
 
 log = logging.getLogger(__name__)
 
 LOCATION = ("shop", "day", "name")
+SNAPSHOT = ("source", "snapshot_date", "category")
 # Quotes are doubled rather than escaped with a backslash, and values keep their outer white space.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# On a local disk Hadoop would put a hidden checksum beside every file, and refuse the file once someone edits it.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-_TEXT_COLUMNS = ("file_path", "source", "snapshot_date", "category", "content")
 _SHOP_PATTERN = "|".join(SHOPS)
 SCRAPER_PATH_PATTERN = rf"({_SHOP_PATTERN})/([0-9]{{8}})/([^/]+)\.csv\z"
 _SPARK_PATH_PATTERN = rf"shop=({_SHOP_PATTERN})/day=([0-9]{{8}})/name=([^/]+)/part-[^/]+\z"
+_NAMES_SCHEMA = "source string, snapshot_date date, category string, name string"
 # A file is read back as one value, so a large category is written as several.
 _MAX_RECORDS_PER_FILE = 50_000
-_UNREADABLE_NAME = re.compile("^[._]|:|[^ -~]")
-_MAX_NAME_BYTES = 200
-_SHORTENED_NAME_LENGTH = 40
 
 
 def locate(path: Column, pattern: str) -> dict[str, Column]:
@@ -60,93 +62,95 @@ def with_snapshot_key(located: DataFrame) -> DataFrame:
     )
 
 
-def _encode_name(name: Column) -> Column:
-    return F.replace(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
+def _listed_days(spark: SparkSession, folder: str) -> set[str]:
+    return {name.removeprefix("day=") for name in files.children(spark, f"{folder}/_names") if "=" in name}
 
 
-def _decode_name(encoded: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("~"), F.lit("%"))), encoded)
+def _listed_names(spark: SparkSession, folder: str, days: Iterable[str]) -> DataFrame:
+    """The entries of the `_names` table for the given days."""
+    paths = [f"{folder}/_names/day={day}" for day in sorted(_listed_days(spark, folder).intersection(days))]
+    names = spark.read.schema(_NAMES_SCHEMA).parquet(*paths)
+    return names if paths else names.limit(0)
 
 
-def snapshot_location(source: Column, snapshot_date: Column, category: Column) -> dict[str, Column]:
-    """The shop, day and name under which a category's snapshot is written.
+def _list_names(names: DataFrame, folder: str) -> None:
+    dated = names.select(*SNAPSHOT, "name", format_compact_date(F.col("snapshot_date")).alias("day"))
+    dated.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(f"{folder}/_names")
 
-    shop_b's names have underscores for spaces and shop_c's end in the day. A name that no file system would take, or
-    that two categories could share, is marked with a digest of the category.
+
+def _usual_name() -> Column:
+    """What a snapshot is called: shop_b's names have underscores for spaces, and shop_c's end in the day."""
+    source, category, day = F.col("source"), F.col("category"), format_compact_date(F.col("snapshot_date"))
+    stem = F.when(source == SHOP_B, F.replace(category, F.lit(" "), F.lit("_"))).otherwise(category)
+    return F.concat_ws("_", stem, F.when(source == SHOP_C, day))
+
+
+def _needs_listing() -> Column:
+    return (F.col("source") == SHOP_B) & _usual_name().contains("_") | ~fits_a_folder(_usual_name())
+
+
+def _compact(days: Iterable[date]) -> set[str]:
+    return {day.isoformat().replace("-", "") for day in days}
+
+
+def claim_names(snapshots: DataFrame, folder: str, days: Sequence[date]) -> None:
+    """List a folder name for those of the distinct `snapshots` of `days` that need one and have none yet.
+
+    A snapshot keeps its usual name unless that is too long or another category of the day has it, as with 'a b' and
+    'a_b'. Then it gets a digest. A name that is once listed stays with its category.
     """
-    day = format_compact_date(snapshot_date)
-    name = F.when(source == SHOP_B, F.replace(category, F.lit(" "), F.lit("_"))).otherwise(category)
-    unfit = ~F.length(_encode_name(category)).between(1, _MAX_NAME_BYTES)
-    shared = (source == SHOP_B) & category.contains("_")
-    stem = F.regexp_replace(name.substr(1, _SHORTENED_NAME_LENGTH), r"[^\w-]", "")
-    name = F.when(unfit | shared, F.concat_ws(".", stem, F.md5(category))).otherwise(name)
-    return {"shop": source, "day": day, "name": F.concat_ws("_", name, F.when(source == SHOP_C, day))}
+    listed = _listed_names(snapshots.sparkSession, folder, _compact(days))
+    new = snapshots.select(*SNAPSHOT).where(_needs_listing()).join(listed, list(SNAPSHOT), "left_anti")
+    usual, name, category = F.col("usual"), F.col("name"), F.col("category")
+    rivals = Window.partitionBy("source", "snapshot_date", usual).orderBy(name.isNull(), category != usual, category)
+    ranked = stack([listed, new]).withColumn("usual", _usual_name()).withColumn("place", F.row_number().over(rivals))
+    claimed = F.when((F.col("place") == 1) & fits_a_folder(usual), encode_name(usual)).otherwise(digest_name(category))
+    _list_names(ranked.where(name.isNull()).withColumn("name", claimed), folder)
 
 
-def _replacing_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = rows.write.partitionBy(*partition_by).options(**_NO_CHECKSUM_FILES)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def with_location(snapshots: DataFrame, folder: str, days: Sequence[date]) -> DataFrame:
+    """Add the shop, day and name of each row's snapshot. The name is null if it is yet to be claimed."""
+    named = snapshots.join(_listed_names(snapshots.sparkSession, folder, _compact(days)), list(SNAPSHOT), "left")
+    name = F.coalesce("name", F.when(~_needs_listing(), encode_name(_usual_name())))
+    day = format_compact_date(F.col("snapshot_date"))
+    return named.withColumns({"shop": F.col("source"), "day": day, "name": name})
 
 
 def write_snapshots(rows: DataFrame, shop: str, folder: str, part: Column, order: Sequence[str]) -> None:
     """Write one shop's rows as CSV, replacing only the days and categories among them.
 
-    `rows` need snapshot_date, category and the shop's snapshot columns. A category's rows are shared out among
-    tasks by `part` and sorted by `order`.
+    `rows` need their location and the shop's snapshot columns. A category's rows are shared out among tasks by `part`
+    and sorted by `order`.
     """
     header = SNAPSHOT_COLUMNS[shop]
-    require_columns(rows, ["snapshot_date", "category", *header.values()], f"The rows of {shop}")
-    located = rows.withColumns(snapshot_location(F.lit(shop), F.col("snapshot_date"), F.col("category")))
+    require_columns(rows, [*LOCATION, *header.values()], f"The rows of {shop}")
     arranged = (
-        located.withColumn("name", _encode_name(F.col("name")))
-        .repartition(shuffle_partitions(rows.sparkSession), *LOCATION, part)
+        rows.repartition(shuffle_partitions(rows.sparkSession), *LOCATION, part)
         .sortWithinPartitions(*LOCATION, *order)
         .select(*LOCATION, *[F.col(column).alias(title) for title, column in header.items()])
     )
-    _replacing_writer(arranged, LOCATION).options(**CSV_OPTIONS, maxRecordsPerFile=_MAX_RECORDS_PER_FILE).csv(folder)
-
-
-def write_snapshot_texts(texts: DataFrame, folder: str) -> None:
-    """Write each row's `content` as the whole snapshot of its shop, day and name."""
-    named = texts.select(*LOCATION, "content").withColumn("name", _encode_name(F.col("name")))
-    arranged = named.repartition(shuffle_partitions(texts.sparkSession), *LOCATION)
-    _replacing_writer(arranged, LOCATION).text(folder)
-
+    replacing_writer(arranged, LOCATION).options(**CSV_OPTIONS, maxRecordsPerFile=_MAX_RECORDS_PER_FILE).csv(folder)
 
-def _write_file(root: str, shop: str, day: str, name: str, content: bytes) -> None:
-    path = Path(root, shop, day, f"{name}.csv")
-    if _UNREADABLE_NAME.search(name):
-        encoded = quote_plus(name).replace("~", "%7E").replace("%", "~")
-        path = Path(root, f"shop={shop}", f"day={day}", f"name={encoded}", "part-0.csv")
-    path.parent.mkdir(parents=True, exist_ok=True)
-    draft = path.with_name(f".{uuid.uuid4().hex}")
-    draft.write_bytes(content)
-    draft.replace(path)
 
+def withdraw_snapshots(located: DataFrame, folder: str, archive: str) -> None:
+    """Move those of the `located` snapshots that exist in `folder` to `archive`, where they are kept for good."""
+    spark = located.sparkSession
+    paths = located.dropna(subset=["name"]).select(F.format_string("shop=%s/day=%s/name=%s", *LOCATION))
+    for (path,) in paths.toLocalIterator():
+        if files.exists(spark, f"{folder}/{path}"):
+            files.move(spark, f"{folder}/{path}", f"{archive}/{path}")
 
-def export_snapshot_texts(texts: DataFrame, folder: str) -> None:
-    """Like `write_snapshot_texts`, but in the scrapers' own layout if `folder` is a mount that executors share.
 
-    Spark's writers can't name a file, so there each task writes its files under a hidden name and renames them, which
-    is safe to repeat. Names that Spark couldn't read back still get a folder of their own.
-    """
-    root = files.mounted_path(texts.sparkSession, folder)
-    if root is None:
-        write_snapshot_texts(texts, folder)
-        return
-
-    def export(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.to_pylist():
-                _write_file(root, **text)
-            yield batch.select(["name"])
-
-    exported = texts.select(*LOCATION, F.col("content").cast("binary")).mapInArrow(export, "name string")
-    exported.write.format("noop").mode("append").save()
+def write_snapshot_texts(texts: DataFrame, folder: str) -> None:
+    """Write each row's `content` as a whole snapshot. The rows come from `with_snapshot_key`."""
+    name = F.col("name")
+    if not (unfit := texts.where(~fits_a_folder(name))).isEmpty():
+        _list_names(unfit.withColumn("name", folder_name(name)), folder)
+    write_texts(texts.withColumn("name", folder_name(name)), LOCATION, folder)
 
 
 def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: Sequence[date] | None) -> list[str]:
-    wanted = None if days is None else {f"{day:%Y%m%d}" for day in days}
+    wanted = None if days is None else _compact(days)
     return [
         f"{folder}/{shop}/{day}"
         for shop in files.children(spark, folder)
@@ -156,57 +160,55 @@ def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: S
     ]
 
 
+def _days_of(day_folders: Iterable[str]) -> set[str]:
+    return {re.split("[/=]", path)[-1] for path in day_folders}
+
+
 def is_read_day(spark: SparkSession, folder: str, days: Sequence[date] | None) -> Column:
     """Whether a row's snapshot_date is among `days` or, without those, has a folder, however empty its files."""
     if days is not None:
         return F.col("snapshot_date").isin(list(days))
-    present = {re.split("[/=]", path)[-1] for path in _day_folders(spark, folder, SHOPS, None)}
+    present = _days_of(_day_folders(spark, folder, SHOPS, None))
     return format_compact_date(F.col("snapshot_date")).isin(sorted(present))
 
 
-def _unescape(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    with batched_listing(spark):
-        texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    return texts.select(_unescape(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("content"))
-
-
 def read_snapshot_texts(
     spark: SparkSession, folder: str, days: Sequence[date] | None = None, shops: Sequence[str] = SHOPS
 ) -> DataFrame:
     """One row per snapshot file: file_path, source, snapshot_date, category and content.
 
-    Only the folders of the wanted shops and days are listed. Shops or days without files give no rows.
+    Only the folders of the wanted shops and days are listed. Shops or days without files give no rows. Hidden files,
+    whose names start with '.', aren't snapshots.
     """
-    if set(shops) & set(files.children(spark, folder)) and not files.takes_accents(spark, folder):
-        log.warning("Files in %s with accents in their names will be skipped. Start Spark in a UTF-8 locale.", folder)
+    day_folders, underscored = _day_folders(spark, folder, shops, days), []
+    if not day_folders and days != []:
+        log.warning("%s has no sub-folder for the wanted shops and days.", folder)
+    for day_folder in day_folders:
+        if day_folder.rpartition("/")[2].isdigit():
+            files.require_readable_names(spark, day_folder)
+            names = filter(is_refused, files.file_names(spark, day_folder, "_*.csv"))
+            underscored += [f"{day_folder}/{name}" for name in names]
     path = F.col("file_path")
     by_scraper, by_spark = locate(path, f"/{SCRAPER_PATH_PATTERN}"), locate(path, f"/{_SPARK_PATH_PATTERN}")
     # A path fits at most one layout, and the other gives empty parts.
-    location = {part: F.concat(by_scraper[part], _decode_name(by_spark[part])) for part in LOCATION}
-    texts = _read_whole_files(spark, _day_folders(spark, folder, shops, days)).withColumns(location)
-    return with_snapshot_key(texts).where(F.col("snapshot_date").isNotNull()).select(*_TEXT_COLUMNS)
-
+    location = {part: F.concat(by_scraper[part], decode_name(by_spark[part])) for part in LOCATION}
+    texts = read_texts(spark, day_folders + underscored).withColumns(location)
+    texts = with_snapshot_key(texts).where(F.col("snapshot_date").isNotNull()).withColumn("name", by_spark["name"])
 
-def read_loose_texts(spark: SparkSession, path: str, shop: str, day: date) -> DataFrame:
-    """Like `read_snapshot_texts`, for one CSV file or a folder of them whose path names neither shop nor day."""
-    name = F.regexp_extract("file_path", r"([^/]+)\.csv\z", 1)
-    location = {"shop": F.lit(shop), "day": F.lit(f"{day:%Y%m%d}"), "name": name}
-    texts = _read_whole_files(spark, [path]).where(name != "").withColumns(location)
-    return with_snapshot_key(texts).select(*_TEXT_COLUMNS)
+    listed = _listed_names(spark, folder, _days_of(day_folders)).distinct().withColumnRenamed("category", "listed")
+    return texts.join(listed, ["source", "snapshot_date", "name"], "left").select(
+        "file_path", "source", "snapshot_date", F.coalesce("listed", "category").alias("category"), "content"
+    )
 
 
 def write_daily_csv(rows: DataFrame, path: str, days: Sequence[date] | None) -> None:
     """Write a table with a snapshot_date as CSV, one folder per day, replacing the given `days` or else all."""
     spark = rows.sparkSession
     stored = {name.removeprefix("day=") for name in files.children(spark, path) if name.startswith("day=")}
-    covered = stored if days is None else stored & {f"{day:%Y%m%d}" for day in days}
+    covered = stored if days is None else stored & _compact(days)
     dated = rows.withColumn("day", format_compact_date(F.col("snapshot_date")))
-    _replacing_writer(dated, ["day"]).options(**CSV_OPTIONS).csv(path)
+    replacing_writer(dated, ["day"]).options(**CSV_OPTIONS).csv(path)
     if covered:
         # A covered day that has no rows any more gets a blank file in place of its old ones.
         blanks = spark.createDataFrame([(day, "") for day in covered], "day string, content string")
-        _replacing_writer(blanks.join(dated.select("day").distinct(), "day", "left_anti"), ["day"]).text(path)
+        replacing_writer(blanks.join(dated.select("day").distinct(), "day", "left_anti"), ["day"]).text(path)

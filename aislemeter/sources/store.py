@@ -4,19 +4,20 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislemeter.session import batched_listing
 from aislemeter.sources import files
+from aislemeter.sources.scratch import materialize
 
 # Takes the stored rows of the touched partitions and the incoming rows; returns what those partitions should hold.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class StoredTable:
-    """A plain `key=value` Parquet folder with a single writer. Partition values are shop names or dates.
+    """A plain `key=value` Parquet folder with a single writer. Partition values are shops, dates or buckets.
 
     Spark replaces partitions one after the other, so a stop in between could lose rows that exist nowhere else. A
     merge therefore keeps a backup of the partitions that it touches until it is done.
@@ -35,6 +36,21 @@ class StoredTable:
         """All stored rows, or those of the partitions that the rows of `touched_by` fall in."""
         return self._read([self.path] if touched_by is None else self._folders(self._partitions(touched_by)))
 
+    def current(self, like: DataFrame) -> DataFrame:
+        """For the table's writer: all stored rows, or before the first write no rows with the columns of `like`."""
+        self.recover()
+        return self.read() if self.exists() else like.limit(0)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` in new files. A stop may leave some of them, so readers must not mind their coming twice."""
+        self.recover()
+        self._writer(rows).mode("append").parquet(self.path)
+        self._declare(rows)
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all rows by what `reduce` leaves of them."""
+        self.merge(self.read().limit(0), lambda stored, _: reduce(stored), covering=F.lit(True))
+
     def replace(self, rows: DataFrame, covering: Column | None = None) -> None:
         """Replace the partitions that `rows` fall in. Other partitions that match `covering` are emptied."""
         self.recover()
@@ -59,15 +75,14 @@ class StoredTable:
         self.recover()
         if files.exists(self.spark, self._receipt(change)):
             return
-        covered = self._covered(covering)
-        touched = covered | self._partitions(batch)
+        touched = self._covered(covering) | self._partitions(batch)
         folders = self._folders(touched)
         stored = self._read(folders)
         with files.folder_until_done(self.spark, f"{self.path}/_backups/{change}") as backup:
             if folders:
                 stored.write.mode("append").parquet(backup)
             files.write_note(self.spark, f"{backup}/_touched", json.dumps(sorted(touched)))
-            self._write(combine(stored, batch), covered)
+            self._write(combine(stored, batch), touched)
             files.write_note(self.spark, self._receipt(change))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
@@ -78,6 +93,23 @@ class StoredTable:
 
         self.merge(batch, replaced, batch_id)
 
+    def exchange(self, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
+        """Take out the `old` rows of `current`, going by their `keys`, and put in `new` ones.
+
+        Only the partitions that hold one of either are written.
+        """
+
+        def exchanged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            kept = stored.join(changes.where(~F.col("_is_new")).select(*keys).distinct(), list(keys), "left_anti")
+            return changes.where("_is_new").drop("_is_new").unionByName(kept)
+
+        if not self.exists():
+            self.replace(new)
+            return
+        gone = old.select(*dict.fromkeys([*keys, *self.partition_by]), F.lit(False).alias("_is_new"))
+        changes = new.withColumn("_is_new", F.lit(True)).unionByName(gone, allowMissingColumns=True)
+        self.merge(materialize(changes, "changes"), exchanged)
+
     def recover(self) -> None:
         """Undo a merge that was interrupted. Every write starts with this; only the table's writer may call it."""
         for name in files.children(self.spark, f"{self.path}/_backups"):
@@ -106,11 +138,13 @@ class StoredTable:
         with batched_listing(self.spark):
             return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
+        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+
     def _write(self, rows: DataFrame, covered: set[str]) -> None:
         before = {folder: files.children(self.spark, folder) for folder in self._folders(covered)}
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # Every write names its files anew, so a covered partition with the same files got no rows.
         for folder, names in before.items():
             if files.children(self.spark, folder) == names:
@@ -120,7 +154,7 @@ class StoredTable:
         return set() if covering is None or not self.exists() else self._partitions(self.read().where(covering))
 
     def _partitions(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that `rows` fall in: at most one per shop and day."""
+        """The names of the partitions that `rows` fall in: at most one per shop or bucket and day."""
         name = F.concat_ws("/", *[F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in self.partition_by])
         return {partition for (partition,) in rows.select(*self.partition_by).distinct().select(name).collect()}
 

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.crawls import is_good_fetch, stored_fetches
-from aislemeter.analytics.tiles import kept_tiles, read_tiles, rejected_tiles
+from aislemeter.analytics.tiles import kept_tiles, read_tiles, rejected_tiles, unreadable_pages
 from aislemeter.functions.dates import epoch_seconds, seconds_between
 from aislemeter.jobs.ingest import rejects_table
-from aislemeter.operators.frames import latest_version, stack
-from aislemeter.operators.skew import salted_join
-from aislemeter.session import run_together
+from aislemeter.operators.frames import stack
+from aislemeter.operators.skew import latest_version, salted_join
 from aislemeter.shops import CATEGORY, PAGE
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.store import StoredTable
@@ -25,12 +24,13 @@ def _time_slot(seconds: int) -> Column:
 
 
 def page_products(listing_pages: DataFrame, output: str) -> StreamJob:
-    """Keep the products of every page's latest good fetch.
+    """Keep the products of every page's latest good fetch, and in quarantine the tiles that it had to reject.
 
     Each fetch also stores one row without a tile_no. That is how a page without products replaces an earlier one.
     """
     spark = listing_pages.sparkSession
     table = StoredTable(spark, f"{output}/page_products", ["source", "run_date"])
+    quarantine = rejects_table(spark, output)
     product = ["product_id", "product_name", "price"]
     version = ["fetched_at", "fetch_id"]
 
@@ -38,16 +38,16 @@ def page_products(listing_pages: DataFrame, output: str) -> StreamJob:
         return latest_version(stored.unionByName(new), PAGE, version, "tile_no")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = stored_fetches(batch)
+        fetches = stored_fetches(batch)
+        pages = fetches.where("is_good")
         tiles = read_tiles(pages)
         rows = stack([kept_tiles(tiles).select(*PAGE, *version, "tile_no", *product), pages.select(*PAGE, *version)])
-        run_together(
-            spark,
-            lambda: table.merge(materialize(rows, "products"), latest_fetches, batch_id),
-            lambda: rejects_table(spark, output).upsert(
-                materialize(rejected_tiles(tiles).distinct(), "rejects"), ["fetch_id"], batch_id
-            ),
-        )
+        table.merge(materialize(rows, "products"), latest_fetches, batch_id)
+
+        rejects = rejected_tiles(tiles).union(unreadable_pages(fetches))
+        old = quarantine.current(like=rejects).join(fetches, list(PAGE), "left_semi")
+        kept = stack([table.read(touched_by=fetches).where(F.col("tile_no").isNull()), unreadable_pages(fetches)])
+        quarantine.exchange(old, stack([rejects, old]).distinct().join(kept, [*PAGE, "fetch_id"], "left_semi"), PAGE)
 
     def result() -> DataFrame:
         return table.read().where(F.col("tile_no").isNotNull()).select(*PAGE, "tile_no", "fetch_id", *product)

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.cleaning import unified_price
-from aislemeter.analytics.observations import in_cents, precedence, valid_observations
+from aislemeter.analytics.observations import in_cents, standing, valid_observations
 from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
 from aislemeter.functions.dates import week_start
 from aislemeter.jobs.history import PriceHistory
-from aislemeter.operators.frames import first_per_key, latest_version, stack
+from aislemeter.jobs.stores import COMPACT_EVERY
+from aislemeter.operators.frames import stack
+from aislemeter.operators.skew import latest_version
 from aislemeter.session import run_together
 from aislemeter.shops import CATEGORY_DAY, PRODUCT, PRODUCT_DAY
 from aislemeter.sources.scratch import materialize
@@ -26,22 +28,30 @@ def _price_range() -> list[Column]:
 
 def _latest_observations(rows: DataFrame) -> DataFrame:
     """The winner of each product's latest day and its first_date. The result can compete again with later rows."""
-    latest = first_per_key(rows, PRODUCT, F.desc("price_date"), *precedence(_LATEST_DETAILS))
-    first_dates = rows.groupBy(*PRODUCT).agg(F.min("first_date").alias("first_date"))
-    return latest.drop("first_date").join(first_dates, list(PRODUCT))
+    latest = rows.groupBy("product_id", "source").agg(
+        F.min(standing(_LATEST_DETAILS)).alias("latest"), F.min("first_date").alias("first_date")
+    )
+    winner = [f"latest.{name}" for name in ("price_date", *_LATEST_DETAILS, "price", "loaded_at")]
+    return latest.select(*PRODUCT, *winner, "first_date")
 
 
-def latest_prices(shop_rows: ShopRows, output: str) -> StreamJob:
-    """Keep every product's latest price. A late row may move its first_date but never displaces a newer day."""
+def latest_prices(shop_rows: ShopRows, output: str, compact_every: int = COMPACT_EVERY) -> StreamJob:
+    """Keep every product's latest price. A late row may move its first_date but never displaces a newer day.
+
+    A batch appends one row for each of its products, and the rows of a product compete when the table is read. So a
+    repeated batch does no harm. After every `compact_every` batches, only the winners are kept.
+    """
     stream = valid_observations(shop_rows).drop("brand", "promotion").withColumn("first_date", F.col("price_date"))
     table = StoredTable(stream.sparkSession, f"{output}/latest_prices", ["source"])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = materialize(_latest_observations(batch), "batch")
-        table.merge(latest, lambda stored, new: _latest_observations(stored.unionByName(new)), batch_id)
+        table.append(_latest_observations(batch))
+        if (batch_id + 1) % compact_every == 0:
+            table.compact(_latest_observations)
 
     def result() -> DataFrame:
-        return in_cents(table.read()).select(*PRODUCT_DAY, *_LATEST_DETAILS, "cents", "first_date")
+        latest = in_cents(_latest_observations(table.read()))
+        return latest.select(*PRODUCT_DAY, *_LATEST_DETAILS, "cents", "first_date")
 
     return StreamJob(stream, output, add_batch, result)
 
@@ -51,12 +61,13 @@ def price_drop_alerts(shop_rows: ShopRows, output: str, min_drop_percent: int =
     stream = valid_observations(shop_rows).select(*PRODUCT_DAY, "price", "loaded_at")
     history = PriceHistory(stream.sparkSession, output, tracked=())
     alerts = StoredTable(stream.sparkSession, f"{output}/price_drop_alerts", ["week"])
-    is_drop = 100 * F.col("cents") <= (100 - min_drop_percent) * F.col("previous_cents")
+    day, is_drop = F.col("price_date"), 100 * F.col("cents") <= (100 - min_drop_percent) * F.col("previous_cents")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        first_week = week_start(F.lit(history.add(batch, batch_id)).cast("date"))
-        drops = history.changes_since(first_week).where(is_drop).withColumn("week", week_start(F.col("price_date")))
-        alerts.replace(drops, covering=F.col("week") >= first_week)
+        revision = history.add(batch, batch_id)
+        drops = history.changes(revision).where(is_drop).withColumn("week", week_start(day))
+        recent = alerts.current(like=drops).where(F.col("week") >= week_start(revision.earliest))
+        alerts.exchange(revision.touched(recent, day), drops, PRODUCT_DAY)
 
     return StreamJob(stream, output, add_batch, lambda: alerts.read().drop("week"))
 

@@ -1,4 +1,4 @@
-"""Product pages, label lists and the least-squares price index."""
+"""Product pages, label lists, the catalogue export and the least-squares estimates."""
 
 import ast
 import math
@@ -140,3 +140,47 @@ def fixed_effects_price_index(data_dir):
         for day, level in zip(days, _day_levels(rows, days)):
             index = {"price_date": day, "product_count": len(by_day[day,]), "price_index": level}
             yield pick(rows[0], "source", "category") | index
+
+
+def _label_sets(data_dir):
+    labels = grouped(product_labels(data_dir), "product_id")
+    return {product_id: {row["alt"] for row in rows} - {None} for (product_id,), rows in labels.items()}
+
+
+def product_catalog_export(data_dir):
+    links = grouped(sql_rows("product_links", data_dir), "source", "product_id", "is_current")
+    fetched_at = {page["detail_id"]: page["fetched_at"] for page in table_rows(data_dir, "product_pages")}
+    pages = sorted(item_details(data_dir), key=lambda page: (fetched_at[page["detail_id"]], page["detail_id"]))
+    nutrients = {("shop_a", page["product_id"]): page["nutrients"] for page in pages if page["nutrients"]}
+    labels = {("shop_c", product_id): sorted(own) for product_id, own in _label_sets(data_dir).items()}
+    for key, rows in grouped(sql_rows("daily_prices", data_dir), "source", "product_id").items():
+        rows.sort(key=lambda row: row["price_date"])
+        changes = rows[:1] + [row for before, row in pairwise(rows) if row["cents"] != before["cents"]]
+        yield {
+            **pick(rows[-1], "source", "product_id"),
+            "last_date": rows[-1]["price_date"],
+            **pick(rows[-1], "product_name", "category", "brand", "cents"),
+            "url": next((link["url"] for link in links[*key, True]), None),
+            "labels": labels.get(key, []),
+            "nutrients": nutrients.get(key, []),
+            "price_history": [pick(row, "price_date", "cents") for row in changes],
+        }
+
+
+def label_price_premium(data_dir):
+    """Fit one dummy per shelf and per label. A label is identified if the fit's projection leaves it alone."""
+    key, labels = ("source", "product_id", "price_date"), _label_sets(data_dir)
+    sizes = grouped(sql_rows("whole_pack_unit_prices", data_dir), *key)
+    rows = [row | sizes[own][0] for own, (row,) in grouped(sql_rows("daily_prices", data_dir), *key).items()]
+    rows = [row for row in rows if row["source"] == "shop_c" and row["promotion"] is None and row["amount"]]
+    carried = [labels.get(row["product_id"], set()) for row in rows]
+    names, shelves = sorted(set().union(*carried)), list(grouped(rows, "category", "unit"))
+    dummies = [own | {(row["category"], row["unit"])} for row, own in zip(rows, carried)]
+    design = np.array([[column in own for column in names + shelves] for own in dummies], float)
+    design = np.column_stack([design, np.log([row["amount"] for row in rows])])
+    inverse = np.linalg.pinv(design, 1e-10)
+    effects, projection = inverse @ np.log([row["cents"] for row in rows]), inverse @ design
+    for place, name in enumerate(names):
+        products = [row["product_id"] for row, own in zip(rows, carried) if name in own]
+        factor = math.exp(effects[place]) if math.isclose(projection[place, place], 1) else None
+        yield {"label": name, "product_count": len(set(products)), "row_count": len(products), "price_factor": factor}

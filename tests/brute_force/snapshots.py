@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 import statistics
 from functools import cache
 
@@ -15,20 +16,20 @@ from tests.support import sql_rows, table_rows
 _END = "<end of file>"
 
 
+def _parsed(content):
+    # An unclosed quote swallows the end mark.
+    text = content.removeprefix("\ufeff") + "\n" + _END
+    *closed, last = filter(None, csv.reader(io.StringIO(text, newline="")))
+    header, *records = closed or [[]]
+    good = [dict(reversed(list(zip(header, record)))) for record in records if len(record) == len(header)]
+    return {"header": header, "good": good, "bad": len(records) - len(good) + (last != [_END])}
+
+
 @cache
 def _files(data_dir):
-    writes, files = {row["file_id"]: row for row in table_rows(data_dir, "snapshot_files")}, []
-    for entry in sql_rows("snapshot_file_index", data_dir):
-        if entry["status"] == "current":
-            write = writes[entry["file_id"]]
-            # An unclosed quote swallows the end mark.
-            text = write["content"].removeprefix("\ufeff") + "\n" + _END
-            *closed, last = filter(None, csv.reader(io.StringIO(text, newline="")))
-            header, *records = closed or [[]]
-            good = [dict(reversed(list(zip(header, record)))) for record in records if len(record) == len(header)]
-            bad = len(records) - len(good) + (last != [_END])
-            files.append(write | entry | {"header": header, "good": good, "bad": bad})
-    return files
+    writes = {row["file_id"]: row for row in table_rows(data_dir, "snapshot_files")}
+    current = [writes[row["file_id"]] | row for row in sql_rows("snapshot_file_index", data_dir)]
+    return [write | _parsed(write["content"]) for write in current if write["status"] == "current"]
 
 
 def _records(file):
@@ -76,6 +77,20 @@ def compute_price_per_unit(data_dir):
         yield pick(record, "source", "snapshot_date") | standard_pack(name) | priced
 
 
+def flat_folder_price_per_unit(data_dir):
+    for (path,), writes in grouped(table_rows(data_dir, "snapshot_files"), "file_path").items():
+        file_name = path.rpartition("/")[2]
+        if not file_name.endswith(".csv") or file_name.startswith(".") or file_name == "processed_all_products.csv":
+            continue
+        latest = max(writes, key=lambda write: (write["written_at"], write["file_id"]))
+        for record in _parsed(latest["content"])["good"]:
+            name = record.get("product_name", record.get("Product Name"))
+            text = record.get("product_price", record.get("Price"))
+            if name is not None and text is not None:
+                priced = {"product_price": price(text), "price_per_unit": per_unit(price(text), name)}
+                yield {"file_path": path} | standard_pack(name) | {"product_name": name or None} | priced
+
+
 def snapshot_schema_check(data_dir):
     for file in _files(data_dir):
         header, schema = file["header"], list(SNAPSHOT_COLUMNS[file["source"]])
@@ -127,11 +142,16 @@ def snapshot_null_profile(data_dir):
 
 def combined_daily_prices(data_dir):
     rows = [row | {"origin": "rows"} for row in sql_rows("observations", data_dir)]
+    for tile in kept_tiles(data_dir):
+        rows.append(tile | {"origin": "pages", "price_date": tile["run_date"], "loaded_at": tile["fetched_at"]})
+    known = sorted(grouped(rows, "source", "category"))
     for file in _files(data_dir):
         stamps = {"origin": "files", "price_date": file["snapshot_date"], "loaded_at": file["written_at"]}
+        own = [name for shop, name in known if shop == file["source"]]
+        names = [name for name in own if re.sub("[ /]", "_", name) == file["category"]]
+        if names and file["category"] not in names:
+            stamps["category"] = names[0]
         rows += [record | stamps | {"price": price(record["price_text"])} for record in _records(file)]
-    for tile in kept_tiles(data_dir):
-        rows.append(tile | {"origin": "pages", "price_date": tile["run_date"], "loaded_at": tile["fetched_at"]})
 
     def tie_break(row):
         return row["price"], row["category"], row["product_name"] is None, row["product_name"], row["origin"]

@@ -43,3 +43,15 @@ def test_a_stream_catches_up_and_stops(tmp_path, capsys):
     pq.write_table(lines, tmp_path / "log_lines.parquet/0.parquet")
     main(["stream", "provider-health", "--data", str(tmp_path), "--output", str(tmp_path / "output")])
     assert "2026-03-02 02:00:00" in capsys.readouterr().out
+
+
+def test_one_file_is_priced(tmp_path, capsys):
+    (tmp_path / "lista.csv").write_text("Product Name,Price\nArroz 500 g,2\n")
+    main(["price-files", "--files", str(tmp_path / "lista.csv"), "--output", str(tmp_path)])
+    assert "0.004" in capsys.readouterr().out
+
+
+def test_stored_observations_become_a_days_report(data_dirs, tmp_path):
+    main(["store-observations", "--data", data_dirs["sf0.001"], "--output", str(tmp_path)])
+    main(["price-report", "--store", str(tmp_path), "--first", "2025-12-01", "--output", str(tmp_path)])
+    assert [path.name for path in tmp_path.glob("price_report/price_date=*")] == ["price_date=2025-12-01"]

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislemeter.analytics import cleaning
+from aislemeter.analytics.crawls import stored_fetches
 from aislemeter.jobs import ingest as ingest_job
 from aislemeter.jobs.daily_run import daily_run
 from aislemeter.jobs.ingest import IngestError, ingest, ingest_shop, outcomes_table, rejects_table
+from aislemeter.jobs.snapshots import read_snapshots
 from aislemeter.shops import SNAPSHOT_COLUMNS
+from aislemeter.sources.pages import TILE_FIELDS
 from aislemeter.sources.snapshots import write_snapshots
 from tests.builders import calendar_day, category, counter, fetch, tile_a, tile_b, tile_c
 from tests.support import assert_same_rows, frame, rows_of
@@ -116,10 +119,71 @@ def test_late_pages_replace_only_their_own_crawls(spark, run, unbroken, tmp_path
     emptied = fetch("shop_b", "roupa seleta", 1, seconds=99)
     run(tmp_path, [*PAGES, shorter, emptied])
     changed = {location: rows for location, rows in snapshots(tmp_path).items() if rows != unbroken[1][location]}
-    assert {location[0]: len(records) for location, records in changed.items()} == {"shop_a": 1, "shop_b": 0}
+    assert {location[0]: len(records) for location, records in changed.items()} == {"shop_a": 1}
+    assert unbroken[1].keys() - snapshots(tmp_path).keys() == {("shop_b", "20260302", "roupa_seleta")}
+    assert len(files_of(tmp_path, "withdrawn")) == 1
     assert rejects_table(spark, str(tmp_path)).read().isEmpty()
 
 
+def test_a_late_page_has_only_its_own_crawl_parsed(run, tmp_path, monkeypatch):
+    def noting_pages(pages):
+        parsed.extend(pages.select("source", "category").collect())
+        return stored_fetches(pages)
+
+    run(tmp_path)
+    parsed = []
+    monkeypatch.setattr(ingest_job, "stored_fetches", noting_pages)
+    run(tmp_path, [*PAGES, fetch("shop_a", "vazia", 1, counter(1), tile_a("9"), seconds=99)])
+    assert parsed == [("shop_a", "vazia")] * 2
+
+
+def shop_b_pages(spark, *categories, empty=()):
+    pages = [fetch("shop_b", name, 1, tile_b("x", name=name)) for name in categories]
+    return frame(spark, "listing_pages", pages + [fetch("shop_b", name, 1, seconds=99) for name in empty])
+
+
+def read_back(spark, output):
+    """The categories of the snapshots from `shop_b_pages`, each of which must hold its own product."""
+    records = read_snapshots(spark, str(output / "snapshots")).collect()
+    assert all(record.category == record.product_name for record in records)
+    return sorted(record.category for record in records)
+
+
+def test_a_failing_category_spares_the_others_of_its_shop(spark, tmp_path, monkeypatch):
+    def fail_within_one(rows, *arguments, **options):
+        name = F.when(F.col("category") == "má", F.raise_error("bad sector")).otherwise(F.col("product_name"))
+        write_snapshots(rows.withColumn("product_name", name), *arguments, **options)
+
+    monkeypatch.setattr(ingest_job, "write_snapshots", fail_within_one)
+    with pytest.raises(IngestError, match="for shop_b/má$"):
+        ingest_shop(shop_b_pages(spark, "boa", "má", "outra"), "shop_b", str(tmp_path))
+    assert read_back(spark, tmp_path) == ["boa", "outra"]
+    recorded = outcomes_table(spark, str(tmp_path)).read().select("category", "status")
+    assert dict(recorded.collect()) == {"boa": "saved", "má": "failed", "outra": "saved"}
+
+
+def test_names_change_only_where_they_must_and_always_read_back(spark, tmp_path):
+    first = ["a b", "c d", "c_d", "frutos_secos", "pão_de_ló", "ç" * 200]
+    ingest_shop(shop_b_pages(spark, *first), "shop_b", str(tmp_path))
+    assert {"a_b", "c_d", "frutos_secos", "pão_de_ló"} < {name for _, _, name in snapshots(tmp_path)}
+    assert read_back(spark, tmp_path) == first
+
+    ingest_shop(shop_b_pages(spark, "a_b", "c d", empty=["c_d", "frutos secos"]), "shop_b", str(tmp_path))
+    assert read_back(spark, tmp_path) == sorted({*first, "a_b"} - {"c_d"})
+    assert len(snapshots(tmp_path)) == 6
+
+
+def test_an_unreadable_page_is_quarantined_and_spares_the_others(spark, tmp_path, monkeypatch):
+    def choke(page, tile):
+        return str(1 / float(page.text(tile)[0]))
+
+    monkeypatch.setitem(TILE_FIELDS["shop_b"], "product_rating", choke)
+    ingest_shop(shop_b_pages(spark, "1", "ilegível"), "shop_b", str(tmp_path))
+    assert read_back(spark, tmp_path) == ["1"]
+    rejects = rejects_table(spark, str(tmp_path)).read().select("category", "tile_no", "failed_field")
+    assert rejects.collect() == [("ilegível", 0, "html")]
+
+
 def test_one_shop_rerun_for_a_day_keeps_its_other_days(spark, tmp_path):
     pages = frame(spark, "listing_pages", PAGES)
     ingest_shop(pages, "shop_a", str(tmp_path))
@@ -137,8 +201,8 @@ def test_the_daily_run_goes_on_from_its_last_finished_stage(spark, tmp_path, mon
     def stop(*_):
         raise KeyboardInterrupt
 
-    def run_all(pages):
-        inputs = frame(spark, "listing_pages", pages), frame(spark, "crawl_categories", CATEGORIES)
+    def run_all(pages, categories=CATEGORIES):
+        inputs = frame(spark, "listing_pages", pages), frame(spark, "crawl_categories", categories)
         return {(row.source, row.run_date.day): row.row_count for row in daily_run(*inputs, str(tmp_path)).collect()}
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -151,5 +215,8 @@ def test_the_daily_run_goes_on_from_its_last_finished_stage(spark, tmp_path, mon
     assert files_of(tmp_path, "snapshots") + files_of(tmp_path, "unified_prices") == finished
     assert files_of(tmp_path, "prices_per_unit")
 
-    late = fetch("shop_c", "saúde/acne/", 1, tile_c("2"), day=1)
-    assert run_all([*PAGES, late]) == {**expected, ("shop_c", 3): 1}
+    first_day = files_of(tmp_path, "*/day=20260302")
+    late = [fetch("shop_c", name, 1, tile_c("2"), day=1) for name in ("saúde/acne/", "nova")]
+    assert run_all(PAGES + late, [*CATEGORIES, category("shop_c", "nova")]) == {**expected, ("shop_c", 3): 2}
+    assert run_all(PAGES + late) == {**expected, ("shop_c", 3): 1}
+    assert first_day and files_of(tmp_path, "*/day=20260302") == first_day

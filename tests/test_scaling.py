@@ -60,6 +60,15 @@ def test_text_rules_stay_in_the_jvm(plan_of, name):
     assert not re.search("Python|Arrow|Pandas", plan_of(name))
 
 
+def test_markup_drift_shuffles_no_raw_tiles(plan_of):
+    assert not re.search(r"\) Exchange\nInput .*\btiles#", plan_of("markup_drift"))
+
+
+def test_the_price_summary_is_taken_from_stored_counts_alone(spark, data_dirs):
+    summary = all_queries()["price_summary"](spark, data_dirs["sf0.001"])
+    assert all("value-counts" in path for path in summary.inputFiles())
+
+
 def test_a_huge_file_is_read_to_its_end(spark):
     content = "product_id,product_name\n" + '1,"Leite, 1 l"\n' * 300_000
     writes = frame(spark, "snapshot_files", [file_write("data/raw/shop_b/20260302/tudo.csv", content)])

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from aislemeter.analytics.snapshots import current_records, read_records
+from aislemeter.analytics.snapshots import current_records
 from aislemeter.jobs.snapshots import (
     compute_prices_per_unit,
     load_snapshots,
@@ -14,10 +14,11 @@ from aislemeter.jobs.snapshots import (
     restore_folder,
     unify_prices,
 )
+from aislemeter.shops import SHOPS
 from aislemeter.sources import files
-from aislemeter.sources.snapshots import read_loose_texts
 from aislemeter.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of
+from tests.builders import file_write
+from tests.support import assert_same_rows, frame, rows_of
 
 FILES = {
     "shop_b/20260302/leite + ovos 50%.csv": 'product_name,product_price\nLeite 1 l,"0,90€ / UN"\ncurto\n',
@@ -61,22 +62,25 @@ def test_loading_a_day_again_replaces_it(spark, folder, tmp_path):
     assert load() == []
 
 
-@pytest.mark.parametrize("path", ["shop_c/antigo", "shop_c/antigo/x.csv"])
-def test_files_outside_the_layout_are_read_for_a_given_shop_and_day(spark, folder, path):
-    (record,) = read_records(read_loose_texts(spark, str(folder / path), "shop_c", date(2020, 1, 1))).collect()
-    assert (record.snapshot_date, record.category, record.product_name) == (date(2020, 1, 1), "x", "Ignorado")
+def test_a_name_that_starts_with_an_underscore_is_read(spark, folder):
+    (folder / "shop_b/20260303/_promo.csv").write_text("product_name\nSopa\n")
+    records = read_snapshots(spark, str(folder)).where("product_name = 'Sopa'")
+    assert records.select("snapshot_date", "category").collect() == [(date(2026, 3, 3), "_promo")]
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_a_restored_folder_holds_the_current_records(spark, data_dirs, tmp_path, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
-    writes = read_table(spark, data_dirs["odd"], "snapshot_files")
+def test_files_that_the_locale_hides_are_refused_by_name(spark, folder, monkeypatch):
+    monkeypatch.setattr(files, "_takes_accents", lambda _: False)
+    with pytest.raises(OSError, match="água_20260303.csv"):
+        read_snapshots(spark, str(folder))
+
+
+def test_a_restored_folder_holds_the_current_records(spark, data_dirs, tmp_path):
+    long_names = [file_write(f"data/raw/{shop}/20260302/{'ç' * 45}.csv", "product_name\nSopa\r") for shop in SHOPS]
+    writes = read_table(spark, data_dirs["odd"], "snapshot_files").union(frame(spark, "snapshot_files", long_names))
     for _ in range(2):
         restore_folder(writes, tmp_path.as_uri())
     restored = read_snapshots(spark, str(tmp_path)).drop("file_path")
     assert_same_rows(restored, rows_of(current_records(writes).select(*restored.columns)))
-    assert (tmp_path / "shop_a/20260308/despensa.csv").exists() == is_mounted
 
 
 def test_a_missing_folder_gives_no_rows(spark, tmp_path):

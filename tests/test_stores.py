@@ -8,7 +8,7 @@ from aislemeter.jobs.history import PriceHistory
 from aislemeter.jobs.logs import parse_logs
 from aislemeter.jobs.stores import Catalog, PageArchive, SnapshotStore
 from aislemeter.sources.tables import read_shop_rows, read_table
-from tests.builders import calendar_day, shop_row
+from tests.builders import calendar_day, fetch, shop_row
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, table_rows
 
 
@@ -25,7 +25,7 @@ def test_page_archive(spark, data_dirs, tmp_path):
     landed = {row["fetch_id"]: row for row in table_rows(data_dirs["odd"], "listing_pages")}
     failed = [row for row in sql_rows("judged_fetches", data_dirs["odd"]) if not row["is_good"]]
     latest = sql_rows("page_archive", data_dirs["odd"])
-    assert_same_rows(archive.pages.read(), [landed[row["fetch_id"]] for row in latest])
+    assert_same_rows(archive.read(), [landed[row["fetch_id"]] for row in latest])
     assert_same_rows(archive.failures.read(), [landed[row["fetch_id"]] for row in failed])
 
 
@@ -55,7 +55,7 @@ def test_a_correction_rejoins_versions_and_leaves_older_weeks_unwritten(spark, t
 
     history = PriceHistory(spark, str(tmp_path))
     add({0: 3.0, 1: 2.0, 20: 2.0, 21: 9.0, 30: 2.0})
-    first_week = sorted(tmp_path.glob("price_history/end_week=2026-03-02/part-*"))
+    first_week = sorted(tmp_path.glob("price_history/end_week=2026-03-02/*/part-*"))
     add({21: 2.0, 40: 1.0}, late=15)
 
     versions = history.read().select("version_no", "cents", "days_seen", "valid_to").collect()
@@ -64,15 +64,54 @@ def test_a_correction_rejoins_versions_and_leaves_older_weeks_unwritten(spark, t
 
 
 def test_repeating_a_catalog_upsert_leaves_dates_and_prices(spark, data_dirs, tmp_path):
-    catalog = Catalog(spark, str(tmp_path))
+    catalog = Catalog(spark, str(tmp_path), compact_every=2)
     catalog.start_from(daily_prices(read_shop_rows(spark, data_dirs["odd"]), details=()))
     tiles = kept_tiles(accepted_tiles(read_table(spark, data_dirs["odd"], "listing_pages")))
 
     catalog.upsert(tiles)
-    first = rows_of(catalog.products.read().drop("action", "previous_cents"))
+    first = rows_of(catalog.read().drop("action", "previous_cents"))
     catalog.upsert(tiles)
-    assert_same_rows(catalog.products.read().drop("action", "previous_cents"), first)
-    assert {row.action for row in catalog.products.read().collect()} == {"kept", "confirmed"}
+    assert_same_rows(catalog.read().drop("action", "previous_cents"), first)
+    assert {row.action for row in catalog.read().collect()} == {"kept", "confirmed"}
+
+
+def untouched_share(folder, change):
+    """The share of the data files in `folder` that are still there after `change`."""
+    before = set(folder.rglob("part-*.parquet"))
+    change()
+    return sum(path.exists() for path in before) / len(before)
+
+
+def test_a_late_row_leaves_most_of_the_history_untouched(spark, tmp_path):
+    def add(rows):
+        history.add(valid_observations({"shop_a": frame(spark, "shop_a_rows", rows)}))
+
+    history = PriceHistory(spark, str(tmp_path))
+    add([shop_row("shop_a", str(product), day, 1.0 + day) for product in range(30) for day in range(0, 28, 7)])
+    assert untouched_share(tmp_path / "price_history", lambda: add([shop_row("shop_a", "1", 0, 8.0, late=40)])) >= 0.75
+    assert history.read().count() == 30 * 4 - 1
+
+
+def test_a_refetched_page_is_archived_without_rewriting_the_others(spark, tmp_path):
+    def add(page_numbers, seconds):
+        pages = [fetch("shop_a", "x", number, seconds=seconds) for number in page_numbers]
+        archive.add(frame(spark, "listing_pages", pages))
+
+    archive = PageArchive(spark, str(tmp_path))
+    add(range(1, 9), 0)
+    assert untouched_share(tmp_path, lambda: add([1], 1)) == 1
+    assert sorted(page.fetched_at.second for page in archive.read().collect()) == [0] * 7 + [1]
+    add([2, 3], 2)
+    assert archive.pages.read().count() == archive.read().count() == 8
+
+
+def test_an_upsert_of_one_product_leaves_the_catalogue_untouched(spark, data_dirs, tmp_path):
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.start_from(daily_prices(read_shop_rows(spark, data_dirs["odd"]), details=()))
+    columns = ["source", "product_id", "run_date", "price"]
+    tile = spark.createDataFrame([("shop_a", "novo", calendar_day(), 1.0)], columns)
+    assert untouched_share(tmp_path, lambda: catalog.upsert(tile)) == 1
+    assert catalog.read().where("action != 'kept'").select("product_id", "action").collect() == [("novo", "inserted")]
 
 
 def test_log_lines_before_the_first_record_are_quarantined(spark, data_dirs, tmp_path):

@@ -10,11 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aislemeter.cli import STREAMS
+from aislemeter.jobs.ingest import rejects_table
 from aislemeter.shops import SHOPS
 from aislemeter.sources.tables import table_path
+from aislemeter.streaming.fetches import page_products
 from aislemeter.streaming.job import replay_table, watch_table
+from aislemeter.streaming.prices import latest_prices
 from tests.brute_force import expected_rows
-from tests.support import arrow_table, assert_same_rows, table_rows
+from tests.builders import calendar_day, fetch, shop_row, tile_b
+from tests.support import arrow_table, assert_same_rows, frame, table_rows
 
 QUERY_OF = {
     "page-products": "stream_page_ingest",
@@ -59,10 +63,14 @@ def run_with_a_stop(spark, name, data_dir, folder):
 
 
 @pytest.fixture(scope="module")
-def resumed(spark, data_dirs, tmp_path_factory):
+def folders(tmp_path_factory):
+    return {name: str(tmp_path_factory.mktemp(name)) for name in STREAMS}
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, data_dirs, folders):
     """Each job's final result. The jobs mostly wait, so several run at once."""
     pool = ThreadPoolExecutor(3)
-    folders = {name: str(tmp_path_factory.mktemp(name)) for name in STREAMS}
     yield {name: pool.submit(run_with_a_stop, spark, name, data_dirs["odd"], folders[name]) for name in STREAMS}
     pool.shutdown(cancel_futures=True)
 
@@ -73,6 +81,40 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(resumed, data_dir
     assert_same_rows(resumed[name].result().select(*expected[0]), expected)
 
 
+def test_broken_records_of_a_stream_are_quarantined_once(spark, resumed, data_dirs, folders):
+    resumed["snapshot-prices"].result()
+    quarantined = spark.read.parquet(f"{folders['snapshot-prices']}/output/bad_records").groupBy("file_id").count()
+    checked = expected_rows("snapshot_schema_check", data_dirs["odd"])
+    expected = {(file["file_id"], file["bad_records"]) for file in checked if file["bad_records"]}
+    assert expected and expected <= set(quarantined.collect())
+
+
+def test_only_the_rejects_of_a_pages_latest_fetch_stay_in_quarantine(spark, tmp_path):
+    broken, whole = tile_b("x", url="sem-barra"), tile_b("x")
+    batches = [
+        [fetch("shop_b", "a", 1, broken, seconds=5), fetch("shop_b", "b", 1, whole, broken, seconds=5)],
+        [fetch("shop_b", "a", 1, whole, seconds=9), fetch("shop_b", "b", 1, broken, seconds=1)],
+    ]
+    job = page_products(frame(spark, "listing_pages", []), str(tmp_path))
+    for batch_id, pages in enumerate(batches):
+        job.add_batch(frame(spark, "listing_pages", pages), batch_id)
+    assert rejects_table(spark, str(tmp_path)).read().select("category", "tile_no").collect() == [("b", 2)]
+
+
+def test_latest_prices_are_appended_and_now_and_then_compacted(spark, tmp_path):
+    def add(batch_id, *rows):
+        job = latest_prices({"shop_a": frame(spark, "shop_a_rows", rows)}, str(tmp_path), compact_every=3)
+        job.add_batch(job.stream, batch_id)
+        return sorted(job.result().select("product_id", "cents", "first_date").collect())
+
+    add(0, shop_row("shop_a", "1", 5, 1.0), shop_row("shop_a", "2", 5, 2.0))
+    written = list(tmp_path.rglob("part-*.parquet"))
+    assert add(1, shop_row("shop_a", "1", 0, 9.0, late=9)) == [("1", 100, calendar_day(0)), ("2", 200, calendar_day(5))]
+    assert all(path.exists() for path in written)
+    assert add(2, shop_row("shop_a", "2", 6, 3.0)) == [("1", 100, calendar_day(0)), ("2", 300, calendar_day(5))]
+    assert spark.read.parquet(str(tmp_path / "latest_prices")).count() == 2
+
+
 def test_a_table_is_replayed_whole_in_several_batches(spark, data_dirs, tmp_path):
     batches = []
     writer = replay_table(spark, data_dirs["sf0.01"], "listing_pages").select("fetch_id").writeStream
