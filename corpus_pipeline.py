@@ -10,7 +10,7 @@ from aislemeter.llm import decontamination, language, mixing, sharding, simhash
 from aislemeter.llm.columns import is_held_out
 from aislemeter.llm.queries import MAX_EPOCHS, MIX_BUDGET, SHARDS, WEIGHT_CYCLE
 from aislemeter.llm.tables import read_table
-from aislemeter.sources.scratch import materialize
+from aislemeter.sources.scratch import scratch_folder, scratch_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +48,18 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, sf_dir: str, stage_count: int) -> DataFrame:
+    """The stored result of the first stages. What a stage read is freed as soon as its own result is written."""
+    if stage_count == 0:
+        return read_table(spark, sf_dir, "documents")
+    name, stage = STAGES[stage_count - 1]
+    folder = scratch_folder(spark, name)
+    with scratch_step(spark):
+        result = stage(spark, _after(spark, sf_dir, stage_count - 1), sf_dir)
+        result.write.mode("append").parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each one's result is written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return _after(spark, sf_dir, len(STAGES))
