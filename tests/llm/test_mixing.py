@@ -74,7 +74,8 @@ def test_an_empty_table(spark):
 
 def test_the_sample(spark, data_dirs):
     mixed = {row.doc_id: row for row in source_mix(spark, data_dirs["sf0.01"]).collect()}
-    sources = {source: own for (source,), own in grouped(table_rows(data_dirs["sf0.01"], "documents"), "source").items()}
+    sample = table_rows(data_dirs["sf0.01"], "documents")
+    sources = {source: own for (source,), own in grouped(sample, "source").items()}
     sizes = {source: sum(len(row["text"].encode().split()) for row in own) for source, own in sources.items()}
     for source, target in shared_out(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))), 1.5, 2).items():
         own = [mixed.pop(row["doc_id"]) for row in sources[source]]

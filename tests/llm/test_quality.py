@@ -43,7 +43,8 @@ def test_the_gradient_matches_finite_differences():
 def test_a_pattern_is_seen_at_every_place_also_across_chunks():
     embeddings = (np.arange(257) == ord("#"))[:, None].astype(float)
     detector = Network(embeddings, np.ones((1, 5, 1)), np.array([-4.0]), np.array([-20.0, 0.0]), np.array([10.0]))
-    assert probabilities(detector, [b"a" * place + b"#####" + b"a" * (600 - place) for place in range(601)]).max() < 0.01
+    marked = [b"a" * place + b"#####" + b"a" * (600 - place) for place in range(601)]
+    assert probabilities(detector, marked).max() < 0.01
     assert probabilities(detector, [b"a" * 2_000_000 + b"#####"])[0] < 0.01
     assert probabilities(detector, [b"####" + b"a" * length + b"####" for length in range(240, 260)]).min() > 0.99
 

@@ -32,7 +32,7 @@ def numbers(spark, tmp_path_factory):
 def test_every_way_of_dealing_the_rows_is_equally_likely():
     sizes = piece_sizes(5, 2, 2)
     deals = Counter(
-        tuple(np.concatenate([destinations(partition, sizes, 2, seed) for partition in range(3)])) for seed in range(3000)
+        tuple(np.concatenate([destinations(part, sizes, 2, seed) for part in range(3)])) for seed in range(3000)
     )
     assert len(deals) == 30
     # The 99.9% point of the chi-squared law with 29 degrees of freedom.
