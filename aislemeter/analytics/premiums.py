@@ -49,7 +49,7 @@ def _solve(sums: pa.Table) -> pa.Table:
 
 
 def label_premiums(priced: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each label, the `price_factor` that it brings once category, unit, pack size and other labels are allowed for.
+    """The `price_factor` that each label brings once category, unit, pack size and other labels are allowed for.
 
     `priced` are one shop's `whole_pack_prices` with their category and promotion, of which the promoted and unsized
     ones are left out. `labels` holds each product_id's `labels`. The factor is null where the data can't tell, as for

@@ -120,7 +120,7 @@ def inferred_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_pack_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily price per kilogram, litre or piece, with multipacks, decimal commas and spelt-out units understood."""
+    """Every daily price per kilogram, litre or piece, with multipacks, decimal commas and spelt-out units read."""
     priced = value.whole_pack_prices(_daily(spark, data_dir, "product_name"))
     return priced.select(*PRODUCT_DAY, "cents", "unit", "amount", "unit_price")
 
