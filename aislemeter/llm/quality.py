@@ -26,6 +26,7 @@ _PADDING = 256
 _CHUNKS_AT_ONCE = 32
 _BATCH_DOCUMENTS = 32
 _LEARNING_RATE = 0.02
+_WEIGHT_DECAY = 0.001
 
 
 class Network(NamedTuple):
@@ -126,15 +127,18 @@ def gradient(network: Network, texts: Sequence[bytes], labels: np.ndarray) -> Ne
 
 
 def _fit(texts: Sequence[bytes], labels: np.ndarray, steps: int, seed: int) -> Network:
-    """Adam (Kingma and Ba, 2015) on random batches, with a rate that falls to zero."""
+    """Adam (Kingma and Ba, 2015) on batches that hold both classes equally, with a rate that falls to zero."""
     random = np.random.default_rng(seed)
     network = new_network(random)
     means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))
+    classes = labels.round().astype(int)
+    chances = 1 / np.bincount(classes)[classes]
     for step in range(1, steps + 1 if texts else 0):
-        batch = random.choice(len(texts), min(_BATCH_DOCUMENTS, len(texts)), replace=False)
+        batch = random.choice(len(texts), _BATCH_DOCUMENTS, p=chances / chances.sum())
         slopes = gradient(network, [texts[row] for row in batch], labels[batch])
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         for part, slope, mean, square in zip(network, slopes, means, squares):
+            slope += _WEIGHT_DECAY * part
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             part -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
@@ -170,7 +174,8 @@ def train_quality_model(
 
     It learns from at most `max_examples` whole documents of `max_example_bytes` together, picked by a hash of their
     id, so the order of the rows doesn't matter. Null ids and labels teach nothing, repeated rows count once, and a
-    document's differing labels are averaged. With no example the network stays untrained.
+    document's differing labels are averaged. Both classes weigh the same, however rare one is. With no example the
+    network stays untrained.
     """
     sample = _sample(documents, labels, max_examples, max_example_bytes, seed)
     return _fit(sample["text"].to_pylist(), sample["label"].to_numpy(), steps, seed)
