@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.llm.columns import let, packed, unpacked
+from aislemeter.operators.frames import with_evaluated
 from aislemeter.sources.scratch import materialize
 
 MAX_FINDINGS = 10_000
@@ -28,7 +29,7 @@ CONTEXT_LENGTH = 48
 # A private key's whole block, a quoted value, an unquoted value of a telling name, or a long unbroken string.
 CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[A-Za-z0-9+/=\s]{16,16384}+-----END [A-Z ]{0,16}PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[\w+/=\s\\]{16,16384}+-----END [A-Z ]{0,16}PRIVATE KEY-----",
         r"""(?<=["'])(?<=[:=].|[:=] .)[^\s"']{8,}+(?=["'])""",
         r"""(?<=[:=]|[:=] )(?<=(?i:password|passwd|pwd|secret|token|key) ?[:=] ?)[^\s"',;&]{8,}+""",
         r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}+(?!\S?\w))?",
@@ -213,4 +214,5 @@ def scan_secrets(
         .withColumn("probabilities", F.expr(f"transform(described, features -> {votes})"))
     )
     parts = F.struct("candidates", "gaps", "probabilities")
-    return unpacked(judged, let(parts, lambda own: _report(own, min_probability)))
+    reported = with_evaluated(judged, report=let(parts, lambda own: _report(own, min_probability)))
+    return unpacked(reported, F.col("report"))

@@ -86,3 +86,8 @@ def test_the_sample(spark, data_dirs):
     rows = shard_assignment(spark, data_dirs["sf0.01"]).collect()
     assert sorted(row[:3] for row in rows) == sorted((key, len(text) + 16, crc32(text)) for key, text in texts.items())
     assert_exact_slots(rows, 40)
+
+
+def test_a_null_text_has_the_size_and_checksum_of_no_bytes(spark, tmp_path):
+    documents(spark, [(1, None)]).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    assert shard_assignment(spark, str(tmp_path)).collect() == [(1, 16, 0, "rows", 0, 0, None)]
