@@ -13,7 +13,9 @@ and are compared by their own hashes. So the result is that of comparing every w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislemeter.llm.affected import split_affected
 from aislemeter.llm.columns import array_total, document_key, let, packed, unpacked
+from aislemeter.operators.frames import stack
 from aislemeter.operators.skew import fair_share, salted_join
 from aislemeter.sources.scratch import materialize
 
@@ -158,4 +160,6 @@ def drop_repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES, min_byt
         F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)).alias("text"),
         F.coalesce(removed, F.array()).alias("removed_lines"),
     )
-    return unpacked(packed(documents, key=document_key()).join(repeated, "key", "left"), result)
+    affected, others = split_affected(packed(documents, key=document_key()), repeated)
+    # Spark underestimates arrays and would otherwise broadcast them.
+    return unpacked(stack([affected.join(repeated.hint("merge"), "key", "left"), others]), result)
