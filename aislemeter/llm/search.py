@@ -32,6 +32,7 @@ MAX_PIVOTS = 1_024
 MAX_BLOCKS = 65_536
 
 _ANNULUS_ROWS = 256
+_RANGES_PER_BLOCK = 2
 _CELLS_AT_ONCE = 1 << 20
 _PIVOT_STEPS = 8
 # Relative to the squared lengths; far more than rounding can take from a bound.
@@ -107,7 +108,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """A few steps of k-means from the first distinct vectors of the shuffled `sample`."""
+    """A few steps of k-means from the first distinct vectors of the shuffled `sample`; without any, the origin."""
+    if not len(sample):
+        return np.zeros((1, sample.shape[1]))
     pivots = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:count]]
     for _ in range(_PIVOT_STEPS):
         nearest = _nearest_pivots(sample, pivots)
@@ -123,8 +126,10 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, block_rows:
     """
     vectors = _usable(vectors)
     total, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"], width)
-    pivots = _fit_pivots(sample, min(math.ceil(total / _ANNULUS_ROWS), MAX_PIVOTS)) if total else np.zeros((1, width))
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(total, 1)))
+    drawn = vectors.where(draw < 2 * sample_rows).orderBy(draw, "vec_id").limit(sample_rows)
+    sample = _matrix(drawn.toArrow()["vector"], width)
+    pivots = _fit_pivots(sample, min(math.ceil(total / _ANNULUS_ROWS), MAX_PIVOTS))
 
     @F.arrow_udf("pivot bigint, distance double, length double")
     def key(column: pa.Array) -> pa.Array:
@@ -134,14 +139,18 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, block_rows:
         return pa.StructArray.from_arrays(fields, ["pivot", "distance", "length"])
 
     wanted = max(math.ceil(total / block_rows), 1)
-    parts = math.ceil(wanted / MAX_BLOCKS)
-    entries = materialize(
+    count, parts = min(wanted, MAX_BLOCKS), math.ceil(wanted / MAX_BLOCKS)
+    ranged = materialize(
         vectors.withColumn("key", key("vector"))
         .select("vec_id", "vector", "key.*")
-        .repartitionByRange(min(wanted, MAX_BLOCKS), "pivot", "distance", "vec_id")
-        .withColumns({"block": F.spark_partition_id(), "part": F.pmod(F.hash("vec_id"), F.lit(parts))}),
+        .repartitionByRange(count * _RANGES_PER_BLOCK, "pivot", "distance", "vec_id")
+        .withColumn("range", F.spark_partition_id().cast("bigint")),
         "pivot-index",
     )
+    # A small block would set a low floor, so blocks are made of however many ranges Spark has cut.
+    ranges = (ranged.agg(F.max("range")).first()[0] or 0) + 1
+    block = F.floor(F.col("range") * count / ranges).cast("int")
+    entries = ranged.withColumns({"block": block, "part": F.pmod(F.hash("vec_id"), F.lit(parts))}).drop("range")
     extents = [F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.max("length").alias("longest")]
     listed = entries.groupBy("block", "pivot").agg(*extents).toArrow()
     blocks, *fields = (column.to_numpy() for column in listed.columns)
