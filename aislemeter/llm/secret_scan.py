@@ -27,14 +27,14 @@ REDACTION = "[SECRET]"
 CONTEXT_LENGTH = 48
 
 # A private key's whole block, a quoted value, an unquoted value of a telling name, or a long unbroken string.
-CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[\w+/=\s\\]{16,16384}+-----END [A-Z ]{0,16}PRIVATE KEY-----",
-        r"""(?<=["'])(?<=[:=].|[:=] .)[^\s"']{8,}+(?=["'])""",
-        r"""(?<=[:=]|[:=] )(?<=(?i:password|passwd|pwd|secret|token|key) ?[:=] ?)[^\s"',;&]{8,}+""",
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}+(?!\S?\w))?",
-    ]
+_SHAPES = (
+    r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[\w+/=\s\\]{16,16384}+-----END [A-Z ]{0,16}PRIVATE KEY-----",
+    r"""(?<=["'])(?<=[:=].|[:=] .)[^\s"']{8,}+(?=["'])""",
+    r"""(?<=[:=]|[:=] )(?<=(?i:password|passwd|pwd|secret|token|key) ?[:=] ?)[^\s"',;&]{8,}+""",
+    r"[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}+(?!\S?\w))?",
 )
+# Every shape starts a word and has eight characters in a row. Testing that first spares most places the rest.
+CANDIDATE = rf"(?<![\w+/-])(?=\S{{8}})(?:{'|'.join(_SHAPES)})"
 # Words that announce a credential, words that announce a harmless identifier, and words that mark a stand-in.
 SECRET_WORDS = ("access", "api", "auth", "bearer", "credential", "key", "pass", "private", "pwd", "secret", "token")
 HARMLESS_WORDS = ("build", "checksum", "commit", "digest", "etag", "hash", "md5", "request", "revision", "sha", "uuid")
