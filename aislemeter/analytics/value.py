@@ -9,7 +9,7 @@ from aislemeter.functions.dates import week_start
 from aislemeter.functions.numbers import parse_price
 from aislemeter.functions.text import trim
 from aislemeter.operators.frames import top_per_key, with_evaluated
-from aislemeter.operators.quantiles import exact_quantiles
+from aislemeter.operators.quantiles import counted_quantiles
 from aislemeter.operators.skew import salted_join
 from aislemeter.shops import CATEGORY, CATEGORY_DAY, PRODUCT, PRODUCT_DAY, SHOP_A
 from aislemeter.sources.scratch import materialize
@@ -96,7 +96,9 @@ def _unit_prices(daily: DataFrame, *carried: str) -> DataFrame:
 
 
 def _shelf_medians(unit_prices: DataFrame) -> DataFrame:
-    return exact_quantiles(unit_prices, SHELF, "unit_price", {"median_unit_price": 0.5})
+    """Unit prices are stored and seldom equal, so they serve as their own counts."""
+    counts = unit_prices.withColumn("copies", F.lit(1))
+    return counted_quantiles(counts, SHELF, "unit_price", {"median_unit_price": 0.5})
 
 
 def best_value_products(daily: DataFrame, count: int = 3) -> DataFrame:

@@ -155,8 +155,8 @@ def _before_and_after(prices: DataFrame, upsert_no: int) -> DataFrame:
 class Catalog:
     """Every product ever seen, with its latest price and the `action` that the last upsert took on it.
 
-    An upsert only appends its own products under a new number, and counts once that number is noted. Every
-    `compact_every` upserts, the prices that no longer matter are dropped.
+    An upsert only appends its own products under a new number, and counts once that number is noted; after a stop,
+    repeat it. Every `compact_every` upserts, the prices that no longer matter are dropped.
     """
 
     def __init__(self, spark: SparkSession, output: str, compact_every: int = COMPACT_EVERY):

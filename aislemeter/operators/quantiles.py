@@ -30,7 +30,7 @@ def _banded_quantiles(counts: DataFrame, keys: Sequence[str], column: str, quant
         low, high = (F.max(F.when(holds(rank), value)) for rank in (F.floor(position), F.ceil(position)))
         return F.when(low == high, low).otherwise(low + (high - low) * F.max(position - F.floor(position)))
 
-    values = counts.withColumn("_band", _band(value))
+    values = counts.groupBy(*keys, column).agg(F.sum(copies).alias("copies")).withColumn("_band", _band(value))
     group = Window.partitionBy(*keys).orderBy("_band")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted = [holds(rank(position)) for position in positions.values() for rank in (F.floor, F.ceil)]
