@@ -191,7 +191,9 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns: one with the smallest doc_id."""
     grouped = _with_keepers(documents, shingle_words, max_distance, tile_rows)
     members = materialize(grouped.select("key", "keeper").where(F.col("keeper").isNotNull()), "members")
-    affected, others = split_affected(packed(documents, key=document_key()), members)
+    # With the very type of the stored key, one shuffle serves both the window and the join.
+    key = document_key().cast(members.schema["key"].dataType)
+    affected, others = split_affected(packed(documents, key=key), members)
     once = first_per_key(affected, ["key"], F.col("row.doc_id"))
     kept = once.join(members.where(F.col("key") != F.col("keeper")), "key", "left_anti")
     return kept.unionByName(others).select("row.*")
