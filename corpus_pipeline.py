@@ -12,19 +12,30 @@ from aislemeter.llm.queries import MAX_EPOCHS, MIX_BUDGET, SHARDS, WEIGHT_CYCLE
 from aislemeter.llm.tables import read_table
 from aislemeter.sources.scratch import scratch_folder, scratch_step
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless it is configured, lower how much text goes to Python at once. Its buffers lie outside the JVM's heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters, or resemble none of the languages that the corpus is labelled with."""
+    _prefer_small_batches(spark)
     return language.keep_languages(docs, language.learn_prototypes(docs.where(~is_held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
+    _prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a window of the benchmark."""
+    _prefer_small_batches(spark)
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
