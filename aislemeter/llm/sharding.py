@@ -86,7 +86,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_ta
         raise ValueError("There must be at least one shard.")
     located, files = _located(rows) or _located(materialize(rows, "unsharded"))
     counts = files["rows"].to_numpy()
-    names, first_rows = files["file"].combine_chunks(), np.cumsum(counts) - counts
+    first_rows = dict(zip(files["file"].to_pylist(), (np.cumsum(counts) - counts).tolist()))
     sizes = piece_sizes(int(counts.sum()), shards, rows_per_task)
 
     @F.arrow_udf("number bigint, piece int")
@@ -94,7 +94,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_ta
         dealt = lru_cache(maxsize=2)(lambda partition: destinations(partition, sizes, rows_per_task, seed))
         for file, line in batches:
             own = file.dictionary_encode()
-            starts = first_rows[[names.index(name).as_py() for name in own.dictionary]]
+            starts = np.array([first_rows[name] for name in own.dictionary.to_pylist()])
             numbers = starts[own.indices.to_numpy()] + line.to_numpy()
             partitions, places = np.divmod(numbers, rows_per_task)
             pieces = np.empty(len(numbers), np.int32)
