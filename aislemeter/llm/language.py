@@ -50,8 +50,11 @@ def _trigram_bits(trigrams: np.ndarray, dimensions: int, seed: int) -> np.ndarra
     return np.unpackbits(bound.view(np.uint8), axis=1)
 
 
-def _trigram_counts(pieces: Sequence[str], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct trigrams in `pieces`, and how often each owner has each."""
+def _trigram_counts(pieces: Sequence[str], owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct trigrams in `pieces`, a block at a time, and how often each owner has each.
+
+    In a script of thousands of letters most trigrams are distinct, so the counts are never all held at once.
+    """
     points = pa.array(np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)).dictionary_encode()
     alphabet = [ord(sign.lower()[0]) if sign.isalpha() else 0 for sign in map(chr, points.dictionary.to_pylist())]
     letters = np.array(alphabet, np.uint64)[points.indices.to_numpy()]
@@ -61,9 +64,12 @@ def _trigram_counts(pieces: Sequence[str], owners: np.ndarray) -> tuple[np.ndarr
 
     trigrams = letters[:-2] << (2 * _LETTER_BITS) | letters[1:-1] << _LETTER_BITS | letters[2:]
     found = pa.array(trigrams[is_middle[1:-1]]).dictionary_encode()
-    shape = (owners.max() + 1, len(found.dictionary))
-    cells = np.repeat(owners * shape[1], lengths)[is_middle] + found.indices.to_numpy()
-    return found.dictionary.to_numpy(), np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
+    distinct, width = found.dictionary.to_numpy(), int(owners.max()) + 1
+    cells = np.sort(found.indices.to_numpy() * width + np.repeat(owners.astype(np.int32), lengths)[is_middle])
+    for start in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
+        block = distinct[start : start + _TRIGRAMS_AT_ONCE]
+        low, high = cells.searchsorted(np.array([start, start + len(block)], cells.dtype) * width)
+        yield block, np.bincount(cells[low:high] - start * width, minlength=len(block) * width).reshape(-1, width).T
 
 
 def _pieces(texts: Sequence[bytes], owners: Sequence[int]) -> Iterator[tuple[str, int]]:
@@ -81,13 +87,12 @@ def bundle(texts: Sequence[bytes], owners: Sequence[int], dimensions: int, seed:
     while taken := list(islice(pieces, _PIECES_AT_ONCE)):
         strings, piece_owners = zip(*taken)
         present, numbered = np.unique(piece_owners, return_inverse=True)
-        trigrams, counts = _trigram_counts(strings, numbered)
-        negatives = np.zeros((len(present), dimensions), np.float32)
-        for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-            block = slice(start, start + _TRIGRAMS_AT_ONCE)
-            bits = _trigram_bits(trigrams[block], dimensions, seed)
-            negatives += counts[:, block].astype(np.float32) @ bits.astype(np.float32)
-        profiles[present] += counts.sum(axis=1, keepdims=True) - 2 * negatives.astype(np.int64)
+        totals, negatives = np.zeros((len(present), 1), np.int64), np.zeros((len(present), dimensions), np.float32)
+        for trigrams, counts in _trigram_counts(strings, numbered):
+            having, bits = np.flatnonzero(counts.any(axis=1)), _trigram_bits(trigrams, dimensions, seed)
+            totals += counts.sum(axis=1, keepdims=True)
+            negatives[having] += counts[having].astype(np.float32) @ bits.astype(np.float32)
+        profiles[present] += totals - 2 * negatives.astype(np.int64)
     return profiles
 
 

@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy, whole texts and texts without a language."""
 
 import statistics
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -40,6 +41,18 @@ def test_a_long_text_bundles_exactly_its_words():
     assert np.array_equal(whole, by_word)
 
 
+def test_a_script_of_thousands_of_letters_takes_little_memory():
+    letters = "".join(map(chr, range(0x4E00, 0x5E00)))
+    texts = [prose(seed, 600, letters).encode() for seed in range(128)]
+    tracemalloc.start()
+    try:
+        profiles = bundle(texts, range(len(texts)), 256, 0)
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(profiles[-1:], bundle(texts[-1:], [0], 256, 0))
+
+
 def test_the_order_of_letters_matters():
     forwards, backwards = bundle([b"abc", b"cba"], [0, 1], 4096, 0)
     assert abs(np.corrcoef(forwards, backwards)[0, 1]) < 0.1
