@@ -30,12 +30,18 @@ def hypergeometric(random: np.random.Generator, counts: np.ndarray, wanted: int)
     """How many of each kind are among `wanted` things drawn without replacement from so many `counts` of each.
 
     NumPy's own draw stops at a billion things. Here each thing is taken by a coin, and further coins add or return
-    things until the total is right. No thing is ever favoured, so every subset of that size is equally likely.
+    things. Once the total is off by fewer things than there are kinds, it is cheaper to pick those at random. No thing
+    is ever favoured, so every subset of that size is equally likely.
     """
     drawn = np.zeros_like(counts)
     while missing := wanted - drawn.sum():
         pool = counts - drawn if missing > 0 else drawn
-        drawn += np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+        if abs(missing) > len(counts):
+            moved = random.binomial(pool, abs(missing) / pool.sum())
+        else:
+            picked = np.sort(random.choice(pool.sum(), abs(missing), replace=False))
+            moved = np.bincount(np.cumsum(pool).searchsorted(picked, "right"), minlength=len(counts))
+        drawn += np.sign(missing) * moved
     return drawn
 
 

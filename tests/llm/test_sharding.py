@@ -1,5 +1,6 @@
 """Sharding: exact sizes, a uniform law, and the same result from every attempt."""
 
+import math
 import re
 from collections import Counter
 from zlib import crc32
@@ -39,6 +40,14 @@ def test_every_way_of_dealing_the_rows_is_equally_likely():
     assert sum((count - 100) ** 2 / 100 for count in deals.values()) < 58.3
 
 
+def test_coins_and_picks_together_follow_the_hypergeometric_law():
+    random = np.random.default_rng(0)
+    seen = Counter(hypergeometric(random, np.array([4, 8]), 7)[0] for _ in range(5000))
+    expected = {own: 5000 * math.comb(4, own) * math.comb(8, 7 - own) / math.comb(12, 7) for own in range(5)}
+    # The 99.9% point of the chi-squared law with 4 degrees of freedom.
+    assert sum((seen[own] - count) ** 2 / count for own, count in expected.items()) < 18.47
+
+
 def test_draws_from_a_trillion_rows_have_the_hypergeometric_spread():
     random, counts = np.random.default_rng(0), np.array([5, 0, 5]) * 10**11
     draws = np.array([hypergeometric(random, counts, 5 * 10**11) for _ in range(2000)])
