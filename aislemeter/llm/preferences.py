@@ -4,7 +4,7 @@ The turns that both start with are the prompt, which is rendered and tokenised o
 completion, with a mask that is 1 on the tokens to learn from: the assistant's words and the token that ends them.
 
 Conversations are put together in parts of a bounded number of turns, so that even one that holds a third of all rows
-is never gathered in one task. Any ordinary conversation is one part.
+is never gathered in one task, however its turns are numbered. Any ordinary conversation is one part.
 """
 
 import base64
@@ -18,6 +18,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislemeter.operators.frames import stack
+from aislemeter.operators.running import running_sums, with_range_blocks
+from aislemeter.operators.skew import hot_keys, salted_join
 from aislemeter.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
@@ -28,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SIDES = ("chosen", "rejected")
 _PIECE_LENGTH = 20_000
+_PARTS_PER_SPLIT = 64
 
 
 @dataclass(frozen=True)
@@ -84,21 +88,22 @@ def _tokenise(conversations: pa.Array, tokenizer: tiktoken.Encoding, trained_rol
     return pa.StructArray.from_arrays(fields, ["ids", "mask"])
 
 
-def _turns(conversations: DataFrame, side: str, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     role, text = F.coalesce("role", F.lit(template.unknown_role)), F.coalesce("text", F.lit(""))
     return conversations.select(
         F.struct("conv_id").alias("pair"),
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
-        F.struct("turn", F.struct(role.alias("role"), text.alias("text")).alias("said")).alias(side),
+        F.lit(side).alias("side"),
+        F.struct("turn", F.struct(role.alias("role"), text.alias("text")).alias("said")).alias("entry"),
     )
 
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """Both sides' turns in each part of a pair, and how many of them are `shared` from its start."""
-    ordered = [F.sort_array(F.collect_set(side))["said"].alias(side) for side in _SIDES]
+def _parts(turns: DataFrame, part: Column) -> DataFrame:
+    """Both sides' turns in each `part` of a pair, and how many of them are `shared` from its start."""
+    entries = {side: F.collect_set(F.when(F.col("side") == side, F.col("entry"))) for side in _SIDES}
+    ordered = [F.sort_array(own)["said"].alias(side) for side, own in entries.items()]
     agreement = F.zip_with(*_SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
     shared = F.array_position(F.array_append(agreement, False), False) - 1
-    return turns.groupBy("pair", "part").agg(*ordered).withColumn("shared", shared.cast("int"))
+    return turns.groupBy("pair", part.alias("part")).agg(*ordered).withColumn("shared", shared.cast("int"))
 
 
 def _completion(side: str) -> Column:
@@ -109,11 +114,11 @@ def _answers(turns: Column | str, template: ChatTemplate) -> Column:
     return F.exists(turns, lambda turn: turn.role == template.trained_role)
 
 
-def _long_pairs(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each pair of several parts, the part in which its sides `fork` and whether both are `answered` after it."""
-    spans = turns.groupBy("pair").agg((F.min("part") < F.max("part")).alias("is_long"))
-    long = materialize(spans.where("is_long").select("pair"), "long-pairs")
-    parts = _parts(turns.join(long.limit(0) if long.count() == 0 else long, "pair", "left_semi"))
+def _parts_of_long_pairs(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """`_parts` by each turn's place on its side, with the part where the sides `fork` and if both are `answered`."""
+    blocks = with_range_blocks(turns.distinct(), ["pair", "side", "entry"])
+    placed = running_sums(blocks, ["pair", "side"], ["entry"], F.col("block"), place=F.lit(1))
+    parts = materialize(_parts(placed, F.floor((F.col("place") - 1) / turns_per_part)), "parts")
     fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("part")))
 
     def is_answered(side: str) -> Column:
@@ -121,7 +126,8 @@ def _long_pairs(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.bool_or(_answers(_completion(side), template)) | (last_answer > fork).eqNullSafe(True)
 
     answered = is_answered("chosen") & is_answered("rejected")
-    return materialize(parts.groupBy("pair").agg(fork.alias("fork"), answered.alias("answered")), "forks")
+    forks = parts.groupBy("pair").agg(fork.alias("fork"), answered.alias("answered"))
+    return salted_join(parts, forks, ["pair"], ["part"], "left", _PARTS_PER_SPLIT)
 
 
 def format_preferences(
@@ -136,8 +142,8 @@ def format_preferences(
     It has the number of `prompt_turns`; the texts `prompt`, `chosen` and `rejected`; `prompt_ids`, `chosen_ids` and
     `rejected_ids`; and `chosen_mask` and `rejected_mask`. The prompt followed by a completion is that side's whole
     conversation. `is_trainable` says that both completions hold an answer; it is false where the sides are the same or
-    one is missing. Nothing is cut off: turn numbers from `turns_per_part` on come in further rows, numbered by `part`
-    and to be joined end to end. For that the sides must number their common turns alike.
+    one is missing. Nothing is cut off: a side's turns after its first `turns_per_part` come in further rows, numbered
+    by `part` and to be joined end to end. Turn numbers only give the order, and may differ between the sides.
 
     Repeated rows count once. Turns are ordered by number, null first, then by role and text. A null text is empty, a
     null role is the template's unknown role, and rows without a conv_id are one pair. Further columns are ignored.
@@ -150,11 +156,12 @@ def format_preferences(
     def tokenise(conversations: pa.Array) -> pa.Array:
         return _tokenise(conversations, shipped.value, trained_role)
 
-    sides = [_turns(rows, side, template, turns_per_part) for rows, side in zip((chosen, rejected), _SIDES)]
-    turns = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    turns = stack(_turns(rows, side, template) for rows, side in zip((chosen, rejected), _SIDES))
+    long = hot_keys(turns, ["pair"], turns_per_part)
+    of_short = _parts(turns.join(long, "pair", "left_anti"), F.lit(0).cast("bigint"))
+    of_long = _parts_of_long_pairs(turns.join(long, "pair", "left_semi"), template, turns_per_part)
     parts = (
-        _parts(turns)
-        .join(_long_pairs(turns, template), "pair", "left")
+        stack([of_short, of_long])
         .withColumn("shared", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("shared")))
         .withColumns({"prompt": F.slice("chosen", 1, F.col("shared")), **{side: _completion(side) for side in _SIDES}})
         .withColumns({f"{name}_tokens": tokenise(name) for name in ("prompt", *_SIDES)})

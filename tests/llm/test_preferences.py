@@ -73,5 +73,23 @@ def test_nulls_and_ties_have_their_place(spark, tokenizer):
     assert example.prompt == rendered([("unknown", "x"), ("user", "a"), ("user", "b"), ("user", "")])
 
 
+@pytest.mark.parametrize("numbers", [[None], [0, 1, 2]])
+def test_a_hot_conversation_is_cut_into_parts_though_its_turn_numbers_repeat(spark, tokenizer, numbers):
+    rows = [(1, number, "assistant", f"{line:03}") for number in numbers for line in range(300 // len(numbers))]
+    chosen, rejected = conversations(spark, rows * 2), conversations(spark, rows[:130] + rows[131:])
+    parts = format_preferences(chosen, rejected, tokenizer, turns_per_part=50).orderBy("part").collect()
+    assert [part.prompt_turns for part in parts] == [50, 50, 30, 0, 0, 0]
+    assert all(part.is_trainable for part in parts)
+    for name, own in {"prompt": rows[:130], "chosen": rows[130:], "rejected": rows[131:]}.items():
+        assert "".join(part[name] for part in parts) == rendered(row[2:] for row in own)
+
+
+@pytest.mark.parametrize("turns_per_part, shared", [(1024, [4]), (3, [3, 1])])
+def test_turn_numbers_only_give_the_order(spark, tokenizer, turns_per_part, shared):
+    sides = [[(1, place * step, *turn) for place, turn in enumerate(START)] for step in (1, 60_000)]
+    parts = format_preferences(*[conversations(spark, own) for own in sides], tokenizer, turns_per_part=turns_per_part)
+    assert sorted(parts.select("part", "prompt_turns").collect()) == list(enumerate(shared))
+
+
 def test_empty_tables(spark, tokenizer):
     assert format_preferences(conversations(spark, []), conversations(spark, []), tokenizer).collect() == []
