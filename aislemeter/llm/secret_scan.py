@@ -1,8 +1,9 @@
 """Finding and redacting credentials, with a random forest to rule out look-alikes.
 
-A generous pattern finds candidates: anything long and unbroken, and any value assigned in quotes or to a name such as
-"password". The forest judges each by its length, its transitions between kinds of characters, how much of it
-dictionary words cover, its file's path and the words beside it. It learns from findings that someone has labelled.
+A generous pattern finds candidates: anything long and unbroken, the password in an address, and any value assigned in
+quotes or to a name such as "password". The forest judges each by its length, its transitions between kinds of
+characters, how much of it dictionary words cover, its file's path and the words beside it. It learns from findings
+that someone has labelled, and `list_candidates` gives the rows to label.
 
 The trained trees become one CASE expression, so a scan is DataFrame functions only and needs no shuffle.
 """
@@ -26,9 +27,12 @@ REDACTION = "[SECRET]"
 # How many characters on either side of a candidate are its neighbourhood.
 CONTEXT_LENGTH = 48
 
-# A private key's whole block, a quoted value, an unquoted value of a telling name, or a long unbroken string.
+_KEY_TITLE = r"[A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?"
+# A private key's whole block with any header lines, the password in an address, a quoted value, an unquoted value of
+# a telling name, or a long unbroken string.
 _SHAPES = (
-    r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[\w+/=\s\\]{16,16384}+-----END [A-Z ]{0,16}PRIVATE KEY-----",
+    rf"-----BEGIN {_KEY_TITLE}-----(?:[\w+/=\s\\:,.()]|-(?!-)){{16,16384}}+-----END {_KEY_TITLE}-----",
+    r"(?<=:)(?<=://[\w.%+-]{0,64}:)[^\s/@]{8,}+(?=@)",
     r"""(?<=["'])(?<=[:=].|[:=] .)[^\s"']{8,}+(?=["'])""",
     r"""(?<=[:=]|[:=] )(?<=(?i:password|passwd|pwd|secret|token|key) ?[:=] ?)[^\s"',;&]{8,}+""",
     r"[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}+(?!\S?\w))?",
@@ -109,13 +113,36 @@ def _features(path: Column, before: Column, candidate: Column, after: Column, di
     cues = (SECRET_WORDS, HARMLESS_WORDS, STAND_IN_WORDS)
     return F.concat(
         _shape_features(candidate, dictionary),
-        F.array(line_before.rlike("""[:=] ?["']?$""").cast("double")),
+        F.array(line_before.rlike("""[:=] ?["']?$"""), line_after.startswith("@")).cast("array<double>"),
         _word_features(F.slice(F.reverse(_words(line_before)), 1, 2), cues, _NEIGHBOUR_BUCKETS),
         F.array(F.array_join(F.slice(_words(line_after), 1, 2), " ").rlike(_any_of(STAND_IN_WORDS)).cast("double")),
         _word_features(_words(path), (SAMPLE_PATH_WORDS, SETTINGS_PATH_WORDS), _PATH_BUCKETS),
     )
 
 
+def _with_candidates(documents: DataFrame, path: Column | str) -> DataFrame:
+    """Each document as `row`, beside its `path`, its `candidates` and the `gaps` of text around them."""
+    path = F.coalesce(F.col(path) if isinstance(path, str) else path, F.lit(""))
+    found = F.coalesce(F.regexp_extract_all("text", F.lit(CANDIDATE), 0), F.array())
+    gaps = F.when(F.size("candidates") > 0, F.split("row.text", CANDIDATE)).otherwise(F.array("row.text"))
+    return packed(documents, path=path, candidates=found).withColumn("gaps", gaps)
+
+
+def list_candidates(documents: DataFrame, path: Column | str = "path") -> DataFrame:
+    """Every candidate in each whole `text`, as doc_id, path, before, candidate and after, just as the forest sees it.
+
+    With a column `is_secret` these rows are findings for `train_secret_model`. They hold the secrets in the clear.
+    Null and empty texts give no rows, a null `path` is empty, and repeated rows each give theirs.
+    """
+    gaps, reach = F.col("gaps"), F.lit(CONTEXT_LENGTH)
+
+    def finding(candidate: Column, place: Column) -> Column:
+        before, after = F.right(gaps[place], reach), F.left(gaps[place + 1], reach)
+        return F.struct(before.alias("before"), candidate.alias("candidate"), after.alias("after"))
+
+    return _with_candidates(documents, path).select("row.doc_id", "path", F.inline(F.transform("candidates", finding)))
+
+
 def _tree_sql(lines: Iterator[str]) -> str:
     """A tree that Spark describes in these lines, as nested CASE expressions."""
     line = next(lines).strip()
@@ -198,18 +225,14 @@ def scan_secrets(
     which is at least `min_probability`. Its value appears nowhere in the result. A null text stays null and has no
     candidates, and a null `path` is empty. Repeated rows each get their result; columns of these names are replaced.
     """
-    path = F.coalesce(F.col(path) if isinstance(path, str) else path, F.lit(""))
     candidates, gaps = F.col("candidates"), F.col("gaps")
-    found = F.coalesce(F.regexp_extract_all("text", F.lit(CANDIDATE), 0), F.array())
-    split = F.when(F.size(candidates) > 0, F.split("row.text", CANDIDATE)).otherwise(F.array("row.text"))
 
     def features(candidate: Column, place: Column) -> Column:
         return _features(F.col("path"), gaps[place], candidate, gaps[place + 1], model.dictionary)
 
     votes = f"aggregate(array({', '.join(model.trees)}), 0D, (total, vote) -> total + vote) / {len(model.trees)}"
     judged = (
-        packed(documents, path=path, candidates=found)
-        .withColumn("gaps", split)
+        _with_candidates(documents, path)
         .withColumn("described", F.transform(candidates, features))
         .withColumn("probabilities", F.expr(f"transform(described, features -> {votes})"))
     )
