@@ -14,8 +14,8 @@ from aislemeter.jobs.flat_folders import price_flat_folder
 from aislemeter.jobs.ingest import ingest
 from aislemeter.jobs.logs import parse_logs
 from aislemeter.jobs.reports import write_price_report
-from aislemeter.jobs.stores import observations_table, store_observations
-from aislemeter.plans import all_queries
+from aislemeter.jobs.stores import StoredDays, observations_table, store_observations
+from aislemeter.plans import all_queries, day_range_queries
 from aislemeter.plans.catalog import product_catalog_export
 from aislemeter.session import build_session
 from aislemeter.shops import SHOPS
@@ -124,13 +124,22 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query, and write its result as Parquet if --output is given."""
-    result = all_queries()[args.name](spark, args.data)
+def _kept(result: DataFrame, args: argparse.Namespace) -> DataFrame:
     if not args.output:
         return result
     result.write.mode("overwrite").parquet(f"{args.output}/{args.name}")
-    return spark.read.parquet(f"{args.output}/{args.name}")
+    return result.sparkSession.read.parquet(f"{args.output}/{args.name}")
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query, and write its result as Parquet if --output is given."""
+    return _kept(all_queries()[args.name](spark, args.data), args)
+
+
+def _query_days(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a price query on a range of days of the stored observations. It sees no other day."""
+    days = StoredDays(args.store, args.first, args.last or args.first)
+    return _kept(day_range_queries()[args.name](spark, days), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, ["--data", "--output"], ["--every"]).add_argument("name", choices=STREAMS)
     query = add("query", _query, ["--data"], ["--output"])
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the 'list' command")
+    query_days = add("query-days", _query_days, ["--store", "--first"], ["--last", "--output"])
+    query_days.add_argument("name", choices=day_range_queries(), metavar="NAME", help="one of %(choices)s")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

@@ -1,5 +1,8 @@
 """Stored tables that are filled batch by batch. Neither the order of batches nor replaying one changes the result."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,19 @@ def observations_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/observations", ["source", "price_date"])
 
 
+@dataclass(frozen=True)
+class StoredDays:
+    """The days `first` to `last` of the observations that `store_observations` wrote to the folder `store`."""
+
+    store: str
+    first: date
+    last: date
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The valid observations of these days. No other day's files are read."""
+        return observations_table(spark, self.store).read().where(F.col("price_date").between(self.first, self.last))
+
+
 def store_observations(observations: DataFrame, output: str) -> DataFrame:
     """Write the valid rows to `observations` and the others to `invalid_observations`; return both, read back."""
     spark, problem = observations.sparkSession, F.col("problem")

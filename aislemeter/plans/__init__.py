@@ -23,3 +23,8 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
     }
+
+
+def day_range_queries() -> dict[str, Callable[[SparkSession, prices.PriceData], DataFrame]]:
+    """The ready-made queries that can also read a range of days from the stored observations."""
+    return {name: query for name, query in all_queries().items() if prices.PriceData in query.__annotations__.values()}

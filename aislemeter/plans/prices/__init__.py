@@ -1,4 +1,8 @@
-"""Queries about prices over time: changes, promotions, value for money and indexes."""
+"""Queries about prices over time: changes, promotions, value for money and indexes.
+
+Those that need only observations take as `data` either the folder of input tables, or `StoredDays`. They then see no
+other day, so a range should start early enough for a query that looks back.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,26 +16,30 @@ from aislemeter.analytics.catalog import label_lists
 from aislemeter.analytics.premiums import label_premiums
 from aislemeter.jobs.history import PriceHistory
 from aislemeter.jobs.reports import write_price_report
-from aislemeter.jobs.stores import observations_table, store_observations
+from aislemeter.jobs.stores import StoredDays, observations_table, store_observations
 from aislemeter.shops import PAGE, PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C, SHOPS
 from aislemeter.sources.scratch import materialize, scratch_folder
 from aislemeter.sources.tables import in_load_order, read_shop_rows, read_table
 
+PriceData = str | StoredDays
+
 
-def _daily(spark: SparkSession, data_dir: str, *details: str, shops: Sequence[str] = SHOPS) -> DataFrame:
-    return observations.daily_prices(read_shop_rows(spark, data_dir, shops), details)
+def _valid(spark: SparkSession, data: PriceData, shops: Sequence[str] = SHOPS) -> DataFrame:
+    if isinstance(data, StoredDays):
+        return data.read(spark).where(F.col("source").isin(*shops))
+    return observations.valid_observations(read_shop_rows(spark, data, shops))
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return observations.valid_observations(read_shop_rows(spark, data_dir))
+def _daily(spark: SparkSession, data: PriceData, *details: str, shops: Sequence[str] = SHOPS) -> DataFrame:
+    return observations.in_cents(observations.daily_winners(_valid(spark, data, shops), details))
 
 
-def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_prices(spark: SparkSession, data: PriceData) -> DataFrame:
     """The price that stands for each product on each day: that of the latest load, and then the lowest.
 
     Nearly all price reports start here, so that repeated rows never count twice.
     """
-    return _daily(spark, data_dir, *observations.DETAILS)
+    return _daily(spark, data, *observations.DETAILS)
 
 
 def combined_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +50,9 @@ def combined_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.combined_daily_prices(read_shop_rows(spark, data_dir), records, kept)
 
 
-def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_changes(spark: SparkSession, data: PriceData) -> DataFrame:
     """The days on which a product cost something other than when it was last seen."""
-    return prices.price_changes(_daily(spark, data_dir, "category"))
+    return prices.price_changes(_daily(spark, data, "category"))
 
 
 def daily_price_report(spark: SparkSession, data_dir: str, ranges: int = 3) -> DataFrame:
@@ -72,66 +80,66 @@ def price_history_merge(spark: SparkSession, data_dir: str, batches: int = 3) ->
     return history.read()
 
 
-def price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_calendar(spark: SparkSession, data: PriceData) -> DataFrame:
     """Daily prices with gaps of up to a week bridged, for charts and joins that need a row on every day."""
-    return prices.price_calendar(_daily(spark, data_dir))
+    return prices.price_calendar(_daily(spark, data))
 
 
-def lowest_price_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_price_30_days(spark: SparkSession, data: PriceData) -> DataFrame:
     """Whether each price undercuts all of the product's previous 30 days, which is the test of a real bargain."""
-    return prices.prior_lows(_daily(spark, data_dir))
+    return prices.prior_lows(_daily(spark, data))
 
 
-def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_price_bars(spark: SparkSession, data: PriceData) -> DataFrame:
     """Weekly open, close, low, high, mean and usual price of each product, for views over longer periods."""
-    return prices.weekly_bars(_daily(spark, data_dir))
+    return prices.weekly_bars(_daily(spark, data))
 
 
-def top_price_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_price_movers(spark: SparkSession, data: PriceData) -> DataFrame:
     """Daily top-ten lists of relative rises and of falls for each shop, as headlines."""
-    return prices.top_movers(_daily(spark, data_dir))
+    return prices.top_movers(_daily(spark, data))
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data: PriceData) -> DataFrame:
     """Prices four times above or below the product's median of the weeks around, which are probably errors."""
-    return prices.price_outliers(_daily(spark, data_dir))
+    return prices.price_outliers(_daily(spark, data))
 
 
-def price_spell_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_spell_survival(spark: SparkSession, data: PriceData) -> DataFrame:
     """The chance that a raised or lowered price still stands after so many days, to compare how restless shops are."""
-    return prices.spell_survival(_daily(spark, data_dir))
+    return prices.spell_survival(_daily(spark, data))
 
 
-def promotion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_spells(spark: SparkSession, data: PriceData) -> DataFrame:
     """shop_c's promotions from first day to last, with the prices around them to show what each was worth."""
-    return promotions.promotion_spells(_daily(spark, data_dir, "promotion", shops=[SHOP_C])).select(
+    return promotions.promotion_spells(_daily(spark, data, "promotion", shops=[SHOP_C])).select(
         "product_id", "start_date", "end_date", "promotion", "days_seen", "low_cents", "cents_before", "cents_after"
     )
 
 
-def promotion_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_claim_audit(spark: SparkSession, data: PriceData) -> DataFrame:
     """Whether the percentages that shop_c advertises hold true when measured from the recent lowest price."""
-    return promotions.claim_audit(_daily(spark, data_dir, "promotion", shops=[SHOP_C])).drop("source")
+    return promotions.claim_audit(_daily(spark, data, "promotion", shops=[SHOP_C])).drop("source")
 
 
-def inferred_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def inferred_promotions(spark: SparkSession, data: PriceData) -> DataFrame:
     """Short dips in price at shop_a and shop_b, which don't label their promotions, with the prices around them."""
-    return promotions.inferred_promotions(_daily(spark, data_dir, shops=[SHOP_A, SHOP_B]))
+    return promotions.inferred_promotions(_daily(spark, data, shops=[SHOP_A, SHOP_B]))
 
 
-def whole_pack_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_pack_unit_prices(spark: SparkSession, data: PriceData) -> DataFrame:
     """Every daily price per kilogram, litre or piece, with multipacks, decimal commas and spelt-out units read."""
-    priced = value.whole_pack_prices(_daily(spark, data_dir, "product_name"))
+    priced = value.whole_pack_prices(_daily(spark, data, "product_name"))
     return priced.select(*PRODUCT_DAY, "cents", "unit", "amount", "unit_price")
 
 
-def _shop_c_packs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return value.whole_pack_prices(_daily(spark, data_dir, "category", "product_name", "promotion", shops=[SHOP_C]))
+def _shop_c_packs(spark: SparkSession, data: PriceData) -> DataFrame:
+    return value.whole_pack_prices(_daily(spark, data, "category", "product_name", "promotion", shops=[SHOP_C]))
 
 
-def inflation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def inflation_breakdown(spark: SparkSession, data: PriceData) -> DataFrame:
     """How much of each week's change in shop_c's unit prices comes from repricing, promotions and pack sizes."""
-    return value.inflation_breakdown(_shop_c_packs(spark, data_dir)).drop("source")
+    return value.inflation_breakdown(_shop_c_packs(spark, data)).drop("source")
 
 
 def label_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +147,14 @@ def label_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_premiums(_shop_c_packs(spark, data_dir), label_lists(read_table(spark, data_dir, "shop_c_rows")))
 
 
-def shrinking_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrinking_packs(spark: SparkSession, data: PriceData) -> DataFrame:
     """Hidden price rises: the days on which a product held less than before for the same money or more."""
-    return value.shrinking_packs(_daily(spark, data_dir, "product_name"))
+    return value.shrinking_packs(_daily(spark, data, "product_name"))
 
 
-def best_value_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_value_products(spark: SparkSession, data: PriceData) -> DataFrame:
     """Where a shopper gets most for the money: a daily top three by unit price in each category."""
-    return value.best_value_products(_daily(spark, data_dir, "category", "product_name"))
+    return value.best_value_products(_daily(spark, data, "category", "product_name"))
 
 
 def stated_unit_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,31 +162,31 @@ def stated_unit_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.stated_unit_price_audit(read_table(spark, data_dir, "shop_a_rows"))
 
 
-def brand_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_price_position(spark: SparkSession, data: PriceData) -> DataFrame:
     """Premium and budget brands at shop_a: each brand's unit prices relative to the medians of their shelves."""
-    return value.brand_price_position(_daily(spark, data_dir, "category", "product_name", "brand", shops=[SHOP_A]))
+    return value.brand_price_position(_daily(spark, data, "category", "product_name", "brand", shops=[SHOP_A]))
 
 
-def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def chained_price_index(spark: SparkSession, data: PriceData) -> DataFrame:
     """Day-to-day inflation in each category, from the products that both days have."""
-    return indexes.chained_index(_daily(spark, data_dir, "category"))
+    return indexes.chained_index(_daily(spark, data, "category"))
 
 
-def multilateral_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def multilateral_price_index(spark: SparkSession, data: PriceData) -> DataFrame:
     """Weekly inflation in each category by the GEKS method, which promotions can't push off course."""
-    return indexes.multilateral_index(_daily(spark, data_dir, "category"))
+    return indexes.multilateral_index(_daily(spark, data, "category"))
 
 
-def fixed_effects_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_effects_price_index(spark: SparkSession, data: PriceData) -> DataFrame:
     """Each category's daily price level by least squares, which also uses products with gaps in their series."""
-    return indexes.fixed_effects_index(_daily(spark, data_dir, "category"))
+    return indexes.fixed_effects_index(_daily(spark, data, "category"))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data: PriceData) -> DataFrame:
     """The shape of each shop's price distribution, estimated in one pass without sorting the history."""
-    return sketches.price_quantiles(_valid(spark, data_dir))
+    return sketches.price_quantiles(_valid(spark, data))
 
 
-def approx_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_points(spark: SparkSession, data: PriceData) -> DataFrame:
     """The prices, such as 1.99, that about 1% or more of a shop's rows have, estimated in one pass."""
-    return sketches.price_points(_valid(spark, data_dir))
+    return sketches.price_points(_valid(spark, data))

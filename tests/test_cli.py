@@ -51,7 +51,11 @@ def test_one_file_is_priced(tmp_path, capsys):
     assert "0.004" in capsys.readouterr().out
 
 
-def test_stored_observations_become_a_days_report(data_dirs, tmp_path):
+def test_stored_observations_become_a_days_report_and_a_weeks_bars(data_dirs, tmp_path):
     main(["store-observations", "--data", data_dirs["sf0.001"], "--output", str(tmp_path)])
     main(["price-report", "--store", str(tmp_path), "--first", "2025-12-01", "--output", str(tmp_path)])
     assert [path.name for path in tmp_path.glob("price_report/price_date=*")] == ["price_date=2025-12-01"]
+
+    folders = ["--store", str(tmp_path), "--output", str(tmp_path)]
+    main(["query-days", "weekly_price_bars", *folders, "--first", "2025-12-01", "--last", "2025-12-07"])
+    assert set(map(str, pq.read_table(tmp_path / "weekly_price_bars")["week_start"])) == {"2025-12-01"}
