@@ -76,8 +76,12 @@ def unify_prices(
     The rows and price statistics of each shop and day are logged and written as `price_summary`. `shops` gives the
     labels to use for the shops. A rerun replaces the given `days`, or else the whole tables.
     """
-    unified = write_unified_prices(read_snapshots(spark, folder, days), output, days, shops)
-    summary = materialize(cleaning.price_summary(unified), "summary")
+    unified = materialize(cleaning.unified_prices(read_snapshots(spark, folder, days), shops), "unified")
+    _, summary = run_together(
+        spark,
+        lambda: write_daily_csv(unified, f"{output}/unified_prices", days),
+        lambda: materialize(cleaning.price_summary(unified), "summary"),
+    )
     write_daily_csv(summary, f"{output}/price_summary", days)
     # The summary has at most four rows per day.
     for line in sorted(summary.collect(), key=lambda row: (row.snapshot_date, row.is_total, row.source)):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aislemeter.functions.dates import format_compact_date, parse_compact_date
 from aislemeter.operators.frames import require_columns, stack
-from aislemeter.session import shuffle_partitions
+from aislemeter.session import run_together, shuffle_partitions
 from aislemeter.shops import SHOP_B, SHOP_C, SHOPS, SNAPSHOT_COLUMNS
 from aislemeter.sources import files
 from aislemeter.sources.texts import (
@@ -144,9 +144,13 @@ def withdraw_snapshots(located: DataFrame, folder: str, archive: str) -> None:
 def write_snapshot_texts(texts: DataFrame, folder: str) -> None:
     """Write each row's `content` as a whole snapshot. The rows come from `with_snapshot_key`."""
     name = F.col("name")
-    if not (unfit := texts.where(~fits_a_folder(name))).isEmpty():
-        _list_names(unfit.withColumn("name", folder_name(name)), folder)
-    write_texts(texts.withColumn("name", folder_name(name)), LOCATION, folder)
+
+    def list_unfit_names() -> None:
+        if not (unfit := texts.where(~fits_a_folder(name))).isEmpty():
+            _list_names(unfit.withColumn("name", folder_name(name)), folder)
+
+    named = texts.withColumn("name", folder_name(name))
+    run_together(texts.sparkSession, list_unfit_names, lambda: write_texts(named, LOCATION, folder))
 
 
 def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: Sequence[date] | None) -> list[str]:
