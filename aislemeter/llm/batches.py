@@ -12,7 +12,7 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut `texts` so that a slice is one text, or stays within both bounds."""
     ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
     start = 0
@@ -32,7 +32,7 @@ def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column
     @F.arrow_udf(result_type)
     def apply(*columns: pa.Array) -> pa.Array:
         columns = [columns[0].fill_null(b""), *columns[1:]]
-        results = [function(*[column[part].to_pylist() for column in columns]) for part in _slices(columns[0])]
+        results = [function(*[column[part].to_pylist() for column in columns]) for part in text_slices(columns[0])]
         return pa.concat_arrays(results)
 
     # The function is repeatable. The mark keeps Catalyst from running it a second time for a filter on its result.

@@ -5,13 +5,17 @@ Where plain SQL can state a query's result, `<name>.sql` beside this file does s
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislemeter.llm import decontamination, language, lines, mixing, quality, search, sharding, simhash
+from aislemeter.llm import decontamination, language, lines, mixing, quality, search, sharding, simhash, whitening
 from aislemeter.llm.columns import is_held_out, word_count
+from aislemeter.llm.encoders import load_encoder
+from aislemeter.llm.infilling import fill_in_middle, restore
 from aislemeter.llm.tables import read_table
-from aislemeter.sources.scratch import materialize
+from aislemeter.llm.token_counts import count_tokens
+from aislemeter.llm.vectors import is_finite_vector
+from aislemeter.sources.scratch import materialize, scratch_folder
 
 QUANTISATION_STEPS = 64
 QUERY_STRIDE = 20
@@ -22,6 +26,10 @@ MIN_QUALITY = 0.3
 WEIGHT_CYCLE = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+WHITENED_COMPONENTS = 32
+QUANTISATION_OFFSET = 1_000_000
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 
 def definition(name: str) -> str:
@@ -61,6 +69,13 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_removed", F.size("removed_lines"))
 
 
+def _quantised_embeddings(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
+    """The finite embeddings as a `vector` of whole numbers: their steps, rounded down, plus `offset`."""
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    steps = F.transform("embedding", lambda value: F.floor(value.cast("double") * QUANTISATION_STEPS) + offset)
+    return finite.select("vec_id", steps.alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product after quantisation."""
     steps = F.transform("embedding", lambda value: value.cast("double") * QUANTISATION_STEPS)
@@ -102,3 +117,50 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(sized, mixing.cycled_weights(sized, WEIGHT_CYCLE), [MIX_BUDGET], MAX_EPOCHS, F.col("size"))
     counted = mixing.count_copies(sized, plan, MIX_BUDGET)
     return counted.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _scaled_deviation(vectors: DataFrame, count: int) -> Column:
+    """A vector's squared distance from the mean of `vectors` times their `count` squared; null beyond 64 bits."""
+    entries = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28, 0)")))
+    # Each sum is split into count × whole + rest, so that no step is larger than the exact result calls for.
+    means = [divmod(int(total), count) for _, total in sorted(entries.collect())]
+    wholes, rests = (F.lit([mean[part] for mean in means]).cast("array<bigint>") for part in range(2))
+    scaled = F.zip_with("vector", wholes, lambda own, whole: F.try_multiply(F.zeroifnull(own) - whole, F.lit(count)))
+    steps = F.zip_with(scaled, rests, F.try_subtract)
+    return F.aggregate(steps, F.lit(0).cast("bigint"), lambda total, step: F.try_add(total, F.try_multiply(step, step)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantised embedding along its 32 leading components, with what each explains and how white the result is."""
+    vectors = _quantised_embeddings(spark, data_dir, QUANTISATION_OFFSET)
+    fitted = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
+    measured = whitening.whiten(vectors, fitted).withColumn("deviation", _scaled_deviation(vectors, fitted.count))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors, fitted)).alias("identity_error"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's form and cuts for filling in the middle, with digests of the new text and of that undone."""
+    return fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and if it overflows a context. Without `cache_dir`, the cache is new."""
+    documents, encoder = read_table(spark, data_dir, "documents"), load_encoder(COUNTING_TOKENIZER)
+    counted = count_tokens(documents, encoder, cache_dir or scratch_folder(spark, "token-cache"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
