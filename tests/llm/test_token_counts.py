@@ -24,7 +24,7 @@ WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.
 # What a careless normalisation would get wrong: special strings, kinds of white space, and marks that compose.
 TRICKY = [
     *["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "it", "'s", "'", "12", "!?", "ΟΔΟΣ", "İ", "e", "😀", "語"],
-    *[" ", "  ", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "\0", "́", "̸"],
+    *[" ", "  ", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\0", "\u0301", "\u0338"],
 ]
 
 
