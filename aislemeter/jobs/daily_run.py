@@ -16,7 +16,7 @@ from aislemeter.operators.quantiles import value_counts
 from aislemeter.session import run_together
 from aislemeter.sources import files
 from aislemeter.sources.scratch import materialize
-from aislemeter.sources.snapshots import SNAPSHOT, read_snapshot_texts
+from aislemeter.sources.snapshots import SNAPSHOT, read_snapshot_runs
 from aislemeter.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -79,8 +79,8 @@ def daily_run(
 
     if unfinished := [name for name in _STAGES if open_days[name] or not statistics[name].exists()]:
         log.info("Running the stages %s", ", ".join(unfinished))
-        texts = read_snapshot_texts(spark, snapshot_folder(output), sorted(set().union(*open_days.values())))
-        records = good_records(read_records(texts.join(saved, list(SNAPSHOT), "left_semi")))
+        runs = read_snapshot_runs(spark, snapshot_folder(output), sorted(set().union(*open_days.values())))
+        records = good_records(read_records(runs.join(saved, list(SNAPSHOT), "left_semi")))
         records = materialize(records.select(*_RUN, "product_name", "product_price", "price_per_unit"), "records")
         run_together(spark, *[partial(run_stage, name, records) for name in unfinished])
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from aislemeter.analytics.cleaning import prices_per_unit
 from aislemeter.analytics.snapshots import bad_records, good_records, read_loose_records, with_missing_columns
 from aislemeter.session import run_together
+from aislemeter.sources.flat_folders import read_flat_folder
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.snapshots import CSV_OPTIONS
-from aislemeter.sources.texts import folder_name, read_flat_folder, replacing_writer
+from aislemeter.sources.texts import folder_name, replacing_writer
 
 log = logging.getLogger(__name__)
 
@@ -31,20 +32,21 @@ def _table_path(output: str) -> str:
     return f"{output.rstrip('/')}/folder_prices"
 
 
-def price_files(texts: DataFrame, output: str) -> PricedFiles:
-    """Price the records of the inputs among `texts` (file_path, content) per gram or millilitre.
+def price_files(runs: DataFrame, output: str) -> PricedFiles:
+    """Price the records of the inputs among the `runs` of some files per gram or millilitre.
 
     `folder_prices` gets one CSV table for each folder, `folder_bad_records` the broken records with their file and
     `folder_report` the report. A file without a name or a price column is refused. A rerun replaces all three.
     """
-    spark, path = texts.sparkSession, F.col("file_path")
+    spark, path = runs.sparkSession, F.col("file_path")
     folder, is_input = F.regexp_extract(path, r"(?s)\A(.*)/", 1), path.rlike(rf"(?:\A|/){INPUT_NAME}\z")
-    inputs, is_refused = with_missing_columns(texts.where(is_input)), F.size("missing_columns") > 0
-    refused = inputs.where(is_refused).select(path, F.concat(F.lit("no "), F.array_join("missing_columns", " or ")))
-    folders = texts.groupBy(folder.alias("path")).agg(F.bool_or(is_input).alias("has_input"))
+    headers, is_refused = runs.groupBy(path).agg(F.max("header").alias("header")), F.size("missing_columns") > 0
+    refused = with_missing_columns(headers.where(is_input)).where(is_refused)
+    refused = refused.select(path, F.concat(F.lit("no "), F.array_join("missing_columns", " or ")))
+    folders = headers.groupBy(folder.alias("path")).agg(F.bool_or(is_input).alias("has_input"))
     report = folders.where(~F.col("has_input")).select("path", F.lit("no inputs").alias("problem")).union(refused)
 
-    accepted = inputs.where(~is_refused).drop("missing_columns")
+    accepted = with_missing_columns(runs.where(is_input)).where(~is_refused).drop("missing_columns")
     records, report = run_together(
         spark, lambda: materialize(read_loose_records(accepted), "records"), lambda: materialize(report, "report")
     )
@@ -56,8 +58,8 @@ def price_files(texts: DataFrame, output: str) -> PricedFiles:
         lambda: bad_records(records).write.mode("overwrite").parquet(f"{output}/folder_bad_records"),
         lambda: report.write.mode("overwrite").parquet(f"{output}/folder_report"),
     )
-    for line in report.toLocalIterator():
-        log.info("Not priced: %s has %s", line.path, line.problem)
+    for problem, count, example in report.groupBy("problem").agg(F.count("*"), F.min("path")).collect():
+        log.info("Not priced for having %s: %d, such as %s", problem, count, example)
     return PricedFiles(priced, report)
 
 

@@ -11,7 +11,7 @@ from aislemeter.analytics import cleaning
 from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
 from aislemeter.session import run_together
 from aislemeter.sources.scratch import materialize
-from aislemeter.sources.snapshots import is_read_day, read_snapshot_texts, write_daily_csv, write_snapshot_texts
+from aislemeter.sources.snapshots import is_read_day, read_snapshot_runs, write_daily_csv, write_snapshot_texts
 from aislemeter.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def restore_folder(writes: DataFrame, folder: str) -> None:
 
 def read_snapshots(spark: SparkSession, folder: str, days: Sequence[date] | None = None) -> DataFrame:
     """The good records of the snapshots in `folder`, for the given `days` or all."""
-    return good_records(read_records(read_snapshot_texts(spark, folder, days)))
+    return good_records(read_records(read_snapshot_runs(spark, folder, days)))
 
 
 def load_snapshots(spark: SparkSession, folder: str, output: str, days: Sequence[date] | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def load_snapshots(spark: SparkSession, folder: str, output: str, days: Sequence
 
     Loading a day again replaces it in both tables.
     """
-    records = materialize(read_records(read_snapshot_texts(spark, folder, days)), "records")
+    records = materialize(read_records(read_snapshot_runs(spark, folder, days)), "records")
     covering = is_read_day(spark, folder, days)
     table = StoredTable(spark, f"{output}/snapshot_records", ["source", "snapshot_date"])
     quarantine = StoredTable(spark, f"{output}/bad_records", ["source", "snapshot_date"])

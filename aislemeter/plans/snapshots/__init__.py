@@ -7,9 +7,9 @@ from aislemeter.analytics import cleaning, quality, snapshots
 from aislemeter.jobs import snapshots as jobs
 from aislemeter.jobs.flat_folders import price_files
 from aislemeter.shops import SHOP_A, SHOP_B
+from aislemeter.sources.flat_folders import lay_out_files, read_laid_out_files
 from aislemeter.sources.scratch import scratch_folder
 from aislemeter.sources.tables import read_shop_rows, read_table
-from aislemeter.sources.texts import lay_out_files, read_laid_out_files
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,12 @@ def _takes_accents(spark: SparkSession) -> bool:
     return spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
 
-def require_readable_names(spark: SparkSession, folder: str) -> None:
-    """Raise if `folder` lies on a disk and holds CSV files that Spark would silently skip in its locale."""
+def require_readable_names(spark: SparkSession, folder: str, pattern: str = "*.csv") -> None:
+    """Raise if `folder` lies on a disk and has names in `pattern` that Spark would silently skip in its locale."""
     file_system, location = _locate(spark, folder)
     address = file_system.makeQualified(location).toUri()
     if address.getScheme() == "file" and not _takes_accents(spark):
-        if names := sorted(path.name for path in Path(address.getPath()).glob("*.csv") if not path.name.isascii()):
+        if names := sorted(path.name for path in Path(address.getPath()).glob(pattern) if not path.name.isascii()):
             raise OSError(f"Start Spark in a UTF-8 locale to read {', '.join(names)} in {folder}")
 
 

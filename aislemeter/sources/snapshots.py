@@ -18,14 +18,14 @@ from aislemeter.operators.frames import require_columns, stack
 from aislemeter.session import run_together, shuffle_partitions
 from aislemeter.shops import SHOP_B, SHOP_C, SHOPS, SNAPSHOT_COLUMNS
 from aislemeter.sources import files
+from aislemeter.sources.csv_files import CsvSizes, read_csv_files
 from aislemeter.sources.texts import (
     decode_name,
     digest_name,
     encode_name,
     fits_a_folder,
     folder_name,
-    is_refused,
-    read_texts,
+    refused_files,
     replacing_writer,
     write_texts,
 )
@@ -41,8 +41,6 @@ _SHOP_PATTERN = "|".join(SHOPS)
 SCRAPER_PATH_PATTERN = rf"({_SHOP_PATTERN})/([0-9]{{8}})/([^/]+)\.csv\z"
 _SPARK_PATH_PATTERN = rf"shop=({_SHOP_PATTERN})/day=([0-9]{{8}})/name=([^/]+)/part-[^/]+\z"
 _NAMES_SCHEMA = "source string, snapshot_date date, category string, name string"
-# A file is read back as one value, so a large category is written as several.
-_MAX_RECORDS_PER_FILE = 50_000
 
 
 def locate(path: Column, pattern: str) -> dict[str, Column]:
@@ -129,7 +127,7 @@ def write_snapshots(rows: DataFrame, shop: str, folder: str, part: Column, order
         .sortWithinPartitions(*LOCATION, *order)
         .select(*LOCATION, *[F.col(column).alias(title) for title, column in header.items()])
     )
-    replacing_writer(arranged, LOCATION).options(**CSV_OPTIONS, maxRecordsPerFile=_MAX_RECORDS_PER_FILE).csv(folder)
+    replacing_writer(arranged, LOCATION).options(**CSV_OPTIONS).csv(folder)
 
 
 def withdraw_snapshots(located: DataFrame, folder: str, archive: str) -> None:
@@ -153,7 +151,8 @@ def write_snapshot_texts(texts: DataFrame, folder: str) -> None:
     run_together(texts.sparkSession, list_unfit_names, lambda: write_texts(named, LOCATION, folder))
 
 
-def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: Sequence[date] | None) -> list[str]:
+def day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: Sequence[date] | None) -> list[str]:
+    """The sub-folders of `folder`, in either layout, for the given `shops` and `days`, or for all days."""
     wanted = None if days is None else _compact(days)
     return [
         f"{folder}/{shop}/{day}"
@@ -164,45 +163,47 @@ def _day_folders(spark: SparkSession, folder: str, shops: Sequence[str], days: S
     ]
 
 
-def _days_of(day_folders: Iterable[str]) -> set[str]:
-    return {re.split("[/=]", path)[-1] for path in day_folders}
+def _days_of(folders: Iterable[str]) -> set[str]:
+    return {re.split("[/=]", path)[-1] for path in folders}
 
 
 def is_read_day(spark: SparkSession, folder: str, days: Sequence[date] | None) -> Column:
     """Whether a row's snapshot_date is among `days` or, without those, has a folder, however empty its files."""
     if days is not None:
         return F.col("snapshot_date").isin(list(days))
-    present = _days_of(_day_folders(spark, folder, SHOPS, None))
+    present = _days_of(day_folders(spark, folder, SHOPS, None))
     return format_compact_date(F.col("snapshot_date")).isin(sorted(present))
 
 
-def read_snapshot_texts(
-    spark: SparkSession, folder: str, days: Sequence[date] | None = None, shops: Sequence[str] = SHOPS
+def read_snapshot_runs(
+    spark: SparkSession,
+    folder: str,
+    days: Sequence[date] | None = None,
+    shops: Sequence[str] = SHOPS,
+    sizes: CsvSizes = CsvSizes(),
 ) -> DataFrame:
-    """One row per snapshot file: file_path, source, snapshot_date, category and content.
+    """The runs of records in the snapshot files, each with its file_path, source, snapshot_date and category.
 
     Only the folders of the wanted shops and days are listed. Shops or days without files give no rows. Hidden files,
     whose names start with '.', aren't snapshots.
     """
-    day_folders, underscored = _day_folders(spark, folder, shops, days), []
-    if not day_folders and days != []:
+    folders, underscored = day_folders(spark, folder, shops, days), []
+    if not folders and days != []:
         log.warning("%s has no sub-folder for the wanted shops and days.", folder)
-    for day_folder in day_folders:
+    for day_folder in folders:
         if day_folder.rpartition("/")[2].isdigit():
             files.require_readable_names(spark, day_folder)
-            names = filter(is_refused, files.file_names(spark, day_folder, "_*.csv"))
-            underscored += [f"{day_folder}/{name}" for name in names]
+            underscored += refused_files(spark, day_folder, "*.csv")
     path = F.col("file_path")
     by_scraper, by_spark = locate(path, f"/{SCRAPER_PATH_PATTERN}"), locate(path, f"/{_SPARK_PATH_PATTERN}")
     # A path fits at most one layout, and the other gives empty parts.
     location = {part: F.concat(by_scraper[part], decode_name(by_spark[part])) for part in LOCATION}
-    texts = read_texts(spark, day_folders + underscored).withColumns(location)
-    texts = with_snapshot_key(texts).where(F.col("snapshot_date").isNotNull()).withColumn("name", by_spark["name"])
+    runs = read_csv_files(spark, folders + underscored, "{*.csv,part-*}", sizes)
+    keyed = with_snapshot_key(runs.withColumns(location)).where(F.col("snapshot_date").isNotNull())
 
-    listed = _listed_names(spark, folder, _days_of(day_folders)).distinct().withColumnRenamed("category", "listed")
-    return texts.join(listed, ["source", "snapshot_date", "name"], "left").select(
-        "file_path", "source", "snapshot_date", F.coalesce("listed", "category").alias("category"), "content"
-    )
+    listed = _listed_names(spark, folder, _days_of(folders)).distinct().withColumnRenamed("category", "listed")
+    named = keyed.withColumn("name", by_spark["name"]).join(listed, ["source", "snapshot_date", "name"], "left")
+    return named.select(*runs.columns, "source", "snapshot_date", F.coalesce("listed", "category").alias("category"))
 
 
 def write_daily_csv(rows: DataFrame, path: str, days: Sequence[date] | None) -> None:

@@ -13,6 +13,7 @@ from aislemeter.operators.frames import stack
 from aislemeter.operators.skew import latest_version
 from aislemeter.session import run_together
 from aislemeter.shops import CATEGORY_DAY, PRODUCT, PRODUCT_DAY
+from aislemeter.sources.csv_files import split_texts
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.store import StoredTable
 from aislemeter.sources.tables import ShopRows
@@ -96,7 +97,7 @@ def unified_snapshot_prices(writes: DataFrame, output: str) -> StreamJob:
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         texts = current_files(batch).select(*_WRITE, "content")
-        records = materialize(read_records(texts), "records")
+        records = materialize(read_records(split_texts(texts)), "records")
         prices = good_records(records).select(*_WRITE, "record_no", "product_name", unified_price().alias("price"))
         run_together(
             spark,

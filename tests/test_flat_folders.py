@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from aislemeter.jobs.flat_folders import price_files, price_flat_folder
-from aislemeter.sources.texts import lay_out_files, read_laid_out_files
+from aislemeter.sources.flat_folders import lay_out_files, read_laid_out_files
 
 FILES = {
     "a [1].csv": '﻿\r\nPrice,Product Name\r\n"2,00€",Arroz 500 g\r\ncurto\r\n',
@@ -67,6 +67,6 @@ def test_files_of_any_path_are_laid_out_and_each_folder_gets_its_table(spark, tm
     texts = spark.createDataFrame([(path, "product_name,Price\nSal,1") for path in paths], ["file_path", "content"])
     lay_out_files(texts, str(tmp_path / "files"))
     read = read_laid_out_files(spark, str(tmp_path / "files"))
-    assert sorted(read.collect()) == sorted(texts.collect())
+    assert sorted(read.collect()) == [(path, "product_name,Price", ["Sal,1"], 1) for path in sorted(paths)]
     assert price_files(read, str(tmp_path)).report.collect() == [("só texto", "no inputs")]
     assert len(list(tmp_path.glob("folder_prices/folder=*"))) == 4
