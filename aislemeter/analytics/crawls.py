@@ -128,7 +128,7 @@ def accepted_pages(fetches: DataFrame) -> DataFrame:
 def with_raw_tiles(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give chosen `pages` their tiles again. Choosing without them keeps them out of all shuffles but this one."""
     # Spark underestimates arrays and would otherwise broadcast the tiles.
-    return fetches.select("fetch_id", "tiles").join(pages.hint("shuffle_hash"), "fetch_id")
+    return fetches.select("fetch_id", *PAGE, "tiles").join(pages.hint("shuffle_hash"), ["fetch_id", *PAGE])
 
 
 def _planned_pages(fetches: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.crawls import accepted_pages, archived_pages, stored_fetches, with_raw_tiles
-from aislemeter.functions.embedded import json_number, json_object
-from aislemeter.functions.numbers import DECIMAL_PATTERN, parse_number, parse_price
-from aislemeter.functions.text import null_if_empty
-from aislemeter.functions.urls import url_slug
+from aislemeter.analytics.records import json_objects, raw_name, typed_fields
 from aislemeter.operators.frames import with_evaluated
 from aislemeter.shops import CATEGORY, CRAWL, PAGE, SHOP_A, SHOP_B, SHOP_C, by_shop
+from aislemeter.sources.pages import TILE_SPECS
+from aislemeter.sources.specs import WHOLE_PAGE
 
 # The fields whose disappearance means that a shop has redesigned its tiles.
 WATCHED_FIELDS = {
@@ -19,83 +18,16 @@ WATCHED_FIELDS = {
 }
 USUALLY_PRESENT_SHARE = 0.5
 
-# The text members of the JSON that tiles carry, by the column that each one fills.
-_JSON_TEXTS = {
-    SHOP_A: {"product_name": "name", "product_id": "id", "brand": "brand", "category_path": "category"},
-    SHOP_C: {
-        "product_category": "item_category",
-        "product_category2": "item_category2",
-        "product_category3": "item_category3",
-    },
-}
-_JSON_KEYS = (*_JSON_TEXTS[SHOP_A].values(), *_JSON_TEXTS[SHOP_C].values())
-
-
-def _raw(name: str) -> Column:
-    return F.col(f"raw_{name}")
+# The shops' tiles share one table, in which `price` is always the number.
+_RENAMED = {(SHOP_B, "product_price"): "price_text", (SHOP_C, "product_price"): "price"}
 
 
-def _texts(*names: str) -> dict[str, Column]:
-    return {name: null_if_empty(_raw(name)) for name in names}
-
-
-def _json_texts(shop: str) -> dict[str, Column]:
-    return {name: null_if_empty(F.col("details")[key]) for name, key in _JSON_TEXTS[shop].items()}
-
-
-def _typed_fields() -> dict[str, Column]:
-    fields = {
-        SHOP_A: {
-            **_json_texts(SHOP_A),
-            **_texts("price_per_unit", "image_url", "minimum_quantity", "product_link"),
-            "price": json_number(F.col("details.price")),
-        },
-        SHOP_B: {
-            **_texts("product_name", "product_image", "product_url", "product_rating"),
-            "product_id": null_if_empty(url_slug(_raw("product_url"))),
-            "price_text": null_if_empty(_raw("product_price")),
-            "price": parse_price(_raw("product_price")),
-        },
-        SHOP_C: {
-            **_json_texts(SHOP_C),
-            **_texts("product_id", "product_name", "product_image", "product_urls"),
-            **_texts("product_ratings", "product_promotions"),
-            "product_labels": _raw("product_labels"),
-            "price": parse_number(_raw("product_price"), DECIMAL_PATTERN),
-        },
-    }
-    names = dict.fromkeys(name for own in fields.values() for name in own)
-    return {name: by_shop({shop: own[name] for shop, own in fields.items() if name in own}) for name in names}
-
-
-def _failed_field() -> Column:
-    """The first required field that a tile lacks. shop_a requires none."""
-    whole_labels = F.forall(_raw("product_labels"), lambda label: label["alt"].isNotNull() & label["title"].isNotNull())
-    required = {
-        SHOP_B: {
-            "product_url": _raw("product_url"),
-            "product_id": url_slug(_raw("product_url")),
-            "product_name": _raw("product_name"),
-            "product_price": _raw("product_price"),
-            "product_image": _raw("product_image"),
-        },
-        SHOP_C: {
-            "product_id": _raw("product_id"),
-            "product_urls": _raw("product_urls"),
-            "product_name": _raw("product_name"),
-            "product_price": parse_number(_raw("product_price"), DECIMAL_PATTERN),
-            "product_category": F.col("details"),
-            "product_image": _raw("product_image"),
-            "product_ratings": _raw("product_ratings"),
-            "product_labels": F.when(whole_labels, True),
-        },
-    }
-    return by_shop(
-        {
-            shop: F.coalesce(*[F.when(value.isNull(), name) for name, value in values.items()])
-            for shop, values in required.items()
-        }
-    )
+def _fields_of_all_shops() -> list[Column]:
+    columns: dict[str, dict[str, Column]] = {}
+    for shop, spec in TILE_SPECS.items():
+        for name, value in typed_fields(spec).items():
+            columns.setdefault(_RENAMED.get((shop, name), name), {})[shop] = value
+    return [by_shop(values).alias(name) for name, values in columns.items()]
 
 
 def read_tiles(pages: DataFrame, *carried: str) -> DataFrame:
@@ -107,14 +39,12 @@ def read_tiles(pages: DataFrame, *carried: str) -> DataFrame:
     keys = [*PAGE, "fetch_id", "fetched_at", *carried]
     tiles = pages.select(*keys, F.posexplode("tiles").alias("index", "tile"))
     # Catalyst loses track of a struct's fields when it prunes them through two generators, so they become columns.
-    raw = [F.col("tile")[name].alias(f"raw_{name}") for name in tiles.schema["tile"].dataType.names]
-    tiles = tiles.select(*keys, "index", *raw)
-    return with_evaluated(tiles, details=json_object(_raw("details"), _JSON_KEYS, variants=["price"])).select(
-        *keys,
-        (F.col("index") + 1).alias("tile_no"),
-        *[value.alias(name) for name, value in _typed_fields().items()],
-        _failed_field().alias("failed_field"),
-    )
+    raw = [F.col("tile")[name].alias(raw_name(name)) for name in tiles.schema["tile"].dataType.names]
+    objects = {}
+    for shop, spec in TILE_SPECS.items():
+        objects |= json_objects(spec, F.col("source") == shop)
+    parsed = with_evaluated(tiles.select(*keys, "index", *raw), **objects)
+    return parsed.select(*keys, (F.col("index") + 1).alias("tile_no"), *_fields_of_all_shops())
 
 
 def accepted_tiles(listing_pages: DataFrame) -> DataFrame:
@@ -136,7 +66,7 @@ def rejected_tiles(tiles: DataFrame) -> DataFrame:
 def unreadable_pages(fetches: DataFrame) -> DataFrame:
     """Rows like those of `rejected_tiles` for the parsed `fetches` whose whole HTML is to blame, with tile_no 0."""
     unreadable = fetches.where(F.col("tile_count").isNull())
-    return unreadable.select(*PAGE, F.lit(0).alias("tile_no"), "fetch_id", F.lit("html").alias("failed_field"))
+    return unreadable.select(*PAGE, F.lit(0).alias("tile_no"), "fetch_id", F.lit(WHOLE_PAGE).alias("failed_field"))
 
 
 def markup_drift(fetches: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislemeter.functions.text import matches, trim
 
 DECIMAL_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"
-_FLOAT_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+FLOAT_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def finite(number: Column) -> Column:
@@ -16,7 +16,7 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def parse_number(text: Column, pattern: str = _FLOAT_PATTERN) -> Column:
+def parse_number(text: Column, pattern: str = FLOAT_PATTERN) -> Column:
     """`text` as a double if all of it matches `pattern`. A bare cast would also accept 'inf' or '1.0d'."""
     return F.when(matches(text, pattern), text.try_cast("double"))
 

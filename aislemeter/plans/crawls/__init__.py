@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from aislemeter.analytics import crawls, tiles
 from aislemeter.jobs.daily_run import daily_run
 from aislemeter.jobs.ingest import ingest, ingest_shop, rejects_table
+from aislemeter.jobs.records import write_records
 from aislemeter.jobs.stores import PageArchive
-from aislemeter.operators.frames import even_ranges
+from aislemeter.operators.frames import even_ranges, stack
+from aislemeter.session import run_together
 from aislemeter.shops import PAGE, SHOP_A, SHOP_B, SHOP_C
 from aislemeter.sources.scratch import materialize, scratch_folder
+from aislemeter.sources.specs import load_spec
 from aislemeter.sources.tables import read_table
 
 _TILE = ("category", "run_date", "page_no", "tile_no")
@@ -155,6 +158,25 @@ def tile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def extract_records_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that only a specification describes: the links of all web pages and the offers on all listing pages.
+
+    This is how a new shop or site is read without code. Returns the stored records, with the rejected ones.
+    """
+    output = scratch_folder(spark, "records")
+
+    def extracted(name: str, pages: DataFrame) -> DataFrame:
+        records = write_records(pages.select("page_id", "html"), load_spec(name), output)
+        return stack([records.kept, records.rejected]).withColumn("spec", F.lit(name))
+
+    both = run_together(
+        spark,
+        lambda: extracted("links", read_table(spark, data_dir, "pages")),
+        lambda: extracted("offers", _pages(spark, data_dir).withColumnRenamed("fetch_id", "page_id")),
+    )
+    return stack(both).select("spec", "page_id", "record_no", "ref", "name", "price", "note", "failed_field")
+
+
 def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each watched field is found in each crawl's tiles. A drop to none points to a redesign."""
     return tiles.markup_drift(crawls.parse_fetches(_pages(spark, data_dir)))

@@ -1,7 +1,7 @@
-"""Where each shop's pages hold their fields, and the one Python step that lifts those out as raw strings.
+"""The one Python step that lifts raw strings out of the shops' listing pages and product pages.
 
 Everything after that (JSON, numbers, validation) happens in column expressions. A raw field is null if its element
-or attribute is missing and '' if it is there but empty.
+or attribute is missing and '' if it is there but empty. Where the fields of a tile stand is data, in `specs`.
 """
 
 import logging
@@ -11,71 +11,18 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from aislemeter.functions.embedded import LABELS_TYPE
-from aislemeter.shops import SHOP_A, SHOP_B, SHOP_C
+from aislemeter.shops import SHOP_A, SHOP_B, SHOPS
 from aislemeter.sources.markup import Element, Page
+from aislemeter.sources.specs import bundled_specs, find_records, raw_reader
 
 log = logging.getLogger(__name__)
 
-Field = Callable[[Page, Element], Any]
 # As Python objects, the fields of a whole Arrow batch of pages would take many times the batch's own memory.
-_PAGES_AT_ONCE = 256
-
-
-def _text(*path: str) -> Field:
-    return lambda page, tile: (element := page.find(tile, *path)) and page.text(element)
-
-
-def _tight_text(*path: str) -> Field:
-    return lambda page, tile: (element := page.find(tile, *path)) and page.tight_text(element)
-
-
-def _attribute(name: str, *path: str) -> Field:
-    return lambda page, tile: (element := page.find(tile, *path)) and element.attribute(name)
-
-
-def _first_link(page: Page, tile: Element) -> str | None:
-    return next((link.attribute("href") for link in page.find_all(tile, "a") if "href" in link.attributes), None)
-
-
-def _labels(selector: str) -> Field:
-    def read(page: Page, tile: Element) -> list[tuple[str | None, str | None]]:
-        return [(icon.attribute("alt"), icon.attribute("title")) for icon in page.find_all(tile, selector)]
-
-    return read
-
-
-# The shops' markup: the element that is a product tile, and where each field stands inside it.
-TILE_SELECTORS = {SHOP_A: "div.product-tile", SHOP_B: "div.product-cards", SHOP_C: "div.product"}
-TILE_FIELDS: dict[str, dict[str, Field]] = {
-    SHOP_A: {
-        "details": _attribute("data-product-tile-impression"),
-        "price_per_unit": _tight_text("div.pwc-tile--price-secondary"),
-        "minimum_quantity": _tight_text("p.pwc-tile--quantity"),
-        "image_url": _attribute("data-src", "img.ct-tile-image"),
-        "product_link": _first_link,
-    },
-    SHOP_B: {
-        "product_url": _attribute("href", "a.product-cards__link"),
-        "product_name": _text("h3.product-cards__title"),
-        "product_price": _text("span.product-cards_price"),
-        "product_image": _attribute("src", "img.product-cards__image"),
-        "product_rating": _text("div.bv_text"),
-    },
-    SHOP_C: {
-        "product_id": _attribute("data-pid"),
-        "product_urls": _attribute("data-urls", "div.product-tile"),
-        "product_name": _text("div.pdp-link", "a"),
-        "product_price": _attribute("content", "span.value"),
-        "details": _attribute("data-gtm-new", "div.product-tile"),
-        "product_image": _attribute("src", "div.image-container", "img"),
-        "product_ratings": _attribute("data-bv-product-id", "div.auc-product-tile__bazaarvoice--ratings"),
-        "product_labels": _labels("img.auc-product-labels__icon"),
-        "product_promotions": _text("div.auc-price__promotion__label"),
-    },
-}
+PAGES_AT_ONCE = 256
+TILE_SPECS = {name: spec for name, spec in bundled_specs().items() if name in SHOPS}
+TILE_READERS = {shop: raw_reader(spec.raw_fields()) for shop, spec in TILE_SPECS.items()}
 # The whole class of shop_a's product counter and of the entries of shop_b's pager.
 COUNTER_CLASS = "search-results-products-counter d-flex justify-content-center"
 PAGER_CLASS = "page js-change-page"
@@ -86,9 +33,8 @@ SERVING_BLOCKS = {
     "unit_of_measure": "div.serving-size--uom",
 }
 
-_FIELD_NAMES = dict.fromkeys(name for fields in TILE_FIELDS.values() for name in fields)
-_FIELD_TYPES = ", ".join(f"{name}: {LABELS_TYPE if name == 'product_labels' else 'string'}" for name in _FIELD_NAMES)
-TILE_TYPE = f"struct<{_FIELD_TYPES}>"
+_RAW_TYPES = {field.name: field.raw_type for spec in TILE_SPECS.values() for field in spec.raw_fields()}
+TILE_TYPE = StructType([StructField(*field) for field in _RAW_TYPES.items()]).simpleString()
 
 
 def extract(
@@ -111,8 +57,8 @@ def extract(
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _PAGES_AT_ONCE):
-                rows = batch.slice(start, _PAGES_AT_ONCE)
+            for start in range(0, len(batch), PAGES_AT_ONCE):
+                rows = batch.slice(start, PAGES_AT_ONCE)
                 results = map(read_page, rows["html"], *[rows[name].to_pylist() for name in arguments])
                 arrays = [*rows.drop_columns("html").columns, *pa.array(list(results), added_type).flatten()]
                 yield pa.RecordBatch.from_arrays(arrays, schema.names)
@@ -122,12 +68,7 @@ def extract(
 
 def find_tiles(page: Page, shop: str) -> list[Element]:
     """The product tiles of a listing page; none for an unknown shop."""
-    return list(page.find_all(page.root, TILE_SELECTORS[shop])) if shop in TILE_SELECTORS else []
-
-
-def tile_fields(page: Page, tile: Element, shop: str) -> dict[str, Any]:
-    """The raw fields of one tile."""
-    return {name: read(page, tile) for name, read in TILE_FIELDS[shop].items()}
+    return find_records(page, TILE_SPECS[shop]) if shop in TILE_SPECS else []
 
 
 def _announcement(page: Page, shop: str) -> str | None:
@@ -148,7 +89,7 @@ def extract_listings(pages: DataFrame, with_tiles: bool = True) -> DataFrame:
     def read(page: Page, shop: str) -> tuple:
         tiles = find_tiles(page, shop)
         outline = (len(tiles), _announcement(page, shop))
-        return (*outline, [tile_fields(page, tile, shop) for tile in tiles]) if with_tiles else outline
+        return (*outline, [TILE_READERS[shop](page, tile) for tile in tiles]) if with_tiles else outline
 
     columns = "tile_count bigint, announcement string" + (f", tiles array<{TILE_TYPE}>" if with_tiles else "")
     return extract(pages, read, columns, "source", null_if_unreadable=True)

@@ -17,6 +17,7 @@ SCHEMAS = {
         fetch_id bigint, source string, category string, run_date date, page_no int, page_size int, url string,
         http_status int, html string, fetched_at timestamp_ntz""",
     "product_pages": "detail_id bigint, product_id string, url string, html string, fetched_at timestamp_ntz",
+    "pages": "page_id bigint, url string, html string",
     "snapshot_files": "file_id bigint, file_path string, content string, written_at timestamp_ntz",
     "shop_a_rows": """
         product_name string, product_id string, price double, price_per_unit string, brand string,

@@ -248,6 +248,32 @@ def daily_run_end_to_end(data_dir):
         }
 
 
+def _record(spec, page_id, record_no, note=None, **required):
+    values = {name: None if value == "" else value for name, value in required.items()}
+    failed = next((name for name, value in values.items() if value is None), None)
+    fields = {"ref": None, "name": None, "price": None} | values | {"note": note or None, "failed_field": failed}
+    return {"spec": spec, "page_id": page_id, "record_no": record_no} | fields
+
+
+def extract_records_by_spec(data_dir):
+    for page in table_rows(data_dir, "pages"):
+        for number, item in enumerate(parse(page["html"]).all("li"), 1):
+            link = item.first("a")
+            yield _record("links", page["page_id"], number, ref=link.get("href"), name=link.text())
+    for page in table_rows(data_dir, "listing_pages"):
+        for number, offer in enumerate(parse(page["html"]).all("div", "product"), 1):
+            stated = offer.first("span", "value").get("content") or ""
+            yield _record(
+                "offers",
+                page["fetch_id"],
+                number,
+                offer.first("div", "auc-price__promotion__label").text(),
+                ref=offer.get("data-pid"),
+                name=offer.first("a", "link").text(),
+                price=float(stated) if DECIMAL.fullmatch(stated) else None,
+            )
+
+
 def markup_drift(data_dir):
     watched = {
         "shop_a": ("price_per_unit", "minimum_quantity", "image_url", "product_link"),
@@ -263,8 +289,12 @@ def markup_drift(data_dir):
             yield dict(zip(CRAWL, key)) | counts | {"vanished": found == 0 and (previous or 0) > 0.5}
 
 
+def archived_tiles(data_dir):
+    return [tile for page in _archive(data_dir) for tile in page["tiles"]]
+
+
 def stream_page_ingest(data_dir):
-    tiles = [tile for page in _archive(data_dir) for tile in page["tiles"] if not tile["failed_field"]]
+    tiles = [tile for tile in archived_tiles(data_dir) if not tile["failed_field"]]
     return [pick(tile, *PAGE, "tile_no", "fetch_id", "product_id", "product_name", "price") for tile in tiles]
 
 

@@ -1,5 +1,6 @@
 """An HTML tree built with the standard library's parser."""
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -78,5 +79,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str | None) -> Node:
     builder = _TreeBuilder()
     builder.feed(html or "")
-    builder.close()
+    # A tag that the end of the page cuts off is no text, but some versions of this parser would flush it as such.
+    if not re.match("</?[a-zA-Z]", builder.rawdata):
+        builder.close()
     return builder.open[0]

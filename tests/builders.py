@@ -47,7 +47,7 @@ def tile_c(product_id: str, name: str = "sumo 330ml", price: str = "0.55", detai
         f'<div class="product" data-pid="{product_id}">'
         f'<div class="product-tile" data-urls=\'{{"productUrl":"/p/{product_id}"}}\' data-gtm-new="{escape(details)}">'
         f'<div class="image-container"><img src="https://img.example/{product_id}.jpg"></div>{labels}'
-        f'<div class="pdp-link"><a href="#">{escape(name)}</a></div>'
+        f'<div class="pdp-link"><a class="link" href="#">{escape(name)}</a></div>'
         f'<div class="auc-product-tile__bazaarvoice--ratings" data-bv-product-id="rv{product_id}"></div>'
         f'<span class="value" content="{price}"></span></div></div>'
     )

@@ -158,6 +158,18 @@ def _product_pages() -> list[dict]:
     ]
 
 
+def _web_pages() -> list[dict]:
+    markups = [
+        '<UL><LI><A HREF=" /a?x=1&amp;y ">\n Pão&nbsp;</A></LI><li><a href=/a>Pão</a></li><li><a href=/a>Pão</a></li>',
+        '<li><a name="topo">Topo</a><a href="/b">b</a></li><li><a href="">vazio</a></li><li><a href="/c"> </a></li>',
+        '<ul><li>aberto<li><ul><li><a href="/d">dentro <b>fundo</b></a></ul></ul><a href="/fora">fora</a><li>',
+        '<!-- <li><a href="/x">x</a> --><script>"<li>"</script><li><a href="/e">cortado<li><a href="/f',
+        "",
+        None,
+    ]
+    return [{"page_id": number, "url": None, "html": markup} for number, markup in enumerate(markups)]
+
+
 def _snapshot_files() -> list[dict]:
     header_b, record_b = csv_header("shop_b"), 'leite,"Leite, ""meio"" \\ gordo\r\n1 l","0,89€ / UN",i,u,,shop_b,t'
     record_a = ' Arroz 1kg ,007,1.5,"1.234,5€/kg",m,c,i,q,l,despensa,2026-03-08,shop_a'
@@ -314,6 +326,7 @@ def tables() -> dict[str, list[dict]]:
         "crawl_categories": [category(*key) for key in fetched] + sizes,
         "listing_pages": pages,
         "product_pages": _product_pages(),
+        "pages": _web_pages(),
         "snapshot_files": _snapshot_files(),
         **by_table(_random_shop_rows(draw) + _invalid_shop_rows() + _described_shop_rows()),
         "log_lines": _log_lines(),

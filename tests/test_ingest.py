@@ -15,7 +15,7 @@ from aislemeter.jobs.daily_run import daily_run
 from aislemeter.jobs.ingest import IngestError, ingest, ingest_shop, outcomes_table, rejects_table
 from aislemeter.jobs.snapshots import read_snapshots
 from aislemeter.shops import SNAPSHOT_COLUMNS
-from aislemeter.sources.pages import TILE_FIELDS
+from aislemeter.sources.pages import TILE_READERS
 from aislemeter.sources.snapshots import write_snapshots
 from tests.builders import calendar_day, category, counter, fetch, tile_a, tile_b, tile_c
 from tests.support import assert_same_rows, frame, rows_of
@@ -175,9 +175,10 @@ def test_names_change_only_where_they_must_and_always_read_back(spark, tmp_path)
 
 def test_an_unreadable_page_is_quarantined_and_spares_the_others(spark, tmp_path, monkeypatch):
     def choke(page, tile):
-        return str(1 / float(page.text(tile)[0]))
+        return read_tile(page, tile) | {"product_rating": str(1 / float(page.text(tile)[0]))}
 
-    monkeypatch.setitem(TILE_FIELDS["shop_b"], "product_rating", choke)
+    read_tile = TILE_READERS["shop_b"]
+    monkeypatch.setitem(TILE_READERS, "shop_b", choke)
     ingest_shop(shop_b_pages(spark, "1", "ilegível"), "shop_b", str(tmp_path))
     assert read_back(spark, tmp_path) == ["1"]
     rejects = rejects_table(spark, str(tmp_path)).read().select("category", "tile_no", "failed_field")
