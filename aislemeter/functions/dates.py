@@ -49,6 +49,11 @@ def epoch_seconds(moment: Column) -> Column:
     return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment)
 
 
+def utc_second(instant: Column) -> Column:
+    """An instant as the zoneless time in UTC, without its fraction of a second."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the week that `day` is in."""
     return F.date_sub(day, F.weekday(day))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislemeter.analytics import crawls, tiles
 from aislemeter.jobs.daily_run import daily_run
-from aislemeter.jobs.ingest import ingest, ingest_shop, rejects_table
+from aislemeter.jobs.ingest import ingest, ingest_shop, rejects_table, run_metrics
 from aislemeter.jobs.records import write_records
 from aislemeter.jobs.stores import PageArchive
 from aislemeter.operators.frames import even_ranges, stack
@@ -96,6 +96,16 @@ def ingest_all_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(_pages(spark, data_dir), scratch_folder(spark, "ingest"), categories).drop("fingerprint")
 
 
+def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one ingestion of all configured categories measured as it wrote, so that a lost field shows at once.
+
+    Returns for each shop, day and column the files and lines written, the empty fields and the elapsed time.
+    """
+    output = scratch_folder(spark, "ingest")
+    ingest(_pages(spark, data_dir), output, read_table(spark, data_dir, "crawl_categories"))
+    return run_metrics(spark, output).latest()
+
+
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the pages through snapshots to the two cleaned price tables.
 

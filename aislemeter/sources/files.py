@@ -27,6 +27,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` made absolute, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def _takes_accents(spark: SparkSession) -> bool:
     return spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 

@@ -7,10 +7,10 @@ is written. Where a folder's name doesn't spell out its category, the table `_na
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislemeter.functions.dates import format_compact_date, parse_compact_date
@@ -114,29 +114,49 @@ def with_location(snapshots: DataFrame, folder: str, days: Sequence[date]) -> Da
     return named.withColumns({"shop": F.col("source"), "day": day, "name": name})
 
 
-def write_snapshots(rows: DataFrame, shop: str, folder: str, part: Column, order: Sequence[str]) -> None:
+def write_snapshots(
+    rows: DataFrame,
+    shop: str,
+    folder: str,
+    part: Column,
+    order: Sequence[str],
+    watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Write one shop's rows as CSV, replacing only the days and categories among them.
 
     `rows` need their location and the shop's snapshot columns. A category's rows are shared out among tasks by `part`
-    and sorted by `order`.
+    and sorted by `order`. `watch` is given the rows as the writing tasks get them.
     """
     header = SNAPSHOT_COLUMNS[shop]
     require_columns(rows, [*LOCATION, *header.values()], f"The rows of {shop}")
     arranged = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *LOCATION, part)
+        watch(rows.repartition(shuffle_partitions(rows.sparkSession), *LOCATION, part))
         .sortWithinPartitions(*LOCATION, *order)
         .select(*LOCATION, *[F.col(column).alias(title) for title, column in header.items()])
     )
     replacing_writer(arranged, LOCATION).options(**CSV_OPTIONS).csv(folder)
 
 
-def withdraw_snapshots(located: DataFrame, folder: str, archive: str) -> None:
-    """Move those of the `located` snapshots that exist in `folder` to `archive`, where they are kept for good."""
-    spark = located.sparkSession
-    paths = located.dropna(subset=["name"]).select(F.format_string("shop=%s/day=%s/name=%s", *LOCATION))
-    for (path,) in paths.toLocalIterator():
-        if files.exists(spark, f"{folder}/{path}"):
-            files.move(spark, f"{folder}/{path}", f"{archive}/{path}")
+def probe_shop_folder(spark: SparkSession, shop: str, folder: str) -> None:
+    """Raise unless a file can be written among the snapshots of `shop`."""
+    with files.folder_until_done(spark, f"{folder}/shop={shop}/_probe") as probe:
+        files.write_note(spark, f"{probe}/note")
+
+
+def withdraw_snapshots(located: DataFrame, folder: str, archive: str) -> list[tuple[Row, Exception]]:
+    """Move those of the `located` snapshots that exist in `folder` to `archive`, where they are kept for good.
+
+    Each takes a call to the file system. Returns the snapshots that couldn't be moved, with their errors.
+    """
+    spark, stuck = located.sparkSession, []
+    path = F.format_string("shop=%s/day=%s/name=%s", *LOCATION).alias("path")
+    for snapshot in located.dropna(subset=["name"]).select(*SNAPSHOT, path).toLocalIterator():
+        try:
+            if files.exists(spark, f"{folder}/{snapshot.path}"):
+                files.move(spark, f"{folder}/{snapshot.path}", f"{archive}/{snapshot.path}")
+        except Exception as error:
+            stuck.append((snapshot, error))
+    return stuck
 
 
 def write_snapshot_texts(texts: DataFrame, folder: str) -> None:

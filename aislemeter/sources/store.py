@@ -110,6 +110,11 @@ class StoredTable:
         changes = new.withColumn("_is_new", F.lit(True)).unionByName(gone, allowMissingColumns=True)
         self.merge(materialize(changes, "changes"), exchanged)
 
+    def applied_batches(self) -> list[int]:
+        """The ids of the batches that have been merged."""
+        names = [name.partition("batch")[2] for name in files.children(self.spark, self._receipt(""))]
+        return [int(name) for name in names if name.isdigit()]
+
     def recover(self) -> None:
         """Undo a merge that was interrupted. Every write starts with this; only the table's writer may call it."""
         for name in files.children(self.spark, f"{self.path}/_backups"):

@@ -7,9 +7,10 @@ import statistics
 from functools import cache
 from itertools import count
 
+from aislemeter.shops import SNAPSHOT_COLUMNS
 from tests.brute_force.tree import parse
 from tests.brute_force.values import cents, grouped, mean, per_unit, pick, present, price
-from tests.support import sql_rows, table_rows
+from tests.support import A_DURATION, sql_rows, table_rows
 
 CRAWL = ("source", "category", "run_date")
 PAGE = (*CRAWL, "page_no")
@@ -228,6 +229,18 @@ def ingest_all_shops(data_dir):
         yield dict(zip(CRAWL, key), status=status, page_count=pages, row_count=rows, reject_count=rejects)
 
 
+def ingest_run_metrics(data_dir):
+    crawls = grouped(_crawls(data_dir), *CRAWL)
+    for (source, run_date), outcomes in grouped(ingest_all_shops(data_dir), "source", "run_date").items():
+        saved = [crawls[source, row["category"], run_date][0] for row in outcomes if row["status"] == "saved"]
+        tiles = [tile for crawl in saved for tile in _tiles(crawl)]
+        lines = [{"product_price": tile["price"], "stated_category": tile["category"] or None} | tile for tile in tiles]
+        for title, column in SNAPSHOT_COLUMNS.get(source, {}).items():
+            nulls = sum(column in line and line[column] is None for line in lines)
+            counts = {"column_name": title, "file_count": len(saved), "line_count": len(lines), "null_count": nulls}
+            yield {"source": source, "run_date": run_date, **counts, "elapsed_seconds": A_DURATION}
+
+
 def daily_run_end_to_end(data_dir):
     configured = _configured(data_dir)
     wanted = [crawl for crawl in _crawls(data_dir) if (crawl["source"], crawl["category"]) in configured]

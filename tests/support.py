@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aislemeter.plans.definitions import definition
 from aislemeter.sources.tables import SCHEMAS, table_path
 
+# In an expected row, this stands for a measured time.
+A_DURATION = float("inf")
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -65,6 +68,8 @@ def _sort_key(row: Mapping) -> tuple[str, list[float]]:
 
 
 def _same(actual: object, expected: object) -> bool:
+    if expected is A_DURATION:
+        return isinstance(actual, float) and 0 <= actual < math.inf
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected and type(actual) is type(expected)

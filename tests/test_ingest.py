@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from pathlib import Path
 from urllib.parse import unquote_plus
 
@@ -12,11 +13,14 @@ from aislemeter.analytics import cleaning
 from aislemeter.analytics.crawls import stored_fetches
 from aislemeter.jobs import ingest as ingest_job
 from aislemeter.jobs.daily_run import daily_run
-from aislemeter.jobs.ingest import IngestError, ingest, ingest_shop, outcomes_table, rejects_table
+from aislemeter.jobs.ingest import IngestError, ingest, ingest_shop, outcomes_table, rejects_table, run_metrics
 from aislemeter.jobs.snapshots import read_snapshots
+from aislemeter.operators.isolation import isolate_failures
 from aislemeter.shops import SNAPSHOT_COLUMNS
+from aislemeter.sources import files
 from aislemeter.sources.pages import TILE_READERS
 from aislemeter.sources.snapshots import write_snapshots
+from aislemeter.sources.store import StoredTable
 from tests.builders import calendar_day, category, counter, fetch, tile_a, tile_b, tile_c
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -47,6 +51,13 @@ def files_of(output: Path, pattern: str) -> list[Path]:
     return sorted(output.glob(f"{pattern}/**/part-*"))
 
 
+def measured(spark, output: Path) -> dict[tuple, tuple]:
+    """The files, lines and empty fields that each run recorded for each shop and day of the month."""
+    days = run_metrics(spark, str(output)).read().groupBy("run_no", "source", F.day("run_date"))
+    totals = days.agg(F.max("file_count"), F.max("line_count"), F.sum("null_count"))
+    return {row[:3]: row[3:] for row in totals.collect()}
+
+
 @pytest.fixture(scope="module")
 def run(spark):
     def run_ingest(output, pages=PAGES, **options):
@@ -57,13 +68,13 @@ def run(spark):
 
 
 @pytest.fixture(scope="module")
-def unbroken(run, tmp_path_factory):
+def unbroken(spark, run, tmp_path_factory):
     output = tmp_path_factory.mktemp("unbroken")
-    return run(output), snapshots(output)
+    return run(output), snapshots(output), measured(spark, output)
 
 
 def test_exactly_the_saved_crawls_have_files_in_their_shops_schema(unbroken):
-    outcomes, written = unbroken
+    outcomes, written, _ = unbroken
     assert {location: len(records) for location, records in written.items()} == {
         ("shop_a", "20260302", "despensa"): 2,
         ("shop_a", "20260303", "despensa"): 1,
@@ -86,6 +97,14 @@ def test_written_values_read_back_unchanged(unbroken):
     assert labelled["timestamp"] == "20260302"
 
 
+def test_the_metrics_of_a_run_are_those_of_its_files(unbroken):
+    _, written, metrics = unbroken
+    expected = {(1, shop, day): (0, 0, 0) for shop in SNAPSHOT_COLUMNS for day in (2, 3)}
+    for (shop, day, _), records in written.items():
+        expected[1, shop, int(day[-2:])] = (1, len(records), sum(list(own.values()).count("") for own in records))
+    assert metrics == expected
+
+
 def test_a_failing_shop_spares_the_others_and_a_restart_finishes_it(spark, run, unbroken, tmp_path, monkeypatch):
     def fail_within_shop_b(rows, shop, *arguments, **options):
         name = F.when(F.col("source") == "shop_b", F.raise_error("disk full")).otherwise(F.col("product_name"))
@@ -101,6 +120,7 @@ def test_a_failing_shop_spares_the_others_and_a_restart_finishes_it(spark, run,
     finished = files_of(tmp_path, "snapshots/shop=shop_a")
     assert_same_rows(run(tmp_path), unbroken[0])
     assert snapshots(tmp_path) == unbroken[1]
+    assert measured(spark, tmp_path) == unbroken[2]
     assert files_of(tmp_path, "snapshots/shop=shop_a") == finished
     assert rejects_table(spark, str(tmp_path)).read().select("tile_no", "failed_field").collect() == [(2, "product_id")]
 
@@ -113,11 +133,17 @@ def test_shops_and_days_can_be_ingested_separately(run, unbroken, tmp_path):
     assert snapshots(tmp_path) == unbroken[1]
 
 
-def test_late_pages_replace_only_their_own_crawls(spark, run, unbroken, tmp_path):
+def test_late_pages_replace_only_their_own_crawls(spark, run, unbroken, tmp_path, monkeypatch):
     run(tmp_path)
+    asked, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda session, path: asked.append(path) or exists(session, path))
+    in_vain = fetch("shop_a", "vazia", 1, day=2, http_status=503)
     shorter = fetch("shop_a", "despensa", 1, counter(1), tile_a("9"), seconds=99)
     emptied = fetch("shop_b", "roupa seleta", 1, seconds=99)
-    run(tmp_path, [*PAGES, shorter, emptied])
+    run(tmp_path, [*PAGES, shorter, emptied, in_vain])
+    assert [path.partition("/name=")[2] for path in asked if "/name=" in path] == ["roupa_seleta"]
+    second_run = {key: counts for key, counts in measured(spark, tmp_path).items() if key not in unbroken[2]}
+    assert {key: counts for key, counts in second_run.items() if any(counts)} == {(2, "shop_a", 2): (1, 1, 0)}
     changed = {location: rows for location, rows in snapshots(tmp_path).items() if rows != unbroken[1][location]}
     assert {location[0]: len(records) for location, records in changed.items()} == {"shop_a": 1}
     assert unbroken[1].keys() - snapshots(tmp_path).keys() == {("shop_b", "20260302", "roupa_seleta")}
@@ -125,6 +151,21 @@ def test_late_pages_replace_only_their_own_crawls(spark, run, unbroken, tmp_path
     assert rejects_table(spark, str(tmp_path)).read().isEmpty()
 
 
+def test_a_step_that_stopped_before_its_outcomes_counts_once_and_leaves_nothing_stale(
+    spark, run, unbroken, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StoredTable, "upsert", stop)
+        run(tmp_path)
+    assert snapshots(tmp_path) == unbroken[1]
+    run(tmp_path, [*PAGES, fetch("shop_b", "roupa seleta", 1, seconds=99)])
+    assert {shop for shop, _, _ in snapshots(tmp_path)} == {"shop_a", "shop_c"}
+    assert measured(spark, tmp_path) == unbroken[2] | {(1, "shop_b", 2): (0, 0, 0)}
+
+
 def test_a_late_page_has_only_its_own_crawl_parsed(run, tmp_path, monkeypatch):
     def noting_pages(pages):
         parsed.extend(pages.select("source", "category").collect())
@@ -149,17 +190,42 @@ def read_back(spark, output):
     return sorted(record.category for record in records)
 
 
-def test_a_failing_category_spares_the_others_of_its_shop(spark, tmp_path, monkeypatch):
-    def fail_within_one(rows, *arguments, **options):
-        name = F.when(F.col("category") == "má", F.raise_error("bad sector")).otherwise(F.col("product_name"))
+def test_failing_categories_spare_the_others_of_their_shop(spark, tmp_path, monkeypatch):
+    def fail_within_some(rows, *arguments, **options):
+        name = F.when(F.col("category").isin(bad), F.raise_error("bad sector")).otherwise(F.col("product_name"))
         write_snapshots(rows.withColumn("product_name", name), *arguments, **options)
 
-    monkeypatch.setattr(ingest_job, "write_snapshots", fail_within_one)
-    with pytest.raises(IngestError, match="for shop_b/má$"):
-        ingest_shop(shop_b_pages(spark, "boa", "má", "outra"), "shop_b", str(tmp_path))
-    assert read_back(spark, tmp_path) == ["boa", "outra"]
+    good, bad = ["boa", "outra", "sã", "útil"], ["má", "pior"]
+    monkeypatch.setattr(ingest_job, "write_snapshots", fail_within_some)
+    with pytest.raises(IngestError, match="for shop_b/má, shop_b/pior$"):
+        ingest_shop(shop_b_pages(spark, *good, *bad), "shop_b", str(tmp_path))
+    assert read_back(spark, tmp_path) == good
     recorded = outcomes_table(spark, str(tmp_path)).read().select("category", "status")
-    assert dict(recorded.collect()) == {"boa": "saved", "má": "failed", "outra": "saved"}
+    assert dict(recorded.collect()) == dict.fromkeys(good, "saved") | dict.fromkeys(bad, "failed")
+    assert measured(spark, tmp_path) == {(1, "shop_b", 2): (4, 4, 4)}
+
+
+@pytest.mark.parametrize("failing", [1, 250, 1000])
+def test_no_healthy_item_is_given_up_however_many_others_fail(spark, failing):
+    def attempt(stretch):
+        attempts.append(stretch)
+        if bad.intersection(stretch):
+            raise OSError("bad sector")
+        return stretch
+
+    bad, attempts = set(random.Random(0).sample(range(1000), failing)), []
+    done, errors = isolate_failures(spark, range(1000), attempt)
+    assert errors.keys() == bad
+    assert sorted(item for stretch in done for item in stretch) == sorted(set(range(1000)) - bad)
+    assert len(attempts) <= min(20 * failing, 2000)
+
+
+def test_a_fault_of_the_whole_shop_is_found_by_one_probe(spark, tmp_path, monkeypatch):
+    (tmp_path / "snapshots").mkdir()
+    (tmp_path / "snapshots/shop=shop_b").write_text("a file in the way")
+    monkeypatch.delattr(ingest_job, "isolate_failures")
+    with pytest.raises(IngestError, match="for shop_b$"):
+        ingest_shop(shop_b_pages(spark, "boa", "outra"), "shop_b", str(tmp_path))
 
 
 def test_names_change_only_where_they_must_and_always_read_back(spark, tmp_path):
