@@ -1,12 +1,16 @@
-"""Promotions as spells of days, and whether they save what they claim."""
+"""Promotions as spells of days: whether they save what they claim, and when they come round."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import days_around, product_timeline
 from aislemeter.analytics.prices import price_outliers
+from aislemeter.functions.dates import week_start
+from aislemeter.operators.frames import first_per_key, stack
+from aislemeter.operators.skew import salted_join
 from aislemeter.operators.stretches import number_stretches
 from aislemeter.shops import PRODUCT, PRODUCT_DAY
+from aislemeter.sources.scratch import materialize
 
 _PERCENT_PATTERN = "(?<![0-9])([0-9]{1,2}) *%"
 _ROUNDING_POINTS = 1
@@ -76,3 +80,37 @@ def inferred_promotions(daily: DataFrame, min_move_percent: int = 9, max_days: i
     )
     around = [move["before"].alias("cents_before"), next_move["cents"].alias("cents_after")]
     return spells.select(*PRODUCT, "start_date", "end_date", "days_seen", "low_cents", *around)
+
+
+def promotion_cycles(spells: DataFrame, min_repeats: int = 2) -> DataFrame:
+    """Each product's `cycle_weeks`: the commonest gap between its spells' starts, in whole weeks, ties to the shortest.
+
+    A product has no row unless that gap is positive and occurs `min_repeats` times.
+    """
+    days = F.datediff("start_date", F.lag("start_date").over(product_timeline("start_date")))
+    gaps = spells.select(*PRODUCT, F.round(days / 7).cast("int").alias("cycle_weeks")).where(F.col("cycle_weeks") > 0)
+    recurring = gaps.groupBy(*gaps.columns).count().where(F.col("count") >= min_repeats)
+    return first_per_key(recurring, PRODUCT, F.desc("count"), "cycle_weeks").drop("count")
+
+
+def _promoted_weeks(spells: DataFrame) -> DataFrame:
+    """How many days of each week, Monday to Sunday, a product's spells cover. They never overlap."""
+    first_monday, monday = week_start(F.col("start_date")), F.col("week_start")
+    mondays = F.sequence(F.unix_date(first_monday), F.unix_date("end_date"), F.lit(7))
+    weeks = spells.withColumn("week_start", F.explode(mondays)).withColumn("week_start", F.date_from_unix_date(monday))
+    covered = F.datediff(F.least("end_date", monday + 6), F.greatest("start_date", monday)) + 1
+    return weeks.groupBy(*PRODUCT, monday).agg(F.sum(covered).cast("int").alias("promoted_days"))
+
+
+def promotion_calendar(spells: DataFrame, names: DataFrame) -> DataFrame:
+    """One row for each product and week that its stored `spells` touch, with its cycle and its name_key in `names`.
+
+    `other_sources` are the other shops that promote a product with the same name_key in that week, on whichever days.
+    """
+    weeks = _promoted_weeks(spells).join(promotion_cycles(spells), list(PRODUCT), "left")
+    weeks = materialize(weeks.join(names.select(*PRODUCT, "name_key"), list(PRODUCT), "left"), "promoted-weeks")
+    good, is_named = ["name_key", "week_start"], F.col("name_key").isNotNull()
+    shops = weeks.where(is_named).groupBy(*good).agg(F.sort_array(F.collect_set("source")).alias("sources"))
+    calendar = stack([salted_join(weeks.where(is_named), shops, good, PRODUCT), weeks.where(~is_named)])
+    others = F.coalesce(F.array_remove("sources", F.col("source")), F.array())
+    return calendar.select(*weeks.columns, others.alias("other_sources"))

@@ -7,22 +7,33 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemeter.analytics.observations import observations
+from aislemeter.analytics.observations import daily_winners, in_cents, observations, valid_observations
 from aislemeter.jobs import snapshots
+from aislemeter.jobs.csv_load import load_csv
 from aislemeter.jobs.daily_run import daily_run
 from aislemeter.jobs.flat_folders import price_flat_folder
-from aislemeter.jobs.ingest import ingest
+from aislemeter.jobs.ingest import ingest, run_metrics
+from aislemeter.jobs.listings import PriceListings
 from aislemeter.jobs.logs import parse_logs
+from aislemeter.jobs.product_store import ProductStore
+from aislemeter.jobs.records import write_records
 from aislemeter.jobs.reports import write_price_report
-from aislemeter.jobs.stores import StoredDays, observations_table, store_observations
+from aislemeter.jobs.saved_pages import ingest_folder
+from aislemeter.jobs.stores import StoredDays, store_observations
 from aislemeter.plans import all_queries, day_range_queries
 from aislemeter.plans.catalog import product_catalog_export
 from aislemeter.session import build_session
 from aislemeter.shops import SHOPS
+from aislemeter.sources import files
 from aislemeter.sources.log_files import read_log_files
+from aislemeter.sources.specs import load_spec
 from aislemeter.sources.tables import read_shop_rows, read_table
+from aislemeter.sql import register_extraction
 from aislemeter.streaming import fetches, logs, prices
 from aislemeter.streaming.job import watch_table
+from aislemeter.streaming.metrics import BatchMetrics
+from aislemeter.streaming.price_report import price_report
+from aislemeter.streaming.silent_runs import silent_runs
 
 # Each streaming job, and the table that it watches; None stands for the loaded rows of all shops.
 STREAMS = {
@@ -33,16 +44,28 @@ STREAMS = {
     "snapshot-prices": (prices.unified_snapshot_prices, "snapshot_files"),
     "latest-prices": (prices.latest_prices, None),
     "price-drop-alerts": (prices.price_drop_alerts, None),
+    "price-report": (price_report, None),
     "category-day-stats": (prices.category_day_stats, None),
     "provider-health": (logs.provider_health, "log_lines"),
+    "silent-runs": (silent_runs, "log_lines"),
 }
 _OPTIONS = {
     "--data": {"metavar": "FOLDER", "help": "the folder of input tables"},
     "--snapshots": {"metavar": "FOLDER", "help": "the folder of CSV snapshots"},
-    "--files": {"metavar": "PATH", "help": "one CSV file, or a folder with CSV files directly in it"},
-    "--store": {"metavar": "FOLDER", "help": "the output folder of store-observations"},
+    "--files": {"metavar": "PATH", "help": "one CSV file, or a folder of them"},
+    "--html": {"metavar": "FOLDER", "help": "pages saved as <shop>/<yyyyMMdd>/<category>/page-<n>-size-<size>.html"},
+    "--pages": {"metavar": "PATH", "help": "a Parquet table with a column html"},
+    "--spec": {"metavar": "SPEC", "type": load_spec, "help": "a JSON file, or the name of a bundled specification"},
+    "--store": {"metavar": "FOLDER", "help": "the output folder of the command that stored the input"},
+    "--shop": {"choices": SHOPS},
+    "--category": {"metavar": "NAME"},
+    "--start": {"type": int, "default": 0, "help": "how many products to skip"},
+    "--size": {"type": int, "help": "how many products to take"},
+    "--buckets": {"type": int, "help": "fixed by the first batch; default: the session's shuffle partitions"},
+    "--metrics": {"action": "store_true", "help": "record each batch's lines, nulls and time in batch_metrics"},
     "--first": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat, "help": "the first day"},
     "--last": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat, "help": "the last day; default: the first"},
+    "--day": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat},
     "--logs": {"metavar": "FOLDER", "help": "the folder of log files"},
     "--output": {"metavar": "FOLDER", "help": "the folder to write to"},
     "--days": {"metavar": "YYYY-MM-DD", "nargs": "+", "type": date.fromisoformat, "help": "default: all"},
@@ -61,6 +84,32 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return outcomes.groupBy("source", "run_date", "status").count().orderBy("run_date", "source", "status")
 
 
+def _ingest_html(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn a folder of saved HTML pages into CSV snapshots."""
+    tiles = ingest_folder(spark, args.html, args.output, args.shops or SHOPS, args.days)
+    return tiles.groupBy("source", "run_date", "charset").count().orderBy("run_date", "source", "charset")
+
+
+def _run_metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the files, lines, empty fields and elapsed time that ingestion recorded, latest run first."""
+    metrics = run_metrics(spark, args.store).read()
+    return metrics.orderBy(metrics["run_no"].desc(), "run_date", "source", "column_name")
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Extract typed records from any table of pages by a specification, and quarantine the incomplete ones."""
+    return write_records(spark.read.parquet(args.pages), args.spec, args.output).kept
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over the input tables, with the table function extract_records(html, specification)."""
+    register_extraction(spark, [args.spec] if args.spec else [])
+    for name in files.children(spark, args.data):
+        if name.endswith(".parquet") and (table := name.removesuffix(".parquet")).lower() in args.statement.lower():
+            spark.read.parquet(f"{args.data}/{name}").createOrReplaceTempView(f"`{table}`")
+    return spark.sql(args.statement)
+
+
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest pages, then write unified prices and prices per unit."""
     pages, categories = (read_table(spark, args.data, name) for name in ("listing_pages", "crawl_categories"))
@@ -73,6 +122,12 @@ def _load_snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return records.groupBy("source", "snapshot_date").count().orderBy("snapshot_date", "source")
 
 
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load one shop's CSV files of any size into a Parquet table, and show where the broken records stand."""
+    bad = load_csv(spark, args.files, args.shop, args.output).bad
+    return bad.select("file_path", "record_no", "problem").orderBy("file_path", "record_no")
+
+
 def _unify_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean CSV snapshots into one table of names and numeric prices."""
     shops = read_table(spark, args.data, "shops") if args.data else None
@@ -91,16 +146,39 @@ def _price_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _store_observations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Validate the loaded rows and store them by shop and day."""
+    """Validate the loaded rows and store them by shop and day, replacing only the days among them."""
     stored = store_observations(observations(read_shop_rows(spark, args.data)), args.output)
     return stored.groupBy("source", "problem").count().orderBy("source", "problem")
 
 
+def _store_by_product(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the loaded rows to a store in buckets of products, which price queries read without a shuffle."""
+    store = ProductStore(args.output)
+    store.add(valid_observations(read_shop_rows(spark, args.data)), args.buckets)
+    return store.read(spark)
+
+
+def _stored_days(args: argparse.Namespace) -> StoredDays:
+    return StoredDays(args.store, args.first, args.last or args.first)
+
+
 def _price_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the daily prices and the report of rises, falls and new products for a range of days."""
-    days = args.first, args.last or args.first
-    report = write_price_report(observations_table(spark, args.store).read(), *days, args.output)
-    return report.where(report["price_date"].between(*days)).orderBy("price_date", "source", "category")
+    days = _stored_days(args)
+    report = write_price_report(spark, days, args.output)
+    return report.where(report["price_date"].between(days.first, days.last)).orderBy("price_date", "source", "category")
+
+
+def _store_listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write each category's listing, cheapest first, for a range of stored days, and show the index."""
+    listings = PriceListings(spark, args.output)
+    listings.write(in_cents(daily_winners(_stored_days(args).read(spark), ["category"])))
+    return listings.index.read()
+
+
+def _listing_page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show one page of a stored listing."""
+    return PriceListings(spark, args.store).page(args.shop, args.category, args.day, args.start, args.size)
 
 
 def _export_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,12 +193,18 @@ def _parse_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job over input tables in which files keep landing."""
-    build, table = STREAMS[args.name]
-    if table:
-        job = build(watch_table(spark, args.data, table), args.output)
+    (build, table), metrics = STREAMS[args.name], BatchMetrics(spark, args.output)
+
+    def landing(name: str) -> DataFrame:
+        stream = watch_table(spark, args.data, name)
+        return metrics.watch(stream, name) if args.metrics else stream
+
+    job = build(landing(table) if table else {shop: landing(f"{shop}_rows") for shop in SHOPS}, args.output)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    if args.metrics:
+        metrics.run(job, **trigger)
     else:
-        job = build({shop: watch_table(spark, args.data, f"{shop}_rows") for shop in SHOPS}, args.output)
-    job.start(**({"processingTime": args.every} if args.every else {"availableNow": True})).awaitTermination()
+        job.start(**trigger).awaitTermination()
     return job.result()
 
 
@@ -138,8 +222,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query_days(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a price query on a range of days of the stored observations. It sees no other day."""
-    days = StoredDays(args.store, args.first, args.last or args.first)
-    return _kept(day_range_queries()[args.name](spark, days), args)
+    return _kept(day_range_queries()[args.name](spark, _stored_days(args)), args)
+
+
+def _query_by_product(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a price query on the store that store-by-product keeps."""
+    return _kept(day_range_queries()[args.name](spark, ProductStore(args.store)), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -155,20 +243,31 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("ingest", _ingest, ["--data", "--output"], ["--days", "--shops", "--all-categories"])
+    add("ingest-html", _ingest_html, ["--html", "--output"], ["--days", "--shops"])
+    add("run-metrics", _run_metrics, ["--store"])
+    add("extract", _extract, ["--pages", "--spec", "--output"])
+    add("sql", _sql, ["--data"], ["--spec"]).add_argument("statement")
     add("daily-run", _daily_run, ["--data", "--output"], ["--days"])
     add("load-snapshots", _load_snapshots, ["--snapshots", "--output"], ["--days"])
+    add("load-csv", _load_csv, ["--files", "--shop", "--output"])
     add("unify-prices", _unify_prices, ["--snapshots", "--output"], ["--days", "--data"])
     add("price-per-unit", _price_per_unit, ["--snapshots", "--output"], ["--days"])
     add("price-files", _price_files, ["--files", "--output"])
     add("store-observations", _store_observations, ["--data", "--output"])
+    add("store-by-product", _store_by_product, ["--data", "--output"], ["--buckets"])
+    add("store-listings", _store_listings, ["--store", "--first", "--output"], ["--last"])
+    add("listing-page", _listing_page, ["--store", "--shop", "--category", "--day", "--size"], ["--start"])
     add("price-report", _price_report, ["--store", "--first", "--output"], ["--last"])
     add("export-catalog", _export_catalog, ["--data", "--output"])
     add("parse-logs", _parse_logs, ["--logs", "--output"])
-    add("stream", _stream, ["--data", "--output"], ["--every"]).add_argument("name", choices=STREAMS)
+    add("stream", _stream, ["--data", "--output"], ["--every", "--metrics"]).add_argument("name", choices=STREAMS)
     query = add("query", _query, ["--data"], ["--output"])
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the 'list' command")
-    query_days = add("query-days", _query_days, ["--store", "--first"], ["--last", "--output"])
-    query_days.add_argument("name", choices=day_range_queries(), metavar="NAME", help="one of %(choices)s")
+    for on_store in (
+        add("query-days", _query_days, ["--store", "--first"], ["--last", "--output"]),
+        add("query-by-product", _query_by_product, ["--store"], ["--output"]),
+    ):
+        on_store.add_argument("name", choices=day_range_queries(), metavar="NAME", help="one of %(choices)s")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

@@ -1,78 +1,142 @@
 """A versioned history of each product's price (a type 2 slowly changing dimension) that accepts late loads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import daily_winners, deciding_details, in_cents, product_timeline
 from aislemeter.functions.dates import week_start
+from aislemeter.jobs.stores import COMPACT_EVERY
+from aislemeter.operators.frames import first_per_key, stack
 from aislemeter.operators.stretches import number_stretches
-from aislemeter.shops import PRODUCT
+from aislemeter.session import run_together
+from aislemeter.shops import PRODUCT, PRODUCT_DAY
+from aislemeter.sources import files
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.store import StoredTable
 
 # The end_week of the versions that haven't ended.
 STILL_OPEN = date.max
-BUCKETS = 4
+
+_VERSION = (*PRODUCT, "valid_from", "end_week")
+_COMPACTED = 0
 
 
 @dataclass(frozen=True)
 class Revision:
-    """What a batch can change: each of its `products` from its own day `since` on."""
+    """What a batch of daily `winners` does: `old` versions give way to `new` ones.
+
+    They are those of the batch's products that reach up to the product's day `since`, which is its first in the batch.
+    Nothing changes before that day, nor for any product before the `earliest`.
+    """
 
-    products: DataFrame
+    winners: DataFrame
     earliest: Column
-    buckets: list[int]
+    old: DataFrame
+    new: DataFrame
+
+    def touched(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that belong to one of the products and whose price_date isn't before its `since`."""
+        products = self.winners.groupBy(*PRODUCT).agg(F.min("price_date").alias("since"))
+        return rows.join(products, list(PRODUCT)).where(F.col("price_date") >= F.col("since"))
 
-    def touched(self, rows: DataFrame, day: Column) -> DataFrame:
-        """Those of `rows` that belong to one of the products and whose `day` isn't before its `since`."""
-        return rows.join(self.products, list(PRODUCT)).where(day >= F.col("since"))
+
+def daily_steps(versions: DataFrame) -> DataFrame:
+    """Each day from `since` on of a revision's old or new `versions`, with its previous_date and previous_cents."""
+    timeline, place = product_timeline("valid_from"), F.col("place")
+    before = {"previous_date": F.array_max("dates"), "previous_cents": F.col("cents")}
+    within = {"previous_date": F.get("dates", place - 1), "previous_cents": F.col("cents")}
+    return (
+        versions.withColumns({name: F.lag(value).over(timeline) for name, value in before.items()})
+        .select("*", F.posexplode("dates").alias("place", "price_date"))
+        .where(F.col("price_date") >= F.col("since"))
+        .withColumns({name: F.when(place > 0, value).otherwise(F.col(name)) for name, value in within.items()})
+    )
+
+
+def _standing(versions: DataFrame) -> DataFrame:
+    """The stored versions that no later revision has replaced or taken back."""
+    return first_per_key(versions, _VERSION, F.desc("revision"), "is_gone").where(~F.col("is_gone"))
 
 
 class PriceHistory:
     """One version for each stretch of days over which a product's cents and `tracked` details stay the same.
 
-    `daily_winners` holds the observation that stands for each day, so that a correction can be weighed against it.
-    `price_history` holds the versions, each with the `dates` it was seen on, by the week in which they ended and by one
-    of so many `buckets` of products, a number that must stay the same. A batch cuts each of its products' versions off
-    before that product's earliest day in it and carries them on from there. No other version is worked out again, and
-    only the partitions that hold such versions are written.
+    `daily_winners` holds the observations that may stand for a day, so that a correction can be weighed against them.
+    `price_history` holds the versions, each with the `dates` it was seen on, by the week in which they ended.
+
+    A batch rewrites no file. Under a new revision number it appends its own winners, its products' new versions and a
+    mark for each version that they replace. The revision counts once its number is noted, so after a stop the batch is
+    either wholly in or wholly out. Every `compact_every` revisions, what no longer counts is dropped.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, tracked: Sequence[str] = ("product_name",), buckets: int = BUCKETS
+        self,
+        spark: SparkSession,
+        output: str,
+        tracked: Sequence[str] = ("product_name",),
+        compact_every: int = COMPACT_EVERY,
     ):
         self.days = StoredTable(spark, f"{output}/daily_winners", ["price_date"])
-        self.versions = StoredTable(spark, f"{output}/price_history", ["end_week", "bucket"])
-        self._bucket = F.pmod(F.hash(*PRODUCT), F.lit(buckets))
+        self.versions = StoredTable(spark, f"{output}/price_history", ["end_week"])
+        self._spark, self._notes = spark, f"{self.versions.path}/_revisions"
         self._steady = ["cents", *tracked]
-        self._details = deciding_details(tracked)
-
-    def add(self, valid: DataFrame, batch_id: int | None = None) -> Revision:
-        """Merge a batch of valid observations. After a stop, add the same batch again."""
-        winners = materialize(daily_winners(valid, self._details), "winners")
-        self.days.merge(winners, lambda stored, new: daily_winners(stored.unionByName(new), self._details), batch_id)
-
-        day, since = F.col("price_date"), F.col("since")
-        products = materialize(winners.groupBy(*PRODUCT).agg(F.min(day).alias("since")), "revised")
-        earliest, buckets = products.agg(F.min(since), F.collect_set(self._bucket)).first()
-        revision = Revision(products, F.lit(earliest).cast("date"), buckets)
+        self._winners = partial(daily_winners, details=deciding_details(tracked))
+        self._compact_every = compact_every
+
+    def add(self, valid: DataFrame) -> None:
+        """Merge a batch of valid observations. Adding one again changes nothing."""
+        self.commit(self.revise(valid))
+
+    def revise(self, valid: DataFrame) -> Revision:
+        """Work out what a batch does, without storing it. Of the stored winners, only those of its days are read."""
+        day, since, first_version = F.col("price_date"), F.col("since"), F.lit(1)
+        winners = materialize(self._winners(valid), "winners")
+        days = [own for (own,) in winners.select(day).distinct().collect()]
+        earliest = F.lit(min(days, default=None)).cast("date")
+        rivals = self._counting(self.days, winners).where(day.isin(days)).join(winners, list(PRODUCT_DAY), "left_semi")
         # Each day starts out as if it were a product's first version, and `_joined` puts that right.
-        pieces = in_cents(revision.touched(self.days.read().where(day >= revision.earliest), day)).select(
-            *PRODUCT, *self._steady, day.alias("valid_from"), F.lit(1).alias("version_no"), F.array(day).alias("dates")
+        revised = in_cents(self._winners(stack([winners, rivals]))).select(
+            *PRODUCT, *self._steady, day.alias("since"), first_version.alias("version_no"), F.array(day).alias("dates")
         )
-        old = self._running(self.versions.current(like=self._joined(pieces)), revision)
-        cut_off = old.where(F.col("valid_from") < since).withColumn("dates", F.filter("dates", lambda own: own < since))
-        self.versions.exchange(old, self._joined(pieces.union(cut_off[pieces.columns])), [*PRODUCT, "valid_from"])
-        return revision
+        if not self.versions.exists():
+            return Revision(winners, earliest, self._joined(revised).limit(0), self._joined(revised))
+
+        products = winners.groupBy(*PRODUCT).agg(F.min(day).alias("since"), F.collect_list(day).alias("revised"))
+        in_reach = self._counting(self.versions, winners).where(F.col("end_week") >= week_start(earliest))
+        old = _standing(in_reach.join(products, list(PRODUCT))).where(F.coalesce("valid_to", since) >= since)
+        old = materialize(old, "old-versions")
+        before = F.filter("dates", lambda own: own < since)
+        later = F.transform(F.array_except("dates", F.concat(before, "revised")), lambda own: F.array(own))
+        unrevised = old.withColumn("dates", F.explode(F.array_prepend(later, before)))
+        version_no = F.when(F.col("dates")[0] < since, F.col("version_no")).otherwise(first_version)
+        unrevised = unrevised.where(F.size("dates") > 0).withColumn("version_no", version_no)
+        return Revision(winners, earliest, old, self._joined(revised.union(unrevised[revised.columns])))
+
+    def commit(self, revision: Revision) -> None:
+        """Store what `revise` has just worked out. A table that follows the history should be updated before this."""
+        number = max(self._noted("begun"), default=0) + 1
+        files.write_note(self._spark, f"{self._notes}/begun/{number}")
+        gone = revision.old.select(*_VERSION, F.lit(True).alias("is_gone"))
+        versions = stack([revision.new.drop("since").withColumn("is_gone", F.lit(False)), gone])
+        run_together(
+            self._spark,
+            lambda: self.days.append(revision.winners.withColumn("revision", F.lit(number))),
+            lambda: self.versions.append(versions.withColumn("revision", F.lit(number))),
+        )
+        files.write_note(self._spark, f"{self._notes}/done/{number}")
+        if number % self._compact_every == 0:
+            self._compact(self.days, self._winners)
+            self._compact(self.versions, _standing)
 
     def read(self) -> DataFrame:
         """All versions. `valid_to` is the first day of the next one, and null for the one that `is_current`."""
-        is_current, days_seen = F.col("valid_to").isNull(), F.size("dates").cast("bigint")
-        return self.versions.read().select(
+        is_current, days_seen, counts = F.col("valid_to").isNull(), F.size("dates").cast("bigint"), self._counts()
+        return _standing(self.versions.read().where(counts)).select(
             *PRODUCT,
             "valid_from",
             "valid_to",
@@ -82,33 +146,32 @@ class PriceHistory:
             days_seen.alias("days_seen"),
         )
 
-    def changes(self, revision: Revision) -> DataFrame:
-        """The revised versions that took over from another, with that one's previous_date and previous_cents."""
-        timeline = product_timeline("valid_from")
-        steps = self._running(self.versions.read(), revision).select(
-            *PRODUCT,
-            F.col("valid_from").alias("price_date"),
-            "cents",
-            F.lag(F.array_max("dates")).over(timeline).alias("previous_date"),
-            F.lag("cents").over(timeline).alias("previous_cents"),
-        )
-        return steps.where(F.col("previous_date").isNotNull())
+    def _noted(self, stage: str) -> set[int]:
+        return set(map(int, files.children(self._spark, f"{self._notes}/{stage}")))
+
+    def _counts(self) -> Column:
+        """Whether a stored row's revision was finished. The number of one that wasn't is never used again."""
+        done, revision = self._noted("done"), F.col("revision")
+        return (revision <= max(done, default=_COMPACTED)) & ~revision.isin(sorted(self._noted("begun") - done))
+
+    def _counting(self, table: StoredTable, like: DataFrame) -> DataFrame:
+        return table.current(like.withColumn("revision", F.lit(_COMPACTED))).where(self._counts())
 
-    @staticmethod
-    def _running(versions: DataFrame, revision: Revision) -> DataFrame:
-        """The versions of the revised products that hadn't ended before their day."""
-        in_reach = (F.col("end_week") >= week_start(revision.earliest)) & F.col("bucket").isin(revision.buckets)
-        return revision.touched(versions.where(in_reach), F.coalesce("valid_to", F.lit(STILL_OPEN)))
+    def _compact(self, table: StoredTable, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite only the partitions that have been appended to since they were last compacted."""
+        counts, is_appended = self._counts(), F.col("revision") > _COMPACTED
+        table.compact(lambda rows: reduce(rows.where(counts)).withColumn("revision", F.lit(_COMPACTED)), is_appended)
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         """Join each product's neighbouring `pieces` that are alike, and number them on from the first."""
         timeline = product_timeline("valid_from")
         stretches = (
-            number_stretches(pieces, timeline, self._steady, "stretch")
+            number_stretches(pieces.withColumn("valid_from", F.col("dates")[0]), timeline, self._steady, "stretch")
             .groupBy(*PRODUCT, "stretch", *self._steady)
             .agg(
                 F.min("valid_from").alias("valid_from"),
                 F.max("version_no").alias("version_no"),
+                F.min("since").alias("since"),
                 F.sort_array(F.flatten(F.collect_list("dates"))).alias("dates"),
             )
         )
@@ -116,7 +179,8 @@ class PriceHistory:
             {
                 "valid_to": F.lead("valid_from").over(timeline),
                 "version_no": F.max("version_no").over(timeline) + F.col("stretch") - 1,
+                "since": F.min("since").over(timeline),
             }
         )
         end_week = F.coalesce(week_start(F.col("valid_to")), F.lit(STILL_OPEN))
-        return numbered.withColumns({"end_week": end_week, "bucket": self._bucket}).drop("stretch")
+        return numbered.withColumn("end_week", end_week).drop("stretch")

@@ -1,29 +1,79 @@
 """What the tracker publishes: the daily price report and the product catalogue."""
 
+import hashlib
+import re
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemeter.analytics import prices
 from aislemeter.analytics.observations import DETAILS, daily_prices_between, last_prices_before
+from aislemeter.jobs.stores import StoredDays, observations_table
 from aislemeter.operators.frames import stack
+from aislemeter.shops import PRODUCT
+from aislemeter.sources import files
 from aislemeter.sources.store import StoredTable
 from aislemeter.sources.texts import replacing_writer
 
+# The last prices of so many report days are kept, so a correction that old still finds some from before it.
+CLOSINGS_KEPT = 32
 
-def write_price_report(valid: DataFrame, first: date, last: date, output: str) -> DataFrame:
-    """Report on the days `first` to `last` of the stored `valid` observations, and return the whole stored report.
 
-    The tables `daily_prices` and `price_report` are split by day, and only these days are replaced. Of earlier days,
-    only each product's last price is shuffled, and later days aren't read.
+class Closings:
+    """The table `last_prices`: each product's last price up to a report's last day, for the next report to start from.
+
+    A closing holds only while the files of the stored `valid` observations up to its day are those it was made from.
+    Every write names its files anew, so a corrected day voids exactly the closings from that day on.
+    """
+
+    def __init__(self, valid: DataFrame, output: str):
+        self._valid, self._files = valid, sorted(valid.inputFiles())
+        self._table = StoredTable(valid.sparkSession, f"{output}/last_prices", ["slot"])
+        self._notes = f"{self._table.path}/_made_from"
+
+    def before(self, day: date) -> DataFrame:
+        """Daily prices that include each product's last before `day`. Only the days since a closing are read."""
+        spark = self._table.spark
+        notes = [files.read_note(spark, f"{self._notes}/{slot}") for slot in files.children(spark, self._notes)]
+        for note in sorted(filter(None, notes), reverse=True):
+            closed = date.fromisoformat(note.split()[0])
+            if closed < day and note == self._note(closed):
+                since = last_prices_before(self._valid.where(F.col("price_date") > closed), day)
+                return since.unionByName(self._table.read().where(F.col("slot") == self._slot(closed)).drop("slot"))
+        return last_prices_before(self._valid, day)
+
+    def close(self, known: DataFrame, day: date) -> None:
+        """Keep the latest of each product's `known` daily prices, which must include its last up to `day`."""
+        latest = known.groupBy(*PRODUCT).agg(F.max(F.struct("price_date", "cents")).alias("latest"))
+        note = f"{self._notes}/{self._slot(day)}"
+        files.write_note(self._table.spark, note)
+        self._table.replace(latest.select(*PRODUCT, "latest.*", F.lit(self._slot(day)).alias("slot")))
+        files.write_note(self._table.spark, note, self._note(day))
+
+    @staticmethod
+    def _slot(day: date) -> int:
+        return day.toordinal() % CLOSINGS_KEPT
+
+    def _note(self, day: date) -> str:
+        sources = [path for path in self._files if re.findall("price_date=([0-9-]+)", path)[-1] <= day.isoformat()]
+        return f"{day} {hashlib.sha256(' '.join(sources).encode()).hexdigest()}"
+
+
+def write_price_report(spark: SparkSession, days: StoredDays, output: str) -> DataFrame:
+    """Report on some `days` of the stored observations, and return the whole stored report.
+
+    The tables `daily_prices` and `price_report` are split by day, and only these days are replaced. Later days aren't
+    read, and earlier ones only as far back as the last report whose days are unchanged. So a daily report reads a day.
     """
-    is_covered = F.col("price_date").between(first, last)
-    daily = StoredTable(valid.sparkSession, f"{output}/daily_prices", ["price_date"])
-    report = StoredTable(valid.sparkSession, f"{output}/price_report", ["price_date"])
-    daily.replace(daily_prices_between(valid, first, last, DETAILS), is_covered)
-    known = stack([daily.read().where(is_covered), last_prices_before(valid, first)])
+    valid, is_covered = observations_table(spark, days.store).read(), F.col("price_date").between(days.first, days.last)
+    daily = StoredTable(spark, f"{output}/daily_prices", ["price_date"])
+    report, closings = StoredTable(spark, f"{output}/price_report", ["price_date"]), Closings(valid, output)
+    daily.replace(daily_prices_between(valid, days.first, days.last, DETAILS), is_covered)
+    known = stack([daily.read().where(is_covered), closings.before(days.first)])
     report.replace(prices.category_moves(known).where(is_covered), is_covered)
+    if days.first <= days.last:
+        closings.close(known, days.last)
     return report.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aislemeter.analytics.crawls import is_good_fetch, latest_fetches
 from aislemeter.analytics.observations import is_valid
 from aislemeter.analytics.sketches import daily_product_sketches
+from aislemeter.functions.dates import week_start
 from aislemeter.functions.numbers import to_cents
 from aislemeter.operators.frames import first_per_key
 from aislemeter.operators.skew import salted_join
@@ -43,16 +44,29 @@ class StoredDays:
 
 
 def store_observations(observations: DataFrame, output: str) -> DataFrame:
-    """Write the valid rows to `observations` and the others to `invalid_observations`; return both, read back."""
-    spark, problem = observations.sparkSession, F.col("problem")
+    """Write the valid rows to `observations` and the others to `invalid_observations`; return both, read back.
+
+    Each shop's day among the rows replaces that day, so it must come with all its loads. In the quarantine, each load
+    replaces its own rows. All else that is stored stays.
+    """
+    spark, problem, load = observations.sparkSession, F.col("problem"), [*CATEGORY, "loaded_at"]
     valid = observations_table(spark, output)
-    invalid = StoredTable(spark, f"{output}/invalid_observations", ["source"])
+    invalid = StoredTable(spark, f"{output}/invalid_observations", ["load_week"])
+    dated = observations.withColumn("load_week", week_start(F.col("loaded_at").cast("date")))
+    rejected, is_covered = dated.where(problem.isNotNull()), None
+    replaced = rejected.limit(0)
+    if valid.exists() and invalid.exists():
+        loads = materialize(dated.select(*load, "load_week", "price_date").distinct(), "loads")
+        shop_day = F.concat_ws("/", "source", "price_date")
+        is_covered = shop_day.isin([own for (own,) in loads.select(shop_day).distinct().collect()])
+        invalid.recover()
+        replaced = invalid.read(touched_by=loads).join(loads, load, "left_semi")
     run_together(
         spark,
-        lambda: valid.replace(observations.where(problem.isNull()).drop("problem"), covering=F.lit(True)),
-        lambda: invalid.replace(observations.where(problem.isNotNull()), covering=F.lit(True)),
+        lambda: valid.replace(observations.where(problem.isNull()).drop("problem"), is_covered),
+        lambda: invalid.exchange(replaced, rejected, load),
     )
-    return valid.read().unionByName(invalid.read(), allowMissingColumns=True)
+    return valid.read().unionByName(invalid.read().drop("load_week"), allowMissingColumns=True)
 
 
 def store_product_sketches(valid: DataFrame, output: str) -> DataFrame:

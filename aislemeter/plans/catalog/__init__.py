@@ -1,13 +1,15 @@
 """Queries about the loaded rows, their quality and the assortment that they show."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislemeter.analytics import catalog, nutrition, quality, sketches, tiles
 from aislemeter.analytics import observations as observed
 from aislemeter.analytics.observations import daily_prices, valid_observations
+from aislemeter.jobs.listings import PriceListings
 from aislemeter.jobs.reports import export_catalog
 from aislemeter.jobs.stores import Catalog, SnapshotStore, store_observations, store_product_sketches
-from aislemeter.shops import SHOP_A, SHOP_C
+from aislemeter.shops import CATEGORY, SHOP_A, SHOP_C
 from aislemeter.sources.scratch import materialize, scratch_folder
 from aislemeter.sources.tables import in_load_order, read_shop_rows, read_table
 
@@ -79,6 +81,20 @@ def cheapest_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.cheapest_first_pages(daily, read_table(spark, data_dir, "crawl_categories"))
 
 
+def requested_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page that the scrapers have asked for by start and size, served from its category's latest stored listing.
+
+    The listings are stored cheapest first with a sparse index, so a page reads only its own files, however deep it is.
+    """
+    listings = PriceListings(spark, scratch_folder(spark, "listings"))
+    listings.write(daily_prices(read_shop_rows(spark, data_dir), ["category"]))
+    page_no, page_size = F.col("page_no").cast("bigint"), F.col("page_size")
+    asked = read_table(spark, data_dir, "listing_pages").where((page_no > 0) & (page_size > 0))
+    requests = asked.select(*CATEGORY, ((page_no - 1) * page_size).alias("start_offset"), page_size).distinct()
+    latest = listings.index.read().groupBy(*CATEGORY).agg(F.max("price_date").alias("price_date"))
+    return listings.pages(materialize(requests.join(latest, list(CATEGORY)), "requests"))
+
+
 def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each shop started, resumed or stopped selling since its previous snapshot."""
     rows = read_shop_rows(spark, data_dir)

@@ -1,11 +1,11 @@
 """Queries about prices over time: changes, promotions, value for money and indexes.
 
-Those that need only observations take as `data` either the folder of input tables, or `StoredDays`. They then see no
-other day, so a range should start early enough for a query that looks back.
+Those that need only observations take as `data` the folder of input tables, a `ProductStore` or `StoredDays`. With
+the last they see no other day, so a range should start early enough for a query that looks back.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 
 from aislemeter.analytics import indexes, observations, prices, promotions, sketches, snapshots, tiles, value
 from aislemeter.analytics.catalog import label_lists
+from aislemeter.analytics.matching import name_keys
 from aislemeter.analytics.premiums import label_premiums
 from aislemeter.jobs.history import PriceHistory
+from aislemeter.jobs.product_store import ProductStore
 from aislemeter.jobs.reports import write_price_report
 from aislemeter.jobs.stores import StoredDays, observations_table, store_observations
-from aislemeter.shops import PAGE, PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C, SHOPS
+from aislemeter.operators.frames import stack
+from aislemeter.shops import PAGE, PRODUCT, PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C, SHOPS
 from aislemeter.sources.scratch import materialize, scratch_folder
 from aislemeter.sources.tables import in_load_order, read_shop_rows, read_table
 
-PriceData = str | StoredDays
+PriceData = str | StoredDays | ProductStore
 
 
 def _valid(spark: SparkSession, data: PriceData, shops: Sequence[str] = SHOPS) -> DataFrame:
-    if isinstance(data, StoredDays):
+    if isinstance(data, StoredDays | ProductStore):
         return data.read(spark).where(F.col("source").isin(*shops))
     return observations.valid_observations(read_shop_rows(spark, data, shops))
 
@@ -55,6 +58,17 @@ def price_changes(spark: SparkSession, data: PriceData) -> DataFrame:
     return prices.price_changes(_daily(spark, data, "category"))
 
 
+def bucketed_price_changes(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """The price changes, found without any shuffle in a store that keeps each product's days together.
+
+    The store is filled in several batches. It pays off when many queries run over the same long history.
+    """
+    store = ProductStore(scratch_folder(spark, "by-product"))
+    for batch in in_load_order(read_shop_rows(spark, data_dir), batches):
+        store.add(observations.valid_observations(batch))
+    return price_changes(spark, store)
+
+
 def daily_price_report(spark: SparkSession, data_dir: str, ranges: int = 3) -> DataFrame:
     """Each category's new products, price rises and price falls of every day, as a buyer would read them each morning.
 
@@ -64,8 +78,10 @@ def daily_price_report(spark: SparkSession, data_dir: str, ranges: int = 3) -> D
     store_observations(observations.observations(read_shop_rows(spark, data_dir)), output)
     valid = observations_table(spark, output).read()
     first, last = (day or date.today() for day in valid.agg(F.min("price_date"), F.max("price_date")).first())
-    for start, end in pairwise(first + (last - first) * part // ranges for part in range(ranges + 1)):
-        report = write_price_report(valid, start, end, output)
+    day_count = (last - first).days + 1
+    for start, end in pairwise(day_count * part // ranges for part in range(ranges + 1)):
+        days = StoredDays(output, first + timedelta(start), first + timedelta(max(end - 1, start)))
+        report = write_price_report(spark, days, output)
     return report
 
 
@@ -75,8 +91,8 @@ def price_history_merge(spark: SparkSession, data_dir: str, batches: int = 3) ->
     The stored history is built in several batches, and late loads revise the periods that they fall in.
     """
     history = PriceHistory(spark, scratch_folder(spark, "history"))
-    for batch_id, batch in enumerate(in_load_order(read_shop_rows(spark, data_dir), batches)):
-        history.add(observations.valid_observations(batch), batch_id)
+    for batch in in_load_order(read_shop_rows(spark, data_dir), batches):
+        history.add(observations.valid_observations(batch))
     return history.read()
 
 
@@ -127,6 +143,18 @@ def inferred_promotions(spark: SparkSession, data: PriceData) -> DataFrame:
     return promotions.inferred_promotions(_daily(spark, data, shops=[SHOP_A, SHOP_B]))
 
 
+def promotion_calendar(spark: SparkSession, data: PriceData) -> DataFrame:
+    """The weeks in which each product was on promotion, how often that comes round and which other shops joined in.
+
+    shop_c's promotions are told by their labels, and the other shops' by their prices.
+    """
+    daily = materialize(_daily(spark, data, "product_name", "promotion"), "daily")
+    labelled = promotions.promotion_spells(daily.where(F.col("source") == SHOP_C))
+    inferred = promotions.inferred_promotions(daily.where(F.col("source") != SHOP_C))
+    dates = materialize(stack([labelled, inferred]).select(*PRODUCT, "start_date", "end_date"), "spells")
+    return promotions.promotion_calendar(dates, name_keys(daily))
+
+
 def whole_pack_unit_prices(spark: SparkSession, data: PriceData) -> DataFrame:
     """Every daily price per kilogram, litre or piece, with multipacks, decimal commas and spelt-out units read."""
     priced = value.whole_pack_prices(_daily(spark, data, "product_name"))

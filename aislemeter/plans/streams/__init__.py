@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aislemeter.sources.scratch import scratch_folder
 from aislemeter.streaming import fetches, logs, prices
 from aislemeter.streaming.job import replay_shop_rows, replay_table
+from aislemeter.streaming.price_report import price_report
+from aislemeter.streaming.silent_runs import silent_runs
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,11 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_drop_alerts(replay_shop_rows(spark, data_dir), _output(spark)).catch_up()
 
 
+def stream_daily_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report of rises, falls and new products, which late rows correct on their own day and the next."""
+    return price_report(replay_shop_rows(spark, data_dir), _output(spark)).catch_up()
+
+
 def stream_category_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts and price ranges of each category's day, unaffected by rows that are delivered again."""
     return prices.category_day_stats(replay_shop_rows(spark, data_dir), _output(spark)).catch_up()
@@ -58,3 +65,8 @@ def stream_category_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provider_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraper's records, warnings, errors and runs by the hour, kept current as log lines are shipped."""
     return logs.provider_health(replay_table(spark, data_dir, "log_lines"), _output(spark)).catch_up().drop("log_date")
+
+
+def stream_silent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraper runs that have said nothing for 18 minutes without finishing, and that no late line has cleared."""
+    return silent_runs(replay_table(spark, data_dir, "log_lines"), _output(spark)).catch_up()

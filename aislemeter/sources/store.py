@@ -47,9 +47,9 @@ class StoredTable:
         self._writer(rows).mode("append").parquet(self.path)
         self._declare(rows)
 
-    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace all rows by what `reduce` leaves of them."""
-        self.merge(self.read().limit(0), lambda stored, _: reduce(stored), covering=F.lit(True))
+    def compact(self, reduce: Callable[[DataFrame], DataFrame], covering: Column | bool = True) -> None:
+        """Replace the rows of the partitions in which any row matches `covering` by what `reduce` leaves of them."""
+        self.merge(self.read().limit(0), lambda stored, _: reduce(stored), covering=F.lit(covering))
 
     def replace(self, rows: DataFrame, covering: Column | None = None) -> None:
         """Replace the partitions that `rows` fall in. Other partitions that match `covering` are emptied."""

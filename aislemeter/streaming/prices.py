@@ -7,7 +7,7 @@ from aislemeter.analytics.cleaning import unified_price
 from aislemeter.analytics.observations import in_cents, standing, valid_observations
 from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
 from aislemeter.functions.dates import week_start
-from aislemeter.jobs.history import PriceHistory
+from aislemeter.jobs.history import PriceHistory, daily_steps
 from aislemeter.jobs.stores import COMPACT_EVERY
 from aislemeter.operators.frames import stack
 from aislemeter.operators.skew import latest_version
@@ -65,10 +65,12 @@ def price_drop_alerts(shop_rows: ShopRows, output: str, min_drop_percent: int =
     day, is_drop = F.col("price_date"), 100 * F.col("cents") <= (100 - min_drop_percent) * F.col("previous_cents")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        revision = history.add(batch, batch_id)
-        drops = history.changes(revision).where(is_drop).withColumn("week", week_start(day))
+        revision = history.revise(batch)
+        steps = daily_steps(revision.new).select(*PRODUCT_DAY, "cents", "previous_date", "previous_cents")
+        drops = steps.where(is_drop).withColumn("week", week_start(day))
         recent = alerts.current(like=drops).where(F.col("week") >= week_start(revision.earliest))
-        alerts.exchange(revision.touched(recent, day), drops, PRODUCT_DAY)
+        alerts.exchange(revision.touched(recent), drops, PRODUCT_DAY)
+        history.commit(revision)
 
     return StreamJob(stream, output, add_batch, lambda: alerts.read().drop("week"))
 

@@ -1,11 +1,13 @@
 """The command line."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from aislemeter.cli import main
 from aislemeter.plans import all_queries
-from tests.builders import log_file, log_record
+from tests.builders import log_file, log_record, tile_b
 from tests.support import arrow_table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -41,8 +43,9 @@ def test_a_stream_catches_up_and_stops(tmp_path, capsys):
     (tmp_path / "log_lines.parquet").mkdir()
     lines = arrow_table("log_lines", log_file("node", [log_record("Run finished")]))
     pq.write_table(lines, tmp_path / "log_lines.parquet/0.parquet")
-    main(["stream", "provider-health", "--data", str(tmp_path), "--output", str(tmp_path / "output")])
+    main(["stream", "provider-health", "--data", str(tmp_path), "--output", str(tmp_path / "output"), "--metrics"])
     assert "2026-03-02 02:00:00" in capsys.readouterr().out
+    assert (tmp_path / "output/batch_metrics/batch-0.json").exists()
 
 
 def test_one_file_is_priced(tmp_path, capsys):
@@ -51,7 +54,7 @@ def test_one_file_is_priced(tmp_path, capsys):
     assert "0.004" in capsys.readouterr().out
 
 
-def test_stored_observations_become_a_days_report_and_a_weeks_bars(data_dirs, tmp_path):
+def test_stored_observations_become_a_days_report_and_a_weeks_bars(data_dirs, tmp_path, capsys):
     main(["store-observations", "--data", data_dirs["sf0.001"], "--output", str(tmp_path)])
     main(["price-report", "--store", str(tmp_path), "--first", "2025-12-01", "--output", str(tmp_path)])
     assert [path.name for path in tmp_path.glob("price_report/price_date=*")] == ["price_date=2025-12-01"]
@@ -59,3 +62,32 @@ def test_stored_observations_become_a_days_report_and_a_weeks_bars(data_dirs, tm
     folders = ["--store", str(tmp_path), "--output", str(tmp_path)]
     main(["query-days", "weekly_price_bars", *folders, "--first", "2025-12-01", "--last", "2025-12-07"])
     assert set(map(str, pq.read_table(tmp_path / "weekly_price_bars")["week_start"])) == {"2025-12-01"}
+
+    main(["store-listings", *folders, "--first", "2025-12-01"])
+    listing = ["--shop", "shop_a", "--category", "despensa", "--day", "2025-12-01"]
+    capsys.readouterr()
+    main(["listing-page", "--store", str(tmp_path), *listing, "--start", "1", "--size", "2"])
+    assert re.findall(r"^\| +(\d+)\|", capsys.readouterr().out, re.MULTILINE) == ["2", "3"]
+
+
+def test_a_saved_page_becomes_a_measured_snapshot_that_loads_again(tmp_path, capsys):
+    (tmp_path / "shop_b/20260302/leite").mkdir(parents=True)
+    (tmp_path / "shop_b/20260302/leite/page-1-size-9.html").write_text(tile_b("1"), "cp1252")
+    main(["ingest-html", "--html", str(tmp_path), "--output", str(tmp_path)])
+    main(["run-metrics", "--store", str(tmp_path)])
+    assert re.search(r"(?s)windows-1252.*product_rating\| +1\| +1\| +1\|", capsys.readouterr().out)
+    main(["load-csv", "--files", str(tmp_path / "snapshots"), "--shop", "shop_b", "--output", str(tmp_path)])
+    assert pq.read_table(tmp_path / "csv_records")["product_price"].to_pylist() == ["0,89€ / UN"]
+
+
+def test_records_are_extracted_to_a_table_and_in_sql(data_dirs, tmp_path, capsys):
+    main(["extract", "--pages", f"{data_dirs['odd']}/pages.parquet", "--spec", "links", "--output", str(tmp_path)])
+    stored = pq.read_table(tmp_path / "links_records").num_rows
+    main(["sql", "--data", data_dirs["odd"], "SELECT count(*) FROM pages, LATERAL extract_records(html, 'links')"])
+    assert f" {stored}|" in capsys.readouterr().out.rpartition("count(1)")[2]
+
+
+def test_rows_stored_by_product_answer_a_price_query(data_dirs, tmp_path):
+    main(["store-by-product", "--data", data_dirs["odd"], "--output", str(tmp_path), "--buckets", "2"])
+    main(["query-by-product", "price_changes", "--store", str(tmp_path), "--output", str(tmp_path)])
+    assert pq.read_table(tmp_path / "price_changes").num_rows > 0

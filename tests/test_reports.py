@@ -9,10 +9,10 @@ import pytest
 from aislemeter.analytics.cleaning import pack_size_misreads
 from aislemeter.analytics.observations import daily_prices_between, observations
 from aislemeter.analytics.premiums import label_premiums
-from aislemeter.analytics.promotions import inferred_promotions
+from aislemeter.analytics.promotions import inferred_promotions, promotion_calendar
 from aislemeter.analytics.value import inflation_breakdown, whole_pack_prices
-from aislemeter.jobs.reports import export_catalog, write_price_report
-from aislemeter.jobs.stores import observations_table, store_observations
+from aislemeter.jobs.reports import Closings, export_catalog, write_price_report
+from aislemeter.jobs.stores import StoredDays, observations_table, store_observations
 from tests.builders import calendar_day, shop_row
 from tests.support import frame
 
@@ -73,6 +73,23 @@ def test_a_promotion_is_a_fall_that_a_rise_soon_follows(spark):
     ]
 
 
+def test_the_calendar_has_each_products_cycle_and_the_shops_that_join_in(spark):
+    starts = {("a", "1"): [0, 20, 42, 56, 70], ("a", "2"): [0, 2, 4, 18], ("b", "1"): [6]}
+    starts |= {("c", "1"): [3], ("c", "2"): [3]}
+    rows = [(*product, calendar_day(day), calendar_day(day + 1)) for product, days in starts.items() for day in days]
+    spells = spark.createDataFrame(rows, ["source", "product_id", "start_date", "end_date"])
+    names = spark.createDataFrame([(shop, "1", "sal") for shop in "abc"], ["source", "product_id", "name_key"])
+    two_weeks = promotion_calendar(spells, names).where(f"week_start <= '{calendar_day(7)}'").drop("week_start")
+    assert sorted(two_weeks.collect()) == [
+        ("a", "1", 2, 2, "sal", ["b", "c"]),
+        ("a", "2", 6, None, None, []),
+        ("b", "1", 1, None, "sal", []),
+        ("b", "1", 1, None, "sal", ["a", "c"]),
+        ("c", "1", 2, None, "sal", ["a", "b"]),
+        ("c", "2", 2, None, None, []),
+    ]
+
+
 def test_inflation_is_split_into_its_causes(spark):
     rows = [(1, 0, "1 kg", None, 100), (1, 1, "250 g", None, 121), (1, 2, "250 g", "-", 121), (1, 3, "1 l", None, 900)]
     rows += [(2, 0, "2 un", "Poupe", 100), (2, 1, "sem medida", None, 1), (2, 2, "2 un", None, 144)]
@@ -94,16 +111,23 @@ def test_label_premiums_are_recovered_where_the_data_can_tell(spark):
 
 
 def test_a_report_reads_and_replaces_only_its_days_but_knows_earlier_prices(spark, tmp_path, capsys):
-    def report(rows, first, last):
-        store_observations(observations({"shop_a": frame(spark, "shop_a_rows", rows)}), str(tmp_path))
-        stored = write_price_report(table.read(), calendar_day(first), calendar_day(last), str(tmp_path))
-        return {row.price_date: (row.new_count, row.rise_ratio) for row in stored.collect()}
-
-    table = observations_table(spark, str(tmp_path))
-    rows = [shop_row("shop_a", "1", day, price) for day, price in {0: 1.0, 400: 2.0, 401: 3.0}.items()]
-    assert report(rows, 400, 401) == {calendar_day(400): (0, 2.0), calendar_day(401): (0, 1.5)}
+    def report(prices, first, last):
+        rows = [shop_row("shop_a", "1", day, price) for day, price in prices.items()]
+        store_observations(observations({"shop_a": frame(spark, "shop_a_rows", rows)}), output)
+        stored = write_price_report(spark, StoredDays(output, calendar_day(first), calendar_day(last)), output)
+        return {(row.price_date - calendar_day()).days: (row.new_count, row.rise_ratio) for row in stored.collect()}
+
+    output = str(tmp_path)
+    table = observations_table(spark, output)
+    assert report({0: 1.0, 400: 2.0, 401: 3.0}, 400, 401) == {400: (0, 2.0), 401: (0, 1.5)}
     kept = list(tmp_path.glob(f"price_report/price_date={calendar_day(400)}/part-*"))
-    assert report(rows[:2], 401, 402) == {calendar_day(400): (0, 2.0)}
+    assert report({433: 6.0}, 433, 433) == {400: (0, 2.0), 401: (0, 1.5), 433: (0, 2.0)}
+    Closings(table.read(), output).before(calendar_day(434)).explain("formatted")
+    assert re.search(rf"PartitionFilters: .*price_date#\d+ > {calendar_day(433)}", capsys.readouterr().out)
+
+    # The correction of day 433 voids the last prices that were kept for it.
+    assert report({433: None, 434: 6.0}, 434, 434)[434] == (0, 2.0)
+    assert report({}, 433, 433) == {400: (0, 2.0), 401: (0, 1.5), 434: (0, 2.0)}
     assert kept and all(path.exists() for path in kept)
 
     daily_prices_between(table.read(), calendar_day(400), calendar_day(401)).explain("formatted")

@@ -1,12 +1,14 @@
 """Stored tables give the same result when their batches come in another order or more than once."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import daily_prices, observations, valid_observations
 from aislemeter.analytics.tiles import accepted_tiles, kept_tiles
 from aislemeter.jobs.history import PriceHistory
 from aislemeter.jobs.logs import parse_logs
-from aislemeter.jobs.stores import Catalog, PageArchive, SnapshotStore
+from aislemeter.jobs.stores import Catalog, PageArchive, SnapshotStore, store_observations
+from aislemeter.sources import files
 from aislemeter.sources.tables import read_shop_rows, read_table
 from tests.builders import calendar_day, fetch, shop_row
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, table_rows
@@ -42,7 +44,7 @@ def test_snapshot_store(spark, data_dirs, tmp_path):
 def test_price_history(spark, data_dirs, tmp_path):
     valid = valid_observations(read_shop_rows(spark, data_dirs["odd"]))
     for batch in scrambled(valid, "loaded_at", "category", "price"):
-        history = PriceHistory(spark, str(tmp_path))
+        history = PriceHistory(spark, str(tmp_path), compact_every=2)
         history.add(batch)
 
     assert_same_rows(history.read(), sql_rows("price_history_merge", data_dirs["odd"]))
@@ -55,7 +57,7 @@ def test_a_correction_rejoins_versions_and_leaves_older_weeks_unwritten(spark, t
 
     history = PriceHistory(spark, str(tmp_path))
     add({0: 3.0, 1: 2.0, 20: 2.0, 21: 9.0, 30: 2.0})
-    first_week = sorted(tmp_path.glob("price_history/end_week=2026-03-02/*/part-*"))
+    first_week = sorted(tmp_path.glob("price_history/end_week=2026-03-02/part-*"))
     add({21: 2.0, 40: 1.0}, late=15)
 
     versions = history.read().select("version_no", "cents", "days_seen", "valid_to").collect()
@@ -82,16 +84,40 @@ def untouched_share(folder, change):
     return sum(path.exists() for path in before) / len(before)
 
 
-def test_a_late_row_leaves_most_of_the_history_untouched(spark, tmp_path):
+def test_a_batch_appends_only_its_own_products_and_a_stopped_one_leaves_no_trace(spark, tmp_path, monkeypatch):
     def add(rows):
         history.add(valid_observations({"shop_a": frame(spark, "shop_a_rows", rows)}))
 
-    history = PriceHistory(spark, str(tmp_path))
+    def stop_before_the_end(session, path, text=""):
+        if "/done/" in path:
+            raise KeyboardInterrupt
+        write_note(session, path, text)
+
+    history, write_note = PriceHistory(spark, str(tmp_path)), files.write_note
     add([shop_row("shop_a", str(product), day, 1.0 + day) for product in range(30) for day in range(0, 28, 7)])
-    assert untouched_share(tmp_path / "price_history", lambda: add([shop_row("shop_a", "1", 0, 8.0, late=40)])) >= 0.75
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "write_note", stop_before_the_end)
+        add([shop_row("shop_a", product, 0, 5.0, late=50) for product in ("1", "novo")])
+    assert untouched_share(tmp_path, lambda: add([shop_row("shop_a", "1", 0, 8.0, late=40)])) == 1
+    assert history.versions.read().where("revision = 3").select("product_id").distinct().collect() == [("1",)]
     assert history.read().count() == 30 * 4 - 1
 
 
+def test_storing_a_day_replaces_that_day_and_keeps_the_others(spark, tmp_path):
+    def store(prices):
+        rows = [shop_row("shop_a", product, day, price) for (product, day), price in prices.items()]
+        stored = store_observations(observations({"shop_a": frame(spark, "shop_a_rows", rows)}), str(tmp_path))
+        return sorted((row.product_id, (row.price_date - calendar_day()).days, row.problem) for row in stored.collect())
+
+    store({("1", 0): 1.0, ("2", 0): None, ("1", 1): 1.0, ("2", 1): None})
+    assert store({("1", 1): 0.0, ("1", 2): 1.0}) == [
+        ("1", 0, None),
+        ("1", 1, "price_range"),
+        ("1", 2, None),
+        ("2", 0, "no_price"),
+    ]
+
+
 def test_a_refetched_page_is_archived_without_rewriting_the_others(spark, tmp_path):
     def add(page_numbers, seconds):
         pages = [fetch("shop_a", "x", number, seconds=seconds) for number in page_numbers]

@@ -14,10 +14,13 @@ from aislemeter.jobs.ingest import rejects_table
 from aislemeter.shops import SHOPS
 from aislemeter.sources.tables import table_path
 from aislemeter.streaming.fetches import page_products
-from aislemeter.streaming.job import replay_table, watch_table
+from aislemeter.streaming.job import StreamJob, replay_table, watch_table
+from aislemeter.streaming.metrics import BatchMetrics
+from aislemeter.streaming.price_report import price_report
 from aislemeter.streaming.prices import latest_prices
+from aislemeter.streaming.silent_runs import alert_events, silent_runs
 from tests.brute_force import expected_rows
-from tests.builders import calendar_day, fetch, shop_row, tile_b
+from tests.builders import calendar_day, fetch, moment, shop_row, tile_b
 from tests.support import arrow_table, assert_same_rows, frame, table_rows
 
 QUERY_OF = {
@@ -28,8 +31,10 @@ QUERY_OF = {
     "snapshot-prices": "stream_snapshot_files",
     "latest-prices": "stream_latest_price",
     "price-drop-alerts": "stream_price_drop_alerts",
+    "price-report": "stream_daily_price_report",
     "category-day-stats": "stream_category_day_stats",
     "provider-health": "stream_provider_health",
+    "silent-runs": "stream_silent_runs",
 }
 
 
@@ -115,6 +120,55 @@ def test_latest_prices_are_appended_and_now_and_then_compacted(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "latest_prices")).count() == 2
 
 
+def test_a_silent_run_raises_one_alert_that_late_lines_alter_or_withdraw(spark, tmp_path):
+    def line(name, number, seconds, message):
+        code_file = "utils.py" if name == "other" else "shop_a.py"
+        text = f"{moment(6, seconds)},000 - logger - INFO - {code_file}:1 - run - {message}"
+        return {"log_file": name, "line_no": number, "line_text": text}
+
+    def add(batch_id, *records):
+        lines = [line(*record) for record in records]
+        job = silent_runs(frame(spark, "log_lines", lines), str(tmp_path), compact_every=2)
+        job.add_batch(job.stream, batch_id)
+        return sorted(job.result().select("log_file", "start_line", "last_message", "restarted").collect())
+
+    first = [("a", 1, 7000, "Run started"), ("a", 2, 7200, "Page 1"), ("b", 1, 7000, "Run started")]
+    first += [("b", 2, 7001, "Page 1"), ("b", 3, 7002, "Page 2"), ("b", 7, 7005, "Run finished")]
+    assert add(0, *first, ("other", 1, 8280, "just in time")) == []
+    assert add(1, ("other", 2, 8281, "too late")) == [("a", 1, "Page 1", False)]
+    split_and_altered = [("b", 5, 7003, "Run started again"), ("a", 3, 7100, "Page 2"), first[0]]
+    for _ in range(2):
+        assert add(2, *split_and_altered) == [("a", 1, "Page 2", False), ("b", 1, "Page 2", True)]
+    assert add(3, ("a", 4, 7201, "Page 3"), ("b", 4, 7002, "Run finished")) == []
+    events = alert_events(spark, str(tmp_path)).read().select("batch_id", "log_file", "event").collect()
+    assert sorted(events) == [(1, "a", "raised"), (2, "b", "raised"), (3, "a", "withdrawn"), (3, "b", "withdrawn")]
+
+
+def test_a_late_row_corrects_its_own_day_and_its_products_next(spark, tmp_path):
+    def add(batch_id, *rows):
+        job = price_report({"shop_a": frame(spark, "shop_a_rows", rows)}, str(tmp_path))
+        job.add_batch(job.stream, batch_id)
+        return {(row.category, (row.price_date - calendar_day()).days): row[3:] for row in job.result().collect()}
+
+    first = [shop_row("shop_a", "1", 5, 2.0, category="x"), shop_row("shop_a", "1", 400, 4.0, category="y")]
+    new, doubled, halved = (1, 1, 0, 0, None, None), (1, 0, 1, 0, 2.0, None), (1, 0, 0, 1, None, 0.5)
+    assert add(0, *first) == {("x", 5): new, ("y", 400): pytest.approx(doubled)}
+    late = [shop_row("shop_a", "1", day, price, category="z", late=500) for day, price in ((0, 4.0), (5, 8.0))]
+    assert add(1, *late) == {("z", 0): new, ("z", 5): pytest.approx(doubled), ("y", 400): pytest.approx(halved)}
+
+
+def test_each_batch_is_measured_once_however_often_its_job_reads_it(spark, data_dirs, tmp_path):
+    metrics = BatchMetrics(spark, str(tmp_path))
+    stream = metrics.watch(replay_table(spark, data_dirs["odd"], "listing_pages"), "pages")
+    job = StreamJob(stream, str(tmp_path), lambda batch, _: (batch.count(), batch.collect()), metrics.read)
+    metrics.run(job, availableNow=True)
+
+    pages, recorded = table_rows(data_dirs["odd"], "listing_pages"), metrics.read().where("elapsed_seconds > 0")
+    totals = recorded.groupBy("input_name", "column_name").sum("batch_id", "line_count", "null_count").collect()
+    expected = [("pages", name, 0 + 1 + 2, len(pages), sum(page[name] is None for page in pages)) for name in pages[0]]
+    assert sorted(totals) == sorted(expected)
+
+
 def test_a_table_is_replayed_whole_in_several_batches(spark, data_dirs, tmp_path):
     batches = []
     writer = replay_table(spark, data_dirs["sf0.01"], "listing_pages").select("fetch_id").writeStream
