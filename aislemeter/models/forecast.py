@@ -3,6 +3,8 @@
 Three guesses compete for each product and day: its last price, its regular price and its promotion price. The day's
 situation says how far a running promotion has got and how well a cycle of whole weeks calls for a new one. Replaying
 every earlier week that has enough history shows which guess errs least in each situation; that table is the model.
+
+Products' histories are laid end to end and read in one pass, so a product costs in proportion to its own prices.
 """
 
 from collections.abc import Iterator
@@ -29,98 +31,126 @@ _PROMOTION_LIMIT_DAYS = 15
 _IMPLAUSIBLE_JUMP = 1.2
 _GUESSES = ("last", "regular", "promoted")
 _SITUATION = ("promotion_day", "cycle", "repeats", "misses")
-_PRICES_AT_ONCE = 500_000
+_DAYS_AT_ONCE = 200_000
+# Whether a day was on sale may change for as long as a promotion can last, and cycles compare it with earlier ones.
+_RECENT_DAYS = max(CYCLE_DAYS) + _PROMOTION_LIMIT_DAYS
+# Nothing looks across a gap of so many days, so whole weeks beyond it can be left out without changing any result.
+_LONG_GAP_DAYS = max(CYCLE_DAYS) + 2 * HORIZON_DAYS
 
 
-def _fill_forward(values: np.ndarray) -> np.ndarray:
-    known_at = np.where(np.isnan(values), 0, np.arange(values.shape[1]))
-    return np.take_along_axis(values, np.maximum.accumulate(known_at, axis=1), axis=1)
+def _fill_forward(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each unknown value replaced by the last known one, but not from before one of the `starts`."""
+    known_at = np.where(np.isnan(values), 0, np.arange(len(values)))
+    known_at[starts] = starts
+    return values[np.maximum.accumulate(known_at)]
 
 
 def _shifts(values: np.ndarray, days: int) -> list[np.ndarray]:
     """The first, second and further values of every window of so many `days`."""
-    return [values[:, start : values.shape[1] - days + 1 + start] for start in range(days)]
+    return [values[..., start : values.shape[-1] - days + 1 + start] for start in range(days)]
 
 
-def _cleaned(observed: np.ndarray) -> np.ndarray:
-    """Log prices with gaps filled and one-day spikes smoothed away."""
-    prices = _fill_forward(observed)
-    before, own, after = _shifts(prices, 3)
+def _without_spikes(prices: np.ndarray) -> np.ndarray:
+    before, own, after = _shifts(np.pad(prices, 1, constant_values=np.nan), 3)
     middle = np.clip(own, np.minimum(before, after), np.maximum(before, after))
-    prices[:, 1:-1] = np.where(np.isnan(middle), prices[:, 1:-1], middle)
-    prices[:, -1] = np.where(np.abs(prices[:, -1] - prices[:, -2]) > _IMPLAUSIBLE_JUMP, prices[:, -2], prices[:, -1])
-    return prices
+    return np.where(np.isnan(middle), own, middle)
 
 
 def _discounts(prices: np.ndarray) -> np.ndarray:
-    """How far each price lies below the level that closes all short dips; 0 outside promotions."""
+    """How far each price in these rows lies below the level that closes all short dips; 0 outside promotions."""
     highs = reduce(np.maximum, _shifts(prices, _PROMOTION_LIMIT_DAYS))
     padded = np.pad(highs, ((0, 0), (_PROMOTION_LIMIT_DAYS - 1,) * 2), constant_values=np.nan)
     depth = reduce(np.fmin, _shifts(padded, _PROMOTION_LIMIT_DAYS)) - prices
     return np.where(depth >= _PROMOTION_DEPTH, depth, 0)
 
 
-def _best_cycles(on_sale: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """For each product and day ahead, the best-fitting cycle that calls for a promotion, its repeats and misses."""
-    best = np.zeros((3, len(on_sale), HORIZON_DAYS), dtype=np.int64)
-    best_fit = np.full(best.shape[1:], -np.inf)
+def _repeats_and_misses(on_sale: np.ndarray, seen: np.ndarray, cycle: int) -> np.ndarray:
+    """For each day from the `cycle`-th on, whether it and the day a cycle earlier were both on sale, or only one."""
+    comparable, now, then = seen[..., cycle:] & seen[..., :-cycle], on_sale[..., cycle:], on_sale[..., :-cycle]
+    return np.array([comparable & now & then, comparable & (now != then)])
+
+
+def _outlook(observed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    """For each stretch of the `observed` log prices, the situation and the guesses for each day after it.
+
+    A stretch sees nothing from its end on. Only its last days are worked out for it alone: what is settled before
+    those is the same for all later ends, and is carried forward.
+    """
+    recent, unsettled = ends[:, None] + np.arange(-_RECENT_DAYS, 0), slice(-_PROMOTION_LIMIT_DAYS, None)
+    last_settled, seen = ends - _PROMOTION_LIMIT_DAYS - 1, ~np.isnan(observed)
+    filled = _fill_forward(observed, starts)
+    smooth = _without_spikes(filled)
+    settled = _discounts(smooth[None])[0]
+
+    prices, discounts, last = smooth[recent[:, 1 - 2 * _PROMOTION_LIMIT_DAYS :]], settled[recent], filled[ends - 1]
+    prices[:, -1] = np.where(np.abs(last - prices[:, -2]) > _IMPLAUSIBLE_JUMP, prices[:, -2], last)
+    discounts[:, unsettled] = _discounts(prices)[:, unsettled]
+    on_sale = discounts > 0
+    earlier_discount = np.nan_to_num(_fill_forward(np.where(settled > 0, settled, np.nan), starts)[last_settled, None])
+    recent_discount = np.take_along_axis(discounts[:, ::-1], on_sale[:, ::-1].argmax(axis=1, keepdims=True), axis=1)
+    regular = prices[:, -1:] + discounts[:, -1:]
+    promoted = regular - np.where(recent_discount > 0, recent_discount, earlier_discount)
+
+    best, best_fit = np.zeros((3, len(ends), HORIZON_DAYS), np.int64), np.full((len(ends), HORIZON_DAYS), -np.inf)
     for cycle in CYCLE_DAYS:
-        comparable = seen[:, cycle:] & seen[:, :-cycle]
-        repeats = (comparable & on_sale[:, cycle:] & on_sale[:, :-cycle]).sum(axis=1, keepdims=True)
-        misses = (comparable & (on_sale[:, cycle:] != on_sale[:, :-cycle])).sum(axis=1, keepdims=True)
+        so_far = _repeats_and_misses(settled > 0, seen, cycle).cumsum(axis=1)
+        lately = _repeats_and_misses(on_sale, seen[recent], cycle)[..., unsettled].sum(axis=2)
+        repeats, misses = (so_far[:, last_settled - cycle] - so_far[:, starts] + lately)[..., None]
         better = on_sale[:, -cycle : HORIZON_DAYS - cycle] & (repeats - misses > best_fit)
         best_fit = np.where(better, repeats - misses, best_fit)
         for layer, value in zip(best, (cycle, np.digitize(repeats, [1, 4]), np.digitize(misses, [3, 9]))):
             np.copyto(layer, value, where=better)
-    return best
-
 
-def _outlook(observed: np.ndarray) -> dict[str, np.ndarray]:
-    """The situation and the guessed log prices for each product and day after the `observed` log prices."""
-    prices = _cleaned(observed)
-    discounts = _discounts(prices)
-    on_sale = discounts > 0
-    regular = prices[:, -1:] + discounts[:, -1:]
-    latest_discount = np.nan_to_num(_fill_forward(np.where(on_sale, discounts, np.nan))[:, -1:])
-    days_ahead = np.arange(1, HORIZON_DAYS + 1)
-    days_on_sale = np.argmin(on_sale[:, ::-1], axis=1, keepdims=True)
+    days_ahead, days_on_sale = np.arange(1, HORIZON_DAYS + 1), np.argmin(on_sale[:, ::-1], axis=1, keepdims=True)
     promotion_day = np.where(days_on_sale > 0, np.minimum(days_on_sale + days_ahead, _PROMOTION_LIMIT_DAYS), 0)
-    return {
-        "days_ahead": days_ahead,
-        **dict(zip(_SITUATION, (promotion_day, *_best_cycles(on_sale, ~np.isnan(observed))))),
-        **dict(zip(_GUESSES, (prices[:, -1:], regular, regular - latest_discount))),
-    }
-
-
-def _outlooks(histories: DataFrame, replay: bool) -> DataFrame:
-    """`_outlook` at the cut-off, or in `replay` as it was in each week before, with any `actual` log price."""
-    kept = histories.drop("prices")
+    situation, guesses = zip(_SITUATION, (promotion_day, *best)), zip(_GUESSES, (prices[:, -1:], regular, promoted))
+    return {"days_ahead": days_ahead, **dict(situation), **dict(guesses)}
+
+
+def _ages(prices: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ages of the products' `prices` with long gaps closed up, and how many days each product then spans."""
+    ages, counts = prices.flatten().field("age").to_numpy(), prices.value_lengths().to_numpy()
+    firsts = np.cumsum(counts) - counts
+    gaps = np.diff(ages, prepend=0)
+    gaps[firsts] = ages[firsts]
+    gaps = np.minimum(gaps, _LONG_GAP_DAYS + gaps % 7)
+    ages = np.cumsum(gaps)
+    ages -= np.repeat(ages[firsts] - gaps[firsts], counts)
+    return ages, ages[firsts + counts - 1] + 1
+
+
+def _look_ahead(products: pa.RecordBatch, replay: bool) -> pa.RecordBatch:
+    ages, spans = _ages(products["prices"])
+    # Unknown days in front part the products, and give every cycle something to be compared with.
+    ends = np.cumsum(spans + _RECENT_DAYS)
+    observed = np.full(ends[-1] + HORIZON_DAYS, np.nan)
+    places = np.repeat(ends, pc.list_value_length(products["prices"])) - 1 - ages
+    observed[places] = np.log(products["prices"].flatten().field("cents"))
+
+    counts = ((spans - _PROMOTION_LIMIT_DAYS) // 7).clip(min=0) if replay else np.ones_like(spans)
+    owners = np.repeat(np.arange(len(products)), counts)
+    own_ends = ends[owners] - (7 * (np.cumsum(counts)[owners] - np.arange(len(owners))) if replay else 0)
+    values = _outlook(observed, (ends - spans - _RECENT_DAYS)[owners], own_ends)
+    rows = products.drop_columns("prices").take(np.repeat(owners, HORIZON_DAYS))
+    for name, value in (values | {"actual": observed[own_ends[:, None] + np.arange(HORIZON_DAYS)]}).items():
+        flat = np.broadcast_to(value, (len(owners), HORIZON_DAYS)).ravel()
+        rows = rows.append_column(name, pa.array(flat, from_pandas=True))
+    return rows
+
+
+def outlooks(histories: DataFrame, replay: bool) -> DataFrame:
+    """Each product's situation and guesses for the days after the cut-off.
+
+    In `replay` they are those of every earlier week that a promotion could precede, with any `actual` log price.
+    """
     columns = [f"{name} bigint" for name in ("days_ahead", *_SITUATION)] + [f"`{name}` double" for name in _GUESSES]
-    schema = ", ".join([kept.schema.toDDL(), *columns, "actual double"])
-    span = (histories.agg(F.max(F.array_max("prices.age"))).first()[0] or 0) + 1
-    weeks_back = range(1, (span - _PROMOTION_LIMIT_DAYS) // 7 + 1) if replay else [0]
-    # Unknown days in front give every cycle something to be compared with.
-    days = max(CYCLE_DAYS) + span
-
-    def look_ahead(products: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ages, cents = products["prices"].flatten().flatten()
-        owners = np.repeat(np.arange(len(products)), pc.list_value_length(products["prices"]))
-        observed = np.full((len(products), days + HORIZON_DAYS), np.nan)
-        observed[owners, days - 1 - ages.to_numpy()] = np.log(cents)
-        for weeks in weeks_back:
-            end = days - 7 * weeks
-            rows = products.drop_columns("prices").take(np.repeat(np.arange(len(products)), HORIZON_DAYS))
-            values = {**_outlook(observed[:, :end]), "actual": observed[:, end : end + HORIZON_DAYS]}
-            for name, value in values.items():
-                flat = np.broadcast_to(value, (len(products), HORIZON_DAYS)).ravel()
-                rows = rows.append_column(name, pa.array(flat, from_pandas=True))
-            yield rows
+    schema = ", ".join([histories.drop("prices").schema.toDDL(), *columns, "actual double"])
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(_PRICES_AT_ONCE // days, 1)
         for batch in batches:
-            for start in range(0, len(batch), step):
-                yield from look_ahead(batch.slice(start, step))
+            slices = np.cumsum(_ages(batch["prices"])[1] + _RECENT_DAYS) // _DAYS_AT_ONCE
+            for _, start, count in zip(*np.unique(slices, return_index=True, return_counts=True)):
+                yield _look_ahead(batch.slice(start, count), replay)
 
     return histories.mapInArrow(in_slices, schema)
 
@@ -135,7 +165,7 @@ def price_histories(daily: DataFrame, cut_off: date | None) -> DataFrame:
         .agg(
             F.min_by("cents", "age").alias("last_cents"),
             (F.min("age") < 7).alias("is_active"),
-            F.collect_list(F.struct("age", "cents")).alias("prices"),
+            F.sort_array(F.collect_list(F.struct("age", "cents"))).alias("prices"),
         )
     )
     return materialize(histories, "histories")
@@ -147,7 +177,7 @@ def _model_path(model_dir: str) -> str:
 
 def train(histories: DataFrame, model_dir: str) -> None:
     """Find the best guess for each situation by replaying the weeks before the cut-off, and save the model."""
-    replayed = _outlooks(histories, replay=True).dropna(subset=["actual", "last"])
+    replayed = outlooks(histories, replay=True).dropna(subset=["actual", "last"])
     # Decimals add up the same in any order, so guesses that are always equal really tie.
     errors = [F.sum(F.abs(F.col(guess) - F.col("actual")).cast("decimal(18, 6)")) for guess in _GUESSES]
     scores = [F.struct(error.alias("error"), F.lit(guess).alias("guess")) for guess, error in zip(_GUESSES, errors)]
@@ -159,7 +189,7 @@ def predict(histories: DataFrame, model_dir: str) -> DataFrame:
     """`predicted_cents` for every active product on each of the days after the cut-off."""
     # Every part of a situation has a handful of values, so the model has at most about a thousand rows.
     rules = F.broadcast(histories.sparkSession.read.parquet(_model_path(model_dir)))
-    days = _outlooks(histories.where("is_active"), replay=False).join(rules, list(_SITUATION), "left")
+    days = outlooks(histories.where("is_active"), replay=False).join(rules, list(_SITUATION), "left")
     log_price = F.coalesce(*[F.when(F.col("guess") == guess, F.col(guess)) for guess in _GUESSES], "last")
     price_date = F.date_add("cut_off", F.col("days_ahead").cast("int")).alias("price_date")
     return days.select(*PRODUCT, price_date, "last_cents", F.exp(log_price).alias("predicted_cents"))

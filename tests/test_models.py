@@ -2,7 +2,9 @@
 
 import json
 import math
+import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -124,6 +126,24 @@ def test_prices_of_any_age_teach_the_forecast(spark, tmp_path):
     assert first_forecast({3, 10, 50}) == pytest.approx(100)
 
 
+def test_a_replayed_week_sees_what_a_forecast_saw_then_and_a_stray_date_adds_little(spark):
+    def outlooks(series, replay):
+        rows = [("s", key, calendar_day(day), cents) for key, own in series.items() for day, cents in own.items()]
+        daily = spark.createDataFrame(rows, ["source", "product_id", "price_date", "cents"])
+        found = forecast.outlooks(forecast.price_histories(daily, calendar_day()), replay)
+        return found.select(*found.columns[found.columns.index("days_ahead") :]).collect()
+
+    draw = random.Random(0)
+    days = [day for day in range(-299, 1) if not -200 < day < -120 and (day == -299 or draw.random() < 0.9)]
+    prices = {day: draw.choice([80 if day % 21 < 6 else 100] * 20 + [70, 9000]) for day in days}
+    weeks = [back for back in range(7, 286, 7) if any(-back < day <= 7 - back for day in prices)]
+    replayed = [row[:-1] for row in outlooks({"1": prices}, replay=True) if row.actual]
+    as_then = {str(back): {day + back: cents for day, cents in prices.items()} for back in weeks}
+    assert len(replayed) == sum(day > -max(weeks) for day in prices)
+    assert Counter(replayed) <= Counter(row[:-1] for row in outlooks(as_then, replay=False))
+    assert len(outlooks({"1": prices | {-20_000: 100}}, replay=True)) < 1.2 * 300
+
+
 def test_forecasts_cover_the_active_products_and_ignore_later_prices(spark, tmp_path):
     cut_off, tables = calendar_day(52), odd_rows.tables()
     for name in ("shop_a_rows", "shop_b_rows", "shop_c_rows"):
