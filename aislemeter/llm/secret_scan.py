@@ -31,14 +31,14 @@ _KEY_TITLE = r"[A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?"
 # A private key's whole block with any header lines, the password in an address, a quoted value, an unquoted value of
 # a telling name, or a long unbroken string.
 _SHAPES = (
-    rf"-----BEGIN {_KEY_TITLE}-----(?:[\w+/=\s\\:,.()]|-(?!-)){{16,16384}}+-----END {_KEY_TITLE}-----",
-    r"(?<=:)(?<=://[\w.%+-]{0,64}:)[^\s/@]{8,}+(?=@)",
-    r"""(?<=["'])(?<=[:=].|[:=] .)[^\s"']{8,}+(?=["'])""",
-    r"""(?<=[:=]|[:=] )(?<=(?i:password|passwd|pwd|secret|token|key) ?[:=] ?)[^\s"',;&]{8,}+""",
+    rf"-----BEGIN {_KEY_TITLE}-----(?:[\w+/=\s\\:,.()]++|-(?!-))++-----END {_KEY_TITLE}-----",
+    r"(?<=:)(?<=://[\w.%+-]{0,64}:)[^\s/@]++(?=@)",
+    r"""(?<=["'])(?<=[:=].|[:=] .)[^\s"']++(?=["'])""",
+    r"""(?<=[:=]|[:=] )(?<=(?i:password|passwd|pwd|secret|token|key) ?[:=] ?)(?![:=])[^\s"',;&]++""",
     r"[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}+(?!\S?\w))?",
 )
-# Every shape starts a word and has eight characters in a row. Testing that first spares most places the rest.
-CANDIDATE = rf"(?<![\w+/-])(?=\S{{8}})(?:{'|'.join(_SHAPES)})"
+# Every shape starts a word, and has ten characters in a row or follows a sign. Most places fail that test at once.
+CANDIDATE = rf"""(?<![\w+/-])(?:(?=\S{{10}})|(?<=[:="']|[:=] ))(?:{'|'.join(_SHAPES)})"""
 # Words that announce a credential, words that announce a harmless identifier, and words that mark a stand-in.
 SECRET_WORDS = ("access", "api", "auth", "bearer", "credential", "key", "pass", "private", "pwd", "secret", "token")
 HARMLESS_WORDS = ("build", "checksum", "commit", "digest", "etag", "hash", "md5", "request", "revision", "sha", "uuid")
@@ -65,8 +65,8 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: Column, joiners: str = "") -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{N}}{joiners}]+"), 0)
 
 
 def _any_of(words: Sequence[str]) -> str:
@@ -107,25 +107,61 @@ def _shape_features(candidate: Column, dictionary: Sequence[str]) -> Column:
 
 
 def _features(path: Column, before: Column, candidate: Column, after: Column, dictionary: Sequence[str]) -> Column:
-    """What the forest sees. The neighbours are the two words before the candidate and the two after, on its line."""
+    """What the forest sees. The neighbours are the two names before the candidate and two words after, on its line."""
     line_before = F.substring_index(F.right(before, F.lit(CONTEXT_LENGTH)), "\n", -1)
     line_after = F.substring_index(F.left(after, F.lit(CONTEXT_LENGTH)), "\n", 1)
     cues = (SECRET_WORDS, HARMLESS_WORDS, STAND_IN_WORDS)
+    is_value, is_quoted = line_before.rlike("""[:=] ?["']?$"""), line_before.rlike("""["']$""")
+    is_name, is_in_address = line_after.rlike("""^["']? ?[:=]"""), line_after.startswith("@")
     return F.concat(
         _shape_features(candidate, dictionary),
-        F.array(line_before.rlike("""[:=] ?["']?$"""), line_after.startswith("@")).cast("array<double>"),
-        _word_features(F.slice(F.reverse(_words(line_before)), 1, 2), cues, _NEIGHBOUR_BUCKETS),
+        F.array(is_value, is_quoted, is_name, is_in_address).cast("array<double>"),
+        _word_features(F.slice(F.reverse(_words(line_before, "_")), 1, 2), cues, _NEIGHBOUR_BUCKETS),
         F.array(F.array_join(F.slice(_words(line_after), 1, 2), " ").rlike(_any_of(STAND_IN_WORDS)).cast("double")),
         _word_features(_words(path), (SAMPLE_PATH_WORDS, SETTINGS_PATH_WORDS), _PATH_BUCKETS),
     )
 
 
+def _running_totals(values: Column) -> Column:
+    """Each element plus all before it. Every step doubles the reach, so long arrays don't take quadratic time."""
+
+    def step(totals: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - reach), F.lit(0)))
+
+    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, step))
+
+
+def _in_context(text: Column, candidates: Column, gaps: Column) -> Column:
+    """Each of the `candidates` with the text `before` and `after` it, which may well hold other candidates.
+
+    That is cut from the bytes by offset, as cutting characters would count them from the text's start every time.
+    """
+    sizes = F.zip_with(gaps, candidates, lambda gap, own: F.octet_length(gap) + F.octet_length(own))
+    length, reach = F.lit(CONTEXT_LENGTH), 4 * CONTEXT_LENGTH
+
+    def findings(data: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.make_valid_utf8(F.substring(data, start + 1, end - start).cast("string"))
+
+        def finding(candidate: Column, end: Column) -> Column:
+            start = end - F.octet_length(candidate)
+            before = F.right(between(F.greatest(start - reach, F.lit(0)), start), length)
+            after = F.left(between(end, end + reach), length)
+            return F.struct(before.alias("before"), candidate.alias("candidate"), after.alias("after"))
+
+        return F.zip_with(candidates, _running_totals(F.array_compact(sizes)), finding)
+
+    return let(text.cast("binary"), findings)
+
+
 def _with_candidates(documents: DataFrame, path: Column | str) -> DataFrame:
-    """Each document as `row`, beside its `path`, its `candidates` and the `gaps` of text around them."""
+    """Each document as `row`, beside its `path`, its `candidates`, the `gaps` between them and their `findings`."""
     path = F.coalesce(F.col(path) if isinstance(path, str) else path, F.lit(""))
     found = F.coalesce(F.regexp_extract_all("text", F.lit(CANDIDATE), 0), F.array())
     gaps = F.when(F.size("candidates") > 0, F.split("row.text", CANDIDATE)).otherwise(F.array("row.text"))
-    return packed(documents, path=path, candidates=found).withColumn("gaps", gaps)
+    split = packed(documents, path=path, candidates=found).withColumn("gaps", gaps)
+    return split.withColumn("findings", _in_context(*map(F.col, ("row.text", "candidates", "gaps"))))
 
 
 def list_candidates(documents: DataFrame, path: Column | str = "path") -> DataFrame:
@@ -134,13 +170,7 @@ def list_candidates(documents: DataFrame, path: Column | str = "path") -> DataFr
     With a column `is_secret` these rows are findings for `train_secret_model`. They hold the secrets in the clear.
     Null and empty texts give no rows, a null `path` is empty, and repeated rows each give theirs.
     """
-    gaps, reach = F.col("gaps"), F.lit(CONTEXT_LENGTH)
-
-    def finding(candidate: Column, place: Column) -> Column:
-        before, after = F.right(gaps[place], reach), F.left(gaps[place + 1], reach)
-        return F.struct(before.alias("before"), candidate.alias("candidate"), after.alias("after"))
-
-    return _with_candidates(documents, path).select("row.doc_id", "path", F.inline(F.transform("candidates", finding)))
+    return _with_candidates(documents, path).select("row.doc_id", "path", F.inline("findings"))
 
 
 def _tree_sql(lines: Iterator[str]) -> str:
@@ -183,16 +213,6 @@ def train_secret_model(
     return SecretModel(dictionary, tuple(map(_tree_sql, described)))
 
 
-def _running_totals(values: Column) -> Column:
-    """Each element plus all before it. Every step doubles the reach, so long arrays don't take quadratic time."""
-
-    def step(totals: Column, power: Column) -> Column:
-        reach = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - reach), F.lit(0)))
-
-    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, step))
-
-
 def _report(judged: Column, min_probability: float) -> Column:
     """The findings and the redacted text, from a text's `candidates`, their `probabilities` and the `gaps` around."""
     candidates, gaps, probabilities = judged["candidates"], judged["gaps"], judged["probabilities"]
@@ -225,15 +245,14 @@ def scan_secrets(
     which is at least `min_probability`. Its value appears nowhere in the result. A null text stays null and has no
     candidates, and a null `path` is empty. Repeated rows each get their result; columns of these names are replaced.
     """
-    candidates, gaps = F.col("candidates"), F.col("gaps")
 
-    def features(candidate: Column, place: Column) -> Column:
-        return _features(F.col("path"), gaps[place], candidate, gaps[place + 1], model.dictionary)
+    def features(finding: Column) -> Column:
+        return _features(F.col("path"), finding["before"], finding["candidate"], finding["after"], model.dictionary)
 
     votes = f"aggregate(array({', '.join(model.trees)}), 0D, (total, vote) -> total + vote) / {len(model.trees)}"
     judged = (
         _with_candidates(documents, path)
-        .withColumn("described", F.transform(candidates, features))
+        .withColumn("described", F.transform("findings", features))
         .withColumn("probabilities", F.expr(f"transform(described, features -> {votes})"))
     )
     parts = F.struct("candidates", "gaps", "probabilities")
