@@ -30,7 +30,6 @@ MAX_VOCABULARY_SIZE = 1_000_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SIDES = ("chosen", "rejected")
-_PIECE_LENGTH = 20_000
 _PARTS_PER_SPLIT = 64
 
 
@@ -62,14 +61,12 @@ def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tik
 
 
 def _encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
-    """Tokenise in pieces, as the tokenizer's pattern fails on very long runs. Cuts fall before a space if possible."""
-    ids, start = [], 0
-    while len(text) - start > _PIECE_LENGTH:
-        piece = text[start : start + _PIECE_LENGTH]
-        piece = piece.rpartition(" ")[0].rstrip() or piece
-        ids += tokenizer.encode_ordinary(piece)
-        start += len(piece)
-    return ids + tokenizer.encode_ordinary(text[start:])
+    """The ids of a whole text, in which no string is special."""
+    try:
+        return tokenizer.encode(text, disallowed_special=())
+    except ValueError:
+        # The native pattern engine gives up on about a million blanks in a row. This finds the same matches in Python.
+        return tokenizer._encode_only_native_bpe(text)
 
 
 def _tokenise(conversations: pa.Array, tokenizer: tiktoken.Encoding, trained_role: str) -> pa.Array:
@@ -136,6 +133,7 @@ def format_preferences(
     tokenizer: tiktoken.Encoding,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
+    max_vocabulary_size: int = MAX_VOCABULARY_SIZE,
 ) -> DataFrame:
     """One training example for each `conv_id` in the turns (conv_id, turn, role, text) of `chosen` and `rejected`.
 
@@ -147,9 +145,11 @@ def format_preferences(
 
     Repeated rows count once. Turns are ordered by number, null first, then by role and text. A null text is empty, a
     null role is the template's unknown role, and rows without a conv_id are one pair. Further columns are ignored.
+
+    The tokenizer is broadcast, so one of more than `max_vocabulary_size` tokens is refused.
     """
-    if tokenizer.n_vocab > MAX_VOCABULARY_SIZE:
-        raise ValueError(f"A vocabulary of more than {MAX_VOCABULARY_SIZE} tokens isn't broadcast.")
+    if tokenizer.n_vocab > max_vocabulary_size:
+        raise ValueError(f"A vocabulary of more than {max_vocabulary_size} tokens isn't broadcast.")
     shipped, trained_role = chosen.sparkSession.sparkContext.broadcast(tokenizer), template.trained_role
 
     @F.arrow_udf("ids array<int>, mask array<tinyint>")

@@ -1,10 +1,12 @@
 """Preference formatting. All conversations here are made up for the tests."""
 
+import json
 from itertools import compress
 
 import pytest
 
 from aislemeter.llm.preferences import format_preferences, load_tokenizer
+from aislemeter.llm.queries import preference_examples
 from aislemeter.llm.tables import SCHEMAS
 from tests.brute_force.values import grouped
 from tests.llm.support import prose, with_clashing_columns
@@ -67,6 +69,18 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_unmasked(spark, to
                 assert decoded(tokenizer, compress(ids, mask)) == answers
 
 
+def test_long_answers_get_the_tokenizers_own_ids(spark, tokenizer):
+    encode, opening, closing = tokenizer.encode_ordinary, tokenizer.n_vocab, tokenizer.n_vocab + 1
+    compact = [json.dumps(prose(seed, 5000).split(), separators=(",", ":")) for seed in range(10)]
+    expected = {answer: encode(answer) for answer in [*compact, LONG]}
+    # More blanks than the tokenizer can match itself. This vocabulary merges no two of them.
+    expected[compact[0] + " " * 1_200_000 + "fim"] = encode(compact[0]) + encode(" ") * 1_199_999 + encode(" fim")
+    chosen = conversations(spark, [(key, 0, "assistant", answer) for key, answer in enumerate(expected)])
+    found = preference_examples(chosen, conversations(spark, [])).toArrow().sort_by("conv_id")["chosen_ids"]
+    for own, ids in zip(found, expected.values(), strict=True):
+        assert own.values.to_numpy().tolist() == [opening, *encode("assistant\n"), *ids, closing, *encode("\n")]
+
+
 def test_nulls_and_ties_have_their_place(spark, tokenizer):
     turns = conversations(spark, [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, "x"), (1, 5, "user", None)])
     (example,) = format_preferences(turns, turns, tokenizer).collect()
