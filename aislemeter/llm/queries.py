@@ -1,5 +1,6 @@
 """Ready-made queries of `(spark, data_dir)` that run the corpus operators over whole tables.
 
+Two of them need what no corpus table holds, rejected answers and labelled findings, and so take DataFrames instead.
 Where plain SQL can state a query's result, `<name>.sql` beside this file does so for DuckDB.
 """
 
@@ -12,6 +13,8 @@ from aislemeter.llm import decontamination, language, lines, mixing, quality, se
 from aislemeter.llm.columns import is_held_out, word_count
 from aislemeter.llm.encoders import load_encoder
 from aislemeter.llm.infilling import fill_in_middle, restore
+from aislemeter.llm.preferences import format_preferences, load_tokenizer
+from aislemeter.llm.secret_scan import scan_secrets, train_secret_model
 from aislemeter.llm.tables import read_table
 from aislemeter.llm.token_counts import count_tokens
 from aislemeter.llm.vectors import is_finite_vector
@@ -79,12 +82,12 @@ def _quantised_embeddings(spark: SparkSession, data_dir: str, offset: int = 0) -
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product after quantisation."""
     steps = F.transform("embedding", lambda value: value.cast("double") * QUANTISATION_STEPS)
-    # Spark's own floor would turn NaN and infinity into whole numbers.
-    floors = F.transform(steps, lambda value: F.rint(value) - (F.rint(value) > value).cast("int"))
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", floors.alias("vector"))
+    # Spark's own floor would silently hold a step beyond 64 bits at the largest number.
+    floors = F.transform(steps, lambda value: (F.rint(value) - (F.rint(value) > value).cast("int")).cast("bigint"))
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    vectors = finite.select("vec_id", floors.alias("vector"))
     queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
-    found = search.top_inner_products(search.build_index(vectors), queries, NEIGHBOURS)
-    return found.withColumn("score", F.col("score").try_cast("bigint"))
+    return search.top_inner_products(search.build_index(vectors), queries, NEIGHBOURS)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +104,17 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preference_examples(conversations: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Every conversation and its `rejected` version as one prompt and two masked completions."""
+    return format_preferences(conversations, rejected, load_tokenizer())
+
+
+def redacted_documents(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every document with its secrets redacted, as labelled `findings` teach. Its source stands in for a path."""
+    scanned = scan_secrets(documents, train_secret_model(findings), path="source")
+    return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets", "text")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a network fitted to the labelled documents that aren't held out."""
     documents = read_table(spark, data_dir, "documents")

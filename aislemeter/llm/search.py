@@ -18,7 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from aislemeter.llm.vectors import as_matrix, is_finite_vector
 from aislemeter.operators.frames import top_per_key
 from aislemeter.operators.skew import hot_keys, in_all_splits, in_one_split
 from aislemeter.session import shuffle_partitions
@@ -38,7 +40,8 @@ _PIVOT_STEPS = 8
 # Relative to the squared lengths; far more than rounding can take from a bound.
 _SLACK = 1e-6
 _NO_ID = np.iinfo(np.int64).max
-_HITS = "query_id bigint, vec_id bigint, score double"
+# A whole score that doesn't fit 64 bits is held at plus or minus this.
+_OVERFLOW = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,8 @@ class Annuli:
         squares = (queries**2).sum(axis=1, keepdims=True)
         by_gap = (squares + self.longest**2 - self.gaps(_distances(queries, pivots)) ** 2) / 2
         by_radius = (queries @ pivots.T)[:, self.pivot] + np.sqrt(squares) * self.outer
-        return np.minimum(by_gap, by_radius) + _SLACK * (squares + (self.longest + self.outer) ** 2)
+        slack = _SLACK * (squares + (self.longest + self.outer) ** 2)
+        return np.maximum(np.minimum(by_gap, by_radius) + slack, -_OVERFLOW)
 
     def gaps(self, distances: np.ndarray) -> np.ndarray:
         """How far from each annulus the points at these `distances` from the pivots lie."""
@@ -93,18 +97,24 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.concatenate([_distances(vectors[part], pivots).argmin(axis=1) for part in parts])
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows, filled up with zeros or cut to `width`."""
-    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    lengths = lists.value_lengths().to_numpy()
-    rows = np.zeros((len(lists), max(width, lengths.max(initial=0))))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return rows[:, :width]
+def _are_whole(vectors: DataFrame) -> bool:
+    return isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<double>"))
-    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda value: F.abs(value) < math.inf))
+    vector = F.col("vector").cast("array<bigint>" if _are_whole(vectors) else "array<double>")
+    typed = vectors.select(F.col("vec_id").cast("bigint"), vector)
+    return typed.where(F.col("vec_id").isNotNull() & is_finite_vector("vector"))
+
+
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All inner products. Those of whole numbers are exact: doubles serve only where no partial sum can be rounded."""
+    if queries.dtype == float:
+        return queries @ vectors.T
+    left, right = queries.astype(float), vectors.astype(float)
+    if np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max() < 2**52:
+        return (left @ right.T).astype(np.int64)
+    return (queries.astype(object) @ vectors.astype(object).T).clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
 
 
 def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -128,12 +138,12 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, block_rows:
     total, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(total, 1)))
     drawn = vectors.where(draw < 2 * sample_rows).orderBy(draw, "vec_id").limit(sample_rows)
-    sample = _matrix(drawn.toArrow()["vector"], width)
+    sample = as_matrix(drawn.toArrow()["vector"], width)
     pivots = _fit_pivots(sample, min(math.ceil(total / _ANNULUS_ROWS), MAX_PIVOTS))
 
     @F.arrow_udf("pivot bigint, distance double, length double")
     def key(column: pa.Array) -> pa.Array:
-        rows = _matrix(column, width)
+        rows = as_matrix(column, width)
         nearest = _nearest_pivots(rows, pivots)
         fields = [nearest, np.linalg.norm(rows - pivots[nearest], axis=1), np.linalg.norm(rows, axis=1)]
         return pa.StructArray.from_arrays(fields, ["pivot", "distance", "length"])
@@ -157,10 +167,12 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, block_rows:
     return PivotIndex(entries, pivots, Annuli(*fields), blocks, parts)
 
 
-def _keep_best(scores: np.ndarray, ids: np.ndarray, asking: np.ndarray, found: np.ndarray, names: np.ndarray) -> None:
-    """Merge the scores `found` for the vectors `names` into the sorted results of the queries `asking`."""
+def _keep_best(
+    scores: np.ndarray, ids: np.ndarray, asking: np.ndarray, found: np.ndarray, names: np.ndarray, counts: np.ndarray
+) -> None:
+    """Merge each score `found` for the vectors `names`, if it `counts`, into the results of the queries `asking`."""
     last_score, last_id = scores[asking, -1:], ids[asking, -1:]
-    rows, columns = np.nonzero((found > last_score) | (found == last_score) & (names < last_id))
+    rows, columns = np.nonzero(counts & ((found > last_score) | (found == last_score) & (names < last_id)))
     improved = asking[np.unique(rows)]
     owners = np.concatenate([np.repeat(improved, scores.shape[1]), asking[rows]])
     all_scores = np.concatenate([scores[improved].ravel(), found[rows, columns]])
@@ -177,7 +189,7 @@ def _search_block(asked: pa.Table, block: pa.Table, pivots: np.ndarray, k: int,
     ids = np.full(scores.shape, _NO_ID)
     if len(asked) and len(block):
         block = block.sort_by([("pivot", "ascending"), ("distance", "ascending"), ("vec_id", "ascending")])
-        queries, vectors = (_matrix(table["vector"], pivots.shape[1]) for table in (asked, block))
+        queries, vectors = (as_matrix(table["vector"], pivots.shape[1], scores.dtype) for table in (asked, block))
         names, pivot, distance, length = (block[name].to_numpy() for name in ("vec_id", "pivot", "distance", "length"))
         starts = np.flatnonzero((np.arange(len(block)) - np.searchsorted(pivot, pivot)) % _ANNULUS_ROWS == 0)
         ends = np.append(starts[1:], len(block))
@@ -195,10 +207,8 @@ def _search_block(asked: pa.Table, block: pa.Table, pivots: np.ndarray, k: int,
                 for annulus in np.flatnonzero(is_due.any(axis=0)):
                     asking = np.flatnonzero(is_due[:, annulus]) + part.start
                     ring = slice(starts[annulus], ends[annulus])
-                    found = queries[asking] @ vectors[ring].T
-                    if skip_own:
-                        found[query_ids[asking, None] == names[ring]] = np.nan
-                    _keep_best(scores, ids, asking, found, names[ring])
+                    counts = (query_ids[asking, None] != names[ring]) | (not skip_own)
+                    _keep_best(scores, ids, asking, _products(queries[asking], vectors[ring]), names[ring], counts)
     is_hit = ids != _NO_ID
     return pa.table({"query_id": query_ids[np.nonzero(is_hit)[0]], "vec_id": ids[is_hit], "score": scores[is_hit]})
 
@@ -211,7 +221,8 @@ def _visit(index: PivotIndex, visits: DataFrame, k: int, skip_own: bool, queries
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(index.parts - 1))))
     sides = (asked, in_all_splits(index.entries, busy, ["block"]))
     asked, entries = (side.repartition(shuffle_partitions(side.sparkSession), *task).groupBy(*task) for side in sides)
-    return asked.cogroup(entries).applyInArrow(lambda own, block: _search_block(own, block, pivots, k, skip_own), _HITS)
+    hits = f"query_id bigint, vec_id bigint, score {dict(visits.dtypes)['floor']}"
+    return asked.cogroup(entries).applyInArrow(lambda own, block: _search_block(own, block, pivots, k, skip_own), hits)
 
 
 def top_inner_products(
@@ -219,18 +230,21 @@ def top_inner_products(
 ) -> DataFrame:
     """For each of `queries` (vec_id, vector), its `k` best vectors as `query_id`, `rank`, `vec_id` and `score`.
 
-    Ties go to the smaller vec_id, and with `skip_own` a query doesn't find its own id. Scores are doubles, exact for
-    whole numbers whose products add up to less than 2⁵³. Queries that `build_index` wouldn't take, and all queries of
-    an empty index, have no rows. Of queries with one id only the least vector asks; repeated rows of the index are each
-    found. Further columns are ignored.
+    Ties go to the smaller vec_id, and with `skip_own` a query doesn't find its own id. If both sides are arrays of
+    integers, scores are exact, and a result whose score doesn't fit 64 bits is an error. Otherwise they are doubles.
+
+    Queries that `build_index` wouldn't take, and all queries of an empty index, have no rows. Of queries with one id
+    only the least vector asks; repeated rows of the index are each found. Further columns are ignored.
     """
     if k < 1:
         raise ValueError("At least one result must be asked for.")
     pivots, directory, blocks = index.pivots, index.directory, index.blocks
+    is_whole = _are_whole(index.entries) and _are_whole(queries)
+    no_floor = F.lit(-_OVERFLOW if is_whole else -math.inf)
 
     def in_slices(column: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         parts = _row_slices(len(column), max(len(blocks), len(pivots)))
-        return ((part, _matrix(column[part], pivots.shape[1])) for part in parts)
+        return ((part, as_matrix(column[part], pivots.shape[1])) for part in parts)
 
     @F.arrow_udf("int")
     def home_block(column: pa.Array) -> pa.Array:
@@ -250,12 +264,15 @@ def top_inner_products(
 
     asked = _usable(queries).where(F.lit(len(blocks) > 0)).groupBy(F.col("vec_id").alias("query_id"))
     asked = materialize(asked.agg(F.min("vector").alias("vector")).withColumn("block", home_block("vector")), "queries")
-    at_home = _visit(index, asked.withColumn("floor", F.lit(-math.inf)), k, skip_own, queries_per_task)
+    at_home = _visit(index, asked.withColumn("floor", no_floor), k, skip_own, queries_per_task)
     at_home = materialize(at_home, "first-hits")
 
     floors = at_home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-    onward = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+    onward = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
     onward = onward.withColumn("block", F.explode(F.array_remove(blocks_in_reach("vector", "floor"), F.col("block"))))
     hits = at_home.union(_visit(index, onward, k, skip_own, queries_per_task))
     ranked = top_per_key(hits, ["query_id"], k, F.desc("score"), "vec_id")
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    score = F.col("score")
+    if is_whole:
+        score = F.when(F.abs(score) < _OVERFLOW, score).otherwise(F.raise_error("A score doesn't fit 64 bits."))
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from aislemeter.llm.queries import nearest_embeddings
 from aislemeter.llm.search import build_index, top_inner_products
@@ -65,5 +66,20 @@ def test_components_are_rounded_down_unless_they_are_not_finite(spark, tmp_path)
     assert nearest_embeddings(spark, str(tmp_path)).collect() == [(-20, 1, 1, 32 * -1 + -1 * 1)]
 
 
+def test_scores_beyond_the_digits_of_a_double_are_exact(spark, tmp_path):
+    rows = [(20, [2.0**21, 1 / 64]), (1, [2.0**21, 0.0]), (2, [2.0**21, 1 / 64]), (3, [-(2.0**21), 1 / 64])]
+    spark.createDataFrame(rows, SCHEMAS["embeddings"]).write.parquet(table_path(tmp_path, "embeddings"))
+    expected = [(20, 1, 2, 2**54 + 1), (20, 2, 1, 2**54), (20, 3, 3, 1 - 2**54)]
+    assert sorted(nearest_embeddings(spark, str(tmp_path)).collect()) == expected
+
+
+def test_only_a_result_whose_score_overflows_is_an_error(spark):
+    rows = spark.createDataFrame([(0, [2**40]), (1, [3]), (2, [-(2**40)])], "vec_id bigint, vector array<bigint>")
+    index, query = build_index(rows), rows.where("vec_id = 0")
+    assert top_inner_products(index, query, 1).collect() == [(0, 1, 1, 3 * 2**40)]
+    with pytest.raises(SparkRuntimeException, match="64 bits"):
+        top_inner_products(index, query, 2).collect()
+
+
 def test_the_sample_matches_its_sql(spark, data_dirs):
     assert_same_rows(nearest_embeddings(spark, data_dirs["sf0.1"]), sql_rows("nearest_embeddings", data_dirs["sf0.1"]))
