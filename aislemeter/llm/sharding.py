@@ -2,12 +2,15 @@
 
 The stored rows form equal partitions, and each shard is cut into pieces that fit a task. The matrix says how many
 rows each partition sends to each piece, and is drawn from the law that a uniform permutation would give it. Every
-partition permutes its rows and deals them out by its row of the matrix, the rows are exchanged once, and every piece
+partition permutes its rows and deals them out by its row of the matrix, the rows are exchanged, and every piece
 permutes what it got.
 
 Nobody holds the whole matrix. The partitions are halved again and again, and each halving divides the pieces' places
 by a draw with a seed of its own. A task repeats only the draws on the way to its partition, so all tasks, and all
 attempts of a task, agree without talking to each other.
+
+With very many pieces, a partition would send each only a row or two. The exchange then goes through relays, so that
+every task writes to about the square root of their number.
 """
 
 import math
@@ -23,7 +26,9 @@ from pyspark.sql import functions as F
 from aislemeter.llm.columns import packed, unpacked
 from aislemeter.sources.scratch import materialize
 
-ROWS_PER_TASK = 32_768
+STORED_BYTES_PER_TASK = 128 << 20
+MAX_ROWS_PER_TASK = 1 << 21
+MAX_FAN_OUT = 4_096
 
 
 def hypergeometric(random: np.random.Generator, counts: np.ndarray, wanted: int) -> np.ndarray:
@@ -63,35 +68,53 @@ def destinations(partition: int, sizes: np.ndarray, rows_per_task: int, seed: in
 
 
 def _located(rows: DataFrame) -> tuple[DataFrame, pa.Table] | None:
-    """The rows with the `file` and the `line` that they lie in, and each file's `rows` in the order of the paths.
+    """The rows with the `file` and the `line` that they lie in, and each file's `rows` and `size`, by path.
 
     None unless they are all the rows of some Parquet files, each once. The table is smaller than the listing of those
     files that Spark holds anyway.
     """
     try:
         metadata = rows.metadataColumn("_metadata")
-        located = packed(rows, path=metadata["file_path"], line=metadata["row_index"])
+        located = packed(rows, path=metadata["file_path"], size=metadata["file_size"], line=metadata["row_index"])
     except AnalysisException:
         return None
     located = located.withColumn("file", F.xxhash64("path"))
     count = F.count("*")
     is_whole = count.eqNullSafe(F.max("line") + 1) & (count == F.count_distinct("line"))
-    files = located.groupBy("path", "file").agg(count.alias("rows"), is_whole.alias("is_whole")).toArrow()
+    files = located.groupBy("path", "file", "size").agg(count.alias("rows"), is_whole.alias("is_whole")).toArrow()
     return (located, files.sort_by("path")) if all(files["is_whole"].to_pylist()) else None
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def _rows_that_fit_a_task(files: pa.Table) -> int:
+    rows, size = (sum(files[name].to_pylist()) for name in ("rows", "size"))
+    return min(max(rows * STORED_BYTES_PER_TASK // max(size, 1), 1), MAX_ROWS_PER_TASK)
+
+
+def _through_relays(dealt: DataFrame, pieces: int, rows_per_task: int) -> DataFrame:
+    """Gather in one task what a group of partitions sends to a group of pieces, which is about one piece's worth."""
+    group = math.isqrt(pieces - 1) + 1
+    relay = F.floor(F.col("number") / (rows_per_task * group)) * group + F.floor(F.col("piece") / group)
+    # Dropping a column between the two exchanges keeps Catalyst from taking the first for needless.
+    return dealt.withColumn("relay", relay.cast("int")).repartitionById(group**2, "relay").drop("relay")
+
+
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, seed: int = 0, rows_per_task: int | None = None, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Add each row's `shard` and its `slot` there, both from 0 and without gaps. Shards differ by one row at most.
 
     All orders of the rows are equally likely, and the same files and `seed` give the same one. Rows are told apart by
     where they are stored, so their values don't matter: nulls, ties and repeated rows all get a slot of their own.
     Anything but a whole Parquet table is stored first. With too few rows the last shards are empty. Columns named
-    shard or slot are replaced. No task sorts more than `rows_per_task` rows, however large a shard is.
+    shard or slot are replaced.
+
+    However large a shard is, no task sorts more than `rows_per_task` rows, by default as many as are stored in
+    `STORED_BYTES_PER_TASK`. Beyond `max_fan_out` such pieces the exchange has two levels, which changes no result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     located, files = _located(rows) or _located(materialize(rows, "unsharded"))
-    counts = files["rows"].to_numpy()
+    counts, rows_per_task = files["rows"].to_numpy(), rows_per_task or _rows_that_fit_a_task(files)
     first_rows = dict(zip(files["file"].to_pylist(), (np.cumsum(counts) - counts).tolist()))
     sizes = piece_sizes(int(counts.sum()), shards, rows_per_task)
 
@@ -110,6 +133,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_ta
 
     piece, pieces_per_shard = F.col("piece"), sizes.shape[1]
     exchanged = located.select("row", deal("file", "line").alias("dealt")).select("row", "dealt.*")
+    if sizes.size > max_fan_out:
+        exchanged = _through_relays(exchanged, sizes.size, rows_per_task)
     exchanged = exchanged.repartitionById(sizes.size, piece)
     place = F.row_number().over(Window.partitionBy(piece).orderBy(F.xxhash64(F.lit(seed), "number"), "number")) - 1
     placed = exchanged.withColumn("slot", (piece % pieces_per_shard).cast("bigint") * rows_per_task + place)

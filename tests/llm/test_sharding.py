@@ -8,8 +8,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from aislemeter.llm import sharding
 from aislemeter.llm.queries import shard_assignment
 from aislemeter.llm.sharding import destinations, hypergeometric, piece_sizes, shuffle_into_shards, write_shards
 from aislemeter.session import setting
@@ -75,6 +77,26 @@ def test_a_stored_table_is_exchanged_once_and_alike_in_any_splits(spark, numbers
     assert 0.45 < np.mean(np.diff(first) > 0) < 0.55
 
 
+@pytest.mark.parametrize("max_fan_out, exchanges", [(100, 1), (4, 2)])
+def test_the_whole_order_is_that_of_dealing_and_permuting_by_hand(numbers, capsys, max_fan_out, exchanges):
+    def draw(number):
+        seed = xxhash.xxh64_intdigest((5).to_bytes(4, "little"), 42)
+        return int.from_bytes(xxhash.xxh64_digest(number.to_bytes(8, "little"), seed), signed=True)
+
+    sizes = piece_sizes(2003, 3, 100)
+    pieces = np.concatenate([destinations(partition, sizes, 100, 5) for partition in range(21)])
+    sharded = shuffle_into_shards(numbers, 3, 5, 100, max_fan_out)
+    in_order = sorted(sharded.collect(), key=lambda row: (row.shard, row.slot))
+    assert [row.id for row in in_order] == sorted(range(2003), key=lambda number: (pieces[number], draw(number)))
+    assert plan_of(sharded.select("*"), capsys).count("Exchange") == exchanges
+
+
+def test_pieces_are_sized_by_the_stored_bytes(numbers, monkeypatch):
+    sizes = dict(numbers.select("_metadata.file_name", "_metadata.file_size").collect())
+    monkeypatch.setattr(sharding, "STORED_BYTES_PER_TASK", sum(sizes.values()) // 7)
+    assert shuffle_into_shards(numbers, 2).rdd.getNumPartitions() == 8
+
+
 def test_rows_that_were_dropped_or_repeated_since_the_scan_are_counted_right(numbers):
     changed = numbers.withColumn("copy", F.explode(F.array_repeat("id", (F.col("id") % 3).cast("int"))))
     assert_exact_slots(shuffle_into_shards(changed, 7, rows_per_task=500).collect(), 7)
