@@ -158,8 +158,11 @@ def keep_languages(
 ) -> DataFrame:
     """The documents that are in one of the `wanted` languages, by default any learned one, with their own columns.
 
-    A document that is `und`, or whose score is under `min_score`, is in none.
+    A document that is `und`, or whose score is under `min_score`, is in none. If no language was learned, all would go
+    unjudged, so that is an error unless none has a letter.
     """
+    if not prototypes.languages and not documents.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No language was learned, so every document would be dropped. Give some of them a lang.")
     identified = identify_language(packed(documents, text=F.col("text")), prototypes)
     languages = prototypes.languages if wanted is None else wanted
     return identified.where(F.col("lang_pred").isin(*languages) & (F.col("score") >= min_score)).select("row.*")

@@ -7,6 +7,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from aislemeter.llm.batches import scramble
 from aislemeter.llm.language import bundle, identify_language, keep_languages, learn_prototypes
 from aislemeter.llm.queries import document_languages
 from tests.llm.support import collected, documents, odd_documents, prose
@@ -35,6 +36,26 @@ def test_held_out_documents_are_identified(spark, data_dirs):
     assert statistics.fmean(row.lang_pred == truth[row.doc_id] for row in rows if row.held_out) >= 0.98
 
 
+def plain_profile(text):
+    """The sum over a text's trigrams of the product of their letters' vectors, each rotated by its place."""
+    letters = [0, *[ord(sign.lower()) if sign.isalpha() else 0 for sign in text], 0]
+    lanes = scramble(np.arange(16, dtype=np.uint64) + 2**32)
+    vectors = {own: 1 - 2 * np.unpackbits(scramble(lanes + own).view(np.uint8)).astype(int) for own in set(letters)}
+    trigrams = [own for own in zip(letters, letters[1:], letters[2:]) if own[1]]
+    return sum(np.roll(vectors[one], 128) * np.roll(vectors[two], 64) * vectors[three] for one, two, three in trigrams)
+
+
+def test_prototypes_and_scores_are_those_of_one_trigram_at_a_time(spark, labelled, prototypes):
+    rows = labelled.where("text IS NOT NULL").collect()
+    plain = np.array([sum(plain_profile(row.text) for row in rows if row.lang == name) for name in sorted(ALPHABETS)])
+    assert np.array_equal(prototypes.vectors, plain)
+
+    texts = ["Abba, cede! 12 αβ", "日本語 e", prose(7, 900, "abγδε")]
+    for text, row in zip(texts, identify_language(documents(spark, enumerate(texts)), prototypes).collect()):
+        cosines = plain @ plain_profile(text) / np.linalg.norm(plain, axis=1) / np.linalg.norm(plain_profile(text))
+        assert (row.lang_pred, row.score) == (sorted(ALPHABETS)[cosines.argmax()], pytest.approx(cosines.max()))
+
+
 def test_a_long_text_bundles_exactly_its_words():
     words = prose("bundle", 3000).encode().split()
     whole, by_word = bundle([b", ".join(words).upper(), *words], [0] + [1] * len(words), 256, 0)
@@ -88,4 +109,6 @@ def test_empty_tables(spark, labelled, prototypes):
     assert identify_language(documents(spark, []), prototypes).collect() == []
     untaught = learn_prototypes(labelled.limit(0))
     assert {row.lang_pred for row in identify_language(labelled, untaught).collect()} == {"und"}
-    assert keep_languages(labelled, untaught).collect() == []
+    assert keep_languages(documents(spark, [(1, None), (2, "123")]), untaught).collect() == []
+    with pytest.raises(ValueError, match="No language"):
+        keep_languages(labelled, untaught)

@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from aislemeter.llm.tables import SCHEMAS, read_table
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.tables import table_path
-from tests.llm.support import prose
+from tests.llm.support import collected, documents, prose
 
 LETTERS = {"one": "abcde", "other": "vwxyz"}
 
@@ -42,5 +44,31 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row["count"] for row in docs.groupBy("shard").count().collect()} == {2, 3}
 
 
-def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], benchmark=[])).collect() == []
+def test_every_stage_bears_odd_rows_on_its_own(spark, tmp_path):
+    repeated = (5, prose(5, 300, LETTERS["one"]), "one", "a", None)
+    rows = [(1, None, None, None, None), (2, "", "one", "a", 0), repeated, repeated]
+    rows.append((None, prose(3, 300, LETTERS["one"]), None, None, None))
+    rows.append((4, prose(4, 200_000, LETTERS["one"]), "one", "b", None))
+    docs = materialize(documents(spark, rows, ", lang string, source string, n_chars bigint"), "odd")
+    data_dir, kept = write_corpus(spark, tmp_path, benchmark=[(None, None), (1, "")]), {}
+    for name, stage in corpus_pipeline.STAGES:
+        result = [tuple(row.values())[:5] for row in collected(stage(spark, docs, data_dir))]
+        assert set(result) <= set(rows)
+        kept[name] = Counter(row[0] for row in result)
+
+    assert kept["language_id"] == {None: 1, 4: 1, 5: 2}
+    assert kept["near_dedup"] == {1: 1, None: 1, 4: 1, 5: 1}
+    assert kept["decontamination"] == kept["sharding"] == Counter(row[0] for row in rows)
+    assert (kept["source_mixing"][None], kept["source_mixing"][5]) == (2, 4)
+
+
+def test_a_corpus_without_any_lang_is_refused_rather_than_emptied(spark, tmp_path):
+    with pytest.raises(ValueError, match="No language"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[(1, "texto", None, "a", 5)], benchmark=[]))
+
+
+def test_an_empty_corpus_gives_empty_shards_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    data_dir, before = write_corpus(session, tmp_path, documents=[], benchmark=[]), session.conf.getAll
+    assert corpus_pipeline.run(session, data_dir).collect() == []
+    assert session.conf.getAll == before

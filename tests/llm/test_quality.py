@@ -12,6 +12,7 @@ from tests.llm.support import collected, documents, odd_documents, prose
 from tests.support import table_rows
 
 LABELS = "doc_id bigint, label int"
+CHUNK_BYTES = quality.CHUNK_BYTES
 
 
 def test_held_out_documents_are_classified(spark, data_dirs):
@@ -25,6 +26,28 @@ def test_held_out_documents_are_classified(spark, data_dirs):
         assert statistics.fmean(row.predicted == label for row in tested) >= 0.95
 
 
+def plain_probability(network, text):
+    """The network's result, worked out one place at a time."""
+    width, places = network.filters.shape[1], len(text) + 1
+    embedded = network.embeddings[[256, *text, *[256] * (CHUNK_BYTES + width)]]
+    chunks, sizes = [], []
+    for start in range(0, places, CHUNK_BYTES):
+        windows = [embedded[place : place + width] for place in range(start, start + CHUNK_BYTES)]
+        responses = [(network.filters * window).sum(axis=(1, 2)) + network.filter_biases for window in windows]
+        chunks.append(np.max(responses, axis=0, initial=0))
+        sizes.append(min(CHUNK_BYTES, places - start))
+    features = np.concatenate([np.max(chunks, axis=0), np.average(chunks, axis=0, weights=sizes)])
+    return 1 / (1 + np.exp(-features @ network.weights - network.bias[0]))
+
+
+def test_scores_are_those_of_a_plain_convolution(spark):
+    random = np.random.default_rng(1)
+    network = Network(*(random.normal(0, 0.3, part.shape) for part in new_network(random, filters=4)))
+    texts = ["", "ação 😀", *[prose(length, 400)[:length] for length in (254, 255, 256, 257, 1500)]]
+    scores = [row.score for row in score_quality(documents(spark, enumerate(texts)), network).collect()]
+    assert scores == pytest.approx([plain_probability(network, text.encode()) for text in texts])
+
+
 def test_the_gradient_matches_finite_differences():
     random, labels = np.random.default_rng(0), np.array([1.0, 0.0, 1.0])
     network = Network(*(random.normal(0, 0.4, part.shape) for part in new_network(random, filters=3)))
