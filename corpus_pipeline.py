@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and works on all that the
-stage before it kept. All but the last return the columns of the documents.
+stage before it kept. All but the last return the columns of the documents, further ones included, whatever they are
+called. Every stage reads whole texts of any length, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,31 +23,48 @@ def _prefer_small_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that have no letters, or resemble none of the languages that the corpus is labelled with.
+
+    So null and empty texts go. A document without a lang or an id teaches nothing, but is judged like any other, and
+    repeated rows share their fate. A corpus with letters but no lang at all can't be judged, which is an error.
+    """
     _prefer_small_batches(spark)
-    return language.keep_languages(docs, language.learn_prototypes(docs.where(~is_held_out())))
+    prototypes = language.learn_prototypes(docs.where(~is_held_out()))
+    return language.keep_languages(docs, prototypes if prototypes.languages else language.learn_prototypes(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Null and empty texts are one group. Of repeated rows one stays, and a null id comes after all others.
+    """
     _prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of the benchmark."""
+    """Drop the documents that hold a window of the benchmark.
+
+    Null and empty texts hold none and stay, as all do if the benchmark is empty. Repeated rows share their fate.
+    """
     _prefer_small_batches(spark)
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that the mix takes twice is two equal rows."""
+    """Bring the sources to their weights. A document that the mix takes twice is two equal rows.
+
+    A null source is a source of its own, and the last. Null and empty texts weigh nothing. Repeated rows each count.
+    """
     plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, WEIGHT_CYCLE), [MIX_BUDGET], MAX_EPOCHS)
     return mixing.take_mix(docs, plan, MIX_BUDGET)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the rows, and add each one's shard and slot."""
+    """Shuffle the rows, and add each one's shard and slot in place of any columns of those names.
+
+    No value matters, so rows with nulls and repeated rows each get a slot of their own.
+    """
     return sharding.shuffle_into_shards(docs, SHARDS)
 
 
@@ -73,4 +91,9 @@ def _after(spark: SparkSession, sf_dir: str, stage_count: int) -> DataFrame:
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each one's result is written as Parquet and read again by the next."""
-    return _after(spark, sf_dir, len(STAGES))
+    was_configured = spark.conf.get(_BATCH_BYTES, None) is not None
+    try:
+        return _after(spark, sf_dir, len(STAGES))
+    finally:
+        if not was_configured:
+            spark.conf.unset(_BATCH_BYTES)
