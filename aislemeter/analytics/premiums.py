@@ -48,12 +48,12 @@ def _solve(sums: pa.Table) -> pa.Table:
     return pa.table({"term": pa.array(names[:-1], pa.string()), "effect": pa.array(effects, mask=is_open)})
 
 
-def label_premiums(priced: DataFrame, labels: DataFrame) -> DataFrame:
+def label_premiums(priced: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     """The `price_factor` that each label brings once category, unit, pack size and other labels are allowed for.
 
     `priced` are one shop's `whole_pack_prices` with their category and promotion, of which the promoted and unsized
     ones are left out. `labels` holds each product_id's `labels`. The factor is null where the data can't tell, as for
-    labels that only occur together. The equations are solved in one task, so over `MAX_LABELS` labels are an error.
+    labels that only occur together. The equations are solved in one task, so over `max_labels` labels are an error.
     """
     regular = priced.where(F.col("promotion").isNull() & F.col("amount").isNotNull())
     offers = regular.groupBy(*_SHELF, "product_id", "amount").agg(
@@ -63,8 +63,8 @@ def label_premiums(priced: DataFrame, labels: DataFrame) -> DataFrame:
     offers = materialize(offers, "offers")
     counts = offers.withColumn("label", F.explode("labels")).groupBy("label")
     counts = counts.agg(F.count_distinct("product_id").alias("product_count"), F.sum("weight").alias("row_count"))
-    if counts.count() > MAX_LABELS:
-        raise ValueError(f"There are more than {MAX_LABELS} labels.")
+    if counts.count() > max_labels:
+        raise ValueError(f"There are more than {max_labels} labels.")
 
     # Measured from its shelf's smallest, a size that never varies is exactly 0.
     sized = salted_join(offers, offers.groupBy(*_SHELF).agg(F.min("amount").alias("smallest")), _SHELF, ["product_id"])
