@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from aislemeter.sources import files
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
-# Spark reads thousands of rows at once, however large they are, but never more than a row group.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,12 +43,14 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, purpose: str, has_large_rows: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, rows_at_once: int | None = None) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     Costly work is then done once however many plans use it, the lineage is cut, and the rows outlive any executor.
+    A reader holds thousands of rows however large they are, unless they are stored in groups of `rows_at_once`.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").options(**_SMALL_ROW_GROUPS if has_large_rows else {}).parquet(folder)
+    grouping = {"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}
+    rows.write.mode("append").options(**grouping).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
