@@ -8,11 +8,11 @@ A word is a run of ASCII letters, ASCII digits and characters beyond ASCII. Only
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,26 +86,26 @@ def _hash_set(windows: pa.Table) -> dict:
     }
 
 
-def _hash_hits(word_hashes: np.ndarray, known: dict) -> Iterator[tuple[int, int, int]]:
-    """The first word, the end and the entry of every window that has the hash of an entry."""
+def _hash_hits(word_hashes: np.ndarray, known: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, the first word and the entry of every window that has the hash of an entry."""
     rolled = word_hashes
     for length in range(1, max(known["lengths"], default=0) + 1):
         if length in known["lengths"]:
             firsts = np.flatnonzero(known["present"][rolled >> known["shift"]])
             lows, highs = (np.searchsorted(known["hashes"], rolled[firsts], side) for side in ("left", "right"))
-            for first, low, high in np.column_stack([firsts, lows, highs])[lows < highs].tolist():
-                yield from ((first, first + length, entry) for entry in range(low, high))
+            if (counts := highs - lows).any():
+                entries = np.repeat(highs - counts.cumsum(), counts) + np.arange(counts.sum())
+                yield length, np.repeat(firsts, counts), entries
         rolled = rolled[:-1] * _MULTIPLIER + word_hashes[length:]
 
 
-def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
-    merged = []
-    for first, end in sorted(ranges):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    return merged
+def _spelt_out(joined: bytes, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray, length: int) -> pa.Array:
+    """The windows of `length` words from each of `firsts` on, with single spaces."""
+    kind, edges = pa.large_binary(), np.column_stack([starts, ends]).ravel()
+    # Words and the gaps between them take turns in one array over the same bytes.
+    pieces = pa.Array.from_buffers(kind, len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(joined)])
+    words = [pieces.take(2 * (firsts + place)) for place in range(length)]
+    return pc.binary_join_element_wise(*words, pa.scalar(b" ", kind))
 
 
 def _scan(texts: list[bytes], earlier: list[dict | None], known: dict) -> pa.Array:
@@ -115,29 +115,32 @@ def _scan(texts: list[bytes], earlier: list[dict | None], known: dict) -> pa.Arr
     first_words = np.searchsorted(starts, origins)
     windows, items = known["entries"]["window"], known["entries"]["item_id_distinct"]
 
-    ranges, entries = defaultdict(list), defaultdict(set)
-    for first, end, entry in _hash_hits(word_hashes, known):
-        row = first_words.searchsorted(first, "right") - 1
-        words = joined[starts[first] : ends[end - 1]].split()
-        if end <= first_words[row + 1] and b" ".join(words) == windows[entry].as_py():
-            ranges[row].append((first - first_words[row], end - first_words[row]))
-            entries[row].add(entry)
-
-    results = []
-    for row, (base, origin, before) in enumerate(zip(first_words, origins, earlier)):
-        item_ids = {item for entry in entries[row] for item in items[entry].as_py()}
-        if before:
-            item_ids.update(before["item_ids"])
-            ranges[row] += [(span["first_word"], span["end_word"]) for span in before["spans"]]
-        spans = [
-            (first, end, starts[base + first] - origin, ends[base + end - 1] - origin)
-            for first, end in _merged(ranges[row])
-        ]
-        n_hit = sum(end - first for first, end, *_ in spans)
-        results.append((first_words[row + 1] - base, n_hit, spans, sorted(item_ids)))
-    span = pa.struct(dict.fromkeys(_SPAN_FIELDS, pa.int32()))
-    fields = {"n_words": pa.int64(), "n_hit": pa.int64(), "spans": pa.list_(span), "item_ids": pa.list_(pa.string())}
-    return pa.array(results, pa.struct(fields))
+    # Each text has a spare place after its words, so that no span runs on into the next.
+    bases = first_words + np.arange(len(first_words))
+    is_hit, item_ids = np.zeros(bases[-1], bool), [set(before["item_ids"] if before else ()) for before in earlier]
+    for base, before in zip(bases, earlier):
+        for span in before["spans"] if before else ():
+            is_hit[base + span["first_word"] : base + span["end_word"]] = True
+    for length, firsts, entries in _hash_hits(word_hashes, known):
+        rows = first_words.searchsorted(firsts, "right") - 1
+        is_same = pc.equal(_spelt_out(joined, starts, ends, firsts, length), windows.take(entries)).to_numpy()
+        is_real = is_same & (firsts + length <= first_words[rows + 1])
+        is_hit[(firsts + rows)[is_real, None] + np.arange(length)] = True
+        owners, found = np.divmod(np.unique((rows * len(items) + entries)[is_real]), len(items))
+        for row, own in zip(owners.tolist(), items.take(found).to_pylist()):
+            item_ids[row].update(own)
+
+    lows, highs = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).T
+    rows = bases.searchsorted(lows, "right") - 1
+    in_words, in_bytes = [lows, highs] - bases[rows], [starts[lows - rows], ends[highs - rows - 1]] - origins[rows]
+    spans = pa.StructArray.from_arrays([own.astype(np.int32) for own in (*in_words, *in_bytes)], _SPAN_FIELDS)
+    fields = {
+        "n_words": np.diff(first_words),
+        "n_hit": np.add.reduceat(is_hit, bases[:-1], dtype=np.int64),
+        "spans": pa.ListArray.from_arrays(lows.searchsorted(bases).astype(np.int32), spans),
+        "item_ids": pa.array(list(map(sorted, item_ids)), pa.list_(pa.string())),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _overlap(text: str, earlier: Column, known: Broadcast) -> Column:
