@@ -33,7 +33,8 @@ def _hashed_lines(documents: DataFrame) -> DataFrame:
     """Each document's `key`, and the `numbers`, `hashes` and `sizes` of its lines that aren't blank."""
 
     def describe(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("numbers"), F.xxhash64(line).alias("hashes"), F.octet_length(line).alias("sizes"))
+        digest = F.unhex(F.md5(line))
+        return F.struct(number.alias("numbers"), digest.alias("hashes"), F.octet_length(line).alias("sizes"))
 
     trimmed = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     lines = F.filter(F.transform(trimmed, describe), lambda line: line["sizes"] > 0)
@@ -112,7 +113,7 @@ def _other_repeats(matches: DataFrame, min_lines: int, min_bytes: int, rows_per_
         .where(_is_run(min_lines, min_bytes))
         .select(
             "fingerprint",
-            F.xxhash64(_around("hashes")).alias("window"),
+            _around("hashes").alias("window"),
             F.struct("key", _around("numbers").alias("numbers")).alias("run"),
         )
     )
@@ -146,7 +147,7 @@ def drop_repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES, min_byt
     """Delete from each `text` every line in a run that also starts earlier, there or under a smaller `doc_id`.
 
     A run counts if it has `min_lines` lines or `min_bytes` bytes, so a heading or a closing bracket may recur. Lines
-    end at line feeds and are compared by a 64-bit hash, without the ASCII white space around them. Blank lines are
+    end at line feeds and are compared by a 128-bit hash, without the ASCII white space around them. Blank lines are
     skipped and stay. `removed_lines` lists the deleted lines, counted from 0, in place of any column of that name.
 
     Every row is returned, even if no line is left. Null and empty texts stay so. A null doc_id comes last. Rows with
