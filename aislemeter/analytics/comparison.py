@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.matching import name_keys
@@ -10,6 +10,7 @@ from aislemeter.analytics.observations import product_timeline
 from aislemeter.analytics.prices import direction
 from aislemeter.functions.numbers import geometric_mean
 from aislemeter.operators.frames import first_per_key, stack
+from aislemeter.operators.running import running_sums, with_range_blocks
 from aislemeter.operators.skew import salted_join
 from aislemeter.shops import CATEGORY, PRODUCT, SHOP_A, SHOP_B, SHOP_C, SHOPS
 from aislemeter.sources.scratch import materialize
@@ -122,9 +123,11 @@ def staple_candidates(stocks: DataFrame) -> DataFrame:
     most staples. If the best of those shares f, any rival must hold one of its staples other than the f − 1 commonest.
     One that holds nothing but the very commonest has been tried. So no staple that all categories have pairs them.
     """
-    by_category = Window.partitionBy(*CATEGORY)
-    commoner = F.row_number().over(by_category.orderBy(F.desc("holders"), "name_key")) - 1
-    ranked = materialize(stocks.withColumns({"commoner": commoner, "size": F.count("*").over(by_category)}), "ranked")
+    order = ["rarity", "name_key"]
+    blocks = with_range_blocks(stocks.withColumn("rarity", -F.col("holders")), [*CATEGORY, *order])
+    sized = salted_join(blocks, blocks.groupBy(*CATEGORY).agg(F.count("*").alias("size")), CATEGORY, ["name_key"])
+    ranked = running_sums(sized, CATEGORY, order, F.col("block"), commoner=F.lit(1))
+    ranked = materialize(ranked.withColumn("commoner", F.col("commoner") - 1), "ranked")
     stocks = ranked.select(*CATEGORY, "name_key")
 
     first_tries = F.array(F.min("category"), F.min(F.struct(-F.col("size"), "category"))["category"])
