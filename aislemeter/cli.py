@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import daily_winners, in_cents, observations, valid_observations
 from aislemeter.jobs import snapshots
@@ -147,7 +148,8 @@ def _price_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _store_observations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate the loaded rows and store them by shop and day, replacing only the days among them."""
-    stored = store_observations(observations(read_shop_rows(spark, args.data)), args.output)
+    rows, day = observations(read_shop_rows(spark, args.data)), F.coalesce("price_date", F.to_date("loaded_at"))
+    stored = store_observations(rows.where(day.isin(args.days)) if args.days else rows, args.output)
     return stored.groupBy("source", "problem").count().orderBy("source", "problem")
 
 
@@ -253,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     add("unify-prices", _unify_prices, ["--snapshots", "--output"], ["--days", "--data"])
     add("price-per-unit", _price_per_unit, ["--snapshots", "--output"], ["--days"])
     add("price-files", _price_files, ["--files", "--output"])
-    add("store-observations", _store_observations, ["--data", "--output"])
+    add("store-observations", _store_observations, ["--data", "--output"], ["--days"])
     add("store-by-product", _store_by_product, ["--data", "--output"], ["--buckets"])
     add("store-listings", _store_listings, ["--store", "--first", "--output"], ["--last"])
     add("listing-page", _listing_page, ["--store", "--shop", "--category", "--day", "--size"], ["--start"])

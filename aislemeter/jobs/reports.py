@@ -46,10 +46,10 @@ class Closings:
     def close(self, known: DataFrame, day: date) -> None:
         """Keep the latest of each product's `known` daily prices, which must include its last up to `day`."""
         latest = known.groupBy(*PRODUCT).agg(F.max(F.struct("price_date", "cents")).alias("latest"))
-        note = f"{self._notes}/{self._slot(day)}"
-        files.write_note(self._table.spark, note)
-        self._table.replace(latest.select(*PRODUCT, "latest.*", F.lit(self._slot(day)).alias("slot")))
-        files.write_note(self._table.spark, note, self._note(day))
+        spark, slot = self._table.spark, self._slot(day)
+        files.write_note(spark, f"{self._notes}/{slot}")
+        self._table.replace(latest.select(*PRODUCT, "latest.*", F.lit(slot).alias("slot")), F.col("slot") == slot)
+        files.write_note(spark, f"{self._notes}/{slot}", self._note(day))
 
     @staticmethod
     def _slot(day: date) -> int:

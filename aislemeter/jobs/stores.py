@@ -55,12 +55,12 @@ def store_observations(observations: DataFrame, output: str) -> DataFrame:
     dated = observations.withColumn("load_week", week_start(F.col("loaded_at").cast("date")))
     rejected, is_covered = dated.where(problem.isNotNull()), None
     replaced = rejected.limit(0)
-    if valid.exists() and invalid.exists():
+    if valid.exists() or invalid.exists():
         loads = materialize(dated.select(*load, "load_week", "price_date").distinct(), "loads")
         shop_day = F.concat_ws("/", "source", "price_date")
-        is_covered = shop_day.isin([own for (own,) in loads.select(shop_day).distinct().collect()])
-        invalid.recover()
-        replaced = invalid.read(touched_by=loads).join(loads, load, "left_semi")
+        weeks, shop_days = loads.agg(F.collect_set("load_week"), F.collect_set(shop_day)).first()
+        is_covered = shop_day.isin(shop_days)
+        replaced = invalid.current(like=rejected).where(F.col("load_week").isin(weeks)).join(loads, load, "left_semi")
     run_together(
         spark,
         lambda: valid.replace(observations.where(problem.isNull()).drop("problem"), is_covered),

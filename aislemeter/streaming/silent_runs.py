@@ -150,14 +150,16 @@ def silent_runs(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         records = materialize(batch, "records")
         new = shop_records(records).select(*_SCRAPER, *_LINE, F.lit(batch_id).alias("batch_id"))
-        outlines, clock, _ = run_together(
+        outlines, clock = run_together(
+            spark, lambda: outline(new, batch_id), lambda: _advance_clock(records, f"{output}/_clock", batch_id)
+        )
+        # Outlines are made of real lines, so older and repeated ones do no harm beside the new.
+        run_together(
             spark,
-            lambda: outline(new, batch_id),
-            lambda: _advance_clock(records, f"{output}/_clock", batch_id),
             lambda: archive.replace(new),
+            lambda: known.append(outlines),
+            lambda: alert(outlines, clock, batch_id),
         )
-        # Outlines are made of real lines, so older and repeated ones do no harm beside the new.
-        run_together(spark, lambda: known.append(outlines), lambda: alert(outlines, clock, batch_id))
         if (batch_id + 1) % compact_every == 0:
             known.compact(lambda stored: _outlines(_outlined_lines(stored)))
 

@@ -55,7 +55,9 @@ def test_one_file_is_priced(tmp_path, capsys):
 
 
 def test_stored_observations_become_a_days_report_and_a_weeks_bars(data_dirs, tmp_path, capsys):
-    main(["store-observations", "--data", data_dirs["sf0.001"], "--output", str(tmp_path)])
+    days = [f"2025-12-0{day}" for day in range(1, 10)]
+    main(["store-observations", "--data", data_dirs["sf0.001"], "--output", str(tmp_path), "--days", *days])
+    assert {path.name.partition("=")[2] for path in tmp_path.glob("observations/*/price_date=*")} == set(days)
     main(["price-report", "--store", str(tmp_path), "--first", "2025-12-01", "--output", str(tmp_path)])
     assert [path.name for path in tmp_path.glob("price_report/price_date=*")] == ["price_date=2025-12-01"]
 

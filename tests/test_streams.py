@@ -122,6 +122,7 @@ def test_latest_prices_are_appended_and_now_and_then_compacted(spark, tmp_path):
 
 def test_a_silent_run_raises_one_alert_that_late_lines_alter_or_withdraw(spark, tmp_path):
     def line(name, number, seconds, message):
+        """A made-up log line, so many seconds into the night in which the session's clocks skip an hour."""
         code_file = "utils.py" if name == "other" else "shop_a.py"
         text = f"{moment(6, seconds)},000 - logger - INFO - {code_file}:1 - run - {message}"
         return {"log_file": name, "line_no": number, "line_text": text}
