@@ -13,7 +13,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "6g",
+        # Thousands of small queries in one session generate a great deal of code.
+        "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving and the character set of a bare server, to show that no result depends on them.
