@@ -29,11 +29,12 @@ from aislemeter.sources import files
 from aislemeter.sources.log_files import read_log_files
 from aislemeter.sources.specs import load_spec
 from aislemeter.sources.tables import read_shop_rows, read_table
-from aislemeter.sql import register_extraction
+from aislemeter.sql import listing_tiles, register_extraction
 from aislemeter.streaming import fetches, logs, prices
 from aislemeter.streaming.job import watch_table
 from aislemeter.streaming.metrics import BatchMetrics
 from aislemeter.streaming.price_report import price_report
+from aislemeter.streaming.silent_categories import silent_categories
 from aislemeter.streaming.silent_runs import silent_runs
 
 # Each streaming job, and the table that it watches; None stands for the loaded rows of all shops.
@@ -49,6 +50,7 @@ STREAMS = {
     "category-day-stats": (prices.category_day_stats, None),
     "provider-health": (logs.provider_health, "log_lines"),
     "silent-runs": (silent_runs, "log_lines"),
+    "silent-categories": (silent_categories, None),
 }
 _OPTIONS = {
     "--data": {"metavar": "FOLDER", "help": "the folder of input tables"},
@@ -103,11 +105,13 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL over the input tables, with the table function extract_records(html, specification)."""
+    """Run Spark SQL over the input tables, the view listing_tiles and the table function extract_records."""
     register_extraction(spark, [args.spec] if args.spec else [])
     for name in files.children(spark, args.data):
         if name.endswith(".parquet") and (table := name.removesuffix(".parquet")).lower() in args.statement.lower():
             spark.read.parquet(f"{args.data}/{name}").createOrReplaceTempView(f"`{table}`")
+    if "listing_tiles" in args.statement.lower():
+        listing_tiles(read_table(spark, args.data, "listing_pages")).createOrReplaceTempView("listing_tiles")
     return spark.sql(args.statement)
 
 

@@ -14,6 +14,7 @@ from aislemeter.shops import PAGE, SHOP_A, SHOP_B, SHOP_C
 from aislemeter.sources.scratch import materialize, scratch_folder
 from aislemeter.sources.specs import load_spec
 from aislemeter.sources.tables import read_table
+from aislemeter.sql import listing_tiles
 
 _TILE = ("category", "run_date", "page_no", "tile_no")
 
@@ -187,6 +188,14 @@ def extract_records_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(both).select("spec", "page_id", "record_no", "ref", "name", "price", "note", "failed_field")
 
 
+def listing_tiles_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tile of every answered request, as SQL callers see it, to trace a price back to the fetch that showed it.
+
+    Unlike the snapshots, this keeps superseded fetches, surplus pages and rejected tiles.
+    """
+    return listing_tiles(_pages(spark, data_dir))
+
+
 def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each watched field is found in each crawl's tiles. A drop to none points to a redesign."""
     return tiles.markup_drift(crawls.parse_fetches(_pages(spark, data_dir)))

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aislemeter.sources.scratch import scratch_folder
 from aislemeter.streaming import fetches, logs, prices
 from aislemeter.streaming.job import replay_shop_rows, replay_table
+from aislemeter.streaming.metrics import BatchMetrics
 from aislemeter.streaming.price_report import price_report
+from aislemeter.streaming.silent_categories import silent_categories
 from aislemeter.streaming.silent_runs import silent_runs
 
 
@@ -70,3 +72,17 @@ def stream_provider_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraper runs that have said nothing for 18 minutes without finishing, and that no late line has cleared."""
     return silent_runs(replay_table(spark, data_dir, "log_lines"), _output(spark)).catch_up()
+
+
+def stream_silent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times that a category went over 36 hours without a load, which shows even if its scraper logs nothing."""
+    return silent_categories(replay_shop_rows(spark, data_dir), _output(spark)).catch_up()
+
+
+def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stream of latest prices measured as it ran: each input's lines, nulls per column and elapsed time."""
+    output = _output(spark)
+    metrics = BatchMetrics(spark, output)
+    watched = {shop: metrics.watch(rows, f"{shop}_rows") for shop, rows in replay_shop_rows(spark, data_dir).items()}
+    metrics.run(prices.latest_prices(watched, output), availableNow=True)
+    return metrics.totals()

@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
 
@@ -22,6 +22,18 @@ from aislemeter.functions.numbers import DECIMAL_PATTERN, FLOAT_PATTERN
 from aislemeter.functions.text import WHITE_SPACE
 from aislemeter.sources.specs import WHOLE_PAGE, Field, Spec, bundled_specs, page_reader, parse_spec
 
+LISTING_TILES = """
+WITH answered AS (SELECT source, category, run_date, page_no, fetch_id, html FROM {pages} WHERE http_status = 200)
+SELECT page.* EXCEPT (html), record_no AS tile_no, product_id, product_name, price, failed_field
+FROM answered AS page, LATERAL extract_shop_tiles(html, 'shop_a') WHERE source = 'shop_a'
+UNION ALL
+SELECT page.* EXCEPT (html), record_no, product_id, product_name, price, failed_field
+FROM answered AS page, LATERAL extract_shop_tiles(html, 'shop_b') WHERE source = 'shop_b'
+UNION ALL
+SELECT page.* EXCEPT (html), record_no, product_id, product_name, product_price, failed_field
+FROM answered AS page, LATERAL extract_shop_tiles(html, 'shop_c') WHERE source = 'shop_c'
+"""
+
 
 def _number(text: str, pattern: str = DECIMAL_PATTERN) -> float | None:
     return float(text) if re.fullmatch(pattern, text) else None
@@ -116,3 +128,13 @@ def register_extraction(spark: SparkSession, specs: Iterable[Spec] = (), name: s
 
     # Catalyst moves a filter on the pages past the function only if that is known to be repeatable.
     spark.udtf.register(name, F.udtf(ExtractRecords, useArrow=True).asDeterministic())
+
+
+def listing_tiles(pages: DataFrame) -> DataFrame:
+    """A view of every tile on the listing `pages` that came with status 200, in the columns that all shops share.
+
+    Pages that were fetched again and rejected tiles are there too, and `price` is the shelf price. Each page is parsed
+    once, by its own shop's specification, and only if it passes the caller's filters on shop, category and day.
+    """
+    register_extraction(pages.sparkSession, name="extract_shop_tiles")
+    return pages.sparkSession.sql(LISTING_TILES, pages=pages)

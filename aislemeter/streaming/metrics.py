@@ -54,6 +54,11 @@ class BatchMetrics(StreamingQueryListener):
         """One row for each batch, input and column."""
         return self._session.read.json(self._folder if files.exists(self._session, self._folder) else [], _SCHEMA)
 
+    def totals(self) -> DataFrame:
+        """Each input's lines and each of its columns' nulls so far, and the time of the batches that brought any."""
+        sums = [F.sum(name).alias(name) for name in ("line_count", "null_count", "elapsed_seconds")]
+        return self.read().where(F.col("line_count") > 0).groupBy("input_name", "column_name").agg(*sums)
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         """There is nothing to record yet."""
 

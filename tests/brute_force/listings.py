@@ -287,6 +287,18 @@ def extract_records_by_spec(data_dir):
             )
 
 
+def listing_tiles_by_sql(data_dir):
+    for page in table_rows(data_dir, "listing_pages"):
+        if page["http_status"] == 200 and page["source"] in READERS:
+            word, read = READERS[page["source"]]
+            for tile_no, node in enumerate(parse(page["html"]).all("div", word), 1):
+                raw, required, shelf_price = read(node)
+                named = {name: raw[name] or None for name in ("product_id", "product_name")}
+                failed = next((name for name, value in required.items() if value is None), None)
+                tile = {"tile_no": tile_no, **named, "price": shelf_price, "failed_field": failed}
+                yield pick(page, *PAGE, "fetch_id") | tile
+
+
 def markup_drift(data_dir):
     watched = {
         "shop_a": ("price_per_unit", "minimum_quantity", "image_url", "product_link"),

@@ -10,7 +10,7 @@ import numpy as np
 
 from tests.brute_force.tree import Node, parse
 from tests.brute_force.values import grouped, pick, standard_pack
-from tests.support import sql_rows, table_rows
+from tests.support import A_DURATION, sql_rows, table_rows
 
 BLOCKS = {
     "reference_intake": "daily-value-intake-reference",
@@ -184,3 +184,11 @@ def label_price_premium(data_dir):
         products = [row["product_id"] for row, own in zip(rows, carried) if name in own]
         factor = math.exp(effects[place]) if math.isclose(projection[place, place], 1) else None
         yield {"label": name, "product_count": len(set(products)), "row_count": len(products), "price_factor": factor}
+
+
+def stream_batch_metrics(data_dir):
+    for name in ("shop_a_rows", "shop_b_rows", "shop_c_rows"):
+        rows = table_rows(data_dir, name)
+        for column in rows[0] if rows else ():
+            counts = {"line_count": len(rows), "null_count": sum(row[column] is None for row in rows)}
+            yield {"input_name": name, "column_name": column, **counts, "elapsed_seconds": A_DURATION}

@@ -8,14 +8,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from aislemeter.analytics.records import extract_records
+from aislemeter.cli import main
 from aislemeter.jobs.records import write_records
 from aislemeter.shops import SHOPS
 from aislemeter.sources import specs
 from aislemeter.sources.markup import Page
 from aislemeter.sources.specs import load_spec, parse_spec
 from aislemeter.sources.tables import read_table
-from aislemeter.sql import register_extraction
-from tests.brute_force.listings import archived_tiles
+from aislemeter.sql import listing_tiles, register_extraction
+from tests.brute_force.listings import archived_tiles, listing_tiles_by_sql
 from tests.brute_force.values import pick
 from tests.support import assert_same_rows, rows_of
 
@@ -106,6 +107,20 @@ def test_a_filter_on_the_day_reaches_the_scan_and_nothing_is_shuffled(session, c
         assert "Exchange" not in plan and len(re.findall(r"\) ArrowEvalPython", plan)) == 1
 
 
+def test_the_view_of_all_tiles_parses_only_the_wanted_shop_and_day(session, capsys):
+    listing_tiles(session.table("listing_pages")).createTempView("listing_tiles")
+    query = "SELECT price FROM listing_tiles WHERE source = 'shop_b' AND run_date = DATE '2026-03-02'"
+    session.sql(query).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(run_date,2026-03-02)" in plan and "EqualTo(source,shop_b)" in plan
+    assert "Exchange" not in plan and len(re.findall(r"\) ArrowEvalPython", plan)) == 1
+
+
+def test_the_command_line_offers_the_view_of_all_tiles(spark, data_dirs, capsys):
+    main(["sql", "--data", data_dirs["odd"], "SELECT count(*) || ' tiles' AS found FROM listing_tiles"])
+    assert f"|{len(list(listing_tiles_by_sql(data_dirs['odd'])))} tiles|" in capsys.readouterr().out
+
+
 def test_an_unreadable_page_is_one_rejected_record(spark, monkeypatch):
     monkeypatch.setattr(specs, "Page", lambda markup: int(markup) if markup == "veneno" else Page(markup))
     session = spark.newSession()

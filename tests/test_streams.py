@@ -3,6 +3,8 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,6 +20,7 @@ from aislemeter.streaming.job import StreamJob, replay_table, watch_table
 from aislemeter.streaming.metrics import BatchMetrics
 from aislemeter.streaming.price_report import price_report
 from aislemeter.streaming.prices import latest_prices
+from aislemeter.streaming.silent_categories import silence_events, silent_categories
 from aislemeter.streaming.silent_runs import alert_events, silent_runs
 from tests.brute_force import expected_rows
 from tests.builders import calendar_day, fetch, moment, shop_row, tile_b
@@ -35,6 +38,7 @@ QUERY_OF = {
     "category-day-stats": "stream_category_day_stats",
     "provider-health": "stream_provider_health",
     "silent-runs": "stream_silent_runs",
+    "silent-categories": "stream_silent_categories",
 }
 
 
@@ -73,21 +77,25 @@ def folders(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def resumed(spark, data_dirs, folders):
-    """Each job's final result. The jobs mostly wait, so several run at once."""
+def resumed(request, spark, data_dirs, folders):
+    """Gives a job's final result. The jobs mostly wait, so several of the selected ones run ahead at once."""
     pool = ThreadPoolExecutor(3)
-    yield {name: pool.submit(run_with_a_stop, spark, name, data_dirs["odd"], folders[name]) for name in STREAMS}
+    started = cache(lambda name: pool.submit(run_with_a_stop, spark, name, data_dirs["odd"], folders[name]))
+    for test in request.session.items:
+        if test.function is test_a_stopped_job_resumes_without_losing_or_doubling_rows:
+            started(test.callspec.params["name"])
+    yield lambda name: started(name).result()
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stopped_job_resumes_without_losing_or_doubling_rows(resumed, data_dirs, name):
     expected = expected_rows(QUERY_OF[name], data_dirs["odd"])
-    assert_same_rows(resumed[name].result().select(*expected[0]), expected)
+    assert_same_rows(resumed(name).select(*expected[0]), expected)
 
 
 def test_broken_records_of_a_stream_are_quarantined_once(spark, resumed, data_dirs, folders):
-    resumed["snapshot-prices"].result()
+    resumed("snapshot-prices")
     quarantined = spark.read.parquet(f"{folders['snapshot-prices']}/output/bad_records").groupBy("file_id").count()
     checked = expected_rows("snapshot_schema_check", data_dirs["odd"])
     expected = {(file["file_id"], file["bad_records"]) for file in checked if file["bad_records"]}
@@ -145,6 +153,27 @@ def test_a_silent_run_raises_one_alert_that_late_lines_alter_or_withdraw(spark,
     assert sorted(events) == [(1, "a", "raised"), (2, "b", "raised"), (3, "a", "withdrawn"), (3, "b", "withdrawn")]
 
 
+def test_a_silent_category_times_out_once_and_late_loads_still_count(spark, tmp_path):
+    landing, output = Path(table_path(tmp_path, "shop_a_rows")), str(tmp_path / "output")
+    landing.mkdir()
+
+    def at(hour):
+        """So many hours after a time that the session's clocks skip."""
+        return datetime(2026, 3, 8, 2, 30) + timedelta(hours=hour)
+
+    def restart_with(**hours):
+        rows = [{"source": "shop_a", "category": name, "loaded_at": at(own)} for name in hours for own in hours[name]]
+        pq.write_table(arrow_table("shop_a_rows", rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+        job = silent_categories({"shop_a": watch_table(spark, str(tmp_path), "shop_a_rows")}, output)
+        return sorted(replace(job, state_partitions=2).catch_up().drop("source").collect())
+
+    silent = [("late", at(0), None), ("lost", at(0), None)]
+    assert restart_with(late=[0], lost=[0], punctual=[1], steady=[1, 37] * 15_000) == silent
+    assert restart_with(late=[0, 20], lost=[36.5]) == [("lost", at(0), at(36.5))]
+    events = silence_events(spark, output).read().orderBy("batch_id", "category").select("category", "event").collect()
+    assert events == [("late", "raised"), ("lost", "raised"), ("late", "withdrawn"), ("lost", "ended")]
+
+
 def test_a_late_row_corrects_its_own_day_and_its_products_next(spark, tmp_path):
     def add(batch_id, *rows):
         job = price_report({"shop_a": frame(spark, "shop_a_rows", rows)}, str(tmp_path))
