@@ -2,7 +2,7 @@
 
 The shelves' effects are never fitted. By the Frisch-Waugh theorem it is enough to take each shelf's share out of the
 sums of products between the other terms, so Spark does all that grows with the rows, and what is left to solve has
-one equation per label.
+one equation per label. A few thousand are solved in one task, and more by conjugate gradients over the cluster.
 """
 
 import numpy as np
@@ -10,12 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislemeter.operators.frames import stack
+from aislemeter.operators.least_squares import sparse_least_squares
 from aislemeter.operators.skew import salted_join
 from aislemeter.sources.scratch import materialize
 
-MAX_LABELS = 4_000
+# The equations of so many labels are 128 MB a matrix.
+LABELS_IN_ONE_TASK = 4_000
 
 _SHELF = ["category", "unit"]
+_OFFER = [*_SHELF, "product_id", "amount"]
 # The terms beside the labels, whose own names all start with the prefix.
 _SIZE, _PRICE, _LABEL_PREFIX = "size", "value", "label "
 # Relative to a term's own sum of squares, anything less is rounding.
@@ -26,6 +30,11 @@ def _term(name: Column | str, value: Column | float) -> Column:
     return F.struct(F.lit(name).alias("term"), F.lit(value).alias("value"))
 
 
+def _shelf_weight() -> Column:
+    """What takes a shelf's share out of the sums. The price is a term of all its rows, and so has its whole weight."""
+    return (-1 / F.max("weight")).alias("weight")
+
+
 def _products(vectors: DataFrame) -> DataFrame:
     """The weighted product of every two `terms` of each row."""
     left = vectors.select("weight", "terms", F.explode("terms").alias("left"))
@@ -48,43 +57,54 @@ def _solve(sums: pa.Table) -> pa.Table:
     return pa.table({"term": pa.array(names[:-1], pa.string()), "effect": pa.array(effects, mask=is_open)})
 
 
-def label_premiums(priced: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+def _direct_effects(rows: DataFrame, shelf_sums: DataFrame) -> DataFrame:
+    shelves = shelf_sums.groupBy(*_SHELF).agg(_shelf_weight(), F.collect_list(F.struct("term", "value")).alias("terms"))
+    sums = (
+        _products(rows)
+        .withColumn("raw", F.col("product"))
+        .unionByName(_products(shelves).withColumn("raw", F.lit(0.0)))
+        .groupBy("left", "right")
+        .agg(F.sum("product").alias("within"), F.sum("raw").alias("raw"))
+    )
+    return sums.withColumn("system", F.lit(0)).groupBy("system").applyInArrow(_solve, "term string, effect double")
+
+
+def _iterated_effects(rows: DataFrame, shelf_sums: DataFrame) -> DataFrame:
+    """The same effects, without pairing a shelf's terms or gathering them in one place."""
+    shelf_sums = materialize(shelf_sums.withColumn("shelf", F.struct(*_SHELF)), "shelf-sums")
+    weights = shelf_sums.groupBy("shelf").agg(_shelf_weight())
+    shelves = salted_join(shelf_sums.drop("weight"), weights, ["shelf"], ["term"])
+    cells = stack([rows.select(*_OFFER, "weight", F.inline("terms")), shelves])
+    return sparse_least_squares(cells.withColumn("row", F.struct(*_OFFER)), _PRICE)
+
+
+def label_premiums(priced: DataFrame, labels: DataFrame, labels_in_one_task: int = LABELS_IN_ONE_TASK) -> DataFrame:
     """The `price_factor` that each label brings once category, unit, pack size and other labels are allowed for.
 
     `priced` are one shop's `whole_pack_prices` with their category and promotion, of which the promoted and unsized
     ones are left out. `labels` holds each product_id's `labels`. The factor is null where the data can't tell, as for
-    labels that only occur together. The equations are solved in one task, so over `max_labels` labels are an error.
+    labels that only occur together. There may be any number of labels; `labels_in_one_task` only picks the solver.
     """
     regular = priced.where(F.col("promotion").isNull() & F.col("amount").isNotNull())
-    offers = regular.groupBy(*_SHELF, "product_id", "amount").agg(
+    offers = regular.groupBy(*_OFFER).agg(
         F.count("*").alias("weight"), F.avg(F.log("cents")).alias("log_cents")
     )
     offers = offers.join(labels, "product_id", "left").withColumn("labels", F.coalesce("labels", F.array()))
     offers = materialize(offers, "offers")
     counts = offers.withColumn("label", F.explode("labels")).groupBy("label")
     counts = counts.agg(F.count_distinct("product_id").alias("product_count"), F.sum("weight").alias("row_count"))
-    if counts.count() > max_labels:
-        raise ValueError(f"There are more than {max_labels} labels.")
 
     # Measured from its shelf's smallest, a size that never varies is exactly 0.
     sized = salted_join(offers, offers.groupBy(*_SHELF).agg(F.min("amount").alias("smallest")), _SHELF, ["product_id"])
     own = F.array(_term(_SIZE, F.log("amount") - F.log("smallest")), _term(_PRICE, F.col("log_cents")))
     labelled = F.transform("labels", lambda label: _term(F.concat(F.lit(_LABEL_PREFIX), label), 1.0))
-    rows = sized.select(*_SHELF, "weight", F.concat(own, labelled).alias("terms"))
-    shelves = (
+    rows = sized.select(*_OFFER, "weight", F.concat(own, labelled).alias("terms"))
+    shelf_sums = (
         rows.select(*_SHELF, "weight", F.inline("terms"))
         .groupBy(*_SHELF, "term")
         .agg(F.sum(F.col("weight") * F.col("value")).alias("value"), F.sum("weight").alias("weight"))
-        .groupBy(*_SHELF)
-        .agg((-1 / F.max("weight")).alias("weight"), F.collect_list(F.struct("term", "value")).alias("terms"))
-    )
-    sums = (
-        _products(rows)
-        .withColumn("raw", F.col("product"))
-        .unionByName(_products(shelves).withColumn("raw", F.lit(0.0)))
-        .groupBy("left", "right")
-        .agg(F.sum("product").alias("within"), F.sum("raw").alias("raw"))
     )
-    effects = sums.withColumn("system", F.lit(0)).groupBy("system").applyInArrow(_solve, "term string, effect double")
+    solve = _direct_effects if counts.count() <= labels_in_one_task else _iterated_effects
+    effects = solve(rows, shelf_sums)
     estimated = counts.join(effects, F.concat(F.lit(_LABEL_PREFIX), "label") == F.col("term"))
     return estimated.select(*counts.columns, F.exp("effect").alias("price_factor"))

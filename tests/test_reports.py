@@ -8,7 +8,7 @@ import pytest
 
 from aislemeter.analytics.cleaning import pack_size_misreads
 from aislemeter.analytics.observations import daily_prices_between, observations
-from aislemeter.analytics.premiums import label_premiums
+from aislemeter.analytics.premiums import LABELS_IN_ONE_TASK, label_premiums
 from aislemeter.analytics.promotions import inferred_promotions, promotion_calendar
 from aislemeter.analytics.value import inflation_breakdown, whole_pack_prices
 from aislemeter.jobs.reports import Closings, export_catalog, write_price_report
@@ -97,7 +97,8 @@ def test_inflation_is_split_into_its_causes(spark):
     assert week[3:] == pytest.approx((2, 1.1, 1.2, 2, 1.1 * 1.2 * 2))
 
 
-def test_label_premiums_are_recovered_where_the_data_can_tell(spark):
+@pytest.mark.parametrize("labels_in_one_task", [LABELS_IN_ONE_TASK, 0])
+def test_label_premiums_are_recovered_where_the_data_can_tell(spark, labels_in_one_task):
     factors = {"Bio": 1.25, "Gémeo": 2, "Par": 1}
     labels = {product: [[], ["Bio"], ["Gémeo", "Par"], list(factors)][product % 4] for product in range(12)}
     rows = [
@@ -105,11 +106,27 @@ def test_label_premiums_are_recovered_where_the_data_can_tell(spark):
         for (product, own), root in zip(labels.items(), [1, 2, 3] * 4)
     ]
     lists = spark.createDataFrame([(str(key), own) for key, own in labels.items() if own], ["product_id", "labels"])
-    premiums = label_premiums(whole_pack_prices(daily(spark, [*rows, (1, 1, "1 kg", "Poupe", 1)])), lists)
+    priced = whole_pack_prices(daily(spark, [*rows, (1, 1, "1 kg", "Poupe", 1)]))
+    premiums = label_premiums(priced, lists, labels_in_one_task)
     expected = [("Bio", 6, 6, pytest.approx(1.25)), ("Gémeo", 6, 6, None), ("Par", 6, 6, None)]
     assert sorted(premiums.collect()) == expected
 
 
+def test_more_labels_than_one_task_takes_all_get_their_premium(spark):
+    # Every shelf has one plain product, and one that a label of its own makes dearer.
+    percents = [100 + shelf % 50 for shelf in range(3 * LABELS_IN_ONE_TASK)]
+    rows = [
+        (str(shelf), "kg", f"{kind} {shelf}", 1.0, None, cents * (1 + shelf % 7))
+        for shelf, percent in enumerate(percents)
+        for kind, cents in (("plain", 100), ("labelled", percent))
+    ]
+    columns = "category string, unit string, product_id string, amount double, promotion string, cents bigint"
+    lists = [(f"labelled {shelf}", [str(shelf)]) for shelf in range(len(percents))]
+    priced, labels = spark.createDataFrame(rows, columns), spark.createDataFrame(lists, ["product_id", "labels"])
+    factors = {int(row.label): 100 * row.price_factor for row in label_premiums(priced, labels).collect()}
+    assert factors == pytest.approx(dict(enumerate(percents)))
+
+
 def test_a_report_reads_and_replaces_only_its_days_but_knows_earlier_prices(spark, tmp_path, capsys):
     def report(prices, first, last):
         rows = [shop_row("shop_a", "1", day, price) for day, price in prices.items()]
