@@ -4,7 +4,8 @@ The turns that both start with are the prompt, which is rendered and tokenised o
 completion, with a mask that is 1 on the tokens to learn from: the assistant's words and the token that ends them.
 
 Conversations are put together in parts of a bounded number of turns, so that even one that holds a third of all rows
-is never gathered in one task, however its turns are numbered. Any ordinary conversation is one part.
+is never gathered in one task, however its turns are numbered. Any ordinary conversation is one part. Where both sides
+of a pair are stored together, a turn that they share is shuffled once.
 """
 
 import base64
@@ -85,22 +86,33 @@ def _tokenise(conversations: pa.Array, tokenizer: tiktoken.Encoding, trained_rol
     return pa.StructArray.from_arrays(fields, ["ids", "mask"])
 
 
-def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
+def _turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
     role, text = F.coalesce("role", F.lit(template.unknown_role)), F.coalesce("text", F.lit(""))
+    sides = F.when(F.col("is_chosen").isNull(), F.lit([True, False])).otherwise(F.array("is_chosen"))
     return conversations.select(
         F.struct("conv_id").alias("pair"),
-        F.lit(side).alias("side"),
+        F.explode(sides).alias("side"),
         F.struct("turn", F.struct(role.alias("role"), text.alias("text")).alias("said")).alias("entry"),
     )
 
 
 def _parts(turns: DataFrame, part: Column) -> DataFrame:
-    """Both sides' turns in each `part` of a pair, and how many of them are `shared` from its start."""
-    entries = {side: F.collect_set(F.when(F.col("side") == side, F.col("entry"))) for side in _SIDES}
-    ordered = [F.sort_array(own)["said"].alias(side) for side, own in entries.items()]
+    """Both sides' turns in each `part` of a pair, and how many of them are `shared` from its start.
+
+    The turns of both go into one set, which Spark starts to build before the shuffle. A side only lists the hashes of
+    its own, and those need tell apart no more than the turns of one part.
+    """
+
+    def said_by(side: str) -> Column:
+        return F.filter("entries", lambda entry: F.array_contains(side, F.xxhash64(entry)))["said"].alias(side)
+
+    is_own = dict(zip(_SIDES, (F.col("side"), ~F.col("side"))))
+    hashes = [F.collect_set(F.when(is_own[side], F.xxhash64("entry"))).alias(side) for side in _SIDES]
+    entries = F.sort_array(F.collect_set("entry")).alias("entries")
+    parts = turns.groupBy("pair", part.alias("part")).agg(entries, *hashes)
     agreement = F.zip_with(*_SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
     shared = F.array_position(F.array_append(agreement, False), False) - 1
-    return turns.groupBy("pair", part.alias("part")).agg(*ordered).withColumn("shared", shared.cast("int"))
+    return parts.select("pair", "part", *map(said_by, _SIDES)).withColumn("shared", shared.cast("int"))
 
 
 def _completion(side: str) -> Column:
@@ -127,15 +139,20 @@ def _parts_of_long_pairs(turns: DataFrame, template: ChatTemplate, turns_per_par
     return salted_join(parts, forks, ["pair"], ["part"], "left", _PARTS_PER_SPLIT)
 
 
+def both_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Two tables of turns as the one that `format_preferences` takes."""
+    sides = ((chosen, True), (rejected, False))
+    return stack(rows.select("conv_id", "turn", "role", "text", F.lit(side).alias("is_chosen")) for rows, side in sides)
+
+
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    conversations: DataFrame,
     tokenizer: tiktoken.Encoding,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
     max_vocabulary_size: int = MAX_VOCABULARY_SIZE,
 ) -> DataFrame:
-    """One training example for each `conv_id` in the turns (conv_id, turn, role, text) of `chosen` and `rejected`.
+    """One example for each `conv_id` in the turns (conv_id, turn, role, text, is_chosen) of `conversations`.
 
     It has the number of `prompt_turns`; the texts `prompt`, `chosen` and `rejected`; `prompt_ids`, `chosen_ids` and
     `rejected_ids`; and `chosen_mask` and `rejected_mask`. The prompt followed by a completion is that side's whole
@@ -144,19 +161,20 @@ def format_preferences(
     by `part` and to be joined end to end. Turn numbers only give the order, and may differ between the sides.
 
     Repeated rows count once. Turns are ordered by number, null first, then by role and text. A null text is empty, a
-    null role is the template's unknown role, and rows without a conv_id are one pair. Further columns are ignored.
+    null role is the template's unknown role, and rows without a conv_id are one pair. A turn whose is_chosen is null
+    belongs to both sides. Further columns are ignored.
 
     The tokenizer is broadcast, so one of more than `max_vocabulary_size` tokens is refused.
     """
     if tokenizer.n_vocab > max_vocabulary_size:
         raise ValueError(f"A vocabulary of more than {max_vocabulary_size} tokens isn't broadcast.")
-    shipped, trained_role = chosen.sparkSession.sparkContext.broadcast(tokenizer), template.trained_role
+    shipped, trained_role = conversations.sparkSession.sparkContext.broadcast(tokenizer), template.trained_role
 
     @F.arrow_udf("ids array<int>, mask array<tinyint>")
     def tokenise(conversations: pa.Array) -> pa.Array:
         return _tokenise(conversations, shipped.value, trained_role)
 
-    turns = stack(_turns(rows, side, template) for rows, side in zip((chosen, rejected), _SIDES))
+    turns = _turns(conversations, template)
     long = hot_keys(turns, ["pair"], turns_per_part)
     of_short = _parts(turns.join(long, "pair", "left_anti"), F.lit(0).cast("bigint"))
     of_long = _parts_of_long_pairs(turns.join(long, "pair", "left_semi"), template, turns_per_part)

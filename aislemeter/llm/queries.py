@@ -104,9 +104,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def preference_examples(conversations: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Every conversation and its `rejected` version as one prompt and two masked completions."""
-    return format_preferences(conversations, rejected, load_tokenizer())
+def preference_examples(conversations: DataFrame) -> DataFrame:
+    """The two sides of every conversation, which `is_chosen` tells apart, as one prompt and two masked completions."""
+    return format_preferences(conversations, load_tokenizer())
 
 
 def redacted_documents(documents: DataFrame, findings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import compress
 
 import pytest
 
-from aislemeter.llm.preferences import format_preferences, load_tokenizer
+from aislemeter.llm.preferences import both_sides, format_preferences, load_tokenizer
 from aislemeter.llm.queries import preference_examples
 from aislemeter.llm.tables import SCHEMAS
 from tests.brute_force.values import grouped
@@ -50,7 +50,7 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_unmasked(spark, to
         for side in (1, 2)
     ]
     chosen, rejected = conversations(spark, sides[0] * 2), conversations(spark, sides[1][::-1])
-    examples = format_preferences(chosen, rejected, tokenizer, turns_per_part=turns_per_part).collect()
+    examples = format_preferences(both_sides(chosen, rejected), tokenizer, turns_per_part=turns_per_part).collect()
     parts = grouped(sorted(examples, key=lambda row: row.part), "conv_id")
 
     def joined(key, column):
@@ -76,14 +76,14 @@ def test_long_answers_get_the_tokenizers_own_ids(spark, tokenizer):
     # More blanks than the tokenizer can match itself. This vocabulary merges no two of them.
     expected[compact[0] + " " * 1_200_000 + "fim"] = encode(compact[0]) + encode(" ") * 1_199_999 + encode(" fim")
     chosen = conversations(spark, [(key, 0, "assistant", answer) for key, answer in enumerate(expected)])
-    found = preference_examples(chosen, conversations(spark, [])).toArrow().sort_by("conv_id")["chosen_ids"]
+    found = preference_examples(both_sides(chosen, conversations(spark, []))).toArrow().sort_by("conv_id")["chosen_ids"]
     for own, ids in zip(found, expected.values(), strict=True):
         assert own.values.to_numpy().tolist() == [opening, *encode("assistant\n"), *ids, closing, *encode("\n")]
 
 
 def test_nulls_and_ties_have_their_place(spark, tokenizer):
     turns = conversations(spark, [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, "x"), (1, 5, "user", None)])
-    (example,) = format_preferences(turns, turns, tokenizer).collect()
+    (example,) = format_preferences(both_sides(turns, turns), tokenizer).collect()
     assert example.prompt == rendered([("unknown", "x"), ("user", "a"), ("user", "b"), ("user", "")])
 
 
@@ -91,7 +91,7 @@ def test_nulls_and_ties_have_their_place(spark, tokenizer):
 def test_a_hot_conversation_is_cut_into_parts_though_its_turn_numbers_repeat(spark, tokenizer, numbers):
     rows = [(1, number, "assistant", f"{line:03}") for number in numbers for line in range(300 // len(numbers))]
     chosen, rejected = conversations(spark, rows * 2), conversations(spark, rows[:130] + rows[131:])
-    parts = format_preferences(chosen, rejected, tokenizer, turns_per_part=50).orderBy("part").collect()
+    parts = format_preferences(both_sides(chosen, rejected), tokenizer, turns_per_part=50).orderBy("part").collect()
     assert [part.prompt_turns for part in parts] == [50, 50, 30, 0, 0, 0]
     assert all(part.is_trainable for part in parts)
     for name, own in {"prompt": rows[:130], "chosen": rows[130:], "rejected": rows[131:]}.items():
@@ -101,9 +101,27 @@ def test_a_hot_conversation_is_cut_into_parts_though_its_turn_numbers_repeat(spa
 @pytest.mark.parametrize("turns_per_part, shared", [(1024, [4]), (3, [3, 1])])
 def test_turn_numbers_only_give_the_order(spark, tokenizer, turns_per_part, shared):
     sides = [[(1, place * step, *turn) for place, turn in enumerate(START)] for step in (1, 60_000)]
-    parts = format_preferences(*[conversations(spark, own) for own in sides], tokenizer, turns_per_part=turns_per_part)
+    turns = both_sides(*[conversations(spark, own) for own in sides])
+    parts = format_preferences(turns, tokenizer, turns_per_part=turns_per_part)
     assert sorted(parts.select("part", "prompt_turns").collect()) == list(enumerate(shared))
 
 
+def test_sides_that_are_stored_together_keep_their_own_turns_and_one_without_a_side_is_on_both(spark, tokenizer):
+    sides = {
+        (0, "system", "Sê breve."): [None],
+        (1, "user", "2 + 2?"): [True, False, None],
+        (2, "assistant", "4"): [True],
+        (2, "assistant", "5"): [False],
+        (3, "user", "2 + 2?"): [True, False],
+        (4, "assistant", "4"): [False],
+    }
+    rows = [(1, *turn, side) for turn, own in sides.items() for side in own]
+    turns = spark.createDataFrame(rows, SCHEMAS["conversations"] + ", is_chosen boolean").coalesce(1)
+    (example,) = format_preferences(with_clashing_columns(turns), tokenizer).collect()
+    assert example.prompt == rendered([("system", "Sê breve."), ("user", "2 + 2?")])
+    assert example.chosen == rendered([("assistant", "4"), ("user", "2 + 2?")])
+    assert example.rejected == rendered([("assistant", "5"), ("user", "2 + 2?"), ("assistant", "4")])
+
+
 def test_empty_tables(spark, tokenizer):
-    assert format_preferences(conversations(spark, []), conversations(spark, []), tokenizer).collect() == []
+    assert format_preferences(both_sides(conversations(spark, []), conversations(spark, [])), tokenizer).collect() == []
