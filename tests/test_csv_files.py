@@ -1,7 +1,10 @@
 """CSV files read in blocks by many tasks, against one character at a time. All files are made up for the tests."""
 
+import bz2
 import csv
+import gzip
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -63,6 +66,18 @@ def test_any_text_gives_the_same_records_wherever_it_is_cut(spark, tmp_path, siz
     assert numbered(read_csv_files(with_splits_of(spark, 1000), [str(tmp_path)], sizes=sizes)) == sorted(expected)
 
 
+def test_compressed_files_give_the_records_of_their_text_however_small_they_are(spark, tmp_path):
+    draw, expected = random.Random(1), []
+    for length in (12, 5000):
+        text = "".join(draw.choices(SIGNS, k=length)) + "\n"
+        header, *records = plain_records(text)
+        for ending, pack in {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}.items():
+            (tmp_path / (name := f"{length}.csv{ending}")).write_bytes(pack(text.encode()))
+            expected += [(name, place, header, record) for place, record in enumerate(records, 1)]
+    runs = read_csv_files(with_splits_of(spark, 1000), [str(tmp_path)], "*.csv*", CsvSizes(block=100))
+    assert numbered(runs) == sorted(expected)
+
+
 def test_one_large_file_is_loaded_by_many_tasks_and_a_reload_replaces_only_it(spark, tmp_path):
     # Inside its quotes a name looks like more records, and one of them is longer than several splits.
     names = [f'Caixa "{number}"' + "\r\n7,falso,1" * (9000 if number == 777 else number % 3) for number in range(9000)]
