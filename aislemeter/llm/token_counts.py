@@ -2,7 +2,8 @@
 
 The cache is a Parquet table of tokenizer digest, content digest and count. The documents' digests are joined to it,
 and one text of each missing digest is encoded and appended. Only digests are joined: a text that is surely cached is
-dropped where it is read, and one that is surely new and has no copy is encoded there.
+dropped where it is read, and one that is surely new and has no copy is encoded there. Likewise an entry that no
+document asks for is dropped where it is read, so a small batch doesn't shuffle a large cache.
 """
 
 from collections.abc import Iterator, Sequence
@@ -41,6 +42,12 @@ def read_cache(spark: SparkSession, cache_dir: str) -> DataFrame:
     return spark.read.schema(_CACHE_SCHEMA).parquet(folder)
 
 
+def entries_for(keys: DataFrame, encoder: Encoder, cache_dir: str) -> DataFrame:
+    """The entries of this tokenizer version for each `key` of the stored table `keys`, and some that hash alike."""
+    entries = read_cache(keys.sparkSession, cache_dir).where(F.col("tokenizer") == encoder.version)
+    return split_affected(entries, keys)[0]
+
+
 def _missing_texts(documents: DataFrame, contents: DataFrame, encoder: Encoder) -> DataFrame:
     """One normalised `text` for each `key` of the stored `contents` that has no count yet."""
     is_cached = F.col("n_tokens").isNotNull()
@@ -87,7 +94,7 @@ def count_tokens(
     keyed = materialize(keyed.withColumn("row", kept), "digests")
 
     wanted = keyed.groupBy("key").agg(F.count("*").alias("copies")).withColumn("tokenizer", version)
-    found = wanted.join(read_cache(spark, cache_dir).where(F.col("tokenizer") == version), _ENTRY, "left")
+    found = wanted.join(entries_for(keyed, encoder, cache_dir), _ENTRY, "left")
     contents = materialize(found.groupBy("key", "copies").agg(F.min("n_tokens").alias("n_tokens")), "contents")
     counts = contents.where(F.col("n_tokens").isNotNull()).select("key", "n_tokens", F.lit(True).alias("was_cached"))
     if not contents.where(F.col("n_tokens").isNull()).isEmpty():

@@ -16,7 +16,7 @@ from aislemeter.llm import token_counts
 from aislemeter.llm.affected import split_affected
 from aislemeter.llm.encoders import load_encoder, text_counter, word_by_word
 from aislemeter.llm.queries import document_token_counts
-from aislemeter.llm.token_counts import count_tokens, read_cache
+from aislemeter.llm.token_counts import count_tokens, entries_for, read_cache
 from tests.llm.support import CLASHING, collected, documents, odd_documents, prose
 from tests.support import table_rows
 
@@ -91,6 +91,16 @@ def test_entries_serve_only_their_own_version_and_once_however_often_they_are_st
     assert counts_of(count_tokens(documents(spark, rows), load_encoder(BYTES), str(tmp_path))) == expected(rows, BYTES)
 
 
+def test_a_small_batch_takes_only_its_own_entries_from_a_large_cache(spark, tmp_path):
+    encoder = load_encoder(WORDS)
+    # The counts are made up for the test: the text "7" is stored as having 7 tokens.
+    entries = spark.range(200_000).selectExpr("unhex(sha2(string(id), 256)) AS key", "id AS n_tokens")
+    entries.write.parquet(f"{tmp_path}/token_counts/tokenizer={encoder.version}")
+    assert 50 <= entries_for(entries.where("n_tokens < 50"), encoder, str(tmp_path)).count() < 55
+    result = count_tokens(documents(spark, [(number, str(number)) for number in range(50)]), encoder, str(tmp_path))
+    assert sorted(result.select("doc_id", "n_tokens").collect()) == [(number, number) for number in range(50)]
+
+
 def test_an_edited_file_is_another_version_and_neither_truncates_nor_pads(tmp_path):
     tokenizer = tokenizers.Tokenizer.from_buffer(load_encoder(WORDS).model)
     tokenizer.enable_truncation(3)
