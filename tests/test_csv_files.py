@@ -17,7 +17,8 @@ from aislemeter.sources.csv_files import CsvSizes, read_csv_files, split_texts
 from aislemeter.sources.flat_folders import read_flat_folder
 from aislemeter.sources.snapshots import read_snapshot_runs
 from aislemeter.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of
+from tests.builders import file_write
+from tests.support import assert_same_rows, frame, rows_of
 
 LINE_BY_LINE = CsvSizes(whole_file=0, block=1)
 SIGNS = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é€", "\ufeff"]
@@ -123,3 +124,15 @@ def test_a_flat_folder_is_priced_and_reported_alike_in_blocks(spark, tmp_path):
     priced = price_files(read_flat_folder(spark, str(tmp_path), INPUT_NAME, LINE_BY_LINE), str(tmp_path))
     assert sorted(priced.rows.select("price_per_unit").collect()) == [(0.001,), (0.004,)]
     assert priced.report.collect() == [(str(tmp_path / "b.csv"), "no product_price")]
+
+
+def test_small_snapshots_are_restored_by_their_tasks_and_read_many_to_a_task(spark, tmp_path, monkeypatch):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    names = [str(number) for number in range(100 * cores)]
+    writes = [file_write(f"data/raw/shop_b/20260302/{name}.csv", f"product_name\n{name}") for name in names]
+    monkeypatch.delattr("aislemeter.sources.texts.replacing_writer")
+    restore_folder(frame(session, "snapshot_files", writes), str(tmp_path))
+    runs = read_snapshot_runs(session, str(tmp_path))
+    assert runs.rdd.getNumPartitions() <= cores + 1
+    assert dict(runs.select("category", "records").collect()) == {name: [name] for name in names}
