@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislemeter.analytics.observations import daily_winners, deciding_details, in_cents, product_timeline
+from aislemeter.analytics.observations import daily_winners, deciding_details, precedence, product_timeline
 from aislemeter.functions.dates import week_start
+from aislemeter.functions.numbers import to_cents
 from aislemeter.jobs.stores import COMPACT_EVERY
 from aislemeter.operators.frames import first_per_key, stack
 from aislemeter.operators.stretches import number_stretches
@@ -30,19 +31,19 @@ _COMPACTED = 0
 class Revision:
     """What a batch of daily `winners` does: `old` versions give way to `new` ones.
 
-    They are those of the batch's products that reach up to the product's day `since`, which is its first in the batch.
+    They are those of the batch's `products` that reach up to the product's day `since`, its first in the batch.
     Nothing changes before that day, nor for any product before the `earliest`.
     """
 
     winners: DataFrame
+    products: DataFrame
     earliest: Column
     old: DataFrame
     new: DataFrame
 
     def touched(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that belong to one of the products and whose price_date isn't before its `since`."""
-        products = self.winners.groupBy(*PRODUCT).agg(F.min("price_date").alias("since"))
-        return rows.join(products, list(PRODUCT)).where(F.col("price_date") >= F.col("since"))
+        return rows.join(self.products, list(PRODUCT)).where(F.col("price_date") >= F.col("since"))
 
 
 def daily_steps(versions: DataFrame) -> DataFrame:
@@ -63,6 +64,12 @@ def _standing(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, _VERSION, F.desc("revision"), "is_gone").where(~F.col("is_gone"))
 
 
+def _as_pieces(winners: DataFrame) -> DataFrame:
+    """Each day as if it were its product's first version, which joining the pieces puts right."""
+    day, cents = F.col("price_date"), to_cents(F.col("price"))
+    return winners.withColumns({"cents": cents, "since": day, "version_no": F.lit(1), "dates": F.array(day)})
+
+
 class PriceHistory:
     """One version for each stretch of days over which a product's cents and `tracked` details stay the same.
 
@@ -86,6 +93,7 @@ class PriceHistory:
         self._spark, self._notes = spark, f"{self.versions.path}/_revisions"
         self._steady = ["cents", *tracked]
         self._winners = partial(daily_winners, details=deciding_details(tracked))
+        self._precedence = precedence(tracked)
         self._compact_every = compact_every
 
     def add(self, valid: DataFrame) -> None:
@@ -94,28 +102,24 @@ class PriceHistory:
 
     def revise(self, valid: DataFrame) -> Revision:
         """Work out what a batch does, without storing it. Of the stored winners, only those of its days are read."""
-        day, since, first_version = F.col("price_date"), F.col("since"), F.lit(1)
+        day, since = F.col("price_date"), F.col("since")
         winners = materialize(self._winners(valid), "winners")
-        days = [own for (own,) in winners.select(day).distinct().collect()]
+        products = winners.groupBy("product_id", "source").agg(F.collect_list(day).alias("revised"))
+        products = materialize(products.withColumn("since", F.array_min("revised")), "products")
+        days = [own for (own,) in products.select(F.explode("revised")).distinct().collect()]
         earliest = F.lit(min(days, default=None)).cast("date")
-        rivals = self._counting(self.days, winners).where(day.isin(days)).join(winners, list(PRODUCT_DAY), "left_semi")
-        # Each day starts out as if it were a product's first version, and `_joined` puts that right.
-        revised = in_cents(self._winners(stack([winners, rivals]))).select(
-            *PRODUCT, *self._steady, day.alias("since"), first_version.alias("version_no"), F.array(day).alias("dates")
-        )
         if not self.versions.exists():
-            return Revision(winners, earliest, self._joined(revised).limit(0), self._joined(revised))
+            new = materialize(self._joined(self._settled(_as_pieces(winners))), "new-versions")
+            return Revision(winners, products, earliest, new.limit(0), new)
 
-        products = winners.groupBy(*PRODUCT).agg(F.min(day).alias("since"), F.collect_list(day).alias("revised"))
+        stored = self._counting(self.days, winners).where(day.isin(days))
+        rivals = stored.join(products, list(PRODUCT)).where(F.array_contains("revised", day))[winners.columns]
         in_reach = self._counting(self.versions, winners).where(F.col("end_week") >= week_start(earliest))
         old = _standing(in_reach.join(products, list(PRODUCT))).where(F.coalesce("valid_to", since) >= since)
         old = materialize(old, "old-versions")
-        before = F.filter("dates", lambda own: own < since)
-        later = F.transform(F.array_except("dates", F.concat(before, "revised")), lambda own: F.array(own))
-        unrevised = old.withColumn("dates", F.explode(F.array_prepend(later, before)))
-        version_no = F.when(F.col("dates")[0] < since, F.col("version_no")).otherwise(first_version)
-        unrevised = unrevised.where(F.size("dates") > 0).withColumn("version_no", version_no)
-        return Revision(winners, earliest, old, self._joined(revised.union(unrevised[revised.columns])))
+        pieces = stack([_as_pieces(winners.union(rivals)), self._unrevised(old)])
+        new = materialize(self._joined(self._settled(pieces)), "new-versions")
+        return Revision(winners, products, earliest, old, new)
 
     def commit(self, revision: Revision) -> None:
         """Store what `revise` has just worked out. A table that follows the history should be updated before this."""
@@ -162,11 +166,27 @@ class PriceHistory:
         counts, is_appended = self._counts(), F.col("revision") > _COMPACTED
         table.compact(lambda rows: reduce(rows.where(counts)).withColumn("revision", F.lit(_COMPACTED)), is_appended)
 
+    def _unrevised(self, old: DataFrame) -> DataFrame:
+        """What stays of the `old` versions: one piece for the days before `since`, and one for each later day."""
+        since = F.col("since")
+        before = F.filter("dates", lambda own: own < since)
+        later = F.transform(F.array_except("dates", F.concat(before, "revised")), lambda own: F.array(own))
+        pieces = old.withColumn("dates", F.explode(F.array_prepend(later, before))).where(F.size("dates") > 0)
+        version_no = F.when(F.col("dates")[0] < since, F.col("version_no")).otherwise(1)
+        return pieces.select(*PRODUCT, *self._steady, since, version_no.alias("version_no"), "dates")
+
+    def _settled(self, pieces: DataFrame) -> DataFrame:
+        """The `pieces` that win their first day, `valid_from`. This shares its shuffle and sort with `_joined`."""
+        start = F.col("valid_from")
+        contest = product_timeline().orderBy(start, *self._precedence)
+        dated = pieces.withColumn("valid_from", F.col("dates")[0])
+        return dated.withColumn("wins", ~start.eqNullSafe(F.lag(start).over(contest))).where("wins")
+
     def _joined(self, pieces: DataFrame) -> DataFrame:
         """Join each product's neighbouring `pieces` that are alike, and number them on from the first."""
         timeline = product_timeline("valid_from")
         stretches = (
-            number_stretches(pieces.withColumn("valid_from", F.col("dates")[0]), timeline, self._steady, "stretch")
+            number_stretches(pieces, timeline, self._steady, "stretch")
             .groupBy(*PRODUCT, "stretch", *self._steady)
             .agg(
                 F.min("valid_from").alias("valid_from"),

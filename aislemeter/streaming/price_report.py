@@ -24,7 +24,7 @@ _EXACT = "decimal(38, 18)"
 
 
 def _shares(versions: DataFrame, sign: int) -> DataFrame:
-    """What each revised day of these `versions` adds to the sums, times `sign`."""
+    """What each revised day of these `versions` adds to the sums, times `sign`. Without a move, its logs are null."""
     cents, previous = F.col("cents"), F.col("previous_cents")
     moves = {"rise": cents > previous, "fall": cents < previous}
     counted = {"product": F.lit(True), "new": previous.isNull(), **moves}
@@ -32,12 +32,13 @@ def _shares(versions: DataFrame, sign: int) -> DataFrame:
     return daily_steps(versions).select(
         *CATEGORY_DAY,
         *[F.when(holds, sign).otherwise(0).alias(f"{name}_count") for name, holds in counted.items()],
-        *[F.when(holds, log_ratio).otherwise(0).cast(_EXACT).alias(f"{move}_logs") for move, holds in moves.items()],
+        *[F.when(holds, log_ratio).cast(_EXACT).alias(f"{move}_logs") for move, holds in moves.items()],
     )
 
 
 def _added(one: DataFrame, other: DataFrame) -> DataFrame:
-    sums = one.unionByName(other).groupBy(*CATEGORY_DAY).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _SUMS]
+    sums = one.unionByName(other).groupBy(*CATEGORY_DAY).agg(*totals)
     is_anything = F.greatest(*[F.col(name) != 0 for name in _SUMS])
     return sums.where(is_anything).withColumn("week", week_start(F.col("price_date")))
 

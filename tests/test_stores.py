@@ -144,3 +144,14 @@ def test_log_lines_before_the_first_record_are_quarantined(spark, data_dirs, tmp
     parse_logs(read_table(spark, data_dirs["odd"], "log_lines"), str(tmp_path))
     stray = spark.read.parquet(str(tmp_path / "stray_log_lines")).select("log_file", "line_no")
     assert sorted(stray.collect()) == [("close", 1), ("sparse", 1), ("strays", 1), ("strays", 2)]
+
+
+def test_a_revision_is_worked_out_once_however_often_it_is_read(spark, tmp_path, capsys):
+    history = PriceHistory(spark, str(tmp_path))
+    for late, price in enumerate([1.0, 2.0]):
+        rows = frame(spark, "shop_a_rows", [shop_row("shop_a", "1", 0, price, late=late)])
+        revision = history.revise(valid_observations({"shop_a": rows}))
+        revision.new.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        history.commit(revision)
+        assert history.read().select("version_no", "cents").collect() == [(1, 100 * price)]
