@@ -2,8 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +73,7 @@ class PriceHistory:
     """One version for each stretch of days over which a product's cents and `tracked` details stay the same.
 
     `daily_winners` holds the observations that may stand for a day, so that a correction can be weighed against them.
+    It is split by week, and a product's days lie together, so that its id and details are stored about once a week.
     `price_history` holds the versions, each with the `dates` it was seen on, by the week in which they ended.
 
     A batch rewrites no file. Under a new revision number it appends its own winners, its products' new versions and a
@@ -88,12 +88,11 @@ class PriceHistory:
         tracked: Sequence[str] = ("product_name",),
         compact_every: int = COMPACT_EVERY,
     ):
-        self.days = StoredTable(spark, f"{output}/daily_winners", ["price_date"])
+        self.days = StoredTable(spark, f"{output}/daily_winners", ["week"])
         self.versions = StoredTable(spark, f"{output}/price_history", ["end_week"])
         self._spark, self._notes = spark, f"{self.versions.path}/_revisions"
         self._steady = ["cents", *tracked]
-        self._winners = partial(daily_winners, details=deciding_details(tracked))
-        self._precedence = precedence(tracked)
+        self._details = deciding_details(tracked)
         self._compact_every = compact_every
 
     def add(self, valid: DataFrame) -> None:
@@ -101,7 +100,7 @@ class PriceHistory:
         self.commit(self.revise(valid))
 
     def revise(self, valid: DataFrame) -> Revision:
-        """Work out what a batch does, without storing it. Of the stored winners, only those of its days are read."""
+        """Work out what a batch does, without storing it. Of the stored winners, only those of its weeks are read."""
         day, since = F.col("price_date"), F.col("since")
         winners = materialize(self._winners(valid), "winners")
         products = winners.groupBy("product_id", "source").agg(F.collect_list(day).alias("revised"))
@@ -112,7 +111,8 @@ class PriceHistory:
             new = materialize(self._joined(self._settled(_as_pieces(winners))), "new-versions")
             return Revision(winners, products, earliest, new.limit(0), new)
 
-        stored = self._counting(self.days, winners).where(day.isin(days))
+        weeks = sorted({own - timedelta(own.weekday()) for own in days})
+        stored = self._counting(self.days, winners).where(F.col("week").isin(weeks) & day.isin(days))
         rivals = stored.join(products, list(PRODUCT)).where(F.array_contains("revised", day))[winners.columns]
         in_reach = self._counting(self.versions, winners).where(F.col("end_week") >= week_start(earliest))
         old = _standing(in_reach.join(products, list(PRODUCT))).where(F.coalesce("valid_to", since) >= since)
@@ -150,6 +150,12 @@ class PriceHistory:
             days_seen.alias("days_seen"),
         )
 
+    def _winners(self, valid: DataFrame) -> DataFrame:
+        """The daily winners with their week, product by product. In that order they compress in files and shuffles."""
+        winners = daily_winners(valid, self._details).repartition(*PRODUCT)
+        ordered = winners.sortWithinPartitions("product_id", "source", "price_date")
+        return ordered.withColumn("week", week_start(F.col("price_date")))
+
     def _noted(self, stage: str) -> set[int]:
         return set(map(int, files.children(self._spark, f"{self._notes}/{stage}")))
 
@@ -178,7 +184,7 @@ class PriceHistory:
     def _settled(self, pieces: DataFrame) -> DataFrame:
         """The `pieces` that win their first day, `valid_from`. This shares its shuffle and sort with `_joined`."""
         start = F.col("valid_from")
-        contest = product_timeline().orderBy(start, *self._precedence)
+        contest = product_timeline().orderBy(start, *precedence(self._details))
         dated = pieces.withColumn("valid_from", F.col("dates")[0])
         return dated.withColumn("wins", ~start.eqNullSafe(F.lag(start).over(contest))).where("wins")
 

@@ -155,3 +155,11 @@ def test_a_revision_is_worked_out_once_however_often_it_is_read(spark, tmp_path,
         assert "Exchange" not in capsys.readouterr().out
         history.commit(revision)
         assert history.read().select("version_no", "cents").collect() == [(1, 100 * price)]
+
+
+def test_a_products_days_are_stored_in_one_file_a_week(spark, tmp_path):
+    rows = [shop_row("shop_a", str(product), day, 1.0) for day in range(14) for product in range(20)]
+    history = PriceHistory(spark, str(tmp_path))
+    history.add(valid_observations({"shop_a": frame(spark, "shop_a_rows", rows)}))
+    assert len(history.days.read().inputFiles()) == 2
+    assert history.days.read().count() == len(rows)
