@@ -7,18 +7,23 @@ shared tokens must fall in one class. So only sets that have such a triple in co
 rarer than any single word of a product name, and c grows with the set so that its triples grow only linearly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import permutations
+from itertools import islice, permutations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislemeter.operators.frames import stack, top_per_key
+from aislemeter.operators.frames import stack
 from aislemeter.operators.skew import hot_keys, in_all_splits, in_one_split, salted_join
 from aislemeter.sources.scratch import materialize
 
 SETS_PER_SPLIT = 200
+# A set that must meet the rest of its crowd takes so many splits at a time, which spares copies of it.
+_SPLITS_AT_ONCE = 10
+_BATCHES_AT_ONCE = 8
 _TOKENS_PER_CLASS = 8
 # Two tokens that every set is given as its commonest, so that even sets of one token have a triple.
 _PADDING = (0, 1)
@@ -26,23 +31,26 @@ _SIGNATURE = ["signature"]
 
 
 def _rarest_first(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each set with a short `id`, its `size` and its `hashes` from the rarest token on, null if no other set has it."""
+    """Each set with a short `id`, its `size` and its `hashes` from the rarest token on, null if no other set has it.
+
+    Ids rise with the keys. `tokens` become numbers, and those that no other set has are left out.
+    """
     tokens = sets.select(F.struct(*keys).alias("key"), F.explode("tokens").alias("token"))
     frequency = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    vocabulary = materialize(frequency.withColumn("number", F.monotonically_increasing_id()), "vocabulary")
     ordered = (
-        salted_join(tokens, frequency, ["token"], ["key"])
+        salted_join(tokens, vocabulary, ["token"], ["key"])
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token", "number"))).alias("entries"))
     )
     hashes = F.transform("entries", lambda entry: F.when(entry["frequency"] > 1, F.xxhash64(entry["token"])))
-    numbered = ordered.select(
-        F.monotonically_increasing_id().alias("id"),
+    described = ordered.select(
         "key",
         F.size("entries").alias("size"),
-        F.col("entries.token").alias("tokens"),
+        F.filter("entries", lambda entry: entry["frequency"] > 1)["number"].alias("tokens"),
         F.concat(hashes, F.lit(list(_PADDING))).alias("hashes"),
     )
-    return materialize(numbered, "sets")
+    return materialize(described.orderBy("key").withColumn("id", F.monotonically_increasing_id()), "sets")
 
 
 def _share(count: Column, share: Fraction) -> Column:
@@ -70,7 +78,7 @@ def _signatures(sets: DataFrame, overlap: Column, classes: Column, side: Column)
         sets.withColumn("classes", classes)
         .withColumn("prefix", placed)
         .withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
-        .select("id", "key", "size", "classes", F.explode(F.array(members)).alias("members"))
+        .select("id", "key", "size", "tokens", "classes", F.explode(F.array(members)).alias("members"))
         .select("*", F.posexplode("members").alias("before_third", "third"))
         .select("*", F.posexplode(F.slice("members", 1, F.col("before_third"))).alias("before_second", "second"))
         .withColumn("first", F.explode(F.slice("members", 1, F.col("before_second"))))
@@ -81,6 +89,7 @@ def _signatures(sets: DataFrame, overlap: Column, classes: Column, side: Column)
         "id",
         "size",
         (F.col("size") - F.col("third.place") + reach).alias("spare"),
+        "tokens",
     )
 
 
@@ -95,7 +104,7 @@ def _index_and_probes(
     partner_classes = F.explode(F.array_distinct(F.array(_classes(smallest_partner), _classes(size))))
     index = _signatures(sets, _needed_overlap(size, size, threshold), _classes(size), own_side)
     probes = _signatures(sets, smallest_partner, partner_classes, other_sides)
-    return index, probes.toDF("signature", "other_id", "other_size", "other_spare")
+    return index, probes.toDF("signature", "other_id", "other_size", "other_spare", "other_tokens")
 
 
 def _most_shared() -> Column:
@@ -108,48 +117,74 @@ def _is_possible(threshold: Fraction) -> Column:
     return (size <= other_size) & (_most_shared() >= _needed_overlap(size, other_size, threshold))
 
 
-def _candidates(salted: DataFrame, other_salted: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join salted index and probe signatures on all the columns that both have."""
-    # Spark underestimates arrays and exploded rows, and would otherwise broadcast them here and in `_verified`.
+def _similar_pairs(salted: DataFrame, other_salted: DataFrame, threshold: Fraction) -> DataFrame:
+    """Join salted index and probe signatures on all the columns that both have, and keep the similar pairs.
+
+    Signatures carry their sets' tokens, so the many candidates that fail are never shuffled. A pair comes once for
+    each signature on which it meets.
+    """
+    # Spark underestimates arrays and exploded rows, and would otherwise broadcast them.
     pairs = salted.hint("merge").join(other_salted, [name for name in salted.columns if name in other_salted.columns])
     is_first = (F.col("size") < F.col("other_size")) | (F.col("id") < F.col("other_id"))
-    return pairs.where(is_first & _is_possible(threshold)).select("id", "other_id")
+    shared = F.size(F.array_intersect("tokens", "other_tokens"))
+    is_similar = shared >= _needed_overlap(F.col("size"), F.col("other_size"), threshold)
+    similarity = shared / (F.col("size") + F.col("other_size") - shared)
+    similar = pairs.where(is_first & _is_possible(threshold) & is_similar)
+    return similar.withColumns({"shared_tokens": shared, "similarity": similarity})
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    own = sets.select("id", "key", "tokens").hint("merge")
-    other = own.toDF("other_id", "other_key", "other_tokens")
-    pairs = candidates.distinct().join(own, "id").join(other, "other_id")
-    shared = F.size(F.array_intersect("tokens", "other_tokens"))
-    either = F.size("tokens") + F.size("other_tokens") - shared
-    return pairs.where(shared * threshold.denominator >= either * threshold.numerator).select(
-        "id", "other_id", "key", "other_key", shared.alias("shared_tokens"), (shared / either).alias("similarity")
-    )
+def _with_keys(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    own = sets.select("id", "key").hint("merge")
+    return pairs.join(own, "id").join(own.toDF("other_id", "other_key"), "other_id")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    turned = F.struct(F.col("other_id").alias("id"), F.col("other_key").alias("key"), F.col("key").alias("other_key"))
-    return pairs.select(F.inline(F.array(F.struct("id", "key", "other_key"), turned)), "similarity")
+    turned = F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"))
+    return pairs.select(F.inline(F.array(F.struct("id", "other_id"), turned)), "similarity")
+
 
+def _best(partners: DataFrame, count: int) -> DataFrame:
+    """Each id's `count` best distinct `partners`, with their `place`.
 
-def _hopeful_candidates(
-    index: DataFrame, probes: DataFrame, crowds: DataFrame, floors: DataFrame, threshold: Fraction
+    Spark would sort all of a task's rows before it drops any. So those that lose to their neighbours go first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            distinct = pa.Table.from_batches(some).group_by(some[0].schema.names, use_threads=False).aggregate([])
+            ordered = distinct.sort_by([("id", "ascending"), ("similarity", "descending"), ("other_id", "ascending")])
+            ids = ordered["id"].to_numpy()
+            yield from ordered.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < count).to_batches()
+
+    place = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id"))
+    thinned = partners.mapInArrow(thin_out, partners.schema)
+    return thinned.withColumn("place", place).where(F.col("place") <= count).distinct()
+
+
+def _better_partners(
+    index: DataFrame, probes: DataFrame, crowds: DataFrame, floors: DataFrame, threshold: Fraction, per_split: int
 ) -> DataFrame:
-    """All the pairs within `crowds` that could beat the similarity in `floors` of either of their sets.
+    """All the partners within `crowds` that beat a set's similarity in `floors`.
 
     A crowd's members of one size and spare share a bound, so a set weighs each such kind before it meets any of them.
+    It is then copied once for every `per_split` members of that kind.
     """
     sides = {name: side.join(crowds, _SIGNATURE, "left_semi") for name, side in [("id", index), ("other_id", probes)]}
+    sides = {name: materialize(side, "crowded") for name, side in sides.items()}
     ceiling = _most_shared() / (F.col("size") + F.col("other_size") - _most_shared())
-    candidates = []
+    floor, partners = F.coalesce("floor", F.lit(0)), []
     for asker, member in permutations(sides):
+        kind = sides[member].drop(member, "tokens", "other_tokens").columns
+        large_kinds = hot_keys(sides[member], kind, per_split)
         askers = sides[asker].join(floors.toDF(asker, "floor"), asker, "left")
-        kinds = in_all_splits(sides[member].drop(member).distinct(), crowds, _SIGNATURE)
-        weighed = in_one_split(askers, crowds, _SIGNATURE, [asker]).join(kinds, [*_SIGNATURE, "_salt"]).drop("_salt")
-        hopeful = weighed.where(_is_possible(threshold) & (ceiling > F.coalesce("floor", F.lit(0))))
-        members = in_one_split(sides[member], crowds, _SIGNATURE, [member])
-        candidates.append(_candidates(in_all_splits(hopeful, crowds, _SIGNATURE), members, threshold))
-    return stack(candidates)
+        kinds = in_all_splits(sides[member].select(*kind).distinct(), crowds, _SIGNATURE)
+        weighed = in_one_split(askers, crowds, _SIGNATURE, [asker]).join(kinds.hint("merge"), [*_SIGNATURE, "_salt"])
+        hopeful = weighed.where(_is_possible(threshold) & (ceiling > floor)).drop("_salt")
+        members = in_one_split(sides[member], large_kinds, kind, [member])
+        pairs = _similar_pairs(in_all_splits(hopeful, large_kinds, kind), members, threshold)
+        better = pairs.where(F.col("similarity") > floor)
+        partners.append(better.select(F.col(asker).alias("id"), F.col(member).alias("other_id"), "similarity"))
+    return stack(partners)
 
 
 def similar_across(
@@ -167,7 +202,8 @@ def similar_across(
     index, probes = _index_and_probes(ordered, threshold, own_side, other_sides)
     hot = hot_keys(index, _SIGNATURE, SETS_PER_SPLIT)
     split_index, copied_probes = in_one_split(index, hot, _SIGNATURE, ["id"]), in_all_splits(probes, hot, _SIGNATURE)
-    return _verified(_candidates(split_index, copied_probes, threshold), ordered, threshold).drop("id", "other_id")
+    pairs = _similar_pairs(split_index, copied_probes, threshold)["id", "other_id", "shared_tokens", "similarity"]
+    return _with_keys(pairs.distinct(), ordered).select("key", "other_key", "shared_tokens", "similarity")
 
 
 def nearest_sets(
@@ -184,15 +220,10 @@ def nearest_sets(
     crowds = hot_keys(index, _SIGNATURE, sets_per_split)
     split_index = in_one_split(index, crowds, _SIGNATURE, ["id"])
     split_probes = in_one_split(probes, crowds, _SIGNATURE, ["other_id"])
-    pairs = _verified(_candidates(split_index, split_probes, threshold), ordered, threshold)
-
-    def best(partners: DataFrame) -> DataFrame:
-        return top_per_key(partners, ["id"], count, F.desc("similarity"), "other_key")
-
-    nearest = best(_both_ways(pairs))
+    nearest = _best(_both_ways(_similar_pairs(split_index, split_probes, threshold)), count)
     if not crowds.isEmpty():
         nearest = materialize(nearest, "first-partners")
         floors = nearest.where(F.col("place") == count).select("id", "similarity")
-        further = _verified(_hopeful_candidates(index, probes, crowds, floors, threshold), ordered, threshold)
-        nearest = best(stack([nearest.drop("place"), _both_ways(further)]).distinct())
-    return nearest.select("key", "other_key", "similarity")
+        further = _better_partners(index, probes, crowds, floors, threshold, sets_per_split * _SPLITS_AT_ONCE)
+        nearest = _best(stack([nearest.drop("place"), further]), count)
+    return _with_keys(nearest, ordered).select("key", "other_key", "similarity")

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -52,6 +54,21 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that after the block holds how many rows each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts.extend(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def sql_rows(name: str, data_dir: str) -> list[dict]:
     """The result that the SQL for `name` gives in DuckDB."""
     with duckdb.connect() as database:
