@@ -18,6 +18,8 @@ from aislemeter.sources.texts import replacing_writer
 
 # The last prices of so many report days are kept, so a correction that old still finds some from before it.
 CLOSINGS_KEPT = 32
+# Up to so many days, a file per task and day costs less than shuffling the daily prices a second time.
+_DAYS_WRITTEN_DIRECTLY = 31
 
 
 class Closings:
@@ -67,9 +69,10 @@ def write_price_report(spark: SparkSession, days: StoredDays, output: str) -> Da
     read, and earlier ones only as far back as the last report whose days are unchanged. So a daily report reads a day.
     """
     valid, is_covered = observations_table(spark, days.store).read(), F.col("price_date").between(days.first, days.last)
-    daily = StoredTable(spark, f"{output}/daily_prices", ["price_date"])
+    daily = StoredTable(spark, f"{output}/daily_prices", ["price_date"], "zstd")
     report, closings = StoredTable(spark, f"{output}/price_report", ["price_date"]), Closings(valid, output)
-    daily.replace(daily_prices_between(valid, days.first, days.last, DETAILS), is_covered)
+    is_long = (days.last - days.first).days >= _DAYS_WRITTEN_DIRECTLY
+    daily.replace(daily_prices_between(valid, days.first, days.last, DETAILS), is_covered, rebalance=is_long)
     known = stack([daily.read().where(is_covered), closings.before(days.first)])
     report.replace(prices.category_moves(known).where(is_covered), is_covered)
     if days.first <= days.last:

@@ -27,7 +27,7 @@ _FETCH = (*PAGE, "fetched_at", "fetch_id")
 
 def observations_table(spark: SparkSession, output: str) -> StoredTable:
     """The valid observations, split by shop and day so that a report on some days reads only those."""
-    return StoredTable(spark, f"{output}/observations", ["source", "price_date"])
+    return StoredTable(spark, f"{output}/observations", ["source", "price_date"], "zstd")
 
 
 @dataclass(frozen=True)

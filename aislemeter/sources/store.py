@@ -21,12 +21,15 @@ class StoredTable:
 
     Spark replaces partitions one after the other, so a stop in between could lose rows that exist nowhere else. A
     merge therefore keeps a backup of the partitions that it touches until it is done.
+
+    Files are written with the session's codec unless the table names its `compression`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], compression: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self._options = {"compression": compression} if compression else {}
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
@@ -51,10 +54,13 @@ class StoredTable:
         """Replace the rows of the partitions in which any row matches `covering` by what `reduce` leaves of them."""
         self.merge(self.read().limit(0), lambda stored, _: reduce(stored), covering=F.lit(covering))
 
-    def replace(self, rows: DataFrame, covering: Column | None = None) -> None:
-        """Replace the partitions that `rows` fall in. Other partitions that match `covering` are emptied."""
+    def replace(self, rows: DataFrame, covering: Column | None = None, rebalance: bool = True) -> None:
+        """Replace the partitions that `rows` fall in. Other partitions that match `covering` are emptied.
+
+        Rows that a shuffle has just spread evenly need no `rebalance`. Each task then writes a file per partition.
+        """
         self.recover()
-        self._write(rows, self._covered(covering))
+        self._write(rows, self._covered(covering), rebalance)
         self._declare(rows)
 
     def merge(
@@ -143,13 +149,14 @@ class StoredTable:
         with batched_listing(self.spark):
             return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        arranged = rows.hint("rebalance", *self.partition_by) if rebalance else rows
+        return arranged.write.partitionBy(*self.partition_by).options(**self._options)
 
-    def _write(self, rows: DataFrame, covered: set[str]) -> None:
+    def _write(self, rows: DataFrame, covered: set[str], rebalance: bool = True) -> None:
         before = {folder: files.children(self.spark, folder) for folder in self._folders(covered)}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows, rebalance).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # Every write names its files anew, so a covered partition with the same files got no rows.
         for folder, names in before.items():
             if files.children(self.spark, folder) == names:

@@ -14,7 +14,7 @@ from aislemeter.analytics.value import inflation_breakdown, whole_pack_prices
 from aislemeter.jobs.reports import Closings, export_catalog, write_price_report
 from aislemeter.jobs.stores import StoredDays, observations_table, store_observations
 from tests.builders import calendar_day, shop_row
-from tests.support import frame
+from tests.support import frame, shuffled_rows
 
 DAILY = """source string, product_id string, price_date date, category string, product_name string, promotion string,
     cents bigint"""
@@ -157,3 +157,15 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
         assert sorted(export_catalog(records, str(tmp_path)).collect()) == rows
     (written,) = tmp_path.glob("product_catalog/source=*/part-*")
     assert json.loads(written.read_text()) == {"product_id": "007", "product_name": None}
+
+
+def test_a_report_shuffles_its_daily_prices_once_before_it_stores_them(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    rows = [shop_row("shop_a", str(product), day, 1.0) for product in range(50) for day in range(3)]
+    store_observations(observations({"shop_a": frame(spark, "shop_a_rows", rows)}), str(tmp_path))
+    monkeypatch.setattr(Closings, "before", stop)
+    with shuffled_rows(spark) as shuffles, pytest.raises(KeyboardInterrupt):
+        write_price_report(spark, StoredDays(str(tmp_path), calendar_day(0), calendar_day(2)), str(tmp_path))
+    assert sum(shuffles) == len(rows) == spark.read.parquet(f"{tmp_path}/daily_prices").count()
