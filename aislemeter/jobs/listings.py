@@ -20,7 +20,7 @@ from aislemeter.sources.store import StoredTable
 ROWS_PER_FILE = 250_000
 
 _ORDER = ("price_date", "source", "category", "cents", "product_id")
-_SCHEMA = "source string, category string, cents bigint, product_id string, price_date date"
+_SCHEMA = "source string, category string, cents bigint, product_id string, serial bigint, price_date date"
 _REQUEST = "source string, category string, price_date date, start_offset bigint, page_size bigint"
 
 
@@ -34,7 +34,9 @@ class PriceListings:
     def write(self, daily: DataFrame) -> None:
         """Replace the days of these `daily` prices, which need their category. After a stop, write them again."""
         rows = materialize(daily.select(*_ORDER), "listed")
-        writer = rows.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).write.partitionBy("price_date")
+        ordered = rows.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+        # The serial rises with the order. Unlike the least key, a file's least serial is found without a sort.
+        writer = ordered.withColumn("serial", F.monotonically_increasing_id()).write.partitionBy("price_date")
         writer = writer.options(maxRecordsPerFile=self._rows_per_file, partitionOverwriteMode="dynamic")
         writer.parquet(self._folder, "overwrite")
 
@@ -42,10 +44,10 @@ class PriceListings:
         entries = written.groupBy(*CATEGORY_DAY, "file").agg(
             F.min("row").alias("first_row"),
             F.count("*").alias("row_count"),
-            F.min(F.struct(*_ORDER)).alias("first_key"),
+            F.min("serial").alias("serial"),
         )
-        so_far = F.sum("row_count").over(Window.partitionBy(*CATEGORY_DAY).orderBy("first_key"))
-        self.index.replace(entries.withColumn("rows_before", so_far - F.col("row_count")).drop("first_key"))
+        so_far = F.sum("row_count").over(Window.partitionBy(*CATEGORY_DAY).orderBy("serial"))
+        self.index.replace(entries.withColumn("rows_before", so_far - F.col("row_count")).drop("serial"))
 
     def pages(self, requests: DataFrame) -> DataFrame:
         """The position from 1, product_id and cents of the products on each of the pages that `requests` ask for.
