@@ -287,3 +287,10 @@ def test_the_daily_run_goes_on_from_its_last_finished_stage(spark, tmp_path, mon
     assert run_all(PAGES + late, [*CATEGORIES, category("shop_c", "nova")]) == {**expected, ("shop_c", 3): 2}
     assert run_all(PAGES + late) == {**expected, ("shop_c", 3): 1}
     assert first_day and files_of(tmp_path, "*/day=20260302") == first_day
+
+
+def test_the_daily_run_reads_back_new_snapshots_that_their_tasks_wrote(spark, tmp_path):
+    inputs = frame(spark, "listing_pages", PAGES[:1]), frame(spark, "crawl_categories", CATEGORIES)
+    assert [row.row_count for row in daily_run(*inputs, str(tmp_path)).collect()] == [2]
+    # Spark's own writer would put a file counter before the ending.
+    assert [path.suffixes for path in files_of(tmp_path, "snapshots")] == [[".csv"]]
