@@ -70,3 +70,11 @@ def test_files_of_any_path_are_laid_out_and_each_folder_gets_its_table(spark, tm
     assert sorted(read.collect()) == [(path, "product_name,Price", ["Sal,1"], 1) for path in sorted(paths)]
     assert price_files(read, str(tmp_path)).report.collect() == [("só texto", "no inputs")]
     assert len(list(tmp_path.glob("folder_prices/folder=*"))) == 4
+
+
+def test_new_files_are_laid_out_without_a_commit_for_each_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("aislemeter.sources.texts.replacing_writer")
+    texts = [("a/b.csv", "product_name,Price\nSal 1 kg,1"), ("a/c.csv", None), (None, "sem caminho")]
+    lay_out_files(spark.createDataFrame(texts, ["file_path", "content"]), str(tmp_path))
+    read = read_laid_out_files(spark, str(tmp_path)).select("file_path", "records")
+    assert dict(read.collect()) == {"a/b.csv": ["Sal 1 kg,1"], "a/c.csv": []}
