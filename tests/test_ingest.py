@@ -294,3 +294,9 @@ def test_the_daily_run_reads_back_new_snapshots_that_their_tasks_wrote(spark, tm
     assert [row.row_count for row in daily_run(*inputs, str(tmp_path)).collect()] == [2]
     # Spark's own writer would put a file counter before the ending.
     assert [path.suffixes for path in files_of(tmp_path, "snapshots")] == [[".csv"]]
+
+
+def test_new_snapshots_are_measured_without_a_commit_for_each_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("aislemeter.sources.snapshots.replacing_writer")
+    ingest_shop(shop_b_pages(spark, "boa", "outra"), "shop_b", str(tmp_path))
+    assert measured(spark, tmp_path) == {(1, "shop_b", 2): (2, 2, 2)}
