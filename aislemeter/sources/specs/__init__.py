@@ -168,13 +168,18 @@ def _place_reader(field: Field) -> Callable[[Page, Element], Any]:
         read_entry = raw_reader(field.fields)
         return lambda page, record: [read_entry(page, element) for element in _matches(page, record, selectors)]
 
+    steps = [selector.partition(".") for selector in selectors]
+
     def read(page: Page, record: Element) -> str | None:
-        for element in _matches(page, record, selectors):
-            if not attribute:
-                return page.tight_text(element) if is_tight else page.text(element)
-            if not skip_missing or attribute in element.attributes:
-                return element.attribute(attribute)
-        return None
+        element = record
+        for tag, _, word in steps:
+            if (element := page.first(element, tag, word)) is None:
+                return None
+        if not attribute:
+            return page.tight_text(element) if is_tight else page.text(element)
+        if skip_missing and attribute not in element.attributes:
+            element = next((own for own in _matches(page, record, selectors) if attribute in own.attributes), None)
+        return element and element.attribute(attribute)
 
     return read
 

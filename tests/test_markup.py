@@ -66,3 +66,17 @@ def test_an_overlong_character_reference_costs_no_tile(spark):
     page = fetch("shop_b", "a", 1, *[tile_b(str(number), price=price) for number, price in enumerate(prices)])
     (parsed,) = parse_fetches(frame(spark, "listing_pages", [page])).collect()
     assert [tile.product_price for tile in parsed.tiles] == ["\ufffd", "1€", "2€"]
+
+
+def test_layout_tags_are_read_once_for_many_pages_but_not_kept_without_bound():
+    def attributes(markup):
+        page = Page(markup)
+        return page.find(page.root, "div").attributes
+
+    short, long = '<div class="grelha">', f'<div title="{"x" * 1000}">'
+    first = attributes(f"{short}um")
+    assert attributes(f"{short}dois") is first
+    assert attributes(long) is not attributes(long)
+    Page("".join(f"<p id={number}></p>" for number in range(10_000)))
+    again = attributes(short)
+    assert again == first and again is not first
