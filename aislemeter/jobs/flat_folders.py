@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.cleaning import prices_per_unit
-from aislemeter.analytics.snapshots import bad_records, good_records, read_loose_records, with_missing_columns
+from aislemeter.analytics.snapshots import (
+    bad_records,
+    good_records,
+    read_loose_records,
+    with_missing_columns,
+    without_good_texts,
+)
 from aislemeter.session import run_together
 from aislemeter.sources.flat_folders import read_flat_folder
 from aislemeter.sources.scratch import materialize
@@ -47,20 +53,20 @@ def price_files(runs: DataFrame, output: str) -> PricedFiles:
     report = folders.where(~F.col("has_input")).select("path", F.lit("no inputs").alias("problem")).union(refused)
 
     accepted = with_missing_columns(runs.where(is_input)).where(~is_refused).drop("missing_columns")
-    records, report = run_together(
-        spark, lambda: materialize(read_loose_records(accepted), "records"), lambda: materialize(report, "report")
-    )
-    priced = materialize(prices_per_unit(good_records(records), ["file_path"]), "per-unit")
-    by_folder = priced.withColumn("folder", folder_name(folder)).hint("rebalance", "folder")
+    # The folder is named before the files are split, so once for a file rather than for each of its records.
+    read = without_good_texts(read_loose_records(accepted.withColumn("folder", folder_name(folder))))
+    records, report = run_together(spark, lambda: materialize(read, "records"), lambda: materialize(report, "report"))
+    priced = materialize(prices_per_unit(good_records(records), ["file_path", "folder"]), "per-unit")
+    by_folder = priced.hint("rebalance", "folder")
     run_together(
         spark,
         lambda: replacing_writer(by_folder, ["folder"], whole=True).options(**CSV_OPTIONS).csv(_table_path(output)),
-        lambda: bad_records(records).write.mode("overwrite").parquet(f"{output}/folder_bad_records"),
+        lambda: bad_records(records).drop("folder").write.mode("overwrite").parquet(f"{output}/folder_bad_records"),
         lambda: report.write.mode("overwrite").parquet(f"{output}/folder_report"),
     )
     for problem, count, example in report.groupBy("problem").agg(F.count("*"), F.min("path")).collect():
         log.info("Not priced for having %s: %d, such as %s", problem, count, example)
-    return PricedFiles(priced, report)
+    return PricedFiles(priced.drop("folder"), report)
 
 
 def price_flat_folder(spark: SparkSession, path: str, output: str) -> PricedFiles:

@@ -100,3 +100,15 @@ def assert_same_rows(result: DataFrame | list[dict], expected: Iterable[Mapping]
         assert list(got) == list(wanted)
         assert all(map(_same, got.values(), wanted.values())), f"\n     got {got}\nexpected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def stored_by(module, monkeypatch) -> dict:
+    """Fills up with what `module` puts into scratch space, by purpose."""
+    stored, materialize = {}, module.materialize
+
+    def keep(rows, purpose):
+        stored[purpose] = materialize(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(module, "materialize", keep)
+    return stored

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from aislemeter.jobs import flat_folders
 from aislemeter.jobs.flat_folders import price_files, price_flat_folder
 from aislemeter.sources.flat_folders import lay_out_files, read_laid_out_files
+from tests.support import stored_by
 
 FILES = {
     "a [1].csv": '﻿\r\nPrice,Product Name\r\n"2,00€",Arroz 500 g\r\ncurto\r\n',
@@ -78,3 +80,11 @@ def test_new_files_are_laid_out_without_a_commit_for_each_folder(spark, tmp_path
     lay_out_files(spark.createDataFrame(texts, ["file_path", "content"]), str(tmp_path))
     read = read_laid_out_files(spark, str(tmp_path)).select("file_path", "records")
     assert dict(read.collect()) == {"a/b.csv": ["Sal 1 kg,1"], "a/c.csv": []}
+
+
+def test_only_bad_records_are_stored_with_their_text(spark, folder, monkeypatch):
+    stored = stored_by(flat_folders, monkeypatch)
+    priced = price_flat_folder(spark, str(folder), str(folder))
+    assert stored["records"].select("record").dropna().collect() == [("curto",)]
+    assert priced.rows.count() == 3
+    assert "folder" not in priced.rows.columns + spark.read.parquet(str(folder / "folder_bad_records")).columns
