@@ -14,6 +14,8 @@ from aislemeter.shops import PRODUCT, SHOP_A, SHOP_B, with_shop_details
 from aislemeter.sources.tables import ShopRows
 
 PACK_COLUMNS = ("weight_value", "weight_unit", "quantity")
+# All that unified prices and prices per unit need of a snapshot record's values.
+PRICE_COLUMNS = ("product_name", "product_price", "price_per_unit")
 
 
 def _with_stated_pack(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislemeter.analytics.cleaning import describe_prices
+from aislemeter.analytics.cleaning import PRICE_COLUMNS, describe_prices
 from aislemeter.analytics.snapshots import good_records, read_records
 from aislemeter.jobs.ingest import ingest, snapshot_folder
 from aislemeter.jobs.snapshots import write_prices_per_unit, write_unified_prices
@@ -80,8 +80,8 @@ def daily_run(
     if unfinished := [name for name in _STAGES if open_days[name] or not statistics[name].exists()]:
         log.info("Running the stages %s", ", ".join(unfinished))
         runs = read_snapshot_runs(spark, snapshot_folder(output), sorted(set().union(*open_days.values())))
-        records = good_records(read_records(runs.join(saved, list(SNAPSHOT), "left_semi")))
-        records = materialize(records.select(*_RUN, "product_name", "product_price", "price_per_unit"), "records")
+        records = good_records(read_records(runs.join(saved, list(SNAPSHOT), "left_semi"), PRICE_COLUMNS))
+        records = materialize(records.select(*_RUN, *PRICE_COLUMNS), "records")
         run_together(spark, *[partial(run_stage, name, records) for name in unfinished])
 
     prices, per_unit = (table.read() for table in statistics.values())

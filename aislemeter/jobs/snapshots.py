@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislemeter.analytics import cleaning
 from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
 from aislemeter.session import run_together
+from aislemeter.shops import RECORD_COLUMNS
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.snapshots import is_read_day, read_snapshot_runs, write_daily_csv, write_snapshot_texts
 from aislemeter.sources.store import StoredTable
@@ -27,12 +28,14 @@ class UnifiedPrices:
 
 def restore_folder(writes: DataFrame, folder: str) -> None:
     """Lay out the files of the `snapshot_files` table in `folder`, as its latest writes left them."""
-    write_snapshot_texts(current_files(writes), folder)
+    write_snapshot_texts(current_files(writes, evenly=False), folder)
 
 
-def read_snapshots(spark: SparkSession, folder: str, days: Sequence[date] | None = None) -> DataFrame:
+def read_snapshots(
+    spark: SparkSession, folder: str, days: Sequence[date] | None = None, columns: Sequence[str] = RECORD_COLUMNS
+) -> DataFrame:
     """The good records of the snapshots in `folder`, for the given `days` or all."""
-    return good_records(read_records(read_snapshot_runs(spark, folder, days)))
+    return good_records(read_records(read_snapshot_runs(spark, folder, days), columns))
 
 
 def load_snapshots(spark: SparkSession, folder: str, output: str, days: Sequence[date] | None = None) -> DataFrame:
@@ -76,7 +79,8 @@ def unify_prices(
     The rows and price statistics of each shop and day are logged and written as `price_summary`. `shops` gives the
     labels to use for the shops. A rerun replaces the given `days`, or else the whole tables.
     """
-    unified = materialize(cleaning.unified_prices(read_snapshots(spark, folder, days), shops), "unified")
+    records = read_snapshots(spark, folder, days, cleaning.PRICE_COLUMNS)
+    unified = materialize(cleaning.unified_prices(records, shops), "unified")
     _, summary = run_together(
         spark,
         lambda: write_daily_csv(unified, f"{output}/unified_prices", days),
@@ -96,4 +100,4 @@ def compute_prices_per_unit(
 
     Only the shops' own sub-folders are read, so the output is never taken for input, even inside `folder`.
     """
-    return write_prices_per_unit(read_snapshots(spark, folder, days), output, days)
+    return write_prices_per_unit(read_snapshots(spark, folder, days, cleaning.PRICE_COLUMNS), output, days)

@@ -49,7 +49,7 @@ def unify_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of the unified prices for each day and shop, as a first check that a run looks sane."""
-    records = snapshots.current_records(_writes(spark, data_dir))
+    records = snapshots.current_records(_writes(spark, data_dir), cleaning.PRICE_COLUMNS)
     return cleaning.price_summary(cleaning.unified_prices(records, read_table(spark, data_dir, "shops")))
 
 

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from aislemeter.analytics.snapshots import current_records
+from aislemeter.jobs import snapshots as jobs
 from aislemeter.jobs.snapshots import (
     compute_prices_per_unit,
     load_snapshots,
@@ -107,3 +108,11 @@ def test_prices_per_unit_written_into_their_input_folder_are_not_read_back(spark
         compute_prices_per_unit(spark, str(folder), str(folder))
     prices = sorted((row["product_name"], row["price_per_unit"]) for row in written(folder / "prices_per_unit"))
     assert prices == [("Leite 1 l", "9.0E-4"), ("Saco 0g", ""), ("Salada 300 g", "0.01"), ("agua 16 un", "")]
+
+
+def test_files_are_not_dealt_out_before_the_shuffle_that_restores_them(spark, tmp_path, monkeypatch, capsys):
+    write = file_write("data/raw/shop_b/20260302/leite.csv", "product_name\nLeite\n")
+    monkeypatch.setattr(jobs, "write_snapshot_texts", lambda texts, folder: texts.explain())
+    restore_folder(frame(spark, "snapshot_files", [write]).coalesce(1), str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "REPARTITION_BY_NUM" not in plan
