@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemeter.analytics import cleaning
-from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records
+from aislemeter.analytics.snapshots import bad_records, current_files, good_records, read_records, without_good_texts
 from aislemeter.session import run_together
 from aislemeter.shops import RECORD_COLUMNS
 from aislemeter.sources.scratch import materialize
@@ -43,7 +43,7 @@ def load_snapshots(spark: SparkSession, folder: str, output: str, days: Sequence
 
     Loading a day again replaces it in both tables.
     """
-    records = materialize(read_records(read_snapshot_runs(spark, folder, days)), "records")
+    records = materialize(without_good_texts(read_records(read_snapshot_runs(spark, folder, days))), "records")
     covering = is_read_day(spark, folder, days)
     table = StoredTable(spark, f"{output}/snapshot_records", ["source", "snapshot_date"])
     quarantine = StoredTable(spark, f"{output}/bad_records", ["source", "snapshot_date"])

@@ -19,7 +19,7 @@ from aislemeter.shops import SHOPS
 from aislemeter.sources import files
 from aislemeter.sources.tables import read_table
 from tests.builders import file_write
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, stored_by
 
 FILES = {
     "shop_b/20260302/leite + ovos 50%.csv": 'product_name,product_price\nLeite 1 l,"0,90€ / UN"\ncurto\n',
@@ -116,3 +116,9 @@ def test_files_are_not_dealt_out_before_the_shuffle_that_restores_them(spark, tm
     restore_folder(frame(spark, "snapshot_files", [write]).coalesce(1), str(tmp_path))
     plan = capsys.readouterr().out
     assert "LeftSemi" in plan and "REPARTITION_BY_NUM" not in plan
+
+
+def test_a_load_stores_only_bad_records_with_their_text(spark, folder, tmp_path, monkeypatch):
+    stored = stored_by(jobs, monkeypatch)
+    assert load_snapshots(spark, str(folder), str(tmp_path)).count() == 4
+    assert stored["records"].select("record").dropna().collect() == [("curto",)]
