@@ -24,7 +24,8 @@ def json_object(text: Column, texts: Sequence[str] = (), variants: Sequence[str]
     """
     members = ", ".join([*[f"`{key}`: string" for key in texts], *[f"`{key}`: variant" for key in variants]])
     objects = F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), f"array<struct<{members}>>", _STRICT_JSON)
-    return F.when(F.size(objects) == 2, F.get(objects, 0))
+    # Spark shares nothing between a condition and its branch, so without the lambda the text would be parsed twice.
+    return F.transform(F.array(objects), lambda own: F.when(F.size(own) == 2, F.get(own, 0)))[0]
 
 
 def json_string(text: Column, key: str) -> Column:

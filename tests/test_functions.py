@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aislemeter.functions.csv_text import split_fields, split_records, unquote
 from aislemeter.functions.dates import format_stamp, parse_stamp_date, week_start
+from aislemeter.functions.embedded import json_object
 from aislemeter.functions.numbers import largest_count, parse_price, to_cents
 from aislemeter.functions.packs import find_pack, read_pack, standardize_pack
 from aislemeter.functions.text import SPACE_PATTERN, WHITE_SPACE, name_tokens, trim
@@ -173,3 +174,12 @@ def test_a_time_that_daylight_saving_skips_is_stamped_as_it_is(spark):
 def test_weeks_start_on_monday_across_the_new_year(spark):
     days = [date(2025, 12, 29), date(2026, 1, 4), date(2026, 1, 5)]
     assert evaluate(spark, week_start, days) == [days[0], days[0], days[2]]
+
+
+def test_an_embedded_object_is_parsed_once(spark):
+    def name(text):
+        return json_object(text, ["name"])["name"]
+
+    assert str(name(F.col("text"))).count("from_json") == 1
+    texts = ['{"name": "Pão"}', '{"name": "a"}, {"name": "b"}', '{"name": "a"} x', '{"name"', "", None]
+    assert evaluate(spark, name, texts) == ["Pão", None, None, None, None, None]
