@@ -3,6 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ STILL_OPEN = date.max
 
 _VERSION = (*PRODUCT, "valid_from", "end_week")
 _COMPACTED = 0
+_PRODUCTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -63,10 +66,9 @@ def _standing(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, _VERSION, F.desc("revision"), "is_gone").where(~F.col("is_gone"))
 
 
-def _as_pieces(winners: DataFrame) -> DataFrame:
-    """Each day as if it were its product's first version, which joining the pieces puts right."""
-    day, cents = F.col("price_date"), to_cents(F.col("price"))
-    return winners.withColumns({"cents": cents, "since": day, "version_no": F.lit(1), "dates": F.array(day)})
+def _as_pieces(runs: DataFrame) -> DataFrame:
+    """Each run of `dates` as if it were its product's first version, which joining the pieces puts right."""
+    return runs.withColumns({"cents": to_cents(F.col("price")), "since": F.col("price_date"), "version_no": F.lit(1)})
 
 
 class PriceHistory:
@@ -93,6 +95,7 @@ class PriceHistory:
         self._spark, self._notes = spark, f"{self.versions.path}/_revisions"
         self._steady = ["cents", *tracked]
         self._details = deciding_details(tracked)
+        self._observed = ["price_date", *self._details, "price", "loaded_at"]
         self._compact_every = compact_every
 
     def add(self, valid: DataFrame) -> None:
@@ -102,13 +105,14 @@ class PriceHistory:
     def revise(self, valid: DataFrame) -> Revision:
         """Work out what a batch does, without storing it. Of the stored winners, only those of its weeks are read."""
         day, since = F.col("price_date"), F.col("since")
-        winners = materialize(self._winners(valid), "winners")
-        products = winners.groupBy("product_id", "source").agg(F.collect_list(day).alias("revised"))
-        products = materialize(products.withColumn("since", F.array_min("revised")), "products")
+        batch = materialize(self._by_product(valid), "winners", _PRODUCTS_AT_ONCE)
+        winners = batch.select(*PRODUCT, F.inline("winners")).withColumn("week", week_start(day))
+        products = materialize(batch.select(*PRODUCT, "revised", F.array_min("revised").alias("since")), "products")
         days = [own for (own,) in products.select(F.explode("revised")).distinct().collect()]
         earliest = F.lit(min(days, default=None)).cast("date")
         if not self.versions.exists():
-            new = materialize(self._joined(self._settled(_as_pieces(winners))), "new-versions")
+            pieces = _as_pieces(self._runs(batch, F.lit(None).cast("date")))
+            new = materialize(self._joined(self._settled(pieces)), "new-versions")
             return Revision(winners, products, earliest, new.limit(0), new)
 
         weeks = sorted({own - timedelta(own.weekday()) for own in days})
@@ -117,7 +121,9 @@ class PriceHistory:
         in_reach = self._counting(self.versions, winners).where(F.col("end_week") >= week_start(earliest))
         old = _standing(in_reach.join(products, list(PRODUCT))).where(F.coalesce("valid_to", since) >= since)
         old = materialize(old, "old-versions")
-        pieces = stack([_as_pieces(winners.union(rivals)), self._unrevised(old)])
+        known = old.groupBy(*PRODUCT).agg(F.max(F.array_max("dates")).alias("last_stored"))
+        runs = self._runs(batch.join(known, list(PRODUCT), "left"), F.col("last_stored"))
+        pieces = stack([_as_pieces(runs), _as_pieces(rivals.withColumn("dates", F.array(day))), self._unrevised(old)])
         new = materialize(self._joined(self._settled(pieces)), "new-versions")
         return Revision(winners, products, earliest, old, new)
 
@@ -129,7 +135,7 @@ class PriceHistory:
         versions = stack([revision.new.drop("since").withColumn("is_gone", F.lit(False)), gone])
         run_together(
             self._spark,
-            lambda: self.days.append(revision.winners.withColumn("revision", F.lit(number))),
+            lambda: self.days.append(revision.winners.withColumn("revision", F.lit(number)), rebalance=False),
             lambda: self.versions.append(versions.withColumn("revision", F.lit(number))),
         )
         files.write_note(self._spark, f"{self._notes}/done/{number}")
@@ -156,6 +162,31 @@ class PriceHistory:
         ordered = winners.sortWithinPartitions("product_id", "source", "price_date")
         return ordered.withColumn("week", week_start(F.col("price_date")))
 
+    def _by_product(self, valid: DataFrame) -> DataFrame:
+        """Each product's daily `winners` and the days so `revised`, in order. The calendar bounds their number."""
+        winners = daily_winners(valid, self._details).repartition(*PRODUCT)
+        in_order = F.sort_array(F.collect_list(F.struct(*self._observed))).alias("winners")
+        return winners.groupBy("product_id", "source").agg(in_order).withColumn("revised", F.col("winners.price_date"))
+
+    def _runs(self, batch: DataFrame, last_stored: Column) -> DataFrame:
+        """The first winner and the `dates` of each run of days on which a product of `_by_product` stays the same.
+
+        Up to its `last_stored` day, a stored one may come between two days or beat one, so each of those stands alone.
+        """
+        winners, starts, count = F.col("winners"), F.col("starts"), F.size("revised")
+
+        def is_start(place: Column) -> Column:
+            before, own = F.get(winners, place - 1), winners[place]
+            changes = [~before[name].eqNullSafe(own[name]) for name in ("price", *self._details)]
+            return reduce(or_, [place == 0, *changes, before["price_date"] <= last_stored])
+
+        def run(start: Column, number: Column) -> Column:
+            dates = F.slice("revised", start + 1, F.coalesce(F.get(starts, number + 1), count) - start)
+            return F.struct(*[winners[start][name].alias(name) for name in self._observed], dates.alias("dates"))
+
+        started = batch.withColumn("starts", F.filter(F.sequence(F.lit(0), count - 1), is_start))
+        return started.select(*PRODUCT, F.inline(F.transform(starts, run)))
+
     def _noted(self, stage: str) -> set[int]:
         return set(map(int, files.children(self._spark, f"{self._notes}/{stage}")))
 

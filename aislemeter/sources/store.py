@@ -44,10 +44,10 @@ class StoredTable:
         self.recover()
         return self.read() if self.exists() else like.limit(0)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add `rows` in new files. A stop may leave some of them, so readers must not mind their coming twice."""
         self.recover()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, rebalance).mode("append").parquet(self.path)
         self._declare(rows)
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame], covering: Column | bool = True) -> None:

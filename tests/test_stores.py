@@ -163,3 +163,20 @@ def test_a_products_days_are_stored_in_one_file_a_week(spark, tmp_path):
     history.add(valid_observations({"shop_a": frame(spark, "shop_a_rows", rows)}))
     assert len(history.days.read().inputFiles()) == 2
     assert history.days.read().count() == len(rows)
+
+
+def test_new_days_at_one_price_are_shuffled_as_one_piece_and_late_ones_singly(spark, tmp_path, monkeypatch):
+    history, piece_counts = PriceHistory(spark, str(tmp_path), tracked=()), []
+    settled = history._settled
+
+    def counted(pieces):
+        piece_counts.append(pieces.count())
+        return settled(pieces)
+
+    monkeypatch.setattr(history, "_settled", counted)
+    for price, days in {2.0: [0, 2, 4], 1.0: [1, 3, *range(5, 30)]}.items():
+        rows = [shop_row("shop_a", "1", day, price) for day in days]
+        history.add(valid_observations({"shop_a": frame(spark, "shop_a_rows", rows)}))
+    versions = history.read().orderBy("version_no").select("cents", "days_seen").collect()
+    assert versions == [(200, 1), (100, 1), (200, 1), (100, 1), (200, 1), (100, 25)]
+    assert piece_counts == [1, 6]
