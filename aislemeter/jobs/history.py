@@ -100,10 +100,18 @@ class PriceHistory:
 
     def add(self, valid: DataFrame) -> None:
         """Merge a batch of valid observations. Adding one again changes nothing."""
-        self.commit(self.revise(valid))
+        self.commit(self.revise(valid, read_once=True))
+
+    def revise(self, valid: DataFrame, read_once: bool = False) -> Revision:
+        """Work out what a batch does, without storing it. Of the stored winners, only those of its weeks are read.
+
+        The new versions wait in scratch space, unless they will be `read_once`, as by `commit` alone.
+        """
+
+        def versions_of(pieces: DataFrame) -> DataFrame:
+            versions = self._joined(self._settled(pieces))
+            return versions if read_once else materialize(versions, "new-versions")
 
-    def revise(self, valid: DataFrame) -> Revision:
-        """Work out what a batch does, without storing it. Of the stored winners, only those of its weeks are read."""
         day, since = F.col("price_date"), F.col("since")
         batch = materialize(self._by_product(valid), "winners", _PRODUCTS_AT_ONCE)
         winners = batch.select(*PRODUCT, F.inline("winners")).withColumn("week", week_start(day))
@@ -111,8 +119,7 @@ class PriceHistory:
         days = [own for (own,) in products.select(F.explode("revised")).distinct().collect()]
         earliest = F.lit(min(days, default=None)).cast("date")
         if not self.versions.exists():
-            pieces = _as_pieces(self._runs(batch, F.lit(None).cast("date")))
-            new = materialize(self._joined(self._settled(pieces)), "new-versions")
+            new = versions_of(_as_pieces(self._runs(batch, F.lit(None).cast("date"))))
             return Revision(winners, products, earliest, new.limit(0), new)
 
         weeks = sorted({own - timedelta(own.weekday()) for own in days})
@@ -124,8 +131,7 @@ class PriceHistory:
         known = old.groupBy(*PRODUCT).agg(F.max(F.array_max("dates")).alias("last_stored"))
         runs = self._runs(batch.join(known, list(PRODUCT), "left"), F.col("last_stored"))
         pieces = stack([_as_pieces(runs), _as_pieces(rivals.withColumn("dates", F.array(day))), self._unrevised(old)])
-        new = materialize(self._joined(self._settled(pieces)), "new-versions")
-        return Revision(winners, products, earliest, old, new)
+        return Revision(winners, products, earliest, old, versions_of(pieces))
 
     def commit(self, revision: Revision) -> None:
         """Store what `revise` has just worked out. A table that follows the history should be updated before this."""

@@ -9,6 +9,7 @@ from aislemeter.jobs.history import PriceHistory
 from aislemeter.jobs.logs import parse_logs
 from aislemeter.jobs.stores import Catalog, PageArchive, SnapshotStore, store_observations
 from aislemeter.sources import files
+from aislemeter.sources.scratch import materialize
 from aislemeter.sources.tables import read_shop_rows, read_table
 from tests.builders import calendar_day, fetch, shop_row
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, table_rows
@@ -180,3 +181,35 @@ def test_new_days_at_one_price_are_shuffled_as_one_piece_and_late_ones_singly(sp
     versions = history.read().orderBy("version_no").select("cents", "days_seen").collect()
     assert versions == [(200, 1), (100, 1), (200, 1), (100, 1), (200, 1), (100, 25)]
     assert piece_counts == [1, 6]
+
+
+def test_adding_a_batch_stores_its_new_versions_without_a_copy_in_scratch_space(spark, tmp_path, monkeypatch):
+    history, purposes = PriceHistory(spark, str(tmp_path)), set()
+
+    def noted(rows, purpose, *sizes):
+        purposes.add(purpose)
+        return materialize(rows, purpose, *sizes)
+
+    monkeypatch.setattr("aislemeter.jobs.history.materialize", noted)
+    for late, price in enumerate([1.0, 2.0]):
+        rows = frame(spark, "shop_a_rows", [shop_row("shop_a", "1", 0, price, late=late)])
+        history.add(valid_observations({"shop_a": rows}))
+    assert purposes == {"winners", "products", "old-versions"}
+    assert history.read().select("version_no", "cents").collect() == [(1, 200)]
+
+
+def test_the_history_takes_empty_batches_nulls_copies_and_far_off_days(spark, tmp_path):
+    def valid(rows):
+        return valid_observations({"shop_a": frame(spark, "shop_a_rows", rows)})
+
+    unnamed = [shop_row("shop_a", "1", day, 1.0, None, category=None) for day in (0, 0, 1, 2)]
+    ancient = shop_row("shop_a", "2", 0, 3.0, stamp="1500-03-01")
+    invalid = [shop_row("shop_a", None, 0, 1.0), shop_row("shop_a", "1", 3, None)]
+    beaten = [shop_row("shop_a", "1", 1, 9.0, loaded_at=None), {**ancient, "price": 4.0}]
+    later = valid([*beaten, shop_row("shop_a", "1", 9, 2.0, None)])
+
+    history = PriceHistory(spark, str(tmp_path))
+    for batch in (valid([]), valid([*unnamed, ancient]), valid(invalid), later.limit(0), later, later):
+        history.add(batch)
+    versions = history.read().select("product_id", "version_no", "cents", "product_name", "days_seen").collect()
+    assert sorted(versions) == [("1", 1, 100, None, 3), ("1", 2, 200, None, 1), ("2", 1, 300, "Arroz 1 kg", 1)]
