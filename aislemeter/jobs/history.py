@@ -1,12 +1,13 @@
 """A versioned history of each product's price (a type 2 slowly changing dimension) that accepts late loads."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import daily_winners, deciding_details, precedence, product_timeline
@@ -34,7 +35,8 @@ class Revision:
     """What a batch of daily `winners` does: `old` versions give way to `new` ones.
 
     They are those of the batch's `products` that reach up to the product's day `since`, its first in the batch.
-    Nothing changes before that day, nor for any product before the `earliest`.
+    Nothing changes before that day, nor for any product before the `earliest`. No winner of this batch or an earlier
+    one has a `_load_time` after the `last_load`.
     """
 
     winners: DataFrame
@@ -42,6 +44,7 @@ class Revision:
     earliest: Column
     old: DataFrame
     new: DataFrame
+    last_load: float
 
     def touched(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that belong to one of the products and whose price_date isn't before its `since`."""
@@ -71,6 +74,22 @@ def _as_pieces(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"cents": to_cents(F.col("price")), "since": F.col("price_date"), "version_no": F.lit(1)})
 
 
+def _load_time(loaded_at: Column) -> Column:
+    """Seconds since 1970, which Python compares without a zone. A null loses to every load, so it comes before all."""
+    elapsed = loaded_at - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.coalesce(elapsed.cast("decimal(20, 6)").cast("double"), F.lit(-math.inf))
+
+
+def _bounds() -> list[Column]:
+    """Aggregates over a batch by product: its first day, and the first and last `_load_time` of its winners."""
+    loads = F.col("winners.loaded_at")
+    return [
+        F.min(F.array_min("revised")).cast("string").alias("first_day"),
+        F.coalesce(F.min(_load_time(F.sort_array(loads)[0])), F.lit(math.inf)).alias("first_load"),
+        _load_time(F.max(F.array_max(loads))).alias("last_load"),
+    ]
+
+
 class PriceHistory:
     """One version for each stretch of days over which a product's cents and `tracked` details stay the same.
 
@@ -80,7 +99,8 @@ class PriceHistory:
 
     A batch rewrites no file. Under a new revision number it appends its own winners, its products' new versions and a
     mark for each version that they replace. The revision counts once its number is noted, so after a stop the batch is
-    either wholly in or wholly out. Every `compact_every` revisions, what no longer counts is dropped.
+    either wholly in or wholly out. The note holds the time of the latest load so far. Every `compact_every` revisions,
+    what no longer counts is dropped.
     """
 
     def __init__(
@@ -103,8 +123,9 @@ class PriceHistory:
         self.commit(self.revise(valid, read_once=True))
 
     def revise(self, valid: DataFrame, read_once: bool = False) -> Revision:
-        """Work out what a batch does, without storing it. Of the stored winners, only those of its weeks are read.
+        """Work out what a batch does, without storing it.
 
+        The latest load wins a day, so a batch that was loaded after all stored winners doesn't read them.
         The new versions wait in scratch space, unless they will be `read_once`, as by `commit` alone.
         """
 
@@ -112,26 +133,27 @@ class PriceHistory:
             versions = self._joined(self._settled(pieces))
             return versions if read_once else materialize(versions, "new-versions")
 
-        day, since = F.col("price_date"), F.col("since")
-        batch = materialize(self._by_product(valid), "winners", _PRODUCTS_AT_ONCE)
+        day, since, bounds = F.col("price_date"), F.col("since"), Observation()
+        # Observed right at the write: further down, Spark would drop the observation of an empty batch from its plan.
+        batch = materialize(self._by_product(valid).observe(bounds, *_bounds()), "winners", _PRODUCTS_AT_ONCE)
         winners = batch.select(*PRODUCT, F.inline("winners")).withColumn("week", week_start(day))
-        products = materialize(batch.select(*PRODUCT, "revised", F.array_min("revised").alias("since")), "products")
-        days = [own for (own,) in products.select(F.explode("revised")).distinct().collect()]
-        earliest = F.lit(min(days, default=None)).cast("date")
+        products = batch.select(*PRODUCT, "revised", F.array_min("revised").alias("since"))
+        earliest, stored_load = F.lit(bounds.get["first_day"]).cast("date"), self._last_load()
+        last_load = max(stored_load, bounds.get["last_load"])
         if not self.versions.exists():
             new = versions_of(_as_pieces(self._runs(batch, F.lit(None).cast("date"))))
-            return Revision(winners, products, earliest, new.limit(0), new)
+            return Revision(winners, products, earliest, new.limit(0), new, last_load)
 
-        weeks = sorted({own - timedelta(own.weekday()) for own in days})
-        stored = self._counting(self.days, winners).where(F.col("week").isin(weeks) & day.isin(days))
-        rivals = stored.join(products, list(PRODUCT)).where(F.array_contains("revised", day))[winners.columns]
+        products = materialize(products, "products")
         in_reach = self._counting(self.versions, winners).where(F.col("end_week") >= week_start(earliest))
         old = _standing(in_reach.join(products, list(PRODUCT))).where(F.coalesce("valid_to", since) >= since)
         old = materialize(old, "old-versions")
         known = old.groupBy(*PRODUCT).agg(F.max(F.array_max("dates")).alias("last_stored"))
         runs = self._runs(batch.join(known, list(PRODUCT), "left"), F.col("last_stored"))
-        pieces = stack([_as_pieces(runs), _as_pieces(rivals.withColumn("dates", F.array(day))), self._unrevised(old)])
-        return Revision(winners, products, earliest, old, versions_of(pieces))
+        pieces = [_as_pieces(runs), self._unrevised(old)]
+        if bounds.get["first_load"] <= stored_load:
+            pieces.append(_as_pieces(self._rivals(winners, products).withColumn("dates", F.array(day))))
+        return Revision(winners, products, earliest, old, versions_of(stack(pieces)), last_load)
 
     def commit(self, revision: Revision) -> None:
         """Store what `revise` has just worked out. A table that follows the history should be updated before this."""
@@ -144,7 +166,7 @@ class PriceHistory:
             lambda: self.days.append(revision.winners.withColumn("revision", F.lit(number)), rebalance=False),
             lambda: self.versions.append(versions.withColumn("revision", F.lit(number))),
         )
-        files.write_note(self._spark, f"{self._notes}/done/{number}")
+        files.write_note(self._spark, f"{self._notes}/done/{number}", str(revision.last_load))
         if number % self._compact_every == 0:
             self._compact(self.days, self._winners)
             self._compact(self.versions, _standing)
@@ -193,9 +215,24 @@ class PriceHistory:
         started = batch.withColumn("starts", F.filter(F.sequence(F.lit(0), count - 1), is_start))
         return started.select(*PRODUCT, F.inline(F.transform(starts, run)))
 
+    def _rivals(self, winners: DataFrame, products: DataFrame) -> DataFrame:
+        """The stored winners of the same products and days as a batch's `winners`. Only its weeks are read."""
+        day = F.col("price_date")
+        days = [own for (own,) in products.select(F.explode("revised")).distinct().collect()]
+        weeks = sorted({own - timedelta(own.weekday()) for own in days})
+        stored = self._counting(self.days, winners).where(F.col("week").isin(weeks) & day.isin(days))
+        return stored.join(products, list(PRODUCT)).where(F.array_contains("revised", day))[winners.columns]
+
     def _noted(self, stage: str) -> set[int]:
         return set(map(int, files.children(self._spark, f"{self._notes}/{stage}")))
 
+    def _last_load(self) -> float:
+        """The `last_load` of the last finished revision. If its note doesn't tell, any stored winner may be later."""
+        done = self._noted("done")
+        if not done:
+            return -math.inf
+        return float(files.read_note(self._spark, f"{self._notes}/done/{max(done)}") or math.inf)
+
     def _counts(self) -> Column:
         """Whether a stored row's revision was finished. The number of one that wasn't is never used again."""
         done, revision = self._noted("done"), F.col("revision")

@@ -11,7 +11,7 @@ from aislemeter.jobs.stores import Catalog, PageArchive, SnapshotStore, store_ob
 from aislemeter.sources import files
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.tables import read_shop_rows, read_table
-from tests.builders import calendar_day, fetch, shop_row
+from tests.builders import calendar_day, fetch, moment, shop_row
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, table_rows
 
 
@@ -213,3 +213,30 @@ def test_the_history_takes_empty_batches_nulls_copies_and_far_off_days(spark, tm
         history.add(batch)
     versions = history.read().select("product_id", "version_no", "cents", "product_name", "days_seen").collect()
     assert sorted(versions) == [("1", 1, 100, None, 3), ("1", 2, 200, None, 1), ("2", 1, 300, "Arroz 1 kg", 1)]
+
+
+def test_stored_winners_are_read_only_if_one_may_beat_the_batch(spark, tmp_path):
+    def add(price, seconds):
+        rows = frame(spark, "shop_a_rows", [shop_row("shop_a", "1", 0, price, loaded_at=moment(6, seconds))])
+        history = PriceHistory(spark, str(tmp_path))
+        revision = history.revise(valid_observations({"shop_a": rows}), read_once=True)
+        reads_winners = any("/daily_winners/" in path for path in revision.new.inputFiles())
+        history.commit(revision)
+        return reads_winners, history.read().first().cents
+
+    # The first load is in the hour that the session's clocks skip, and the second just after it.
+    assert add(1.0, 9000) == (False, 100)
+    assert add(2.0, 11000) == (False, 200)
+    assert add(3.0, 0) == (True, 200)
+    assert add(4.0, 11000) == (True, 200)
+    assert add(5.0, 11000.001) == (False, 500)
+    files.write_note(spark, f"{tmp_path}/price_history/_revisions/done/5")
+    assert add(6.0, 11000) == (True, 500)
+
+
+def test_a_row_without_a_load_time_loses_to_a_stored_one_in_an_otherwise_newer_batch(spark, tmp_path):
+    history = PriceHistory(spark, str(tmp_path))
+    newer = [shop_row("shop_a", "1", 0, 0.5, loaded_at=None), shop_row("shop_a", "1", 1, 1.0)]
+    for rows in ([shop_row("shop_a", "1", 0, 1.0)], newer):
+        history.add(valid_observations({"shop_a": frame(spark, "shop_a_rows", rows)}))
+    assert history.read().select("cents", "days_seen").collect() == [(100, 2)]
