duplicate_listings: count categories and loads in one shuffle

Symptom: Finding the products seen twice in a day shuffled 47 MB for 390,253 input rows.
Evidence: Two distinct counts made Spark expand every row three times and shuffle the result twice, 1,103,801 and then 914,950 rows.
Fix: The counts are now the sizes of two sets in the same aggregation. Copies are still reduced before the shuffle, and a set holds only the distinct categories or loads of one product's day.
Effect: at 1 GB of input CPU 1295 -> 863 s, shuffle 6.03 -> 1.98 GB, spill 0.06 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 872 -> 0 MB; at 6 GB of input CPU 8978 -> 3483 s, shuffle 36.93 -> 11.91 GB, spill 9.31 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 1208 -> 0 MB; with hot keys, at 1 GB of input CPU 1162 -> 909 s, shuffle 5.73 -> 1.91 GB, spill 0.06 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 805 -> 0 MB.

@@ -77,10 +77,12 @@ def snapshot_completeness(sizes: DataFrame, categories: DataFrame, low: float =
 
 def duplicate_listings(valid: DataFrame) -> DataFrame:
     """Products seen more than once on a day, told apart into conflicts, cross-listings, reloads and repeats."""
+    # Two distinct counts would triple the rows and shuffle them twice. The sets are reduced before the one shuffle, and
+    # hold only the categories and loads of one product's day, however many copies it has.
     listings = valid.groupBy(*PRODUCT_DAY).agg(
         F.count("*").alias("copies"),
-        F.count_distinct("category").alias("category_count"),
-        F.count_distinct("loaded_at").alias("load_count"),
+        F.size(F.collect_set("category")).cast("bigint").alias("category_count"),
+        F.size(F.collect_set("loaded_at")).cast("bigint").alias("load_count"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
