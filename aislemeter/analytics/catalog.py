cheapest_first_pages: cut only long listings into blocks

Symptom: Paging 390,253 input rows wrote 21 MB of shuffle and read 29 MB.
Evidence: Every daily price was shuffled into range blocks (4 MB) and again to be ranked (8 MB), however short its listing. Sampling the ranges also read the 8 MB daily price shuffle a second time.
Fix: Daily prices are stored once, and one shuffle by category serves both the page size join and the ranking, with no broadcast forced. A category above a task's fair share is split by day, and only a single listing above it is still cut into blocks.
Effect: at 1 GB of input CPU 1443 -> 1121 s, shuffle 2.95 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.62 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 783 -> 504 MB; at 6 GB of input CPU 5609 -> 4447 s, shuffle 19.58 -> 14.15 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 6.41 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 791 -> 671 MB; with hot keys, at 1 GB of input CPU 1405 -> 1051 s, shuffle 2.79 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.62 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 817 -> 504 MB.

@@ -1,6 +1,6 @@
 """What the shops sell: labels, links, category trees, listings and the coming and going of products."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from aislemeter.analytics.observations import product_timeline, valid_observations
@@ -10,7 +10,7 @@ from aislemeter.functions.text import null_if_empty
 from aislemeter.functions.urls import absolute_url
 from aislemeter.operators.frames import first_per_key, stack, with_evaluated
 from aislemeter.operators.running import running_sums, with_range_blocks
-from aislemeter.operators.skew import salted_join
+from aislemeter.operators.skew import fair_share, hot_keys, in_all_splits, in_one_split, salted_join
 from aislemeter.shops import CATEGORY, CATEGORY_DAY, PRODUCT, PRODUCT_DAY, SHOP_A, SHOP_B, SHOP_C, with_shop_details
 from aislemeter.sources.scratch import materialize
 from aislemeter.sources.tables import ShopRows
@@ -19,6 +19,7 @@ DEFAULT_PAGE_SIZE = 216
 LINK_COLUMNS = {SHOP_A: "product_link", SHOP_B: "product_url", SHOP_C: "product_urls"}
 # Each level of the category tree, and the column that holds it at shop_c.
 TREE_LEVELS = {"level1": "product_category", "level2": "product_category2", "level3": "product_category3"}
+_CHEAPEST_FIRST = ("cents", "product_id")
 
 
 def product_labels(shop_c_rows: DataFrame) -> DataFrame:
@@ -122,20 +123,49 @@ def category_rollup(shop_rows: ShopRows) -> DataFrame:
     return totals.select("source", depth, *totals.columns[1:]).fillna("(all)", list(levels))
 
 
-def cheapest_first_pages(daily: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each category's daily prices in order of price, with the page and offset at which a listing would show them."""
-    order = ["cents", "product_id"]
-    blocks = with_range_blocks(daily.select(*PRODUCT_DAY, "category", "cents"), [*CATEGORY_DAY, *order])
+def _ranked_by_category(prices: DataFrame, page_sizes: DataFrame, large: DataFrame) -> DataFrame:
+    """Add page_size and position with one shuffle for both. The days of `large` categories go to several tasks."""
+    split = [*CATEGORY, "_salt"]
+    dealt = in_one_split(prices, large, CATEGORY, ["price_date"]).repartition(*split)
+    sized = dealt.join(in_all_splits(page_sizes, large, CATEGORY), split, "left")
+    position = F.row_number().over(Window.partitionBy(*split, "price_date").orderBy(*_CHEAPEST_FIRST))
+    return sized.withColumn("position", position.cast("bigint")).drop("_salt")
+
+
+def _ranked_by_block(prices: DataFrame, page_sizes: DataFrame) -> DataFrame:
+    """Add page_size and position where even one day of a category is too much for a task."""
+    blocks = with_range_blocks(prices, [*CATEGORY_DAY, *_CHEAPEST_FIRST])
+    # Page sizes reach the rows through their blocks, so a huge category is never joined in one task.
+    block = [*CATEGORY_DAY, "block"]
+    block_sizes = blocks.select(*block).distinct().join(page_sizes, list(CATEGORY))
+    sized = blocks.join(block_sizes, block, "left")
+    return running_sums(sized, CATEGORY_DAY, _CHEAPEST_FIRST, F.col("block"), position=F.lit(1)).drop("block")
+
+
+def cheapest_first_pages(daily: DataFrame, categories: DataFrame, rows_per_split: int | None = None) -> DataFrame:
+    """Each category's daily prices in order of price, with the page and offset at which a listing would show them.
+
+    Cutting a listing into blocks takes a further shuffle, so only those of more than `rows_per_split` rows are cut.
+    By default that is a task's `fair_share`. A price without a category is in no listing.
+    """
+    listing, written = list(CATEGORY_DAY), Observation()
+    listed = daily.select(*PRODUCT_DAY, "category", "cents").dropna(subset=listing)
+    prices = materialize(listed.observe(written, F.count("*").alias("rows")), "prices")
+    rows_per_split = rows_per_split or fair_share(prices, written.get["rows"])
     page_sizes = (
         categories.where(F.col("page_size") > 0)
         .groupBy(*CATEGORY)
         .agg(F.max_by("page_size", "category_id").alias("page_size"))
     )
-    # Page sizes reach the rows through their blocks, so a huge category is never joined in one task.
-    block = [*CATEGORY_DAY, "block"]
-    block_sizes = blocks.select(*block).distinct().join(page_sizes, list(CATEGORY))
-    sized = blocks.join(block_sizes, block, "left")
-    ranked = running_sums(sized, CATEGORY_DAY, order, F.col("block"), position=F.lit(1))
+    large = hot_keys(prices, CATEGORY, rows_per_split)
+    # Only a large category can have a long listing, so the days of the others aren't counted.
+    long = hot_keys(prices.join(large, list(CATEGORY), "left_semi"), listing, rows_per_split)
+    ranked = stack(
+        [
+            _ranked_by_category(prices.join(long, listing, "left_anti"), page_sizes, large),
+            _ranked_by_block(prices.join(long, listing, "left_semi"), page_sizes),
+        ]
+    )
 
     page_size = F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE))
     pages_before = block_of(F.col("position") - 1, page_size)

@@ -12,9 +12,13 @@ ROWS_PER_SPLIT = 200_000
 _SMALLEST_SHARE = 200
 
 
-def fair_share(rows: DataFrame) -> int:
-    """How many of the stored `rows` a task gets in an even shuffle; a key with more would hold its stage up."""
-    return min(max(rows.count() // shuffle_partitions(rows.sparkSession), _SMALLEST_SHARE), ROWS_PER_SPLIT)
+def fair_share(rows: DataFrame, count: int | None = None) -> int:
+    """How many of the stored `rows` a task gets in an even shuffle; a key with more would hold its stage up.
+
+    The rows are counted unless their `count` is given.
+    """
+    count = rows.count() if count is None else count
+    return min(max(count // shuffle_partitions(rows.sparkSession), _SMALLEST_SHARE), ROWS_PER_SPLIT)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
